@@ -1,0 +1,22 @@
+"""Between Arrow list columns and NumPy matrices, without a Python object per row."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists as a read-only matrix."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def to_unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of usable vectors as rows of length one, in double precision."""
+    matrix = to_matrix(vectors).astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """A column of lists with the given ``lengths``, filled with ``values`` in order."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.ravel()))

@@ -1,0 +1,68 @@
+"""The arithmetic of one training task: skip-gram steps with negative sampling on one shard.
+
+Consecutive tokens share their negative samples, which turns the work into small matrix products
+(Ji et al., "Parallelizing Word2Vec in Shared and Distributed Memory", 2016).
+"""
+
+import numpy as np
+
+SPAN_TOKENS = 16
+SPANS_PER_STEP = 32
+SHARED_NEGATIVES = 16
+NEGATIVES_PER_PAIR = 2
+
+# An item counts this many times per step at most. The summed gradients of a best seller would
+# otherwise overshoot until its weights overflow.
+MAX_REPEATS_PER_STEP = 4
+
+
+def descend(
+    weights: np.ndarray,
+    tokens: np.ndarray,
+    sentence_of: np.ndarray,
+    noise: np.ndarray,
+    window: int,
+    rates: tuple[float, float],
+    random: np.random.Generator,
+) -> None:
+    """Pass once over ``tokens``, updating ``weights`` in place.
+
+    ``weights[i]`` holds item ``i``'s vector and context vector, ``sentence_of`` each token's
+    sentence and ``noise`` each item's odds of being a negative sample. The learning rate moves
+    linearly between the two ``rates``.
+    """
+    spans = -(-len(tokens) // SPAN_TOKENS)
+    margins = (window, spans * SPAN_TOKENS - len(tokens) + window)
+    tokens, sentence_of = np.pad(tokens, margins), np.pad(sentence_of, margins, constant_values=-1)
+    reach, middle = np.arange(SPAN_TOKENS + 2 * window), slice(window, window + SPAN_TOKENS)
+    # Nearer tokens weigh more, exactly as much as under a window shrunk at random.
+    distance = np.abs(reach - reach[middle, None])
+    closeness = (np.clip(window + 1 - distance, 0, None) * (distance > 0) / window).astype("f4")
+
+    rows = weights.reshape(-1, weights.shape[-1])
+    cumulative_noise = np.cumsum(noise)
+    steps = np.array_split(random.permutation(spans), -(-spans // SPANS_PER_STEP))
+    for chosen, rate in zip(steps, np.linspace(*rates, len(steps), endpoint=False, dtype="f4")):
+        positions = chosen[:, None] * SPAN_TOKENS + reach
+        nearby, sentence = tokens[positions], sentence_of[positions]
+        own_sentence = sentence[:, middle, None]
+        observed = closeness * ((own_sentence == sentence[:, None, :]) & (own_sentence >= 0))
+        expected = observed.sum(2, keepdims=True) * (NEGATIVES_PER_PAIR / SHARED_NEGATIVES)
+        draws = random.random((len(chosen), SHARED_NEGATIVES)) * cumulative_noise[-1]
+
+        center_rows = 2 * nearby[:, middle]
+        context_rows = 2 * np.hstack([nearby, cumulative_noise.searchsorted(draws)]) + 1
+        centers, contexts = rows[center_rows], rows[context_rows]
+        chance = 0.5 + 0.5 * np.tanh(0.5 * (centers @ contexts.swapaxes(1, 2)))
+        of_nearby, of_noise = np.split(chance, [len(reach)], axis=2)
+        error = rate * np.concatenate([observed * (1 - of_nearby), -expected * of_noise], axis=2)
+        _add_to_rows(rows, center_rows, error @ contexts)
+        _add_to_rows(rows, context_rows, error.swapaxes(1, 2) @ centers)
+
+
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    rows, width = rows.ravel(), matrix.shape[1]
+    _, entry, repeats = np.unique(rows, return_inverse=True, return_counts=True)
+    damping = np.minimum(1, MAX_REPEATS_PER_STEP / repeats).astype("f4")[entry, None]
+    cells = rows[:, None] * width + np.arange(width)
+    np.add.at(matrix.reshape(-1), cells.ravel(), (changes.reshape(-1, width) * damping).ravel())
