@@ -1,0 +1,160 @@
+"""The command line: one subcommand per scheduled job."""
+
+import argparse
+from collections.abc import Sequence
+from dataclasses import fields
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from simrec.functions.days import DAYS_BACK, DayRange, as_date, as_day, shift_day
+from simrec.operators.behavior import SOURCES
+from simrec.operators.keywords import KEYWORD_COUNT
+from simrec.operators.neighbors import LIST_LENGTH
+from simrec.operators.skipgram import TrainingSettings
+from simrec.plans.content import run_content
+from simrec.plans.daily import BEHAVIORS, DailySettings, run_backfill, run_daily
+from simrec.plans.offline import run_offline
+from simrec.plans.warm_start import continue_model, start_model
+from simrec.session import build_session
+from simrec.sinks.day_table import STORAGE_CLAUSES, Output
+from simrec.sources.warehouse import Warehouse
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that ``argv`` describes, in ``spark`` or in a new session."""
+    options = _parser().parse_args(argv)
+    spark = spark or build_session(f"simrec-{options.job}", hive=options.hive)
+    options.run(Warehouse(spark, options.data_dir, dict(options.input_table)), options)
+
+
+def _offline(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    run_offline(
+        warehouse,
+        options.source,
+        DayRange(options.first_day, options.last_day),
+        _build(Output, options),
+        _build(TrainingSettings, options),
+        options.list_length,
+        options.most_used,
+        options.publish_day,
+    )
+
+
+def _daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    run = run_daily(warehouse, _daily_settings(options), options.run_day, _build(Output, options))
+    if options.diagnostics:
+        run.diagnostics().show()
+
+
+def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    days, output = DayRange(options.first_day, options.last_day), _build(Output, options)
+    run_backfill(warehouse, _daily_settings(options), days, output, options.max_days)
+
+
+def _content(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    run_content(
+        warehouse,
+        options.catalog_day,
+        options.publish_day,
+        _build(Output, options),
+        _build(TrainingSettings, options),
+        options.list_length,
+        options.keyword_count,
+    )
+
+
+def _warm_start(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    step = start_model if options.from_scratch else continue_model
+    step(warehouse, options.day, options.model_dir, _build(TrainingSettings, options))
+
+
+def _build(settings: type, options: argparse.Namespace):
+    return settings(**{field.name: getattr(options, field.name) for field in fields(settings)})
+
+
+def _daily_settings(options: argparse.Namespace) -> DailySettings:
+    training = _build(TrainingSettings, options)
+    return DailySettings(options.behavior, options.days_back, training, options.list_length)
+
+
+def day(text: str) -> int:
+    """Read a ``yyyyMMdd`` argument."""
+    return as_day(as_date(int(text)))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="simrec", description="Publish lists of similar items.")
+    jobs = parser.add_subparsers(dest="job", required=True)
+    today = as_day(date.today())
+    yesterday = shift_day(today, -1)
+
+    def add_job(name: str, run, summary: str, *option_groups) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=summary, description=summary)
+        job.set_defaults(run=run)
+        for add_options in (_input_options, _training_options, *option_groups):
+            add_options(job)
+        return job
+
+    job = add_job("offline", _offline, "Scored lists from one source.", _output_options)
+    job.add_argument("source", choices=SOURCES)
+    job.add_argument("--first-day", type=day, help="default: all history")
+    job.add_argument("--last-day", type=day, default=yesterday, help="default: yesterday")
+    job.add_argument("--publish-day", type=day, help="default: the last day")
+    job.add_argument("--most-used", type=int, help="publish only the most frequent items")
+
+    daily_options = (_output_options, _behavior_options)
+    job = add_job("daily", _daily, "Yesterday's app and game lists.", *daily_options)
+    job.add_argument("--run-day", type=day, default=today, help="default: today")
+    job.add_argument("--diagnostics", action="store_true", help="print counts per segment")
+
+    job = add_job("backfill", _backfill, "The daily job for unpublished days.", *daily_options)
+    job.add_argument("--first-day", type=day, required=True)
+    job.add_argument("--last-day", type=day, default=yesterday, help="default: yesterday")
+    job.add_argument("--max-days", type=int, help="stop after publishing this many days")
+
+    job = add_job("content", _content, "Scored lists from descriptions.", _output_options)
+    job.add_argument("--catalog-day", type=day, required=True, help="the snapshot that names apps")
+    job.add_argument("--publish-day", type=day, default=yesterday, help="default: yesterday")
+    job.add_argument("--keyword-count", type=int, default=KEYWORD_COUNT)
+
+    job = add_job("warm-start", _warm_start, "Continue the item model with one day's installs.")
+    job.add_argument("model_dir", help="the folder that holds the model of each day")
+    job.add_argument("--day", type=day, default=yesterday, help="default: yesterday")
+    job.add_argument("--from-scratch", action="store_true", help="train on all history instead")
+    return parser
+
+
+def _input_options(job: argparse.ArgumentParser) -> None:
+    group = job.add_argument_group("input")
+    group.add_argument("--data-dir", help="a folder of <table>.parquet; default: the catalog")
+    group.add_argument(
+        "--input-table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "CATALOG_NAME"),
+        help="read an input table from the catalog under another name",
+    )
+    group.add_argument("--hive", action="store_true", help="use the Hive metastore as catalog")
+
+
+def _training_options(job: argparse.ArgumentParser) -> None:
+    group = job.add_argument_group("training")
+    for field in fields(TrainingSettings):
+        flag, kind = f"--{field.name.replace('_', '-')}", float if field.type is float else int
+        group.add_argument(flag, type=kind, default=field.default, help="default: %(default)s")
+
+
+def _output_options(job: argparse.ArgumentParser) -> None:
+    group = job.add_argument_group("output")
+    group.add_argument("--table", required=True, help="created if it is missing")
+    group.add_argument("--location", help="the folder of a new table")
+    group.add_argument("--view", default=Output.view, help="a temporary view of the result")
+    group.add_argument("--storage", choices=STORAGE_CLAUSES, default=Output.storage)
+    group.add_argument("--list-length", type=int, default=LIST_LENGTH)
+
+
+def _behavior_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument("behavior", choices=BEHAVIORS)
+    job.add_argument("--days-back", type=int, default=DAYS_BACK)

@@ -57,13 +57,11 @@ def rolling_range(run_day: int, days_back: int = DAYS_BACK) -> DayRange:
 
 def calendar_date(day: Column) -> Column:
     """The date of a ``yyyyMMdd`` column, or null where the number is no calendar day."""
-    dashed = F.regexp_replace(day.cast("string"), "(....)(..)(..)", "$1-$2-$3")
-    return F.when(day.between(10000101, 99991231), dashed.try_cast("date"))
+    fields = [part.cast("int") for part in (day / 10000, day % 10000 / 100, day % 100)]
+    midnight = F.try_make_timestamp_ntz(*fields, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(day.between(10000101, 99991231), midnight.cast("date"))
 
 
-def range_ends(day: Column, days_back: int = DAYS_BACK) -> Column:
-    """The last days of all rolling ranges that hold ``day``; null if it is no calendar day."""
-    return F.transform(
-        F.transform(F.array_repeat(calendar_date(day), days_back + 1), F.date_add),
-        lambda end: (F.year(end) * 10000 + F.month(end) * 100 + F.dayofmonth(end)).cast("long"),
-    )
+def day_number(value: Column) -> Column:
+    """The ``yyyyMMdd`` number of a date column."""
+    return (F.year(value) * 10000 + F.month(value) * 100 + F.dayofmonth(value)).cast("long")

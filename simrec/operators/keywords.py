@@ -11,8 +11,10 @@ from simrec.operators.word_graph import GraphSettings, pooled_links, weighted_li
 
 KEYWORD_COUNT = 4
 
-# Scores that agree to this many decimals are ties.
+# Scores that agree to this many decimals are ties. Long word vectors can drive scores so high that
+# their decimals are rounding noise; those are ties if they agree to this many digits.
 SCORE_DECIMALS = 8
+SCORE_DIGITS = 12
 
 
 def score_words(
@@ -42,7 +44,10 @@ def group_keywords(documents: DataFrame, groups: DataFrame, group: str, count: i
 
 
 def _best_words(scores: DataFrame, key: str, count: int) -> DataFrame:
-    best_first = [F.round("score", SCORE_DECIMALS).desc(), "word"]
+    is_huge = F.abs("score") >= 10 ** (SCORE_DIGITS - SCORE_DECIMALS)
+    leading_digits = F.format_string(f"%.{SCORE_DIGITS - 1}e", "score").cast("double")
+    rounded = F.when(is_huge, leading_digits).otherwise(F.round("score", SCORE_DECIMALS))
+    best_first = [rounded.desc(), "word"]
     return top_per_group(scores, [key], best_first, count).select(key, "rank", "word", "score")
 
 

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.functions.days import DAY_COLUMN, DAYS_BACK, range_ends
+from simrec.functions.days import DAY_COLUMN, DAYS_BACK
+from simrec.operators.rolling import in_rolling_ranges
 
 # 2**14 registers estimate a distinct count with a standard error below 1%.
 HLL_REGISTER_BITS = 14
@@ -25,19 +26,19 @@ def rolling_distinct_counts(events: DataFrame, days_back: int = DAYS_BACK) -> Da
     Each day is sketched once, and a range merges the sketches of its days. ``events`` is exact.
     """
     # Values are hashed first because the sketch would skip empty strings.
-    daily = events.groupBy(F.col(DAY_COLUMN).alias("day")).agg(
+    daily = events.groupBy(DAY_COLUMN).agg(
         F.count("*").alias("events"),
         F.hll_sketch_agg(F.xxhash64("user_id"), HLL_REGISTER_BITS).alias("users"),
         F.hll_sketch_agg(F.xxhash64("item"), HLL_REGISTER_BITS).alias("items"),
     )
-    in_ranges = daily.withColumn(DAY_COLUMN, F.explode(range_ends(F.col("day"), days_back)))
-    ranges = in_ranges.groupBy(DAY_COLUMN).agg(
-        F.max("day").alias("latest"),
+    ranges = in_rolling_ranges(daily, days_back).groupBy("end_day")
+    merged = ranges.agg(
+        F.max(DAY_COLUMN).alias(DAY_COLUMN),
         F.sum("events").alias("events"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"),
         F.hll_sketch_estimate(F.hll_union_agg("items")).alias("items"),
     )
-    return ranges.where(F.col("latest") == F.col(DAY_COLUMN)).drop("latest")
+    return merged.where(F.col("end_day") == F.col(DAY_COLUMN)).drop("end_day")
 
 
 def frequent_items(events: DataFrame, share: float) -> DataFrame:

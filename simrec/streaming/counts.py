@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from simrec.functions.days import DAY_COLUMN, DAYS_BACK, range_ends
+from simrec.functions.days import DAY_COLUMN, DAYS_BACK
 from simrec.operators.behavior import device_actions
+from simrec.operators.rolling import in_rolling_ranges
 from simrec.operators.vocabulary import MIN_COUNT
 from simrec.sinks.keyed_table import KeyedTable
 
@@ -43,8 +44,8 @@ def track_rolling_counts(
     device_log: DataFrame, table: KeyedTable, days_back: int = DAYS_BACK, min_count: int = MIN_COUNT
 ) -> DataStreamWriter:
     """Keep each package's installs in every range of a day and the ``days_back`` before it."""
-    end_day = F.explode(range_ends(F.col(DAY_COLUMN), days_back)).alias("end_day")
-    in_ranges = device_actions(device_log).select(end_day, F.col("item").alias("pak_id"))
+    installs = device_actions(device_log).withColumnRenamed("item", "pak_id")
+    in_ranges = in_rolling_ranges(installs, days_back)
     counts = in_ranges.groupBy("end_day", "pak_id").agg(F.count("*").alias("cnt"))
     return _upsert_frequent(counts, table, min_count)
 
