@@ -37,8 +37,15 @@ def approximate_neighbors(
         return nearest_neighbors(members, size, count, queries=sample)
 
     members, probes = _index(vectors, size, true_pairs, recall, seed, min_members=count + 1)
-    found = nearest_neighbors(members, size, count, queries=probes, by=["cell"])
-    return rank_neighbors(found, count)
+    at_home = checkpoint(nearest_neighbors(members, size, count, by=["cell"]))
+    # Other cells matter only where they beat the last entry of the list found at home.
+    floors = at_home.where(F.col("rank") == count).selectExpr("item", "cosine AS to_beat")
+    away = F.explode(F.array_remove("cells", F.col("cell")))
+    visitors = probes.join(floors, "item", "left").withColumn("cell", away)
+    abroad = nearest_neighbors(
+        members, size, count, queries=visitors, by=["cell"], floor=F.col("to_beat")
+    )
+    return rank_neighbors(at_home.unionByName(abroad), count)
 
 
 def approximate_pairs(
@@ -57,7 +64,8 @@ def approximate_pairs(
         return close.unionByName(nearest.where(F.col("cosine") < threshold))
 
     members, probes = _index(vectors, size, true_pairs, recall, seed, min_members=1)
-    found = pairs_above(members, size, threshold, queries=probes, by=["cell"])
+    visitors = probes.withColumn("cell", F.explode("cells"))
+    found = pairs_above(members, size, threshold, queries=visitors, by=["cell"])
     return found.where("item < neighbor").drop("cell")
 
 
@@ -69,14 +77,14 @@ def _index(
     seed: int,
     min_members: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """(item, vector, cell) twice: each vector in its own cell, and in every cell it must probe."""
+    """The vectors with their own ``cell``, and the same rows with the ``cells`` they probe."""
     if not 0 < recall <= 1:
         raise ValueError(f"recall must lie above 0 and not above 1, not {recall}")
     usable = vectors.select("item", "vector").where(is_usable(F.col("vector"), size))
     usable, total = checkpoint_and_count(spread(usable, "item").sortWithinPartitions("item"))
     if total == 0:
         empty = usable.withColumn("cell", F.lit(0))
-        return empty, empty
+        return empty, empty.withColumn("cells", F.array("cell"))
 
     centers = _fit_centers(usable, total, seed)
     members = checkpoint(usable.withColumn("cell", _nearest_cells(centers, 1)[0]))
@@ -85,7 +93,7 @@ def _index(
 
     counts = dict(members.groupBy("cell").count().collect())
     shares = np.array([counts.get(cell, 0) / min_members for cell in range(len(centers))])
-    return members, usable.withColumn("cell", F.explode(_nearest_cells(centers, depth, shares)))
+    return members, members.withColumn("cells", _nearest_cells(centers, depth, shares))
 
 
 def _fit_centers(vectors: DataFrame, total: int, seed: int) -> np.ndarray:

@@ -5,14 +5,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a read-only matrix."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
-
 def to_unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of usable vectors as rows of length one, in double precision."""
-    matrix = to_matrix(vectors).astype(np.float64)
+    matrix = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 

@@ -6,14 +6,33 @@ Consecutive tokens share their negative samples, which turns the work into small
 
 import numpy as np
 
-SPAN_TOKENS = 16
-SPANS_PER_STEP = 32
+SPAN_TOKENS = 32
+SPANS_PER_STEP = 16
 SHARED_NEGATIVES = 16
 NEGATIVES_PER_PAIR = 2
 
-# An item counts this many times per step at most. The summed gradients of a best seller would
-# otherwise overshoot until its weights overflow.
-MAX_REPEATS_PER_STEP = 4
+# A step moves a row by the gradients of this many of its occurrences, chosen at random. They all
+# start from the same weights, so the sum of a best seller's would overshoot until it overflows.
+GRADIENTS_PER_STEP = 4
+
+# Expected lengths of an untrained vector and context vector. Long random context vectors give all
+# shards the same frame from their first step, so that their moves can be merged after one pass.
+START_LENGTHS = (0.03, 2.0)
+
+# The increment, and the shifts and multipliers, of the SplitMix64 generator (Steele et al., 2014).
+_SPLITMIX_INCREMENT = 0x9E3779B97F4A7C15
+_SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
+
+def starting_weights(seeds: np.ndarray, size: int) -> np.ndarray:
+    """Random weights that depend on an item's seed alone, so every task can draw them itself."""
+    counters = np.arange(1, 2 * size + 1, dtype=np.uint64) * _SPLITMIX_INCREMENT
+    bits = seeds.astype(np.uint64)[:, None] + counters
+    for shift, multiplier in _SPLITMIX_STEPS:
+        bits ^= bits >> shift
+        bits *= multiplier
+    scales = np.array(START_LENGTHS)[:, None] * np.sqrt(3 / size) / 2.0**63
+    return bits.view(np.int64).astype("f4").reshape(-1, 2, size) * scales.astype("f4")
 
 
 def descend(
@@ -56,13 +75,16 @@ def descend(
         chance = 0.5 + 0.5 * np.tanh(0.5 * (centers @ contexts.swapaxes(1, 2)))
         of_nearby, of_noise = np.split(chance, [len(reach)], axis=2)
         error = rate * np.concatenate([observed * (1 - of_nearby), -expected * of_noise], axis=2)
-        _add_to_rows(rows, center_rows, error @ contexts)
-        _add_to_rows(rows, context_rows, error.swapaxes(1, 2) @ centers)
+        _add_to_rows(rows, center_rows, error @ contexts, random)
+        _add_to_rows(rows, context_rows, error.swapaxes(1, 2) @ centers, random)
 
 
-def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    rows, width = rows.ravel(), matrix.shape[1]
-    _, entry, repeats = np.unique(rows, return_inverse=True, return_counts=True)
-    damping = np.minimum(1, MAX_REPEATS_PER_STEP / repeats).astype("f4")[entry, None]
-    cells = rows[:, None] * width + np.arange(width)
-    np.add.at(matrix.reshape(-1), cells.ravel(), (changes.reshape(-1, width) * damping).ravel())
+def _add_to_rows(
+    matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray, random: np.random.Generator
+) -> None:
+    rows, changes = rows.ravel(), changes.reshape(rows.size, -1)
+    order = np.argsort(rows + random.random(len(rows)))
+    occurrence = np.arange(len(rows)) - rows[order].searchsorted(rows[order])
+    for nth in range(GRADIENTS_PER_STEP):
+        distinct = order[occurrence == nth]
+        matrix[rows[distinct]] += changes[distinct]

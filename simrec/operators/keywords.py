@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from simrec.functions.vectors import is_well_formed, sum_vectors
 from simrec.operators.joins import as_lookup
-from simrec.operators.ranking import top_per_group
+from simrec.operators.ranking import rounded, top_per_group
 from simrec.operators.textrank import RankSettings, rank_graphs, rank_small_graphs
 from simrec.operators.word_graph import GraphSettings, pooled_links, weighted_links
 
@@ -46,8 +46,8 @@ def group_keywords(documents: DataFrame, groups: DataFrame, group: str, count: i
 def _best_words(scores: DataFrame, key: str, count: int) -> DataFrame:
     is_huge = F.abs("score") >= 10 ** (SCORE_DIGITS - SCORE_DECIMALS)
     leading_digits = F.format_string(f"%.{SCORE_DIGITS - 1}e", "score").cast("double")
-    rounded = F.when(is_huge, leading_digits).otherwise(F.round("score", SCORE_DECIMALS))
-    best_first = [rounded.desc(), "word"]
+    merit = F.when(is_huge, leading_digits).otherwise(rounded("score", SCORE_DECIMALS))
+    best_first = [merit.desc(), "word"]
     return top_per_group(scores, [key], best_first, count).select(key, "rank", "word", "score")
 
 

@@ -1,0 +1,123 @@
+"""The arithmetic of one search task: exact matches between two blocks of unit vectors.
+
+Cosines are first screened in single precision, in chunks that stay in the processor's cache.
+Whatever could matter within the known error of that pass is recomputed in double precision, so
+the result is that of a full double-precision search.
+"""
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from simrec.functions.vectors import COSINE_DECIMALS
+
+STRIP_QUERIES = 256
+CHUNK_CANDIDATES = 1024
+RESCORED_PAIRS = 1 << 16
+
+# Two cosines this close may round to the same value.
+TIE_WIDTH = 10.0**-COSINE_DECIMALS
+
+# The row numbers of queries, those of their candidates, and the cosines of these pairs.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Block(NamedTuple):
+    """Vectors of length one. A query never matches a candidate of the same identity."""
+
+    units: np.ndarray
+    identities: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Block":
+        """The given rows."""
+        return Block(self.units[rows], self.identities[rows])
+
+    def coarse(self) -> "Block":
+        """The same block in single precision."""
+        return Block(self.units.astype(np.float32), self.identities)
+
+    def margin(self) -> float:
+        """How far apart two coarse cosines must be for their order to be certain."""
+        return (self.units.shape[1] + 4) * float(np.finfo(np.float32).eps) + TIE_WIDTH
+
+
+def all_matches(queries: Block, floors: np.ndarray, candidates: Block) -> Iterator[Matches]:
+    """Every pair whose rounded cosine can reach the floor of its query."""
+    coarse = candidates.coarse()
+    for strip in _strips(len(floors), STRIP_QUERIES):
+        limits = (floors[strip] - queries.margin()).astype(np.float32)
+        for first, cosines in _cosine_chunks(queries.take(strip).coarse(), coarse, CHUNK_CANDIDATES):
+            rows, columns = np.divmod(np.flatnonzero(cosines >= limits), len(strip))
+            query, match = strip[columns], first + rows
+            yield query, match, np.vecdot(queries.units[query], candidates.units[match])
+
+
+def best_matches(
+    queries: Block, floors: np.ndarray, candidates: Block, count: int
+) -> Iterator[Matches]:
+    """The ``count`` best of each query's ``all_matches``; earlier candidates win ties.
+
+    The best candidates all lie in the ``count`` bands of consecutive candidates that have the best
+    maxima, so only those bands are looked at a second time.
+    """
+    total, coarse, margin = len(candidates.units), candidates.coarse(), queries.margin()
+    band = max(1, math.isqrt(total // (8 * count)))
+    for strip in _strips(len(floors), min(STRIP_QUERIES, 1 + RESCORED_PAIRS // (count * band))):
+        maxima = _band_maxima(queries.take(strip).coarse(), coarse, band)
+        hopeful = maxima.max(axis=1) >= floors[strip] - margin
+        if not hopeful.any():
+            continue
+        strip, maxima = strip[hopeful], maxima[hopeful]
+        bands = _highest(maxima, count)
+        cut = np.take_along_axis(maxima, bands, axis=1).min(axis=1, keepdims=True)
+        tied = (maxima >= cut - margin).sum(axis=1) > count
+        if tied.any():
+            precise = _band_maxima(queries.take(strip[tied]), candidates, band)
+            bands[tied] = _highest(_ranking_keys(precise), count)
+
+        slots = (np.sort(bands)[:, :, None] * band + np.arange(band)).reshape(len(strip), -1)
+        shortlist = candidates.take(np.minimum(slots, total - 1))
+        cosines = (shortlist.units @ queries.units[strip, :, None])[:, :, 0]
+        cosines[(slots >= total) | (shortlist.identities == queries.identities[strip, None])] = -np.inf
+        best = (np.arange(len(strip))[:, None], _highest(_ranking_keys(cosines), count))
+        kept = cosines[best] >= floors[strip, None] - TIE_WIDTH
+        yield strip[np.nonzero(kept)[0]], slots[best][kept], cosines[best][kept]
+
+
+def _strips(total: int, width: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(total), math.ceil(total / width))
+
+
+def _cosine_chunks(queries: Block, candidates: Block, rows: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each chunk's first candidate and its cosines, candidates by queries; barred ones are -inf."""
+    twins = np.isin(candidates.identities, queries.identities)
+    for first in range(0, len(twins), rows):
+        cosines = candidates.units[first : first + rows] @ queries.units.T
+        suspects = np.flatnonzero(twins[first : first + rows])
+        barred = candidates.identities[first + suspects, None] == queries.identities
+        cosines[suspects] = np.where(barred, -np.inf, cosines[suspects])
+        yield first, cosines
+
+
+def _band_maxima(queries: Block, candidates: Block, band: int) -> np.ndarray:
+    """For each query, its highest cosine in every band of ``band`` consecutive candidates."""
+    maxima = []
+    for _, cosines in _cosine_chunks(queries, candidates, math.ceil(CHUNK_CANDIDATES / band) * band):
+        whole, rest = np.split(cosines, [len(cosines) // band * band])
+        maxima.append(whole.reshape(-1, band, cosines.shape[1]).max(axis=1))
+        if len(rest):
+            maxima.append(rest.max(axis=0, keepdims=True))
+    return np.concatenate(maxima).T
+
+
+def _ranking_keys(cosines: np.ndarray) -> np.ndarray:
+    """Distinct keys that order each row by rounded cosine, with earlier places first among ties."""
+    places = cosines.shape[1]
+    return np.rint(cosines * 10**COSINE_DECIMALS) - np.arange(places) / places
+
+
+def _highest(keys: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's ``count`` highest keys, in no order."""
+    return np.argpartition(keys, -min(count, keys.shape[1]), axis=1)[:, -count:]

@@ -4,21 +4,21 @@ Vectors that are not usable (null, of another size, not finite or all zero) take
 are ordered by cosine rounded to six decimals, descending, then by neighbour.
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
 from simrec.functions.lists import collect_in_order
 from simrec.functions.vectors import COSINE_DECIMALS, is_usable
-from simrec.operators.ranking import top_per_group
+from simrec.operators.matching import all_matches, best_matches
+from simrec.operators.ranking import rounded, top_per_group
 from simrec.operators.tiles import MAX_BLOCK_ROWS, compare_in_tiles
 
 LIST_LENGTH = 10
+LOWEST_COSINE = -1.0
 
 
 def nearest_neighbors(
@@ -29,16 +29,19 @@ def nearest_neighbors(
     queries: DataFrame | None = None,
     by: Sequence[str] = (),
     differ_in: str | None = "item",
+    floor: Column | float = LOWEST_COSINE,
     block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """(by, item, rank, neighbor, cosine): the ``count`` nearest candidates of every query.
 
     Without ``queries``, every candidate is one. Lists stay within the groups ``by``. A neighbour
     must differ from its query in the column ``differ_in``; pass ``None`` for free query vectors.
+    Callers with no use for cosines below a ``floor``, which may be a column of the queries, save
+    work by naming it.
     """
     require_positive(count=count)
-    vectors = _with_roles(candidates, queries, size, by, differ_in)
-    best_of_tiles = compare_in_tiles(vectors, partial(_best_rows, count=count), by, block_rows)
+    vectors = _with_roles(candidates, queries, size, by, differ_in, floor)
+    best_of_tiles = compare_in_tiles(vectors, partial(best_matches, count=count), by, block_rows)
     return rank_neighbors(best_of_tiles, count, by)
 
 
@@ -52,10 +55,9 @@ def pairs_above(
     block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """(by, item, neighbor, cosine): all other candidates that reach ``threshold`` with a query."""
-    vectors = _with_roles(candidates, queries, size, by, "item")
-    floor = threshold - 10.0**-COSINE_DECIMALS
-    close = compare_in_tiles(vectors, partial(_cells_from, floor=floor), by, block_rows)
-    return close.where(F.round("cosine", COSINE_DECIMALS) >= threshold)
+    vectors = _with_roles(candidates, queries, size, by, "item", threshold)
+    close = compare_in_tiles(vectors, all_matches, by, block_rows)
+    return close.where(rounded("cosine", COSINE_DECIMALS) >= threshold)
 
 
 def similar_pairs(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -65,7 +67,7 @@ def similar_pairs(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
 
 def rank_neighbors(pairs: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
     """Keep and rank the ``count`` best of each item's scored pairs (item, neighbor, cosine)."""
-    best_first = [F.round("cosine", COSINE_DECIMALS).desc(), "neighbor"]
+    best_first = [rounded("cosine", COSINE_DECIMALS).desc(), "neighbor"]
     best = top_per_group(pairs, ["item", *by], best_first, count)
     return best.select(*by, "item", "rank", "neighbor", "cosine")
 
@@ -84,9 +86,11 @@ def _with_roles(
     size: int,
     by: Sequence[str],
     differ_in: str | None,
+    floor: Column | float,
 ) -> DataFrame:
     """The usable vectors of both sides in the form that ``compare_in_tiles`` takes."""
     identity = F.col(differ_in) if differ_in else F.lit(None).cast("string")
+    as_query = ("item", F.coalesce(F.lit(floor), F.lit(LOWEST_COSINE)).alias("floor"))
     as_candidate = F.col("item").alias("neighbor")
 
     def side(rows: DataFrame, *roles: Column | str) -> DataFrame:
@@ -94,36 +98,5 @@ def _with_roles(
         return usable.select(*by, *roles, identity.alias("identity"), "vector")
 
     if queries is None:
-        return side(candidates, "item", as_candidate)
-    return side(queries, "item").unionByName(side(candidates, as_candidate), True)
-
-
-def _cells_from(cosines: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.flatnonzero(cosines >= floor), cosines.shape[1])
-
-
-def _best_rows(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of each column's ``count`` best rows, found with one pass over the matrix.
-
-    The best rows all lie in the ``count`` bands of consecutive rows that have the best maxima,
-    also under ties, so only these bands and the rows left over are looked at again.
-    """
-    height, width = cosines.shape
-    band = max(1, math.isqrt(height // count))
-    banded = height - height % band
-    best_bands = _top(cosines[:banded].reshape(-1, band, width).max(axis=1).T, count)
-    in_bands = (np.sort(best_bands)[:, :, None] * band + np.arange(band)).reshape(width, -1)
-    shortlist = np.hstack([in_bands, np.tile(np.arange(banded, height), (width, 1))])
-
-    columns = np.arange(width)[:, None]
-    rows = shortlist[columns, _top(cosines[shortlist, columns], count)]
-    allowed = cosines[rows, columns] > -np.inf
-    return rows[allowed], np.nonzero(allowed)[0]
-
-
-def _top(cosines: np.ndarray, count: int) -> np.ndarray:
-    """The places of each row's ``count`` highest rounded cosines; earlier places win ties."""
-    places = cosines.shape[1]
-    rounded = np.trunc(cosines * 10**COSINE_DECIMALS + np.copysign(0.5, cosines))
-    order = np.arange(places) / places - rounded
-    return np.argpartition(order, min(count, places) - 1, axis=1)[:, :count]
+        return side(candidates, *as_query, as_candidate)
+    return side(queries, *as_query).unionByName(side(candidates, as_candidate), True)

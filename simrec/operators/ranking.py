@@ -13,6 +13,15 @@ from simrec.runtime import checkpoint
 _ROW_BITS = 33
 
 
+def rounded(column: str, decimals: int) -> Column:
+    """A score as it counts for ranking, so that floating-point noise cannot reorder ties.
+
+    Unlike ``round``, this needs no decimal arithmetic for each row. Adding zero removes the sign
+    of a negative zero.
+    """
+    return F.rint(F.col(column) * 10**decimals) / 10**decimals + 0.0
+
+
 def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the gapless 0-based rank by ``order`` as column ``name``.
 

@@ -4,7 +4,7 @@ Sentences are hashed into shards of bounded size, and the shards are trained in
 
 1. a join hands each shard of the wave the weights of just the items it holds;
 2. each shard takes gradient steps on its copy and reports how the weights moved;
-3. an aggregate merges the moves per item into the next version of the model table.
+3. a shuffle by item merges the moves into the next version of the model table.
 
 Every wave is written to the shared folder, and a shard's result depends only on its rows and the
 seed, so a lost executor repeats a few tasks and changes nothing.
@@ -19,16 +19,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
-from simrec.functions.vectors import add_scaled
-from simrec.operators.arrow import to_lists, to_matrix
+from simrec.operators.arrow import to_lists
 from simrec.operators.corpus import Corpus, history_corpus, text_corpus
-from simrec.operators.gradient import descend
+from simrec.operators.gradient import descend, starting_weights
 from simrec.operators.histories import SENTENCE_LENGTH
 from simrec.operators.vocabulary import MIN_COUNT, build_vocabulary, check_trainable, count_items
 from simrec.runtime import cores, stage
@@ -39,11 +36,7 @@ MIN_SHARD_TOKENS = 10_000
 FULL_SHARD_TOKENS = 1_000_000
 SHARD_TOKENS_PER_ITEM = 20
 MAX_WAVES = 32
-
-# Expected lengths of untrained vectors. Long random context vectors give all shards the same
-# frame from their first step, so that their moves can be merged and one pass suffices.
-START_VECTOR_LENGTH = 0.03
-START_CONTEXT_LENGTH = 2.0
+MERGE_TASK_ITEMS = 100_000
 
 # After about this many occurrences, an item has moved most of the way that one wave can take it.
 SETTLING_OCCURRENCES = 50
@@ -105,6 +98,7 @@ def train(
     check_trainable(items, settings.vector_size)
     side_by_side = settings.partitions or cores(corpus.sentences.sparkSession)
     waves, shards = plan_waves(tokens, items, side_by_side)
+    merge_tasks = max(shards, math.ceil(items / MERGE_TASK_ITEMS))
 
     sentences = _deal(corpus.sentences, waves, shards, settings.seed)
     model = _starting_model(corpus.vocabulary, settings, start_from)
@@ -112,7 +106,7 @@ def train(
     for turn in range(settings.passes * waves):
         wave = sentences.where(F.col("wave") == turn % waves).drop("wave")
         moves = _train_shards(wave, model, shards, settings, turn, (rates[turn], rates[turn + 1]))
-        model = stage(_merge(model, moves))
+        model = stage(_merge(model, moves, merge_tasks, settings.vector_size))
 
     size = settings.vector_size
     vector, context = (F.slice("weights", first, size) for first in (1, size + 1))
@@ -145,21 +139,14 @@ def _deal(sentences: DataFrame, waves: int, shards: int, seed: int) -> DataFrame
 def _starting_model(
     vocabulary: DataFrame, settings: TrainingSettings, start_from: DataFrame | None
 ) -> DataFrame:
-    """The vocabulary with ``weights``: an item's vector followed by its context vector."""
-    size = settings.vector_size
-
-    def random_weight(index: Column) -> Column:
-        length = F.when(index < size, START_VECTOR_LENGTH).otherwise(START_CONTEXT_LENGTH)
-        uniform = F.xxhash64("item", index, F.lit(settings.seed)) / 2.0**63
-        return (uniform * length * math.sqrt(3 / size)).cast("float")
-
-    fresh = F.transform(F.sequence(F.lit(0), F.lit(2 * size - 1)), random_weight)
+    """The vocabulary with a ``seed`` and ``weights``: both vectors, or null if still untrained."""
+    seeded = vocabulary.withColumn("seed", F.xxhash64("item", F.lit(settings.seed)))
     if start_from is None:
-        return vocabulary.withColumn("weights", fresh)
+        return seeded.withColumn("weights", F.lit(None).cast("array<float>"))
     known = start_from.select("item", F.concat("vector", "context_vector").alias("weights"))
-    if not known.where(F.size("weights") != 2 * size).isEmpty():
-        raise ValueError(f"the model to continue does not have vectors of size {size}")
-    return vocabulary.join(known, "item", "left").withColumn("weights", F.coalesce("weights", fresh))
+    if not known.where(F.size("weights") != 2 * settings.vector_size).isEmpty():
+        raise ValueError(f"the model to continue has no vectors of size {settings.vector_size}")
+    return seeded.join(known, "item", "left")
 
 
 def _train_shards(
@@ -170,47 +157,72 @@ def _train_shards(
     turn: int,
     rates: tuple[float, float],
 ) -> DataFrame:
-    """(idx, seen, move): how often each shard met an item and how it moved the item's weights."""
-    window, seed = settings.window, settings.seed
+    """(idx, shard, seen, move): how often a shard met an item and how it moved its weights."""
+    size, window, seed = settings.vector_size, settings.window, settings.seed
 
-    def train_shard(key: tuple, sentences: pa.Table, items: pa.Table) -> pa.Table:
+    def train_shard(sentences: pa.Table, items: pa.Table) -> pa.Table:
         sentences, items = sentences.sort_by("draw")["items"], items.sort_by("idx")
         tokens = items["idx"].to_numpy().searchsorted(pc.list_flatten(sentences).to_numpy())
+        sentence_of = np.repeat(np.arange(len(sentences)), pc.list_value_length(sentences))
         seen = np.bincount(tokens)
         # Over all shards, these odds add up to each item's count to the noise power.
         noise = seen * items["cnt"].to_numpy() ** (NOISE_POWER - 1)
-        before = to_matrix(items["weights"]).reshape(len(items), 2, -1)
+        before = _read_weights(items, size)
         after = before.copy()
-        random = np.random.default_rng([seed, turn, key[0].as_py()])
-        sentence_of = pc.list_parent_indices(sentences).to_numpy()
+        random = np.random.default_rng([seed, turn, items["shard"][0].as_py()])
         descend(after, tokens, sentence_of, noise, window, rates, random)
-        moves = to_lists(after - before, np.full(len(items), before[0].size))
-        return pa.table({"idx": items["idx"], "seen": seen, "move": moves})
-
-    def by_shard(rows: DataFrame):
-        return rows.repartitionById(shards, F.col("shard")).groupBy("shard")
+        columns = [items["idx"], items["shard"], seen, _weights_column(after - before)]
+        return pa.table(columns, names=["idx", "shard", "seen", "move"])
 
     needed = wave.select(F.col("shard").alias("shard"), F.explode("items").alias("idx")).distinct()
-    weights = needed.join(model.select("idx", "cnt", "weights"), "idx")
-    paired = by_shard(wave).cogroup(by_shard(weights))
-    return paired.applyInArrow(train_shard, "idx int, seen long, move array<float>")
+    weights = needed.join(model.drop("item"), "idx")
+    paired = _one_task_each(wave, "shard", shards).cogroup(_one_task_each(weights, "shard", shards))
+    return paired.applyInArrow(train_shard, "idx int, shard int, seen long, move array<float>")
 
 
-def _merge(model: DataFrame, moves: DataFrame) -> DataFrame:
-    """Apply the shards' moves to the model.
+def _merge(model: DataFrame, moves: DataFrame, tasks: int, size: int) -> DataFrame:
+    """Apply the shards' moves to the model. Even a best seller has just one move per shard.
 
     The moves of a rare item are separate small steps and must be added. Those of a frequent item
     all end near the same point and must be averaged. Scaling their sum by how far all occurrences
     together would get, over how far the shards got one by one, blends from one case to the other.
     """
 
-    def progress(occurrences: Column) -> Column:
-        return -F.expm1(-occurrences / SETTLING_OCCURRENCES)
+    def progress(occurrences: np.ndarray) -> np.ndarray:
+        return -np.expm1(-occurrences / SETTLING_OCCURRENCES)
 
-    merged = moves.groupBy("idx").agg(
-        vector_to_array(Summarizer.sum(array_to_vector(F.col("move")))).alias("move"),
-        (progress(F.sum("seen")) / F.sum(progress(F.col("seen")))).alias("share"),
-    )
-    moved = add_scaled(F.col("weights"), F.col("share"), F.col("move")).cast("array<float>")
-    weights = F.coalesce(moved, "weights").alias("weights")
-    return model.join(merged, "idx", "left").select("item", "cnt", "idx", weights)
+    def merge_part(items: pa.Table, moves: pa.Table) -> pa.Table:
+        items = items.sort_by("idx")
+        moves = moves.sort_by([("idx", "ascending"), ("shard", "ascending")])
+        moved, starts = np.unique(moves["idx"].to_numpy(), return_index=True)
+        seen, steps = moves["seen"].to_numpy(), pc.list_flatten(moves["move"]).to_numpy()
+        share = progress(np.add.reduceat(seen, starts)) / np.add.reduceat(progress(seen), starts)
+        weights = _read_weights(items, size).reshape(-1, 2 * size)
+        total = np.add.reduceat(steps.reshape(-1, 2 * size), starts)
+        weights[items["idx"].to_numpy().searchsorted(moved)] += total * share[:, None].astype("f4")
+        kept = items.drop_columns(["part", "weights"])
+        return kept.append_column("weights", _weights_column(weights))
+
+    def in_parts(rows: DataFrame) -> GroupedData:
+        parts = rows.withColumn("part", (F.col("idx") % tasks).cast("int"))
+        return _one_task_each(parts, "part", tasks)
+
+    schema = model.schema.toNullable()
+    return in_parts(model).cogroup(in_parts(moves)).applyInArrow(merge_part, schema)
+
+
+def _one_task_each(rows: DataFrame, key: str, tasks: int) -> GroupedData:
+    """Group by a key that counts from zero; hashing it would give some tasks several groups."""
+    return rows.repartitionById(tasks, F.col(key)).groupBy(key)
+
+
+def _read_weights(items: pa.Table, size: int) -> np.ndarray:
+    trained = pc.is_valid(items["weights"]).to_numpy()
+    weights = np.empty((len(items), 2, size), np.float32)
+    weights[trained] = pc.list_flatten(items["weights"]).to_numpy().reshape(-1, 2, size)
+    weights[~trained] = starting_weights(items["seed"].to_numpy()[~trained], size)
+    return weights
+
+
+def _weights_column(weights: np.ndarray) -> pa.Array:
+    return to_lists(weights, np.full(len(weights), weights[0].size))

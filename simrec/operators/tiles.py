@@ -12,114 +12,100 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.operators.arrow import to_unit_matrix
 from simrec.operators.joins import as_lookup
-from simrec.runtime import checkpoint_and_measure, cores, task_count
+from simrec.operators.matching import Block, Matches
+from simrec.runtime import checkpoint_and_measure, task_count
 
-MIN_BLOCK_ROWS = 1024
 MAX_BLOCK_ROWS = 32768
 
-# A task multiplies this many cosines at a time, so that they stay in the processor's cache.
-STRIP_CELLS = 1 << 19
+# Fewer comparisons than this are not worth a task of their own.
+MIN_TASK_PAIRS = 1 << 20
 
-# Picks the cells to keep, as row and column numbers, from cosines with one row per candidate (in
-# ascending order of ``item``) and one column per query. Barred pairs hold minus infinity.
-Selector = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+Matcher = Callable[[Block, np.ndarray, Block], Iterator[Matches]]
 
 
 def compare_in_tiles(
-    vectors: DataFrame,
-    select: Selector,
-    by: Sequence[str] = (),
-    block_rows: int = MAX_BLOCK_ROWS,
+    vectors: DataFrame, match: Matcher, by: Sequence[str] = (), block_rows: int = MAX_BLOCK_ROWS
 ) -> DataFrame:
-    """(by, item, neighbor, cosine): the pairs that ``select`` keeps in each tile of each group.
+    """(by, item, neighbor, cosine): what ``match`` finds in each tile of each group.
 
-    A row of ``vectors`` has a usable ``vector`` and acts as a query if it has an ``item`` and as a
-    candidate if it has a ``neighbor``. Rows with the same non-null ``identity`` are never paired.
+    A row of ``vectors`` has a usable ``vector``. It is a query if it has an ``item``, and then has
+    a ``floor`` for its cosines; it is a candidate if it has a ``neighbor``. Rows with the same
+    non-null ``identity`` are never paired.
     """
     sized, tasks = _with_block_counts(vectors, by, block_rows)
-    placed = _place(sized, by, "item", "neighbor").unionByName(
-        _place(sized, by, "neighbor", "item"), allowMissingColumns=True
-    )
+    placed = _place(sized, "item", "neighbor").unionByName(_place(sized, "neighbor", "item"), True)
     tile = F.col("item_block") * F.col("neighbor_blocks") + F.col("neighbor_block")
     task = F.pmod(tile + F.hash(F.lit(0), *by), F.lit(tasks)).cast("int")
-    tiles = placed.select(
-        task.alias("task"), tile.alias("tile"), *by, "item", "neighbor", "identity", "vector"
+    tiles = placed.withColumns({"task": task, "tile": tile}).select(
+        "task", "tile", *by, "item", "neighbor", "identity", "floor", "vector"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _compare_tile(pa.Table.from_batches(batches), [*by, "item"], select)
+        yield from _compare_tile(pa.Table.from_batches(batches), [*by, "item"], match)
 
-    schema = tiles.select(*by, "item", "neighbor").schema.add("cosine", "double")
+    schema = tiles.select(*by, "item", "neighbor").schema.toNullable().add("cosine", "double")
     grouped = tiles.repartitionById(tasks, F.col("task")).groupBy("task", "tile", *by)
-    return grouped.applyInArrow(compare, schema.toNullable())
+    return grouped.applyInArrow(compare, schema)
 
 
 def _with_block_counts(
     vectors: DataFrame, by: Sequence[str], block_rows: int
 ) -> tuple[DataFrame, int]:
-    """Add the ``item_blocks`` and ``neighbor_blocks`` of each row's group; choose a task count."""
-    spark = vectors.sparkSession
+    """Add the ``item_blocks`` and ``neighbor_blocks`` of each row's group; choose a task count.
+
+    Every further candidate block means another partial list per query, so candidates are split
+    only as far as memory demands. Queries are split further until all tasks have equal work.
+    """
     sizes = {"queries": F.count("item"), "candidates": F.count("neighbor")}
     vectors, total = checkpoint_and_measure(vectors, **sizes)
     if by:
         groups = vectors.groupBy(*by).agg(*(size.alias(name) for name, size in sizes.items()))
         groups = as_lookup(groups)
-        pairs = groups.selectExpr("sum(double(queries) * candidates)").first()[0] or 0
+        pairs = groups.selectExpr("sum(double(queries) * candidates)").first()[0] or 1
         sized = vectors.join(groups, list(by))
     else:
-        pairs = total["queries"] * total["candidates"]
+        pairs = total["queries"] * total["candidates"] or 1
         sized = vectors.withColumns({name: F.lit(size) for name, size in total.items()})
 
-    grid = math.ceil(math.sqrt(2 * cores(spark)))
-
-    def blocks(rows: Column) -> Column:
-        to_fill_cluster = F.least(F.lit(grid), F.ceil(rows / MIN_BLOCK_ROWS))
-        return F.greatest(F.ceil(rows / block_rows), to_fill_cluster, F.lit(1))
+    worthwhile = min(task_count(vectors.sparkSession), math.ceil(pairs / MIN_TASK_PAIRS))
+    tasks = max(worthwhile, math.ceil(pairs / MAX_BLOCK_ROWS**2))
+    queries, candidates = F.col("queries"), F.col("candidates")
+    neighbor_blocks = F.ceil(candidates / block_rows)
+    even_work = queries / (pairs / tasks) * candidates / neighbor_blocks
+    item_blocks = F.greatest(F.ceil(queries / block_rows), F.rint(even_work).cast("long"))
+    counts = {"item_blocks": item_blocks, "neighbor_blocks": neighbor_blocks}
+    return sized.where((queries > 0) & (candidates > 0)).withColumns(counts), tasks
 
-    counts = {"item_blocks": blocks(F.col("queries")), "neighbor_blocks": blocks(F.col("candidates"))}
-    tasks = max(task_count(spark), math.ceil(pairs / MAX_BLOCK_ROWS**2))
-    return sized.where("queries > 0 AND candidates > 0").withColumns(counts), tasks
 
-
-def _place(sized: DataFrame, by: Sequence[str], role: str, other: str) -> DataFrame:
+def _place(sized: DataFrame, role: str, other: str) -> DataFrame:
     """Put each vector that plays ``role`` in its own block, once for each block of the other."""
-    own_block = F.pmod(F.xxhash64(role), F.col(f"{role}_blocks"))
-    other_blocks = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
-    return sized.where(F.col(role).isNotNull()).select(
-        *by,
-        role,
-        "identity",
-        "vector",
-        "neighbor_blocks",
-        own_block.alias(f"{role}_block"),
-        F.explode(other_blocks).alias(f"{other}_block"),
+    return (
+        sized.where(F.col(role).isNotNull())
+        .drop(other)
+        .withColumn(f"{role}_block", F.pmod(F.xxhash64(role), F.col(f"{role}_blocks")))
+        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
     )
 
 
-def _compare_tile(tile: pa.Table, keep: list[str], select: Selector) -> Iterator[pa.RecordBatch]:
+def _compare_tile(tile: pa.Table, keep: list[str], match: Matcher) -> Iterator[pa.RecordBatch]:
     queries = tile.filter(pc.is_valid(tile["item"])).combine_chunks()
     candidates = tile.filter(pc.is_valid(tile["neighbor"])).sort_by("neighbor").combine_chunks()
     if not len(queries) or not len(candidates):
         return
-    query_units, candidate_units = (to_unit_matrix(side["vector"]) for side in (queries, candidates))
     identities = pc.drop_null(pc.unique(queries["identity"]))
-    query_codes, candidate_codes = (
-        pc.index_in(side["identity"], identities).fill_null(unmatched).to_numpy()
-        for side, unmatched in ((queries, -1), (candidates, -2))
-    )
 
-    width = max(1, STRIP_CELLS // len(candidates))
-    for first in range(0, len(queries), width):
-        cosines = candidate_units @ query_units[first : first + width].T
-        codes = query_codes[first : first + width]
-        twins = np.flatnonzero(np.isin(candidate_codes, codes))
-        cosines[twins] = np.where(candidate_codes[twins, None] == codes, -np.inf, cosines[twins])
-        rows, columns = select(cosines)
-        matches = queries.select(keep).take(first + columns)
-        matches = matches.append_column("neighbor", candidates["neighbor"].take(rows))
-        yield from matches.append_column("cosine", pa.array(cosines[rows, columns])).to_batches()
+    def block(rows: pa.Table, unmatched: int) -> Block:
+        codes = pc.index_in(rows["identity"], identities).fill_null(unmatched)
+        return Block(to_unit_matrix(rows["vector"]), codes.to_numpy())
+
+    found = match(block(queries, -1), queries["floor"].to_numpy(), block(candidates, -2))
+    for query_rows, candidate_rows, cosines in found:
+        if len(cosines):
+            pairs = queries.select(keep).take(query_rows)
+            pairs = pairs.append_column("neighbor", candidates["neighbor"].take(candidate_rows))
+            yield from pairs.append_column("cosine", pa.array(cosines)).to_batches()

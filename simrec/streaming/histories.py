@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from simrec.operators.behavior import device_actions
 from simrec.operators.histories import SENTENCE_LENGTH
 from simrec.operators.ranking import top_per_group
+from simrec.runtime import checkpoint
 from simrec.sinks.keyed_table import KeyedTable
 
 
@@ -30,10 +31,10 @@ def track_recent_histories(
         counts = batch.groupBy("user_id").agg(F.count("*").alias("arrived"))
         latest = top_per_group(batch, ["user_id"], [F.desc("event_time"), F.desc("item")], length)
         entries = F.collect_list(F.struct("event_time", "item")).alias("arrivals")
-        changed = latest.groupBy("user_id").agg(entries).join(counts, "user_id")
+        changed = checkpoint(latest.groupBy("user_id").agg(entries).join(counts, "user_id"))
 
         merged = F.sort_array(F.concat("arrivals", F.coalesce("recent", F.array())), asc=False)
-        rows = changed.join(table.read(before=version), "user_id", "left").select(
+        rows = changed.join(table.look_up(changed, before=version), "user_id", "left").select(
             "user_id",
             (F.col("arrived") + F.coalesce("installs", F.lit(0))).alias("installs"),
             F.reverse(F.slice(merged, 1, length)).alias("recent"),

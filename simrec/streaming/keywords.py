@@ -27,7 +27,7 @@ def track_keywords(
     """
 
     def update(batch: DataFrame, version: int) -> None:
-        stored = table.read(before=version).selectExpr("pak_id", "doc_id AS stored_id")
+        stored = table.look_up(batch, before=version).selectExpr("pak_id", "doc_id AS stored_id")
         compared = latest_descriptions(batch).join(stored, "pak_id", "left")
         newer = checkpoint(compared.where("stored_id IS NULL OR doc_id > stored_id"))
         keywords = extract_keywords(noun_documents(newer), count).groupBy("doc_id")

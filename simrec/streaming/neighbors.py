@@ -38,9 +38,10 @@ def track_neighbors(
         items = checkpoint(joined.select("item", vector, "neighbors"))
         new, known = items.where("neighbors IS NULL"), items.where("neighbors IS NOT NULL")
 
+        to_beat = F.get("neighbors", count - 1)["cosine"]
         contenders = (
             nearest_neighbors(items, size, count, queries=new)
-            .unionByName(nearest_neighbors(new, size, count, queries=known))
+            .unionByName(nearest_neighbors(new, size, count, queries=known, floor=to_beat))
             .unionByName(list_entries(known))
         )
         before = items.withColumnRenamed("neighbors", "before")
