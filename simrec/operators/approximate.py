@@ -11,20 +11,19 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simrec.functions.vectors import is_usable, unit
+from simrec.functions.vectors import unit
 from simrec.operators.arrow import to_lists, to_unit_matrix
+from simrec.operators.embeddings import mean_vectors, usable_vectors
 from simrec.operators.neighbors import LIST_LENGTH, nearest_neighbors, pairs_above, rank_neighbors
 from simrec.runtime import checkpoint, checkpoint_and_count, spread
 
 RECALL = 0.96
 MAX_CELLS = 4096
 SAMPLE_PER_CELL = 100
-KMEANS_ITERATIONS = 6
+KMEANS_ITERATIONS = 3
 CALIBRATION_QUERIES = 1000
 
 
@@ -80,13 +79,13 @@ def _index(
     """The vectors with their own ``cell``, and the same rows with the ``cells`` they probe."""
     if not 0 < recall <= 1:
         raise ValueError(f"recall must lie above 0 and not above 1, not {recall}")
-    usable = vectors.select("item", "vector").where(is_usable(F.col("vector"), size))
+    usable = usable_vectors(vectors, size).select("item", "vector")
     usable, total = checkpoint_and_count(spread(usable, "item").sortWithinPartitions("item"))
     if total == 0:
         empty = usable.withColumn("cell", F.lit(0))
         return empty, empty.withColumn("cells", F.array("cell"))
 
-    centers = _fit_centers(usable, total, seed)
+    centers = _fit_centers(usable, size, total, seed)
     members = checkpoint(usable.withColumn("cell", _nearest_cells(centers, 1)[0]))
     sample = checkpoint(usable.sample(min(1.0, CALIBRATION_QUERIES / total), seed))
     depth = _depth_needed(true_pairs(sample, members), sample, members, centers, recall)
@@ -96,13 +95,20 @@ def _index(
     return members, members.withColumn("cells", _nearest_cells(centers, depth, shares))
 
 
-def _fit_centers(vectors: DataFrame, total: int, seed: int) -> np.ndarray:
-    """The distinct centres of at most ``MAX_CELLS`` cells."""
-    cells = min(MAX_CELLS, max(2, math.isqrt(total) // 2))
+def _fit_centers(vectors: DataFrame, size: int, total: int, seed: int) -> np.ndarray:
+    """The centres of at most ``MAX_CELLS`` cells. Copies of a vector may leave only a single one."""
+
+    def distinct(rows: DataFrame) -> np.ndarray:
+        return np.unique(np.round([row[0] for row in rows.collect()], 4), axis=0)
+
+    cells = min(MAX_CELLS, math.ceil(math.sqrt(total) / 2))
     sample = vectors.sample(min(1.0, cells * SAMPLE_PER_CELL / total), seed)
-    kmeans = KMeans(k=cells, initMode="random", maxIter=KMEANS_ITERATIONS, seed=seed)
-    model = kmeans.fit(sample.select(array_to_vector(unit(F.col("vector"))).alias("features")))
-    return np.unique(np.round(model.clusterCenters(), 4), axis=0)
+    sample = sample.withColumn("vector", unit(F.col("vector")))
+    centers = distinct(sample.orderBy(F.xxhash64("item", F.lit(seed))).limit(cells).select("vector"))
+    for _ in range(KMEANS_ITERATIONS):
+        assigned = sample.withColumn("cell", _nearest_cells(centers, 1)[0])
+        centers = distinct(mean_vectors(assigned, "cell", size).select("vector_mean"))
+    return centers
 
 
 def _depth_needed(

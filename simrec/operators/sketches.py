@@ -54,8 +54,9 @@ def frequent_items(events: DataFrame, share: float) -> DataFrame:
     sketches = bundled.groupBy("of").agg(
         F.count("*").alias("events"), F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch")
     )
-    merged = sketches.selectExpr(
-        "sum(events) AS events", f"approx_top_k_combine(sketch, {counters}) AS sketch"
+    # Grouped by a constant, no events give no row; a global aggregate would fail on them.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.sum("events").alias("events"), F.expr(f"approx_top_k_combine(sketch, {counters}) sketch")
     )
     estimates = merged.selectExpr("events", f"inline(approx_top_k_estimate(sketch, {most}))")
     reported = estimates.where(F.col("count") >= 0.75 * share * F.col("events"))

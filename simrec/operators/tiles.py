@@ -75,7 +75,7 @@ def _with_block_counts(
     worthwhile = min(task_count(vectors.sparkSession), math.ceil(pairs / MIN_TASK_PAIRS))
     tasks = max(worthwhile, math.ceil(pairs / MAX_BLOCK_ROWS**2))
     queries, candidates = F.col("queries"), F.col("candidates")
-    neighbor_blocks = F.ceil(candidates / block_rows)
+    neighbor_blocks = F.greatest(F.ceil(candidates / block_rows), F.lit(1))
     even_work = queries / (pairs / tasks) * candidates / neighbor_blocks
     item_blocks = F.greatest(F.ceil(queries / block_rows), F.rint(even_work).cast("long"))
     counts = {"item_blocks": item_blocks, "neighbor_blocks": neighbor_blocks}

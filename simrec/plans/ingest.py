@@ -30,5 +30,5 @@ def quarantine_installs(warehouse: Warehouse, days: DayRange, folder: str) -> Da
         warehouse.snapshot("store_apps", days.last),
         warehouse.snapshot("package_map", days.last),
     )
-    replace_days(judged.where("outcome != 'accepted'"), folder)
+    replace_days(judged.where("outcome != 'accepted'"), folder, covering=days)
     return judged.groupBy(DAY_COLUMN, "outcome").agg(F.count("*").alias("events"))

@@ -15,7 +15,7 @@ from simrec.operators.corpus import history_corpus
 from simrec.operators.skipgram import TrainingSettings, train
 from simrec.operators.vocabulary import build_vocabulary, count_items
 from simrec.runtime import checkpoint
-from simrec.sinks.day_folders import replace_days
+from simrec.sinks.day_folders import day_folder, replace_days
 from simrec.sources.warehouse import Warehouse
 
 
@@ -66,5 +66,5 @@ def _save(folder: str, day: int, model: DataFrame, counts: DataFrame) -> DataFra
 
 
 def _load(spark: SparkSession, folder: str, day: int) -> tuple[DataFrame, DataFrame]:
-    state = spark.read.parquet(f"{folder}/{DAY_COLUMN}={day}")
+    state = spark.read.parquet(day_folder(folder, day))
     return state.where("vector IS NOT NULL"), state.select("item", "cnt")

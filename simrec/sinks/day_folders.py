@@ -1,16 +1,35 @@
 """Parquet folders partitioned by day, for tables as large as the logs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from simrec.functions.days import DAY_COLUMN
+from simrec import files
+from simrec.functions.days import DAY_COLUMN, DayRange
 
 
-def replace_days(rows: DataFrame, folder: str) -> DataFrame:
+def day_folder(folder: str, day: int) -> str:
+    """Where the table in ``folder`` keeps the rows of ``day``."""
+    return f"{folder}/{DAY_COLUMN}={day}"
+
+
+def stored_days(spark: SparkSession, folder: str) -> list[int]:
+    """The days for which the table in ``folder`` has a folder."""
+    entries = (name.partition("=") for name in files.children(spark, folder))
+    return [int(day) for column, _, day in entries if column == DAY_COLUMN]
+
+
+def replace_days(rows: DataFrame, folder: str, covering: DayRange | None = None) -> DataFrame:
     """Replace the days that occur in ``rows``, keep the others, and return the stored table.
 
+    If the rows are all there is for a range, ``covering`` also empties its days without any.
+
     Rows are not shuffled: logs are in arrival order, so a task writes to few days, and a busy day
     is written by as many tasks as read it.
     """
+    spark = rows.sparkSession
+    earlier = {day for day in stored_days(spark, folder) if covering and day in covering}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(DAY_COLUMN).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    if earlier:
+        for day in earlier - {row[0] for row in rows.select(DAY_COLUMN).distinct().collect()}:
+            rows.drop(DAY_COLUMN).limit(0).write.mode("overwrite").parquet(day_folder(folder, day))
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)

@@ -10,6 +10,7 @@ from simrec import files
 from simrec.errors import SchemaError, require_choice
 from simrec.functions.days import DAY_COLUMN, as_date
 from simrec.runtime import checkpoint
+from simrec.sinks.day_folders import day_folder, stored_days
 
 # The columns of the published tables, without the day.
 SCORED_LAYOUT = {"id": "bigint", "app_package": "string", "sim_apps": "string"}
@@ -27,8 +28,6 @@ STORAGE_CLAUSES = {
     "parquet": "parquet",
 }
 
-_PUBLISHED_MARKER = "_PUBLISHED"
-
 
 @dataclass(frozen=True)
 class Output:
@@ -72,8 +71,7 @@ class DayTable:
             f"INSERT OVERWRITE TABLE {self.output.table} PARTITION ({DAY_COLUMN} = {day}) "
             f"SELECT {', '.join(self.layout)} FROM {self.output.view}"
         )
-        marker = f"{self._location()}/{DAY_COLUMN}={day}/{_PUBLISHED_MARKER}"
-        files.write_text(self.spark, marker)
+        files.write_text(self.spark, _marker(self._location(), day))
         return result
 
     def read(self, day: int | None = None) -> DataFrame:
@@ -88,12 +86,8 @@ class DayTable:
         """The days whose publication ran to its end."""
         self._create_if_missing()
         location = self._location()
-        return [
-            int(name.removeprefix(f"{DAY_COLUMN}="))
-            for name in files.children(self.spark, location)
-            if name.startswith(f"{DAY_COLUMN}=")
-            and files.exists(self.spark, f"{location}/{name}/{_PUBLISHED_MARKER}")
-        ]
+        days = stored_days(self.spark, location)
+        return [day for day in days if files.exists(self.spark, _marker(location, day))]
 
     def _create_if_missing(self) -> None:
         """Create the table and attach the days that earlier sessions published at its location."""
@@ -114,3 +108,8 @@ class DayTable:
     def _location(self) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.output.table}").collect()
         return next(row.data_type for row in details if row.col_name == "Location")
+
+
+def _marker(location: str, day: int) -> str:
+    """The file that says a day is complete. It goes with the day's files when they are replaced."""
+    return f"{day_folder(location, day)}/_PUBLISHED"

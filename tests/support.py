@@ -1,6 +1,7 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -66,6 +67,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(result, expected.fetchall())
 
 
+def parse_scored(text: str) -> list[str]:
+    """The names in a scored list, which must be well-formed and ordered best first."""
+    entries = re.findall(r"(.*?):(-?[01]\.\d{6}), ", text, re.DOTALL)
+    assert "".join(f"{name}:{score}, " for name, score in entries) == text
+    scores = [float(score) for _, score in entries]
+    assert scores == sorted(scores, reverse=True)
+    return [name for name, _ in entries]
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run a DataFrame and return its final physical plan."""
     result.collect()
