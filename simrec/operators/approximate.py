@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from simrec.functions.vectors import unit
 from simrec.operators.arrow import to_lists, to_unit_matrix
 from simrec.operators.embeddings import mean_vectors, usable_vectors
-from simrec.operators.neighbors import LIST_LENGTH, nearest_neighbors, pairs_above, rank_neighbors
+from simrec.operators.neighbors import (
+    LIST_LENGTH,
+    nearest_neighbors,
+    rank_neighbors,
+    similar_pairs,
+)
 from simrec.runtime import checkpoint, checkpoint_and_count, spread
 
 RECALL = 0.96
@@ -59,13 +64,12 @@ def approximate_pairs(
     def true_pairs(sample: DataFrame, members: DataFrame) -> DataFrame:
         # Where close pairs are too rare to show up in a sample, nearest neighbours stand in.
         nearest = nearest_neighbors(members, size, 1, queries=sample).drop("rank")
-        close = pairs_above(members, size, threshold, queries=sample)
+        close = similar_pairs(members, size, threshold, queries=sample)
         return close.unionByName(nearest.where(F.col("cosine") < threshold))
 
     members, probes = _index(vectors, size, true_pairs, recall, seed, min_members=1)
     visitors = probes.withColumn("cell", F.explode("cells"))
-    found = pairs_above(members, size, threshold, queries=visitors, by=["cell"])
-    return found.where("item < neighbor").drop("cell")
+    return similar_pairs(members, size, threshold, queries=visitors, by=["cell"]).drop("cell")
 
 
 def _index(

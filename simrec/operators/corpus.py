@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from simrec.functions.lists import collect_in_order
 from simrec.operators.histories import SENTENCE_LENGTH, build_histories, cut_runs
 from simrec.operators.joins import as_lookup
-from simrec.runtime import spread
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ def history_corpus(
 def text_tokens(texts: DataFrame, key: str, words: Column) -> DataFrame:
     """(owner, pos, item): the ``words`` of texts that are identified by ``key``."""
     entries = F.posexplode(words).alias("pos", "item")
-    return spread(texts, key).select(F.col(key).alias("owner"), entries)
+    return texts.select(F.col(key).alias("owner"), entries)
 
 
 def text_corpus(

@@ -30,7 +30,7 @@ class Block(NamedTuple):
     units: np.ndarray
     identities: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "Block":
+    def take(self, rows: np.ndarray | slice) -> "Block":
         """The given rows."""
         return Block(self.units[rows], self.identities[rows])
 
@@ -43,21 +43,27 @@ class Block(NamedTuple):
         return (self.units.shape[1] + 4) * float(np.finfo(np.float32).eps) + TIE_WIDTH
 
 
-def all_matches(queries: Block, floors: np.ndarray, candidates: Block) -> Iterator[Matches]:
-    """Every pair whose rounded cosine can reach the floor of its query."""
+def later_matches(queries: Block, floors: np.ndarray, candidates: Block) -> Iterator[Matches]:
+    """Each query's candidates of greater identity whose rounded cosine can reach its floor.
+
+    Candidates must be in order of identity. If queries are too, half of the work is skipped.
+    """
     coarse = candidates.coarse()
     for strip in _strips(len(floors), STRIP_QUERIES):
-        limits = (floors[strip] - queries.margin()).astype(np.float32)
-        for first, cosines in _cosine_chunks(queries.take(strip).coarse(), coarse, CHUNK_CANDIDATES):
+        asking, limits = queries.take(strip).coarse(), np.float32(floors[strip] - queries.margin())
+        start = candidates.identities.searchsorted(asking.identities.min())
+        for first, cosines in _cosine_chunks(asking, coarse.take(np.s_[start:]), CHUNK_CANDIDATES):
             rows, columns = np.divmod(np.flatnonzero(cosines >= limits), len(strip))
-            query, match = strip[columns], first + rows
+            query, match = strip[columns], start + first + rows
+            later = queries.identities[query] < candidates.identities[match]
+            query, match = query[later], match[later]
             yield query, match, np.vecdot(queries.units[query], candidates.units[match])
 
 
 def best_matches(
     queries: Block, floors: np.ndarray, candidates: Block, count: int
 ) -> Iterator[Matches]:
-    """The ``count`` best of each query's ``all_matches``; earlier candidates win ties.
+    """Each query's ``count`` best candidates that can reach its floor; earlier ones win ties.
 
     The best candidates all lie in the ``count`` bands of consecutive candidates that have the best
     maxima, so only those bands are looked at a second time.
@@ -109,7 +115,7 @@ def _band_maxima(queries: Block, candidates: Block, band: int) -> np.ndarray:
         maxima.append(whole.reshape(-1, band, cosines.shape[1]).max(axis=1))
         if len(rest):
             maxima.append(rest.max(axis=0, keepdims=True))
-    return np.concatenate(maxima).T
+    return np.concatenate(maxima).T.copy()
 
 
 def _ranking_keys(cosines: np.ndarray) -> np.ndarray:

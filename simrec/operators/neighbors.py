@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from simrec.errors import require_positive
 from simrec.functions.lists import collect_in_order
 from simrec.functions.vectors import COSINE_DECIMALS, is_usable
-from simrec.operators.matching import all_matches, best_matches
+from simrec.operators.matching import best_matches, later_matches
 from simrec.operators.ranking import rounded, top_per_group
 from simrec.operators.tiles import MAX_BLOCK_ROWS, compare_in_tiles
 
@@ -45,7 +45,7 @@ def nearest_neighbors(
     return rank_neighbors(best_of_tiles, count, by)
 
 
-def pairs_above(
+def similar_pairs(
     candidates: DataFrame,
     size: int,
     threshold: float,
@@ -54,17 +54,15 @@ def pairs_above(
     by: Sequence[str] = (),
     block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
-    """(by, item, neighbor, cosine): all other candidates that reach ``threshold`` with a query."""
+    """(by, item, neighbor, cosine): the pairs whose rounded cosine reaches ``threshold``.
+
+    A query is paired only with greater candidates, so every pair appears once.
+    """
     vectors = _with_roles(candidates, queries, size, by, "item", threshold)
-    close = compare_in_tiles(vectors, all_matches, by, block_rows)
+    close = compare_in_tiles(vectors, later_matches, by, block_rows)
     return close.where(rounded("cosine", COSINE_DECIMALS) >= threshold)
 
 
-def similar_pairs(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
-    """(item, neighbor, cosine): each pair that reaches ``threshold`` once, smaller item first."""
-    return pairs_above(vectors, size, threshold).where("item < neighbor")
-
-
 def rank_neighbors(pairs: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
     """Keep and rank the ``count`` best of each item's scored pairs (item, neighbor, cosine)."""
     best_first = [rounded("cosine", COSINE_DECIMALS).desc(), "neighbor"]

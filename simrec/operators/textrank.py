@@ -43,8 +43,10 @@ class RankSettings:
 def rank_graphs(
     links: DataFrame, key: str, settings: RankSettings = RankSettings(), task_links: int = TASK_LINKS
 ) -> DataFrame:
-    """Rank graphs of any size: within tasks up to ``task_links`` links, by joins beyond."""
-    links = stage(links)
+    """Rank graphs of any size: within tasks up to ``task_links`` links, by joins beyond.
+
+    The links are read several times, so they should be stored or cheap to compute.
+    """
     large = as_lookup(links.groupBy(key).count().where(F.col("count") > task_links).select(key))
     if large.isEmpty():
         return rank_small_graphs(links, key, settings)

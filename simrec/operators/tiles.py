@@ -93,11 +93,13 @@ def _place(sized: DataFrame, role: str, other: str) -> DataFrame:
 
 
 def _compare_tile(tile: pa.Table, keep: list[str], match: Matcher) -> Iterator[pa.RecordBatch]:
-    queries = tile.filter(pc.is_valid(tile["item"])).combine_chunks()
-    candidates = tile.filter(pc.is_valid(tile["neighbor"])).sort_by("neighbor").combine_chunks()
+    queries, candidates = (
+        tile.filter(pc.is_valid(tile[role])).combine_chunks().sort_by(role)
+        for role in ("item", "neighbor")
+    )
     if not len(queries) or not len(candidates):
         return
-    identities = pc.drop_null(pc.unique(queries["identity"]))
+    identities = tile["identity"].unique().drop_null().sort()
 
     def block(rows: pa.Table, unmatched: int) -> Block:
         codes = pc.index_in(rows["identity"], identities).fill_null(unmatched)

@@ -32,6 +32,14 @@ def drop_rare(events: DataFrame, more_than: int) -> DataFrame:
     return events.join(as_lookup(frequent), "item", "left_semi").select(*events.columns)
 
 
+def best_seller_lists(vocabulary: DataFrame, count: int) -> DataFrame:
+    """(item, rank, neighbor): for every item, the ``count`` most frequent other items."""
+    leaders = [row.item for row in vocabulary.orderBy("idx").take(count + 1)]
+    others = F.slice(F.array_remove(F.lit(leaders).cast("array<string>"), F.col("item")), 1, count)
+    entries = vocabulary.select("item", F.posexplode(others).alias("at", "neighbor"))
+    return entries.selectExpr("item", "at + 1 AS rank", "neighbor")
+
+
 def check_trainable(items: int, vector_size: int) -> None:
     """Refuse a vocabulary of ``items`` entries if it is empty or its model too large."""
     if items == 0:

@@ -1,8 +1,8 @@
 """The graph of each document's words, and the weights of its links.
 
 Documents are rows of (doc_id, sentences, title): lists of words that windows do not cross, and
-the distinct words of a title. They are partitioned by ``doc_id`` once, as raw text; building,
-weighing and ranking the graphs then needs no further shuffle.
+the distinct words of a title. They are partitioned by ``doc_id`` once; building, weighing and
+ranking the graphs then needs no further shuffle.
 """
 
 from dataclasses import asdict, dataclass
@@ -14,7 +14,7 @@ from simrec.errors import require_positive
 from simrec.functions import tagged_text
 from simrec.functions.vectors import dot
 from simrec.operators.joins import as_lookup
-from simrec.runtime import spread
+from simrec.runtime import spread, stage
 
 
 @dataclass(frozen=True)
@@ -59,9 +59,7 @@ def noun_documents(
     text = F.col("pos_text")
     nouns = tagged_text.nouns_by_sentence(text) if by_sentence else F.array(tagged_text.nouns(text))
     title_words = F.array_distinct(tagged_text.pieces(F.col(title) if title else F.lit("")))
-    return spread(descriptions, "doc_id").select(
-        "doc_id", nouns.alias("sentences"), title_words.alias("title")
-    )
+    return descriptions.select("doc_id", nouns.alias("sentences"), title_words.alias("title"))
 
 
 def document_frequencies(documents: DataFrame) -> DataFrame:
@@ -86,7 +84,8 @@ def word_nodes(documents: DataFrame, settings: GraphSettings = GraphSettings())
     in_sentence = f"transform(sentence, (word, at) -> struct(word, array({around}) AS around))"
     in_text = f"flatten(transform(sentences, sentence -> {in_sentence}))"
     in_title = "transform(title, word -> struct(word, title AS around))"
-    uses = documents.selectExpr("doc_id", "title", f"inline(concat({in_text}, {in_title}))")
+    each_use = f"inline(concat({in_text}, {in_title}))"
+    uses = spread(documents, "doc_id").selectExpr("doc_id", "title", each_use)
 
     others = F.array_except(F.flatten(F.collect_list("around")), F.array("word", F.lit(None)))
     nodes = uses.groupBy("doc_id", "word").agg(others.alias("links"), F.first("title").alias("title"))
@@ -157,5 +156,6 @@ def pooled_links(documents: DataFrame, groups: DataFrame, group: str, window: in
     """
     nodes = word_nodes(documents, GraphSettings(window)).join(as_lookup(groups), "doc_id")
     ends = nodes.select(group, F.col("word").alias("src"), F.explode_outer("links").alias("dst"))
-    degree = F.count("dst").over(Window.partitionBy(group, "src"))
-    return ends.distinct().withColumn("weight", F.coalesce(F.try_divide(F.lit(1), degree), F.lit(0.0)))
+    links = stage(ends.distinct())
+    share = F.coalesce(F.try_divide(F.lit(1), F.count("dst")), F.lit(0.0)).alias("weight")
+    return links.join(as_lookup(links.groupBy(group, "src").agg(share)), [group, "src"])

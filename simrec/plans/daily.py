@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.errors import require_choice, require_positive
-from simrec.functions.days import DAYS_BACK, DayRange, rolling_range, shift_day
+from simrec.functions.days import DAY_COLUMN, DAYS_BACK, DayRange, rolling_range, shift_day
 from simrec.functions.log_rules import SEGMENTS
 from simrec.operators.behavior import device_installs, store_installs, store_page_updates
 from simrec.operators.neighbors import LIST_LENGTH, nearest_neighbors
@@ -95,7 +95,7 @@ def _publish_day(
     warehouse: Warehouse, settings: DailySettings, run_day: int, table: DayTable
 ) -> DailyRun:
     days = settings.log_days(run_day)
-    events = stage(BEHAVIORS[settings.behavior](warehouse, days), "segment")
+    events = stage(BEHAVIORS[settings.behavior](warehouse, days).drop(DAY_COLUMN), "segment")
 
     def build(segment: str) -> tuple[DataFrame, ...]:
         model = train_on_events(events.where(F.col("segment") == segment), settings.training)

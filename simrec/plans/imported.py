@@ -54,6 +54,11 @@ def segment_vectors(warehouse: Warehouse, day: int) -> DataFrame:
     return members.join(warehouse.vectors("package_vectors"), "item")
 
 
+def segment_neighbors(warehouse: Warehouse, day: int) -> DataFrame:
+    """(segment, item, rank, neighbor, cosine): apps among apps and games among games."""
+    return nearest_neighbors(segment_vectors(warehouse, day), IMPORTED_VECTOR_SIZE, by=["segment"])
+
+
 def segment_lists(
     warehouse: Warehouse, day: int, segments: Sequence[str] = SEGMENTS, list_length: int = LIST_LENGTH
 ) -> DataFrame:

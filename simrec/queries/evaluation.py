@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from simrec.functions.days import DAY_COLUMN
+from simrec.functions.days import DAY_COLUMN, shift_day
 from simrec.operators.cooccurrence import count_daily_steps
-from simrec.operators.evaluation import exposure, group_agreement, hit_rates
+from simrec.operators.evaluation import exposure, group_agreement, hit_rates, list_overlap
 from simrec.operators.neighbors import LIST_LENGTH
 from simrec.operators.vocabulary import count_items
-from simrec.plans.imported import category_vectors, package_neighbors, usable_packages
+from simrec.plans.imported import (
+    category_vectors,
+    package_neighbors,
+    segment_neighbors,
+    usable_packages,
+)
 from simrec.queries.standard import DAY, all_installs
 from simrec.sources.warehouse import Warehouse
 
@@ -34,3 +39,10 @@ def neighbor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = exposure(usable_packages(warehouse).select("item"), package_neighbors(warehouse))
     installs = count_items(all_installs(spark, data_dir)).toDF("item", "installs")
     return listed.join(installs, "item", "left").fillna(0).withColumnRenamed("item", "pak_id")
+
+
+def neighbor_list_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: how much one day's catalogue changes move the lists that users would see."""
+    warehouse = Warehouse(spark, data_dir)
+    before, after = (segment_neighbors(warehouse, day) for day in (shift_day(DAY, -1), DAY))
+    return list_overlap(before, after, ["segment"])

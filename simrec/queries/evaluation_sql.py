@@ -6,6 +6,7 @@ from simrec.queries.standard_sql import (
     PACKAGE_NEIGHBORS,
     STEPS,
     USABLE_PACKAGES,
+    segment_neighbors,
 )
 
 NEIGHBOR_HIT_RATE = f"""
@@ -33,3 +34,15 @@ SELECT item AS pak_id,
         WHERE a.item = own.item) AS mutual,
        (SELECT count(*) FROM {INSTALLS} log WHERE log.pak_id = own.item) AS installs
 FROM {USABLE_PACKAGES} own"""
+
+NEIGHBOR_LIST_TURNOVER = f"""
+WITH earlier AS (
+    SELECT segment, item, list(neighbor ORDER BY rank) AS was
+    FROM {segment_neighbors(20170531)} GROUP BY ALL),
+later AS (
+    SELECT segment, item, list(neighbor ORDER BY rank) AS became
+    FROM {segment_neighbors(20170601)} GROUP BY ALL)
+SELECT segment, count(*) AS lists, count(*) FILTER (was <> became) AS changed_lists,
+       count(*) FILTER (was[1] <> became[1]) AS new_leaders, sum(len(became))::BIGINT AS entries,
+       sum(len(became) - len(list_intersect(was, became)))::BIGINT AS new_entries
+FROM earlier JOIN later USING (segment, item) GROUP BY segment"""

@@ -26,8 +26,7 @@ def cosine_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cosine_neighbors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app's ten nearest apps and every game's ten nearest games."""
-    members = imported.segment_vectors(Warehouse(spark, data_dir), DAY)
-    neighbors = nearest_neighbors(members, IMPORTED_VECTOR_SIZE, by=["segment"])
+    neighbors = imported.segment_neighbors(Warehouse(spark, data_dir), DAY)
     return neighbors.withColumnRenamed("item", "pak_id")
 
 

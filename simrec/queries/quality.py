@@ -45,4 +45,4 @@ def snapshot_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_token_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that each description loses, and whether it can yield a keyword."""
-    return quality.judge_tagging(Warehouse(spark, data_dir).table("app_descriptions"))
+    return quality.judge_tagging(Warehouse(spark, data_dir).descriptions())

@@ -19,21 +19,21 @@ FULL_MIX = LinkMix(uniform=4, position=3, idf=2, similarity=1)
 def titled_documents(warehouse: Warehouse) -> DataFrame:
     """The nouns of every description, with the name of its app as title."""
     catalog = warehouse.snapshot("app_catalog", TAGGING_DAY)
-    named = with_one_name(warehouse.table("app_descriptions"), catalog)
+    named = with_one_name(warehouse.descriptions(), catalog)
     return word_graph.noun_documents(named, title="app_name")
 
 
 def word_counts(warehouse: Warehouse) -> DataFrame:
     """(item, cnt): the occurrences of every word in all descriptions, whatever its tag."""
     words = tagged_text.words(F.col("pos_text"))
-    return count_items(text_tokens(warehouse.table("app_descriptions"), "doc_id", words))
+    return count_items(text_tokens(warehouse.descriptions(), "doc_id", words))
 
 
 def parse_named_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and the nouns of every description, once for each name it has in the catalogue."""
     warehouse, text = Warehouse(spark, data_dir), F.col("pos_text")
     catalog = warehouse.snapshot("app_catalog", TAGGING_DAY)
-    return with_every_name(warehouse.table("app_descriptions"), catalog).select(
+    return with_every_name(warehouse.descriptions(), catalog).select(
         "doc_id",
         "app_name",
         tagged_text.words(text).alias("words"),
@@ -49,7 +49,7 @@ def word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noun_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of descriptions that use each noun, and its inverse document frequency."""
-    descriptions = Warehouse(spark, data_dir).table("app_descriptions")
+    descriptions = Warehouse(spark, data_dir).descriptions()
     idf = word_graph.inverse_frequency(F.col("df"), descriptions.count())
     documents = word_graph.noun_documents(descriptions)
     return word_graph.document_frequencies(documents).withColumn("idf", idf)
@@ -57,7 +57,7 @@ def noun_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noun_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links, both ways, between the nouns that share a window in a description."""
-    descriptions = Warehouse(spark, data_dir).table("app_descriptions")
+    descriptions = Warehouse(spark, data_dir).descriptions()
     nodes = word_graph.word_nodes(word_graph.noun_documents(descriptions))
     return nodes.selectExpr("doc_id", "word AS src", "explode(links) AS dst")
 

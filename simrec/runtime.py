@@ -21,17 +21,16 @@ MAX_CONCURRENT_JOBS = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder for checkpoints and intermediate tables.
+    """This application's folder for intermediate tables; also makes checkpoints possible.
 
     Only a single-machine session may fall back to a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if configured is None and context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="simrec-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="simrec-"))
+    return f"{configured or context.getCheckpointDir()}/simrec-{context.applicationId}"
 
 
 def unique_name(label: str) -> str:
@@ -95,6 +94,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+    """``spread`` a table that has too few splits to keep all cores busy; leave a larger one."""
+    return spread(scan, *keys) if scan.rdd.getNumPartitions() <= cores(scan.sparkSession) else scan
+
+
 def map_concurrently(spark: SparkSession, work: Callable, inputs: Sequence) -> list:
     """Apply ``work`` to each input, letting their independent Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

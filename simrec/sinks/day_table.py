@@ -23,7 +23,7 @@ _NULL_TEXT = r"\N"
 STORAGE_CLAUSES = {
     "text": rf"""csv OPTIONS (
         sep '\u0001', lineSep '\n', compression 'none', nullValue r'{_NULL_TEXT}',
-        escape '"', escapeQuotes false, multiLine true,
+        escapeQuotes false, multiLine true,
         ignoreLeadingWhiteSpace false, ignoreTrailingWhiteSpace false)""",
     "parquet": "parquet",
 }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from simrec.errors import require_choice
 from simrec.functions.days import DAY_COLUMN, DayRange
+from simrec.runtime import spread_if_small
 from simrec.sources.schemas import SCHEMAS, conform
 
 
@@ -44,6 +45,10 @@ class Warehouse:
         """One day's copy of a snapshot table."""
         return self.days(name, DayRange(day, day))
 
+    def descriptions(self) -> DataFrame:
+        """The tagged descriptions, in enough tasks for parsing, which costs more than reading."""
+        return spread_if_small(self.table("app_descriptions"), "doc_id")
+
     def vectors(self, name: str) -> DataFrame:
         """A table of imported vectors as (item, vector), the form that operators take."""
         return self.table(name).toDF("item", "vector")

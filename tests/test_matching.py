@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from simrec.operators.matching import Block, all_matches, best_matches
+from simrec.operators.matching import Block, best_matches, later_matches
 
 
 @st.composite
@@ -49,9 +49,10 @@ def test_best_matches_equal_a_full_sort(sides, count, floor):
 
 @settings(max_examples=40, deadline=None, derandomize=True)
 @given(blocks(), st.sampled_from([0.0, 0.8, 0.999999, 1.0]))
-def test_all_matches_miss_no_pair(sides, floor):
-    queries, candidates = sides
+def test_later_matches_miss_no_pair(sides, floor):
+    queries, candidates = (side.take(side.identities.argsort()) for side in sides)
     cosines = all_cosines(queries, candidates)
-    found = all_matches(queries, np.full(len(cosines), floor), candidates)
+    cosines[queries.identities[:, None] > candidates.identities] = -np.inf
+    found = later_matches(queries, np.full(len(cosines), floor), candidates)
     expected = map(tuple, np.argwhere(cosines.round(6) >= floor).tolist())
     assert reaching(found, cosines, floor) == list(expected)
