@@ -1,9 +1,15 @@
 """The days, inputs and throwaway outputs that the ready-made queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from simrec.functions import tagged_text
 from simrec.functions.days import DayRange, rolling_range
 from simrec.operators.behavior import device_actions
+from simrec.operators.catalog import with_one_name
+from simrec.operators.corpus import text_tokens
+from simrec.operators.vocabulary import count_items
+from simrec.operators.word_graph import LinkMix, noun_documents
 from simrec.runtime import unique_name, work_folder
 from simrec.sinks.day_table import Output
 from simrec.sources.warehouse import Warehouse
@@ -17,6 +23,8 @@ OFFLINE_STORE_DAYS = DayRange(20170518, DAY)
 # The catalogue snapshot against which the descriptions were tagged.
 TAGGING_DAY = 20170525
 
+FULL_MIX = LinkMix(uniform=4, position=3, idf=2, similarity=1)
+
 
 def all_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device log's installs of all days, as (user_id, item, event_time, stat_date)."""
@@ -26,3 +34,16 @@ def all_installs(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_output(spark: SparkSession, name: str) -> Output:
     """A table that does not exist yet, with ``name`` as its view."""
     return Output(unique_name(name), work_folder(spark, name), view=name)
+
+
+def titled_documents(warehouse: Warehouse) -> DataFrame:
+    """The nouns of every description, with the name of its app as title."""
+    catalog = warehouse.snapshot("app_catalog", TAGGING_DAY)
+    named = with_one_name(warehouse.descriptions(), catalog)
+    return noun_documents(named, title="app_name")
+
+
+def word_counts(warehouse: Warehouse) -> DataFrame:
+    """(item, cnt): the occurrences of every word in all descriptions, whatever its tag."""
+    words = tagged_text.words(F.col("pos_text"))
+    return count_items(text_tokens(warehouse.descriptions(), "doc_id", words))

@@ -5,29 +5,13 @@ from pyspark.sql import functions as F
 
 from simrec.functions import tagged_text
 from simrec.operators import word_graph
-from simrec.operators.catalog import with_every_name, with_one_name
-from simrec.operators.corpus import text_tokens
-from simrec.operators.vocabulary import build_vocabulary, count_items
-from simrec.operators.word_graph import GraphSettings, LinkMix
+from simrec.operators.catalog import with_every_name
+from simrec.operators.vocabulary import build_vocabulary
+from simrec.operators.word_graph import GraphSettings
 from simrec.plans.imported import well_formed_words
-from simrec.queries.standard import TAGGING_DAY
+from simrec.queries.standard import FULL_MIX, TAGGING_DAY, titled_documents, word_counts
 from simrec.sources.warehouse import Warehouse
 
-FULL_MIX = LinkMix(uniform=4, position=3, idf=2, similarity=1)
-
-
-def titled_documents(warehouse: Warehouse) -> DataFrame:
-    """The nouns of every description, with the name of its app as title."""
-    catalog = warehouse.snapshot("app_catalog", TAGGING_DAY)
-    named = with_one_name(warehouse.descriptions(), catalog)
-    return word_graph.noun_documents(named, title="app_name")
-
-
-def word_counts(warehouse: Warehouse) -> DataFrame:
-    """(item, cnt): the occurrences of every word in all descriptions, whatever its tag."""
-    words = tagged_text.words(F.col("pos_text"))
-    return count_items(text_tokens(warehouse.descriptions(), "doc_id", words))
-
 
 def parse_named_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and the nouns of every description, once for each name it has in the catalogue."""

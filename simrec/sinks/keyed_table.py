@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from simrec import files
 from simrec.operators.joins import as_lookup
-from simrec.runtime import unique_name
+from simrec.runtime import small_table, unique_name
 
 _COMMITTED_MARKER = "_COMMITTED"
 
@@ -34,12 +34,12 @@ class KeyedTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: str,
+        columns: str,
         keys: Sequence[str],
         snapshot_every: int = 16,
     ):
         self.spark, self.folder, self.keys = spark, folder, list(keys)
-        self.schema = StructType.fromDDL(schema)
+        self.columns, self.schema = columns, StructType.fromDDL(columns)
         self.snapshot_every = snapshot_every
 
     def next_version(self) -> int:
@@ -93,10 +93,10 @@ class KeyedTable:
         return live
 
     def _stored(self, versions: list[_Version]) -> DataFrame:
-        nothing = self._stamp(self.spark.range(0).select().limit(0), 0, deleted=False)
+        schema = f"{self.columns}, _version bigint, _deleted boolean"
         if not versions:
-            return nothing
-        return self.spark.read.schema(nothing.schema).parquet(*(v.path for v in versions))
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
     def _newest_rows(self, stored: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]

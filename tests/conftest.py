@@ -8,6 +8,14 @@ from simrec.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+# Thousands of tiny jobs never repay the optimizing compiler or a concurrent collector.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,10 +24,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
