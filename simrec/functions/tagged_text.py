@@ -19,21 +19,22 @@ _PIECE = "[^ ]+"
 
 def _token_pattern(tags: Sequence[str] | None) -> str:
     tag = "[^ _]++" if tags is None else "|".join(map(re.escape, tags))
-    return f"(?<![^ ])([^ _]++)_(?:{tag})_*+(?![^ ])"
+    return f" ([^ _]++)_(?:{tag})_*+(?![^ ])"
 
 
-def _or_empty(text: Column) -> Column:
-    return F.coalesce(text, F.lit(""))
+def _after_a_space(text: Column) -> Column:
+    """The text, or nothing for null, behind a space, so that every token starts with one."""
+    return F.concat_ws("", F.lit(" "), text)
 
 
 def pieces(text: Column) -> Column:
     """The non-empty pieces between spaces; none for a null text."""
-    return F.regexp_extract_all(_or_empty(text), F.lit(_PIECE), 0)
+    return F.regexp_extract_all(_after_a_space(text), F.lit(_PIECE), 0)
 
 
 def words(text: Column, tags: Sequence[str] | None = None) -> Column:
     """The words of the well-formed tokens in order, optionally only those with given tags."""
-    return F.regexp_extract_all(_or_empty(text), F.lit(_token_pattern(tags)), 1)
+    return F.regexp_extract_all(_after_a_space(text), F.lit(_token_pattern(tags)), 1)
 
 
 def nouns(text: Column) -> Column:
@@ -43,4 +44,4 @@ def nouns(text: Column) -> Column:
 
 def nouns_by_sentence(text: Column) -> Column:
     """One list of nouns for each sentence."""
-    return F.transform(F.split(_or_empty(text), _token_pattern([SENTENCE_END_TAG])), nouns)
+    return F.transform(F.split(_after_a_space(text), _token_pattern([SENTENCE_END_TAG])), nouns)

@@ -1,141 +1,142 @@
 """Approximate cosine search, for catalogues too large to compare every pair.
 
-K-means divides the vectors into about ``sqrt(n) / 2`` cells, and each vector is compared only with
+K-means divides the vectors into about ``2 * sqrt(n)`` cells, and each vector is compared only with
 the members of the cells nearest to it. How many cells that must be depends on the data, so it is
-measured: a sample of vectors is searched exactly, and the number of probes is the least that would
-have found the wanted share of their true neighbours. All reported cosines are exact.
+measured: a sample of vectors is searched exactly, and the depth is the least that would have found
+the wanted share of their true neighbours. All reported cosines are exact.
+
+Cells are bundled into *regions* of about one block of the tiled search, and a query travels once
+to each region that it probes rather than once to each cell.
 """
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simrec.errors import require_positive
 from simrec.functions.vectors import unit
+from simrec.operators import neighbors
 from simrec.operators.arrow import to_lists, to_unit_matrix
+from simrec.operators.cells import Cells
 from simrec.operators.embeddings import mean_vectors, usable_vectors
-from simrec.operators.neighbors import (
-    LIST_LENGTH,
-    nearest_neighbors,
-    rank_neighbors,
-    similar_pairs,
-)
+from simrec.operators.tiles import MAX_BLOCK_ROWS, Matcher, compare_in_tiles, with_roles
 from simrec.runtime import checkpoint, checkpoint_and_count, spread
 
-RECALL = 0.96
-MAX_CELLS = 4096
-SAMPLE_PER_CELL = 100
-KMEANS_ITERATIONS = 3
+RECALL = 0.95
+MAX_CELLS = 16384
+SAMPLE_PER_CELL = 50
+KMEANS_ITERATIONS = 2
 CALIBRATION_QUERIES = 1000
 
 
 def approximate_neighbors(
-    vectors: DataFrame, size: int, count: int = LIST_LENGTH, recall: float = RECALL, seed: int = 1
+    vectors: DataFrame,
+    size: int,
+    count: int = neighbors.LIST_LENGTH,
+    recall: float = RECALL,
+    seed: int = 1,
 ) -> DataFrame:
     """(item, rank, neighbor, cosine): full lists holding about ``recall`` of the true entries."""
+    require_positive(count=count)
+    index = _Index(vectors, size, seed, min_cell_size=count + 1)
 
-    def true_pairs(sample: DataFrame, members: DataFrame) -> DataFrame:
-        return nearest_neighbors(members, size, count, queries=sample)
+    def true_pairs(sample: DataFrame) -> DataFrame:
+        return neighbors.nearest_neighbors(index.vectors, size, count, queries=sample)
 
-    members, probes = _index(vectors, size, true_pairs, recall, seed, min_members=count + 1)
-    at_home = checkpoint(nearest_neighbors(members, size, count, by=["cell"]))
-    # Other cells matter only where they beat the last entry of the list found at home.
-    floors = at_home.where(F.col("rank") == count).selectExpr("item", "cosine AS to_beat")
-    away = F.explode(F.array_remove("cells", F.col("cell")))
-    visitors = probes.join(floors, "item", "left").withColumn("cell", away)
-    abroad = nearest_neighbors(
-        members, size, count, queries=visitors, by=["cell"], floor=F.col("to_beat")
-    )
-    return rank_neighbors(at_home.unionByName(abroad), count)
+    cells = index.calibrate(true_pairs, recall)
+    found = index.search(cells, partial(cells.best_matches, count=count))
+    return neighbors.rank_neighbors(found, count)
 
 
 def approximate_pairs(
     vectors: DataFrame, size: int, threshold: float, recall: float = RECALL, seed: int = 1
 ) -> DataFrame:
-    """(item, neighbor, cosine): about ``recall`` of the pairs that reach ``threshold``.
+    """(item, neighbor, cosine): about ``recall`` or more of the pairs that reach ``threshold``.
 
     A pair is found once, when its smaller item probes the other's cell. Every vector probes its
     own cell, so equal vectors always meet.
     """
+    index = _Index(vectors, size, seed, min_cell_size=1)
 
-    def true_pairs(sample: DataFrame, members: DataFrame) -> DataFrame:
+    def true_pairs(sample: DataFrame) -> DataFrame:
         # Where close pairs are too rare to show up in a sample, nearest neighbours stand in.
-        nearest = nearest_neighbors(members, size, 1, queries=sample).drop("rank")
-        close = similar_pairs(members, size, threshold, queries=sample)
-        return close.unionByName(nearest.where(F.col("cosine") < threshold))
-
-    members, probes = _index(vectors, size, true_pairs, recall, seed, min_members=1)
-    visitors = probes.withColumn("cell", F.explode("cells"))
-    return similar_pairs(members, size, threshold, queries=visitors, by=["cell"]).drop("cell")
-
-
-def _index(
-    vectors: DataFrame,
-    size: int,
-    true_pairs: Callable[[DataFrame, DataFrame], DataFrame],
-    recall: float,
-    seed: int,
-    min_members: int,
-) -> tuple[DataFrame, DataFrame]:
-    """The vectors with their own ``cell``, and the same rows with the ``cells`` they probe."""
-    if not 0 < recall <= 1:
-        raise ValueError(f"recall must lie above 0 and not above 1, not {recall}")
-    usable = usable_vectors(vectors, size).select("item", "vector")
-    usable, total = checkpoint_and_count(spread(usable, "item").sortWithinPartitions("item"))
-    if total == 0:
-        empty = usable.withColumn("cell", F.lit(0))
-        return empty, empty.withColumn("cells", F.array("cell"))
-
-    centers = _fit_centers(usable, size, total, seed)
-    members = checkpoint(usable.withColumn("cell", _nearest_cells(centers, 1)[0]))
-    sample = checkpoint(usable.sample(min(1.0, CALIBRATION_QUERIES / total), seed))
-    depth = _depth_needed(true_pairs(sample, members), sample, members, centers, recall)
-
-    counts = dict(members.groupBy("cell").count().collect())
-    shares = np.array([counts.get(cell, 0) / min_members for cell in range(len(centers))])
-    return members, members.withColumn("cells", _nearest_cells(centers, depth, shares))
-
-
-def _fit_centers(vectors: DataFrame, size: int, total: int, seed: int) -> np.ndarray:
-    """The centres of at most ``MAX_CELLS`` cells. Copies of a vector may leave only a single one."""
-
-    def distinct(rows: DataFrame) -> np.ndarray:
-        return np.unique(np.round([row[0] for row in rows.collect()], 4), axis=0)
-
-    cells = min(MAX_CELLS, math.ceil(math.sqrt(total) / 2))
-    sample = vectors.sample(min(1.0, cells * SAMPLE_PER_CELL / total), seed)
-    sample = sample.withColumn("vector", unit(F.col("vector")))
-    centers = distinct(sample.orderBy(F.xxhash64("item", F.lit(seed))).limit(cells).select("vector"))
-    for _ in range(KMEANS_ITERATIONS):
-        assigned = sample.withColumn("cell", _nearest_cells(centers, 1)[0])
-        centers = distinct(mean_vectors(assigned, "cell", size).select("vector_mean"))
-    return centers
-
-
-def _depth_needed(
-    pairs: DataFrame, sample: DataFrame, members: DataFrame, centers: np.ndarray, recall: float
-) -> int:
-    """The number of probes that reaches the neighbour's cell for ``recall`` of the true pairs."""
-    homes = members.selectExpr("item AS neighbor", "cell")
-    wanted = pairs.join(homes, "neighbor").groupBy("item", "cell").count()
-    tours = sample.select("item", _nearest_cells(centers, len(centers)).alias("cells"))
-    depth = F.percentile(F.array_position("cells", F.col("cell")), recall, F.col("count"))
-    return math.ceil(wanted.join(tours, "item").agg(depth).first()[0] or 1)
-
-
-def _nearest_cells(centers: np.ndarray, depth: int, shares: np.ndarray | None = None) -> Column:
-    """The ``depth`` cells nearest to ``vector``, and more until their ``shares`` add up to one."""
+        nearest = neighbors.nearest_neighbors(index.vectors, size, 1, queries=sample)
+        close = neighbors.similar_pairs(index.vectors, size, threshold, queries=sample)
+        return close.unionByName(nearest.where(F.col("cosine") < threshold).drop("rank"))
+
+    cells = index.calibrate(true_pairs, recall)
+    return neighbors.reaching(index.search(cells, cells.later_matches, threshold), threshold)
+
+
+class _Index:
+    """The usable ``vectors`` and the ``centers`` of at most ``MAX_CELLS`` cells over them."""
+
+    def __init__(self, vectors: DataFrame, size: int, seed: int, min_cell_size: int):
+        usable = usable_vectors(vectors, size).select("item", "vector")
+        # In a fixed order, so that samples depend on the seed alone.
+        self.vectors, self.total = checkpoint_and_count(
+            spread(usable, "item").sortWithinPartitions("item")
+        )
+        self.size, self.seed = size, seed
+        self.centers = self._fit_centers(min_cell_size)
+
+    def calibrate(self, true_pairs: Callable[[DataFrame], DataFrame], recall: float) -> Cells:
+        """The cells with the depth that finds ``recall`` of a sample's ``true_pairs``."""
+        if not 0 < recall <= 1:
+            raise ValueError(f"recall must lie above 0 and not above 1, not {recall}")
+        sample = self._sample(CALIBRATION_QUERIES, self.seed + 1)
+        partners = true_pairs(sample).join(self.vectors.toDF("neighbor", "vector"), "neighbor")
+        wanted = partners.select("item", _nearest_cells(self.centers, 1)[0].alias("cell"))
+        tours = sample.select("item", _nearest_cells(self.centers, len(self.centers)).alias("tour"))
+        located = wanted.groupBy("item", "cell").count().join(tours, "item")
+        depth = F.percentile(F.array_position("tour", F.col("cell")), recall, F.col("count"))
+        return Cells(self.centers, math.ceil(located.agg(depth).first()[0] or 1))
+
+    def search(self, cells: Cells, match: Matcher, floor: float | None = None) -> DataFrame:
+        """(item, neighbor, cosine): what ``match`` finds in the regions that each item probes."""
+        regions = self.total // MAX_BLOCK_ROWS + 1
+
+        def in_regions(depth: int) -> DataFrame:
+            probed = F.transform(_nearest_cells(self.centers, depth), lambda cell: cell % regions)
+            return self.vectors.withColumn("region", F.explode(F.array_distinct(probed)))
+
+        members, visitors = in_regions(1), in_regions(cells.depth)
+        sides = with_roles(members, visitors, self.size, ["region"], floor=floor)
+        return compare_in_tiles(sides, match, ["region"]).drop("region")
+
+    def _sample(self, rows: int, seed: int) -> DataFrame:
+        return self.vectors if self.total <= rows else self.vectors.sample(rows / self.total, seed)
+
+    def _fit_centers(self, min_cell_size: int) -> np.ndarray:
+        """K-means on a sample, without the cells that are too small to fill a list."""
+
+        def distinct(rows: DataFrame) -> np.ndarray:
+            centers = [row[0] for row in rows.collect()] or [[0.0] * self.size]
+            return np.unique(np.round(centers, 4), axis=0)
+
+        def assigned() -> DataFrame:
+            return sample.withColumn("cell", _nearest_cells(centers, 1)[0])
+
+        cells = min(MAX_CELLS, 2 * math.isqrt(self.total))
+        sample = self._sample(cells * max(SAMPLE_PER_CELL, 2 * min_cell_size), self.seed)
+        sample = checkpoint(sample.withColumn("vector", unit(F.col("vector"))))
+        centers = distinct(sample.orderBy(F.xxhash64("item")).limit(cells).select("vector"))
+        for _ in range(KMEANS_ITERATIONS):
+            centers = distinct(mean_vectors(assigned(), "cell", self.size).select("vector_mean"))
+        filled = assigned().groupBy("cell").count().where(F.col("count") >= min_cell_size)
+        return centers[sorted(row.cell for row in filled.collect()) or [0]]
+
+
+def _nearest_cells(centers: np.ndarray, count: int) -> Column:
+    """The ``count`` cells nearest to the column ``vector``, nearest first."""
 
     def rank_cells(vectors: pa.Array) -> pa.Array:
-        distances = (centers**2).sum(axis=1) - 2 * to_unit_matrix(vectors) @ centers.T
-        tours = np.argsort(distances, axis=1).astype(np.int32)
-        lengths = np.full(len(tours), depth)
-        if shares is not None:
-            too_few = (np.cumsum(shares[tours[:, :-1]], axis=1) < 1).sum(axis=1)
-            lengths = np.maximum(lengths, too_few + 1)
-        return to_lists(tours[np.arange(len(centers)) < lengths[:, None]], lengths)
-
-    return F.arrow_udf(rank_cells, "array<int>")("vector")
+        tours = Cells(centers).nearest(to_unit_matrix(vectors), count)
+        return to_lists(tours)
+
+    return F.arrow_udf(rank_cells, "array<smallint>")("vector")

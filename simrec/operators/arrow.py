@@ -11,7 +11,7 @@ def to_unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """A column of lists with the given ``lengths``, filled with ``values`` in order."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.ravel()))
+def to_lists(rows: np.ndarray) -> pa.ListArray:
+    """A column with one flat list for each of the non-empty array's ``rows``."""
+    offsets = np.arange(0, rows.size + 1, rows[0].size, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, rows.ravel())

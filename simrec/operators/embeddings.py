@@ -43,14 +43,16 @@ def mean_vectors(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 
 def center_vectors(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """Add ``centered``, a row's ``vector`` minus the mean of its key, and its length ``distance``."""
+    """Add ``centered``, the ``vector`` minus its key's mean, and its length as ``distance``."""
     means = as_lookup(mean_vectors(rows, key, size).select(key, "vector_mean"))
     centered = V.add_scaled(F.col("vector"), -1.0, F.col("vector_mean"))
     shifted = rows.join(means, key).select(*rows.columns, centered.alias("centered"))
     return shifted.withColumn("distance", V.norm(F.col("centered")))
 
 
-def score_pairs(pairs: DataFrame, left: str, right: str, vectors: DataFrame, size: int) -> DataFrame:
+def score_pairs(
+    pairs: DataFrame, left: str, right: str, vectors: DataFrame, size: int
+) -> DataFrame:
     """Add ``dot`` and ``cosine`` of the items in two columns; null unless both are usable."""
     measured = usable_vectors(vectors, size).select("item", "vector", V.norm(F.col("vector")))
     lookup = as_lookup(measured.toDF("item", "vector", "norm"))

@@ -1,0 +1,77 @@
+"""The arithmetic of one ranking task: many small word graphs at once, as one sparse matrix."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Dot products are taken for this many links at a time, to keep the gathered vectors in cache.
+DOT_CHUNK_LINKS = 2048
+
+
+class GraphBatch:
+    """Whole graphs, given as consecutive ``nodes`` (key, word, links) with symmetric links.
+
+    ``source`` and ``target`` hold the row numbers of both ends of every link.
+    """
+
+    def __init__(self, nodes: pa.RecordBatch, key: str):
+        self.nodes = nodes
+        self.graph = nodes[key].dictionary_encode().indices.to_numpy().astype(np.int64)
+        self.source = np.repeat(np.arange(len(nodes)), pc.list_value_length(nodes["links"]))
+
+        words = nodes["word"].dictionary_encode()
+        offset = self.graph * len(words.dictionary)
+        codes = offset + words.indices.to_numpy()
+        linked = pc.index_in(nodes["links"].flatten(), words.dictionary).to_numpy()
+        by_code = np.argsort(codes)
+        self.target = by_code[codes[by_code].searchsorted(offset[self.source] + linked)]
+
+    def shares_by(self, column: str | None = None) -> np.ndarray:
+        """Each link's share of its source: even, or in proportion to a column of the targets."""
+        claims = self.nodes[column].to_numpy()[self.target] if column else np.ones(len(self.target))
+        totals = np.bincount(self.source, claims)[self.source]
+        return np.divide(claims, totals, out=np.zeros(len(claims)), where=totals != 0)
+
+    def dot_products(self, column: str) -> np.ndarray:
+        """The dot product of the vectors at both ends of each link; zero if either is null."""
+        known = self.nodes[column].is_valid().to_numpy(zero_copy_only=False)
+        components = self.nodes[column].flatten().to_numpy()
+        vectors = np.zeros((len(known), len(components) // max(1, known.sum())))
+        vectors[known] = components.reshape(known.sum(), vectors.shape[1])
+        products = np.empty(len(self.source))
+        for first in range(0, len(products), DOT_CHUNK_LINKS):
+            links = np.s_[first : first + DOT_CHUNK_LINKS]
+            products[links] = np.vecdot(vectors[self.source[links]], vectors[self.target[links]])
+        return products
+
+    def iterate(
+        self, weight: np.ndarray, damping: float, max_iterations: int, tolerance: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Every node's final score, and the number of iterations after which its graph stopped."""
+        sizes = np.bincount(self.graph)
+        base, starts = (1 - damping) / sizes[self.graph], np.cumsum(sizes) - sizes
+        score = np.ones(len(base))
+        moving, iterations = np.ones(len(sizes), bool), np.zeros(len(sizes), np.int32)
+        for _ in range(max_iterations):
+            inflow = np.bincount(self.target, score[self.source] * weight, len(score))
+            updated = base + damping * inflow
+            change = np.maximum.reduceat(np.abs(updated - score), starts)
+            score = np.where(moving[self.graph], updated, score)
+            iterations += moving
+            moving &= change > tolerance
+        return score, iterations[self.graph]
+
+
+def graph_batches(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[GraphBatch]:
+    """Recut batches of nodes that are sorted by ``key`` so that none ends within a graph."""
+    held = []
+    for batch in batches:
+        last_start = pc.index(batch[key], batch[key][-1]).as_py()
+        if last_start > 0 or (held and held[-1][key][-1] != batch[key][0]):
+            yield GraphBatch(pa.concat_batches([*held, batch[:last_start]]), key)
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield GraphBatch(pa.concat_batches(held), key)

@@ -86,7 +86,7 @@ def build_histories(
 
 
 def cut_runs(runs: DataFrame, length: int) -> DataFrame:
-    """Split runs (start, items) wherever a position is a multiple of ``length``, adding ``chunk``."""
+    """Split runs (start, items) at every multiple of ``length``, adding ``chunk``."""
     require_positive(length=length)
     chunks = F.expr(f"sequence(start DIV {length}, (start + size(items) - 1) DIV {length})")
     offset = F.col("chunk") * length - F.col("start")

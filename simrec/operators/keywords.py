@@ -1,13 +1,18 @@
 """Keywords of documents, and the content vectors that they add up to."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.functions.vectors import is_well_formed, sum_vectors
+from simrec.errors import require_positive
+from simrec.functions.lists import collect_in_order
+from simrec.functions.vectors import add_scaled, is_well_formed
 from simrec.operators.joins import as_lookup
+from simrec.operators.link_weights import EVEN_MIX, LinkMix, with_weight_inputs
 from simrec.operators.ranking import rounded, top_per_group
 from simrec.operators.textrank import RankSettings, rank_graphs, rank_small_graphs
-from simrec.operators.word_graph import GraphSettings, pooled_links, weighted_links
+from simrec.operators.word_graph import TITLE_WEIGHT, WINDOW, pooled_links, word_nodes
 
 KEYWORD_COUNT = 4
 
@@ -17,30 +22,44 @@ SCORE_DECIMALS = 8
 SCORE_DIGITS = 12
 
 
+@dataclass(frozen=True)
+class KeywordSettings:
+    """How a document's words are linked, how the links are weighed, and how they are ranked."""
+
+    window: int = WINDOW
+    title_weight: float = TITLE_WEIGHT
+    mix: LinkMix = EVEN_MIX
+    ranking: RankSettings = RankSettings()
+
+    def __post_init__(self):
+        require_positive(window=self.window, title_weight=self.title_weight)
+
+
 def score_words(
     documents: DataFrame,
-    graph: GraphSettings = GraphSettings(),
-    ranking: RankSettings = RankSettings(),
+    settings: KeywordSettings = KeywordSettings(),
     word_vectors: DataFrame | None = None,
 ) -> DataFrame:
     """(doc_id, word, score, iterations): the TextRank of every word in its own document."""
-    return rank_small_graphs(weighted_links(documents, graph, word_vectors), "doc_id", ranking)
+    nodes = word_nodes(documents, settings.window, settings.title_weight)
+    nodes = with_weight_inputs(nodes, documents, settings.mix, word_vectors)
+    return rank_small_graphs(nodes, "doc_id", settings.ranking, settings.mix)
 
 
 def extract_keywords(
     documents: DataFrame,
     count: int = KEYWORD_COUNT,
-    graph: GraphSettings = GraphSettings(),
-    ranking: RankSettings = RankSettings(),
+    settings: KeywordSettings = KeywordSettings(),
     word_vectors: DataFrame | None = None,
 ) -> DataFrame:
     """(doc_id, rank, word, score): the ``count`` best words of every document."""
-    return _best_words(score_words(documents, graph, ranking, word_vectors), "doc_id", count)
+    return _best_words(score_words(documents, settings, word_vectors), "doc_id", count)
 
 
 def group_keywords(documents: DataFrame, groups: DataFrame, group: str, count: int) -> DataFrame:
     """(group, rank, word, score): the best words of one graph per group of (doc_id, group)."""
-    return _best_words(rank_graphs(pooled_links(documents, groups, group), group), group, count)
+    links = pooled_links(word_nodes(documents), groups, group)
+    return _best_words(rank_graphs(links, group), group, count)
 
 
 def _best_words(scores: DataFrame, key: str, count: int) -> DataFrame:
@@ -61,10 +80,11 @@ def content_vectors(
     """
     known = word_vectors.where(is_well_formed(F.col("vector"), size))
     found = keywords.join(as_lookup(known.selectExpr("item AS word", "vector")), "word")
-    terms = found.select("doc_id", "vector").unionByName(documents.select("doc_id"), True)
-    return terms.groupBy("doc_id").agg(
-        F.count("vector").cast("int").alias("used"), sum_vectors("vector", size).alias("vector")
-    )
+    terms = found.groupBy("doc_id").agg(collect_in_order("vector", "word").alias("terms"))
+    padded = documents.select("doc_id").join(terms, "doc_id", "left")
+    vectors, zero = F.coalesce("terms", F.array()), F.array_repeat(F.lit(0.0), size)
+    total = F.aggregate(vectors, zero, lambda so_far, vector: add_scaled(so_far, 1.0, vector))
+    return padded.select("doc_id", F.size(vectors).alias("used"), total.alias("vector"))
 
 
 def keyword_coverage(

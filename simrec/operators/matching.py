@@ -49,7 +49,7 @@ def later_matches(queries: Block, floors: np.ndarray, candidates: Block) -> Iter
     Candidates must be in order of identity. If queries are too, half of the work is skipped.
     """
     coarse = candidates.coarse()
-    for strip in _strips(len(floors), STRIP_QUERIES):
+    for strip in strips(len(floors), STRIP_QUERIES):
         asking, limits = queries.take(strip).coarse(), np.float32(floors[strip] - queries.margin())
         start = candidates.identities.searchsorted(asking.identities.min())
         for first, cosines in _cosine_chunks(asking, coarse.take(np.s_[start:]), CHUNK_CANDIDATES):
@@ -70,33 +70,37 @@ def best_matches(
     """
     total, coarse, margin = len(candidates.units), candidates.coarse(), queries.margin()
     band = max(1, math.isqrt(total // (8 * count)))
-    for strip in _strips(len(floors), min(STRIP_QUERIES, 1 + RESCORED_PAIRS // (count * band))):
+    for strip in strips(len(floors), min(STRIP_QUERIES, 1 + RESCORED_PAIRS // (count * band))):
         maxima = _band_maxima(queries.take(strip).coarse(), coarse, band)
         hopeful = maxima.max(axis=1) >= floors[strip] - margin
         if not hopeful.any():
             continue
         strip, maxima = strip[hopeful], maxima[hopeful]
-        bands = _highest(maxima, count)
+        bands = highest(maxima, count)
         cut = np.take_along_axis(maxima, bands, axis=1).min(axis=1, keepdims=True)
         tied = (maxima >= cut - margin).sum(axis=1) > count
         if tied.any():
             precise = _band_maxima(queries.take(strip[tied]), candidates, band)
-            bands[tied] = _highest(_ranking_keys(precise), count)
+            bands[tied] = highest(_ranking_keys(precise), count)
 
         slots = (np.sort(bands)[:, :, None] * band + np.arange(band)).reshape(len(strip), -1)
         shortlist = candidates.take(np.minimum(slots, total - 1))
         cosines = (shortlist.units @ queries.units[strip, :, None])[:, :, 0]
-        cosines[(slots >= total) | (shortlist.identities == queries.identities[strip, None])] = -np.inf
-        best = (np.arange(len(strip))[:, None], _highest(_ranking_keys(cosines), count))
+        barred = shortlist.identities == queries.identities[strip, None]
+        cosines[barred | (slots >= total)] = -np.inf
+        best = (np.arange(len(strip))[:, None], highest(_ranking_keys(cosines), count))
         kept = cosines[best] >= floors[strip, None] - TIE_WIDTH
         yield strip[np.nonzero(kept)[0]], slots[best][kept], cosines[best][kept]
 
 
-def _strips(total: int, width: int) -> list[np.ndarray]:
+def strips(total: int, width: int) -> list[np.ndarray]:
+    """The numbers below ``total`` in even portions of at most ``width``."""
     return np.array_split(np.arange(total), math.ceil(total / width))
 
 
-def _cosine_chunks(queries: Block, candidates: Block, rows: int) -> Iterator[tuple[int, np.ndarray]]:
+def _cosine_chunks(
+    queries: Block, candidates: Block, rows: int
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each chunk's first candidate and its cosines, candidates by queries; barred ones are -inf."""
     twins = np.isin(candidates.identities, queries.identities)
     for first in range(0, len(twins), rows):
@@ -109,8 +113,8 @@ def _cosine_chunks(queries: Block, candidates: Block, rows: int) -> Iterator[tup
 
 def _band_maxima(queries: Block, candidates: Block, band: int) -> np.ndarray:
     """For each query, its highest cosine in every band of ``band`` consecutive candidates."""
-    maxima = []
-    for _, cosines in _cosine_chunks(queries, candidates, math.ceil(CHUNK_CANDIDATES / band) * band):
+    maxima, whole_bands = [], math.ceil(CHUNK_CANDIDATES / band) * band
+    for _, cosines in _cosine_chunks(queries, candidates, whole_bands):
         whole, rest = np.split(cosines, [len(cosines) // band * band])
         maxima.append(whole.reshape(-1, band, cosines.shape[1]).max(axis=1))
         if len(rest):
@@ -124,6 +128,6 @@ def _ranking_keys(cosines: np.ndarray) -> np.ndarray:
     return np.rint(cosines * 10**COSINE_DECIMALS) - np.arange(places) / places
 
 
-def _highest(keys: np.ndarray, count: int) -> np.ndarray:
+def highest(keys: np.ndarray, count: int) -> np.ndarray:
     """The places of each row's ``count`` highest keys, in no order."""
     return np.argpartition(keys, -min(count, keys.shape[1]), axis=1)[:, -count:]

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
 from simrec.functions.lists import collect_in_order
-from simrec.functions.vectors import COSINE_DECIMALS, is_usable
+from simrec.functions.vectors import COSINE_DECIMALS
 from simrec.operators.matching import best_matches, later_matches
 from simrec.operators.ranking import rounded, top_per_group
-from simrec.operators.tiles import MAX_BLOCK_ROWS, compare_in_tiles
+from simrec.operators.tiles import MAX_BLOCK_ROWS, compare_in_tiles, with_roles
 
 LIST_LENGTH = 10
-LOWEST_COSINE = -1.0
 
 
 def nearest_neighbors(
@@ -29,7 +28,7 @@ def nearest_neighbors(
     queries: DataFrame | None = None,
     by: Sequence[str] = (),
     differ_in: str | None = "item",
-    floor: Column | float = LOWEST_COSINE,
+    floor: Column | float | None = None,
     block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """(by, item, rank, neighbor, cosine): the ``count`` nearest candidates of every query.
@@ -40,7 +39,7 @@ def nearest_neighbors(
     work by naming it.
     """
     require_positive(count=count)
-    vectors = _with_roles(candidates, queries, size, by, differ_in, floor)
+    vectors = with_roles(candidates, queries, size, by, differ_in, floor)
     best_of_tiles = compare_in_tiles(vectors, partial(best_matches, count=count), by, block_rows)
     return rank_neighbors(best_of_tiles, count, by)
 
@@ -58,9 +57,13 @@ def similar_pairs(
 
     A query is paired only with greater candidates, so every pair appears once.
     """
-    vectors = _with_roles(candidates, queries, size, by, "item", threshold)
-    close = compare_in_tiles(vectors, later_matches, by, block_rows)
-    return close.where(rounded("cosine", COSINE_DECIMALS) >= threshold)
+    vectors = with_roles(candidates, queries, size, by, "item", threshold)
+    return reaching(compare_in_tiles(vectors, later_matches, by, block_rows), threshold)
+
+
+def reaching(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The scored pairs whose rounded cosine is at least ``threshold``."""
+    return pairs.where(rounded("cosine", COSINE_DECIMALS) >= threshold)
 
 
 def rank_neighbors(pairs: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
@@ -76,25 +79,3 @@ def with_lists(items: DataFrame, neighbors: DataFrame, by: Sequence[str] = ()) -
     lists = neighbors.groupBy("item", *by).agg(entries.alias("neighbors"))
     listed = items.join(lists, ["item", *by], "left")
     return listed.withColumn("neighbors", F.coalesce("neighbors", F.array()))
-
-
-def _with_roles(
-    candidates: DataFrame,
-    queries: DataFrame | None,
-    size: int,
-    by: Sequence[str],
-    differ_in: str | None,
-    floor: Column | float,
-) -> DataFrame:
-    """The usable vectors of both sides in the form that ``compare_in_tiles`` takes."""
-    identity = F.col(differ_in) if differ_in else F.lit(None).cast("string")
-    as_query = ("item", F.coalesce(F.lit(floor), F.lit(LOWEST_COSINE)).alias("floor"))
-    as_candidate = F.col("item").alias("neighbor")
-
-    def side(rows: DataFrame, *roles: Column | str) -> DataFrame:
-        usable = rows.where(is_usable(F.col("vector"), size))
-        return usable.select(*by, *roles, identity.alias("identity"), "vector")
-
-    if queries is None:
-        return side(candidates, *as_query, as_candidate)
-    return side(queries, *as_query).unionByName(side(candidates, as_candidate), True)

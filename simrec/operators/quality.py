@@ -10,7 +10,7 @@ from simrec.operators.behavior import active_packages
 from simrec.operators.joins import as_lookup
 
 
-def judge_devices(store_log: DataFrame) -> DataFrame:
+def check_devices(store_log: DataFrame) -> DataFrame:
     """(imei, verdict, events, users) for every device id, null included."""
     traffic = store_log.groupBy("imei").agg(
         F.count("*").alias("events"), F.count_distinct("umid").alias("users")
@@ -19,7 +19,9 @@ def judge_devices(store_log: DataFrame) -> DataFrame:
     return traffic.select("imei", verdict, "events", "users")
 
 
-def judge_installs(store_log: DataFrame, store_apps: DataFrame, package_map: DataFrame) -> DataFrame:
+def classify_installs(
+    store_log: DataFrame, store_apps: DataFrame, package_map: DataFrame
+) -> DataFrame:
     """Every install row once, with its ``outcome``: accepted, or the first rule that it breaks.
 
     ``store_apps`` and ``package_map`` are the snapshots of one day.
@@ -71,7 +73,7 @@ def repeated_keys(snapshots: DataFrame, key: str) -> DataFrame:
     return counted.where("row_count > 1")
 
 
-def judge_tagging(descriptions: DataFrame) -> DataFrame:
+def check_tagging(descriptions: DataFrame) -> DataFrame:
     """(doc_id, tokens, malformed, nouns, status): what the tagger made of each description."""
     text = F.col("pos_text")
     counts = descriptions.select(

@@ -14,4 +14,5 @@ def in_rolling_ranges(rows: DataFrame, days_back: int = DAYS_BACK) -> DataFrame:
     """
     dated = rows.withColumn("_date", calendar_date(F.col(DAY_COLUMN))).where("_date IS NOT NULL")
     repeated = dated.withColumn("_ahead", F.explode(F.lit(list(range(days_back + 1)))))
-    return repeated.select(*rows.columns, day_number(F.date_add("_date", "_ahead")).alias("end_day"))
+    end_day = day_number(F.date_add("_date", "_ahead"))
+    return repeated.select(*rows.columns, end_day.alias("end_day"))

@@ -50,8 +50,8 @@ def frequent_items(events: DataFrame, share: float) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError(f"share must lie above 0 and not above 1, not {share}")
     counters, most = math.ceil(4 * FREQUENT_ITEMS_ERROR / share), math.ceil(2 / share)
-    bundled = events.select("item", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("of"))
-    sketches = bundled.groupBy("of").agg(
+    bundled = events.withColumn("bundle", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+    sketches = bundled.groupBy("bundle").agg(
         F.count("*").alias("events"), F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch")
     )
     # Grouped by a constant, no events give no row; a global aggregate would fail on them.

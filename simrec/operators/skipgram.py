@@ -109,8 +109,9 @@ def train(
         model = stage(_merge(model, moves, merge_tasks, settings.vector_size))
 
     size = settings.vector_size
-    vector, context = (F.slice("weights", first, size) for first in (1, size + 1))
-    return model.select("item", "cnt", "idx", vector.alias("vector"), context.alias("context_vector"))
+    vector = F.slice("weights", 1, size).alias("vector")
+    context = F.slice("weights", size + 1, size).alias("context_vector")
+    return model.select("item", "cnt", "idx", vector, context)
 
 
 def plan_waves(tokens: int, items: int, side_by_side: int) -> tuple[int, int]:
@@ -171,7 +172,7 @@ def _train_shards(
         after = before.copy()
         random = np.random.default_rng([seed, turn, items["shard"][0].as_py()])
         descend(after, tokens, sentence_of, noise, window, rates, random)
-        columns = [items["idx"], items["shard"], seen, _weights_column(after - before)]
+        columns = [items["idx"], items["shard"], seen, to_lists(after - before)]
         return pa.table(columns, names=["idx", "shard", "seen", "move"])
 
     needed = wave.select(F.col("shard").alias("shard"), F.explode("items").alias("idx")).distinct()
@@ -201,7 +202,7 @@ def _merge(model: DataFrame, moves: DataFrame, tasks: int, size: int) -> DataFra
         total = np.add.reduceat(steps.reshape(-1, 2 * size), starts)
         weights[items["idx"].to_numpy().searchsorted(moved)] += total * share[:, None].astype("f4")
         kept = items.drop_columns(["part", "weights"])
-        return kept.append_column("weights", _weights_column(weights))
+        return kept.append_column("weights", to_lists(weights))
 
     def in_parts(rows: DataFrame) -> GroupedData:
         parts = rows.withColumn("part", (F.col("idx") % tasks).cast("int"))
@@ -222,7 +223,3 @@ def _read_weights(items: pa.Table, size: int) -> np.ndarray:
     weights[trained] = pc.list_flatten(items["weights"]).to_numpy().reshape(-1, 2, size)
     weights[~trained] = starting_weights(items["seed"].to_numpy()[~trained], size)
     return weights
-
-
-def _weights_column(weights: np.ndarray) -> pa.Array:
-    return to_lists(weights, np.full(len(weights), weights[0].size))

@@ -1,25 +1,23 @@
 """TextRank (Mihalcea and Tarau, 2004) over many weighted word graphs at once.
 
-Graphs come as links (key, src, dst, weight), in both directions; a null ``dst`` only declares the
-word ``src``. Scores start at 1, and every iteration sets
+Scores start at 1, and every iteration sets
 
     score(w) = (1 - damping) / words + damping * sum of score(v) * weight(v, w) over linked v.
 
 Each graph stops on its own. Results are (key, word, score, iterations).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
+from simrec.operators.graph_math import GraphBatch
 from simrec.operators.joins import as_lookup
+from simrec.operators.link_weights import EVEN_MIX, LinkMix
+from simrec.operators.word_graph import map_graphs
 from simrec.runtime import spread, stage
 
 # The links of a graph that one task may hold; they take about 100 bytes each.
@@ -40,46 +38,50 @@ class RankSettings:
             raise ValueError(f"damping must lie between 0 and 1, not {self.damping}")
 
 
-def rank_graphs(
-    links: DataFrame, key: str, settings: RankSettings = RankSettings(), task_links: int = TASK_LINKS
+def rank_small_graphs(
+    nodes: DataFrame, key: str, settings: RankSettings = RankSettings(), mix: LinkMix = EVEN_MIX
 ) -> DataFrame:
-    """Rank graphs of any size: within tasks up to ``task_links`` links, by joins beyond.
+    """Rank graphs of ``nodes`` (key, word, links) that each fit into a task, as documents do.
 
-    The links are read several times, so they should be stored or cheap to compute.
+    All iterations together cost one pass over the nodes instead of a shuffle each.
     """
-    large = as_lookup(links.groupBy(key).count().where(F.col("count") > task_links).select(key))
-    if large.isEmpty():
-        return rank_small_graphs(links, key, settings)
-    in_tasks = rank_small_graphs(links.join(large, key, "left_anti"), key, settings)
-    return in_tasks.unionByName(rank_large_graphs(links.join(large, key), key, settings))
 
+    def rank(graphs: GraphBatch) -> list:
+        *_, weight = mix.weigh(graphs)
+        return [graphs.nodes[key], graphs.nodes["word"], *graphs.iterate(weight, **vars(settings))]
 
-def rank_small_graphs(
-    links: DataFrame, key: str, settings: RankSettings = RankSettings()
+    return map_graphs(nodes, key, rank, "word string, score double, iterations int")
+
+
+def rank_graphs(
+    links: DataFrame,
+    key: str,
+    settings: RankSettings = RankSettings(),
+    task_links: int = TASK_LINKS,
 ) -> DataFrame:
-    """Rank graphs that each fit into a task, such as those of single documents.
+    """Rank evenly weighted graphs of any size: in tasks up to ``task_links``, by joins beyond.
 
-    A task streams through its graphs and iterates a batch of them at a time, so that all
-    iterations together cost one pass over the links instead of a shuffle each.
+    ``links`` (key, src, dst) run in both directions; a null ``dst`` only declares a word.
     """
-    ordered = spread(links.select(key, "src", "dst", "weight"), key).sortWithinPartitions(key)
-    schema = links.select(key).schema.toNullable()
-    schema = schema.add("word", "string").add("score", "double").add("iterations", "integer")
 
-    def rank_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for graphs in _whole_graphs(batches, key):
-            yield _rank_batch(graphs, key, settings)
+    def in_tasks(small: DataFrame) -> DataFrame:
+        words = small.groupBy(key, F.col("src").alias("word"))
+        return rank_small_graphs(words.agg(F.collect_list("dst").alias("links")), key, settings)
 
-    return ordered.mapInArrow(rank_partition, schema)
+    links = stage(links)
+    large = as_lookup(links.groupBy(key).count().where(F.col("count") > task_links).select(key))
+    if large.isEmpty():
+        return in_tasks(links)
+    by_joins = _rank_large_graphs(links.join(large, key), key, settings)
+    return in_tasks(links.join(large, key, "left_anti")).unionByName(by_joins)
 
 
-def rank_large_graphs(
-    links: DataFrame, key: str, settings: RankSettings = RankSettings()
-) -> DataFrame:
+def _rank_large_graphs(links: DataFrame, key: str, settings: RankSettings) -> DataFrame:
     """Rank graphs that are spread over the cluster, with one join and aggregate per iteration."""
-    words = stage(links.select(key, F.col("src").alias("word")).distinct())
-    base = ((1 - settings.damping) / F.count("*")).alias("base")
-    scores = words.join(as_lookup(words.groupBy(key).agg(base)), key).withColumn("score", F.lit(1.0))
+    degree = F.count("dst").alias("degree")
+    words = stage(links.groupBy(key, F.col("src").alias("word")).agg(degree))
+    bases = words.groupBy(key).agg(((1 - settings.damping) / F.count("*")).alias("base"))
+    scores = words.join(as_lookup(bases), key).withColumn("score", F.lit(1.0))
     outgoing = links.where("dst IS NOT NULL").withColumnRenamed("src", "word")
     # Cached by the join key, the links stay in place and only scores are shuffled.
     outgoing = spread(outgoing, key, "word").sortWithinPartitions(key, "word").persist()
@@ -100,54 +102,16 @@ def rank_large_graphs(
 
 
 def _pass_scores(outgoing: DataFrame, scores: DataFrame, key: str, damping: float) -> DataFrame:
-    """(key, word, base, score, change) after one more iteration."""
+    """(key, word, degree, base, score, change) after one more iteration."""
     received = outgoing.join(scores, [key, "word"]).select(
-        key, F.col("dst").alias("word"), (F.col("score") * F.col("weight")).alias("inflow")
+        key, F.col("dst").alias("word"), (F.col("score") / F.col("degree")).alias("inflow")
     )
-    own = scores.select(key, "word", "base", "score", F.lit(0.0).alias("inflow"))
+    own = scores.withColumn("inflow", F.lit(0.0))
     score = F.max("base") + damping * F.sum("inflow")
-    change = F.abs(score - F.max("score"))
     words = own.unionByName(received, allowMissingColumns=True).groupBy(key, "word")
-    return words.agg(F.max("base").alias("base"), score.alias("score"), change.alias("change"))
-
-
-def _whole_graphs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by ``key`` so that none ends in the middle of a graph."""
-    held = []
-    for batch in batches:
-        last_start = pc.index(batch[key], batch[key][-1]).as_py()
-        if last_start > 0 or (held and held[-1][key][-1] != batch[key][0]):
-            yield pa.concat_batches([*held, batch[:last_start]])
-            held = []
-        held.append(batch[last_start:])
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _rank_batch(links: pa.RecordBatch, key: str, settings: RankSettings) -> pa.RecordBatch:
-    """Iterate all graphs of a batch together, as one sparse matrix."""
-    words = links["src"].dictionary_encode()
-    graph_of_link = links[key].dictionary_encode().indices.to_numpy().astype(np.int64)
-    offset = graph_of_link * len(words.dictionary)
-    nodes, first_link, source = np.unique(
-        offset + words.indices.to_numpy(), return_index=True, return_inverse=True
+    return words.agg(
+        F.max("degree").alias("degree"),
+        F.max("base").alias("base"),
+        score.alias("score"),
+        F.abs(score - F.max("score")).alias("change"),
     )
-    target_word = pc.index_in(links["dst"], words.dictionary).fill_null(-1).to_numpy()
-    linked = target_word >= 0
-    source, target = source[linked], nodes.searchsorted((offset + target_word)[linked])
-    weight = links["weight"].to_numpy()[linked]
-
-    graph = graph_of_link[first_link]
-    sizes = np.bincount(graph)
-    base, starts = (1 - settings.damping) / sizes[graph], np.cumsum(sizes) - sizes
-    score = np.ones(len(nodes))
-    moving, iterations = np.ones(len(sizes), bool), np.zeros(len(sizes), np.int32)
-    for _ in range(settings.max_iterations):
-        updated = base + settings.damping * np.bincount(target, score[source] * weight, len(nodes))
-        change = np.maximum.reduceat(np.abs(updated - score), starts)
-        score = np.where(moving[graph], updated, score)
-        iterations += moving
-        moving &= change > settings.tolerance
-
-    columns = [links[key].take(first_link), links["src"].take(first_link), score, iterations[graph]]
-    return pa.record_batch(columns, names=[key, "word", "score", "iterations"])

@@ -12,31 +12,54 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simrec.functions.vectors import is_usable
 from simrec.operators.arrow import to_unit_matrix
 from simrec.operators.joins import as_lookup
 from simrec.operators.matching import Block, Matches
 from simrec.runtime import checkpoint_and_measure, task_count
 
-MAX_BLOCK_ROWS = 32768
+MAX_BLOCK_ROWS = 131072
 
-# Fewer comparisons than this are not worth a task of their own.
+# The comparisons that are worth a task of their own, and those that take a task about a minute.
 MIN_TASK_PAIRS = 1 << 20
+MAX_TASK_PAIRS = 1 << 33
 
 Matcher = Callable[[Block, np.ndarray, Block], Iterator[Matches]]
 
 
-def compare_in_tiles(
-    vectors: DataFrame, match: Matcher, by: Sequence[str] = (), block_rows: int = MAX_BLOCK_ROWS
+def with_roles(
+    candidates: DataFrame,
+    queries: DataFrame | None,
+    size: int,
+    by: Sequence[str] = (),
+    differ_in: str | None = "item",
+    floor: Column | float | None = None,
 ) -> DataFrame:
-    """(by, item, neighbor, cosine): what ``match`` finds in each tile of each group.
+    """The usable vectors of both sides as one table; without ``queries``, candidates are both.
 
-    A row of ``vectors`` has a usable ``vector``. It is a query if it has an ``item``, and then has
-    a ``floor`` for its cosines; it is a candidate if it has a ``neighbor``. Rows with the same
-    non-null ``identity`` are never paired.
+    A row is a query if it has an ``item``, and then has a ``floor`` for its cosines. It is a
+    candidate if it has a ``neighbor``. Rows with the same non-null ``identity`` are never paired.
     """
+    identity = F.col(differ_in) if differ_in else F.lit(None).cast("string")
+    as_query = ("item", F.coalesce(F.lit(floor), F.lit(-1.0)).alias("floor"))
+    as_candidate = F.col("item").alias("neighbor")
+    usable = is_usable(F.col("vector"), size)
+
+    def side(rows: DataFrame, *roles: Column | str) -> DataFrame:
+        return rows.where(usable).select(*by, *roles, identity.alias("identity"), "vector")
+
+    if queries is None:
+        return side(candidates, *as_query, as_candidate)
+    return side(queries, *as_query).unionByName(side(candidates, as_candidate), True)
+
+
+def compare_in_tiles(
+    vectors: DataFrame, match: Matcher, by: Sequence[str] = (), block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
+    """(by, item, neighbor, cosine): what ``match`` finds in the tiles of ``with_roles`` rows."""
     sized, tasks = _with_block_counts(vectors, by, block_rows)
     placed = _place(sized, "item", "neighbor").unionByName(_place(sized, "neighbor", "item"), True)
     tile = F.col("item_block") * F.col("neighbor_blocks") + F.col("neighbor_block")
@@ -73,7 +96,7 @@ def _with_block_counts(
         sized = vectors.withColumns({name: F.lit(size) for name, size in total.items()})
 
     worthwhile = min(task_count(vectors.sparkSession), math.ceil(pairs / MIN_TASK_PAIRS))
-    tasks = max(worthwhile, math.ceil(pairs / MAX_BLOCK_ROWS**2))
+    tasks = max(worthwhile, math.ceil(pairs / MAX_TASK_PAIRS))
     queries, candidates = F.col("queries"), F.col("candidates")
     neighbor_blocks = F.greatest(F.ceil(candidates / block_rows), F.lit(1))
     even_work = queries / (pairs / tasks) * candidates / neighbor_blocks

@@ -1,55 +1,25 @@
-"""The graph of each document's words, and the weights of its links.
+"""The graph of each document's words.
 
 Documents are rows of (doc_id, sentences, title): lists of words that windows do not cross, and
 the distinct words of a title. They are partitioned by ``doc_id`` once; building, weighing and
-ranking the graphs then needs no further shuffle.
+ranking their graphs then needs no further shuffle.
 """
 
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from simrec.errors import require_positive
 from simrec.functions import tagged_text
-from simrec.functions.vectors import dot
+from simrec.operators.graph_math import GraphBatch, graph_batches
 from simrec.operators.joins import as_lookup
-from simrec.runtime import spread, stage
+from simrec.runtime import spread
 
-
-@dataclass(frozen=True)
-class LinkMix:
-    """Coefficients of the four ways in which a word shares its score among its linked words.
-
-    ``uniform`` shares evenly, ``position`` favours title words, ``idf`` favours words that few
-    documents use, and ``similarity`` scales the even share by the dot product of word vectors.
-    """
-
-    uniform: float = 0
-    position: float = 0
-    idf: float = 0
-    similarity: float = 0
-
-    def __post_init__(self):
-        if not self.shares():
-            raise ValueError("at least one link coefficient must be above zero")
-
-    def shares(self) -> dict[str, float]:
-        """The coefficients above zero, scaled to sum to one."""
-        used = {scheme: value for scheme, value in asdict(self).items() if value > 0}
-        return {scheme: value / sum(used.values()) for scheme, value in used.items()}
-
-
-@dataclass(frozen=True)
-class GraphSettings:
-    """Words are linked if they share a ``window`` of positions or are both in the title."""
-
-    window: int = 5
-    title_weight: float = 10.0
-    mix: LinkMix = LinkMix(uniform=1)
-
-    def __post_init__(self):
-        require_positive(window=self.window, title_weight=self.title_weight)
+WINDOW = 5
+TITLE_WEIGHT = 10.0
 
 
 def noun_documents(
@@ -73,14 +43,17 @@ def inverse_frequency(frequency: Column, documents: int) -> Column:
     return F.ln(documents / (1.0 + F.coalesce(frequency, F.lit(0))))
 
 
-def word_nodes(documents: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
+def word_nodes(
+    documents: DataFrame, window: int = WINDOW, title_weight: float = TITLE_WEIGHT
+) -> DataFrame:
     """One row per document and distinct word, unlinked words included.
 
-    Columns: doc_id, word, links (the linked words), title, position_weight, degree and
-    neighbor_weight (the sum of the linked words' position weights).
+    Words are linked if they share a ``window`` of positions or are both in the title. Columns:
+    doc_id, word, links (the linked words), position_weight, degree and neighbor_weight (the sum
+    of the linked words' position weights).
     """
-    offsets = range(1 - settings.window, settings.window)
-    around = ", ".join(f"get(sentence, at + {offset})" for offset in offsets)
+    require_positive(window=window, title_weight=title_weight)
+    around = ", ".join(f"get(sentence, at + {offset})" for offset in range(1 - window, window))
     in_sentence = f"transform(sentence, (word, at) -> struct(word, array({around}) AS around))"
     in_text = f"flatten(transform(sentences, sentence -> {in_sentence}))"
     in_title = "transform(title, word -> struct(word, title AS around))"
@@ -88,74 +61,38 @@ def word_nodes(documents: DataFrame, settings: GraphSettings = GraphSettings())
     uses = spread(documents, "doc_id").selectExpr("doc_id", "title", each_use)
 
     others = F.array_except(F.flatten(F.collect_list("around")), F.array("word", F.lit(None)))
-    nodes = uses.groupBy("doc_id", "word").agg(others.alias("links"), F.first("title").alias("title"))
-    degree = F.size("links").cast("long")
-    title_links = F.size(F.array_intersect("links", "title"))
-    return nodes.withColumns(
-        {
-            "position_weight": _position_weight("word", settings),
-            "degree": degree,
-            "neighbor_weight": degree + title_links * (settings.title_weight - 1.0),
-        }
-    )
-
-
-def weighted_links(
-    documents: DataFrame,
-    settings: GraphSettings = GraphSettings(),
-    word_vectors: DataFrame | None = None,
-) -> DataFrame:
-    """(doc_id, src, dst, w_<scheme>..., weight): every link in both directions.
-
-    An unlinked word has one row with a null ``dst``. Only the schemes in the mix are computed.
-    ``word_vectors`` (item, vector) must be well-formed; a word without one has similarity zero.
-    """
-    shares = settings.mix.shares()
-    if "similarity" in shares and word_vectors is None:
-        raise ValueError("weighing links by similarity needs word vectors")
-
-    nodes = word_nodes(documents, settings).withColumnRenamed("word", "src")
-    links = nodes.withColumn("dst", F.explode_outer("links"))
-    ratios = {
-        "uniform": (F.lit(1.0), F.col("degree")),
-        "position": (_position_weight("dst", settings), F.col("neighbor_weight")),
+    words = uses.groupBy("doc_id", "word")
+    nodes = words.agg(others.alias("links"), F.first("title").alias("title"))
+    is_title_word = F.array_contains("title", F.col("word"))
+    degree, title_links = F.size("links"), F.size(F.array_intersect("links", "title"))
+    measures = {
+        "position_weight": F.when(is_title_word, title_weight).otherwise(1.0),
+        "degree": degree.cast("long"),
+        "neighbor_weight": degree + title_links * (title_weight - 1.0),
     }
-    if "similarity" in shares:
-        links = _with_dot_products(links, word_vectors)
-        ratios["similarity"] = (F.col("dot"), F.col("degree"))
-    if "idf" in shares:
-        links = links.join(as_lookup(document_frequencies(documents).toDF("dst", "df")), "dst", "left")
-        idf = inverse_frequency(F.col("df"), documents.count())
-        ratios["idf"] = (idf, F.sum(idf).over(Window.partitionBy("doc_id", "src")))
+    return nodes.withColumns(measures).drop("title")
 
-    schemes = [
-        F.coalesce(F.try_divide(*ratios[scheme]), F.lit(0.0)).alias(f"w_{scheme}")
-        for scheme in shares
-    ]
-    mixed = sum(F.col(f"w_{scheme}") * share for scheme, share in shares.items())
-    return links.select("doc_id", "src", "dst", *schemes).withColumn("weight", mixed)
 
+def pooled_links(nodes: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """(group, src, dst): the union of the graphs of all documents in each of (doc_id, group).
 
-def _position_weight(word: str, settings: GraphSettings) -> Column:
-    in_title = F.array_contains("title", F.col(word))
-    return F.when(in_title, float(settings.title_weight)).otherwise(1.0)
+    A word that is unlinked in some document also has a row with a null ``dst``.
+    """
+    filed = nodes.join(as_lookup(groups), "doc_id")
+    return filed.selectExpr(group, "word AS src", "explode_outer(links) AS dst").distinct()
 
 
-def _with_dot_products(links: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    vectors = as_lookup(word_vectors.select("item", "vector"))
-    for end in ("src", "dst"):
-        links = links.join(vectors.toDF(end, f"{end}_vector"), end, "left")
-    return links.withColumn("dot", dot(F.col("src_vector"), F.col("dst_vector")))
+def map_graphs(
+    nodes: DataFrame, key: str, compute: Callable[[GraphBatch], list], columns: str
+) -> DataFrame:
+    """Stream the graphs of ``nodes`` (key, word, links) through ``compute``, many at a time.
 
+    It returns the arrays of ``key`` and of the further ``columns``. Each graph must fit a task.
+    """
+    schema = StructType.fromDDL(f"{key} {dict(nodes.dtypes)[key]}, {columns}")
 
-def pooled_links(documents: DataFrame, groups: DataFrame, group: str, window: int = 5) -> DataFrame:
-    """(group, src, dst, weight): one evenly weighted graph for all documents of each group.
+    def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for graphs in graph_batches(batches, key):
+            yield pa.record_batch(compute(graphs), names=schema.names)
 
-    ``groups`` holds (doc_id, group). A word that is unlinked in some document also has a row with
-    a null ``dst``.
-    """
-    nodes = word_nodes(documents, GraphSettings(window)).join(as_lookup(groups), "doc_id")
-    ends = nodes.select(group, F.col("word").alias("src"), F.explode_outer("links").alias("dst"))
-    links = stage(ends.distinct())
-    share = F.coalesce(F.try_divide(F.lit(1), F.count("dst")), F.lit(0.0)).alias("weight")
-    return links.join(as_lookup(links.groupBy(group, "src").agg(share)), [group, "src"])
+    return spread(nodes, key).sortWithinPartitions(key).mapInArrow(map_partition, schema)

@@ -63,12 +63,15 @@ class DailyRun:
         return seen.join(trained, "segment").join(written, "segment")
 
 
-def run_daily(warehouse: Warehouse, settings: DailySettings, run_day: int, output: Output) -> DailyRun:
+def run_daily(
+    warehouse: Warehouse, settings: DailySettings, run_day: int, output: Output
+) -> DailyRun:
     """Publish (items, simitems) for the day before ``run_day``.
 
     Lists never cross segments. Nothing is written unless both segments could be trained.
     """
-    return _publish_day(warehouse, settings, run_day, DayTable(warehouse.spark, output, PLAIN_LAYOUT))
+    table = DayTable(warehouse.spark, output, PLAIN_LAYOUT)
+    return _publish_day(warehouse, settings, run_day, table)
 
 
 def run_backfill(

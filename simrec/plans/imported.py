@@ -39,7 +39,8 @@ def well_formed_words(warehouse: Warehouse) -> DataFrame:
 
 def package_neighbors(warehouse: Warehouse, list_length: int = LIST_LENGTH) -> DataFrame:
     """(item, rank, neighbor, cosine): every package's nearest among all imported vectors."""
-    return nearest_neighbors(warehouse.vectors("package_vectors"), IMPORTED_VECTOR_SIZE, list_length)
+    vectors = warehouse.vectors("package_vectors")
+    return nearest_neighbors(vectors, IMPORTED_VECTOR_SIZE, list_length)
 
 
 def category_vectors(warehouse: Warehouse, day: int) -> DataFrame:
@@ -60,7 +61,10 @@ def segment_neighbors(warehouse: Warehouse, day: int) -> DataFrame:
 
 
 def segment_lists(
-    warehouse: Warehouse, day: int, segments: Sequence[str] = SEGMENTS, list_length: int = LIST_LENGTH
+    warehouse: Warehouse,
+    day: int,
+    segments: Sequence[str] = SEGMENTS,
+    list_length: int = LIST_LENGTH,
 ) -> DataFrame:
     """(segment, items, simitems); a package with an unusable vector has an empty list."""
     members = segment_vectors(warehouse, day).where(F.col("segment").isin(*segments))
@@ -142,8 +146,8 @@ def fallback_lists(warehouse: Warehouse, day: int, list_length: int = LIST_LENGT
     behavior = usable_packages(warehouse).join(packages, "item")
     latest = latest_descriptions(warehouse.table("app_descriptions"))
     described = checkpoint(latest.withColumnRenamed("pak_id", "item").join(packages, "item"))
-    content = usable_vectors(description_vectors(warehouse, described), size)
-    content = checkpoint(content.join(described, "doc_id").select("item", "vector"))
+    content = description_vectors(warehouse, described).join(described, "doc_id")
+    content = usable_vectors(checkpoint(content.select("item", "vector")), size)
 
     def lists(source: str, items: DataFrame, candidates: DataFrame) -> DataFrame:
         neighbors = nearest_neighbors(candidates, size, list_length, queries=items)

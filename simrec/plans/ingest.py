@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.functions.days import DAY_COLUMN, DayRange
-from simrec.operators.quality import judge_installs
+from simrec.operators.quality import classify_installs
 from simrec.sinks.day_folders import replace_days
 from simrec.sources.warehouse import Warehouse
 
@@ -25,10 +25,10 @@ def daily_traffic(store_log: DataFrame) -> DataFrame:
 
 def quarantine_installs(warehouse: Warehouse, days: DayRange, folder: str) -> DataFrame:
     """Store the rejected install rows with their outcome; return (stat_date, outcome, events)."""
-    judged = judge_installs(
+    classified = classify_installs(
         warehouse.days("store_log", days),
         warehouse.snapshot("store_apps", days.last),
         warehouse.snapshot("package_map", days.last),
     )
-    replace_days(judged.where("outcome != 'accepted'"), folder, covering=days)
-    return judged.groupBy(DAY_COLUMN, "outcome").agg(F.count("*").alias("events"))
+    replace_days(classified.where("outcome != 'accepted'"), folder, covering=days)
+    return classified.groupBy(DAY_COLUMN, "outcome").agg(F.count("*").alias("events"))

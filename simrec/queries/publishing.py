@@ -52,8 +52,8 @@ def neighbor_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the well-formed imported vectors as a model, and return its loaded entries."""
-    folder = work_folder(spark, "vector_model")
-    save_vectors(Warehouse(spark, data_dir).vectors("package_vectors"), folder, IMPORTED_VECTOR_SIZE)
+    warehouse, folder = Warehouse(spark, data_dir), work_folder(spark, "vector_model")
+    save_vectors(warehouse.vectors("package_vectors"), folder, IMPORTED_VECTOR_SIZE)
     model = load_vectors(spark, folder)
     return model.vectors.select(
         F.col("item").alias("word"),

@@ -15,7 +15,7 @@ from simrec.sources.warehouse import Warehouse
 
 def device_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every device id of the marketplace log, with its events and users."""
-    return quality.judge_devices(Warehouse(spark, data_dir).table("store_log"))
+    return quality.check_devices(Warehouse(spark, data_dir).table("store_log"))
 
 
 def install_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +34,11 @@ def uncatalogued_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join keys that a snapshot holds more than once, and that therefore multiply events."""
     warehouse = Warehouse(spark, data_dir)
+    packages = active_packages(warehouse.table("package_map"))
     repeats = {
         "app_catalog": quality.repeated_keys(warehouse.table("app_catalog"), "pak_id"),
         "store_apps": quality.repeated_keys(warehouse.table("store_apps"), "fid"),
-        "package_map": quality.repeated_keys(active_packages(warehouse.table("package_map")), "appid"),
+        "package_map": quality.repeated_keys(packages, "appid"),
     }
     labelled = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in repeats.items()]
     return reduce(DataFrame.unionByName, labelled)
@@ -45,4 +46,4 @@ def snapshot_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_token_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that each description loses, and whether it can yield a keyword."""
-    return quality.judge_tagging(Warehouse(spark, data_dir).descriptions())
+    return quality.check_tagging(Warehouse(spark, data_dir).descriptions())

@@ -20,7 +20,7 @@ packages AS (
 installs AS (
     SELECT *, misc_map['appid'] AS app FROM store_log
     WHERE stat_date BETWEEN 20170525 AND 20170601 AND event_name = 'install_status'),
-judged AS (
+classified AS (
     SELECT stat_date, CASE
         WHEN umid IS NULL OR event_tm IS NULL THEN 'missing_field'
         WHEN ({IS_VALID_DEVICE}) IS NOT TRUE THEN 'bad_device'
@@ -30,7 +30,7 @@ judged AS (
         WHEN EXISTS (FROM apps WHERE fid = app AND {STORE_SEGMENT} IS NOT NULL) THEN 'accepted'
         ELSE 'no_segment' END AS outcome
     FROM installs)
-SELECT stat_date, outcome, count(*) AS events FROM judged GROUP BY ALL"""
+SELECT stat_date, outcome, count(*) AS events FROM classified GROUP BY ALL"""
 
 UNCATALOGUED_PACKAGES = """
 SELECT pak_id, count(*) AS events, count(DISTINCT imei) AS devices,

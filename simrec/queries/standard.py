@@ -8,8 +8,9 @@ from simrec.functions.days import DayRange, rolling_range
 from simrec.operators.behavior import device_actions
 from simrec.operators.catalog import with_one_name
 from simrec.operators.corpus import text_tokens
+from simrec.operators.link_weights import LinkMix
 from simrec.operators.vocabulary import count_items
-from simrec.operators.word_graph import LinkMix, noun_documents
+from simrec.operators.word_graph import noun_documents
 from simrec.runtime import unique_name, work_folder
 from simrec.sinks.day_table import Output
 from simrec.sources.warehouse import Warehouse

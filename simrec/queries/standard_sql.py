@@ -53,7 +53,7 @@ COSINE = """list_dot_product(a.vector, b.vector)
 
 
 def nearest(queries: str, candidates: str, on: str = "a.item <> b.item", count: int = 10) -> str:
-    """The columns of each query ``a`` with the rank, item and cosine of its best candidates ``b``."""
+    """Each query ``a`` with the rank, item and cosine of its best candidates ``b``."""
     return f"""(
     SELECT a.*, b.item AS neighbor, {COSINE} AS cosine,
            row_number() OVER (PARTITION BY a ORDER BY round(cosine, 6) DESC, b.item)::INT AS rank

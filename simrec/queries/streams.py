@@ -1,6 +1,7 @@
 """The streaming jobs, each fed a whole stored table in several deliveries with stops between."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from simrec.operators.behavior import store_items
 from simrec.queries.standard import DAY
@@ -55,8 +56,9 @@ def stream_neighbor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every package's ten nearest packages after all vectors have arrived."""
     table = neighbors.neighbors_table(spark, work_folder(spark, "neighbors"))
 
-    def job(vectors: DataFrame):
-        return neighbors.track_neighbors(vectors.toDF("item", "vector"), table, IMPORTED_VECTOR_SIZE)
+    def job(arrivals: DataFrame) -> DataStreamWriter:
+        vectors = arrivals.toDF("item", "vector")
+        return neighbors.track_neighbors(vectors, table, IMPORTED_VECTOR_SIZE)
 
     replay(Warehouse(spark, data_dir), "package_vectors", job)
     return neighbors.list_entries(table.read()).withColumnRenamed("item", "pak_id")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from simrec.functions import tagged_text
 from simrec.operators import word_graph
 from simrec.operators.catalog import with_every_name
+from simrec.operators.link_weights import weighted_links, with_weight_inputs
 from simrec.operators.vocabulary import build_vocabulary
-from simrec.operators.word_graph import GraphSettings
 from simrec.plans.imported import well_formed_words
 from simrec.queries.standard import FULL_MIX, TAGGING_DAY, titled_documents, word_counts
 from simrec.sources.warehouse import Warehouse
@@ -55,7 +55,6 @@ def title_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link's weight under each of the four schemes, and under their mix."""
     warehouse = Warehouse(spark, data_dir)
-    links = word_graph.weighted_links(
-        titled_documents(warehouse), GraphSettings(mix=FULL_MIX), well_formed_words(warehouse)
-    )
-    return links.where("dst IS NOT NULL")
+    documents, vectors = titled_documents(warehouse), well_formed_words(warehouse)
+    nodes = with_weight_inputs(word_graph.word_nodes(documents), documents, FULL_MIX, vectors)
+    return weighted_links(nodes, "doc_id", FULL_MIX)

@@ -23,16 +23,17 @@ def vector_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector scaled to length one, or null if it is unusable."""
-    vector = F.col("vector")
+    packages, vector = Warehouse(spark, data_dir).table("package_vectors"), F.col("vector")
     scaled = F.when(is_usable(vector, IMPORTED_VECTOR_SIZE), unit(vector))
-    return Warehouse(spark, data_dir).table("package_vectors").select("pak_id", scaled.alias("unit"))
+    return packages.select("pak_id", scaled.alias("unit"))
 
 
 def catalog_vector_lookup(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The stored vector of every catalogue package; ``strict`` fails on one that has none."""
     warehouse = Warehouse(spark, data_dir)
     packages = listed_packages(warehouse.snapshot("app_catalog", DAY))
-    found = embeddings.look_up_vectors(packages, warehouse.vectors("package_vectors"), strict=strict)
+    vectors = warehouse.vectors("package_vectors")
+    found = embeddings.look_up_vectors(packages, vectors, strict=strict)
     return found.withColumnRenamed("item", "pak_id")
 
 

@@ -12,7 +12,8 @@ from simrec.sinks.keyed_table import KeyedTable
 
 def neighbors_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``track_neighbors`` maintains."""
-    schema = "item string, vector array<float>, neighbors array<struct<neighbor:string,cosine:double>>"
+    entry = "struct<neighbor:string,cosine:double>"
+    schema = f"item string, vector array<float>, neighbors array<{entry}>"
     return KeyedTable(spark, folder, schema, ["item"])
 
 

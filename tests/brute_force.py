@@ -1,7 +1,7 @@
 """Slow and obvious single-machine versions of what the library computes in a distributed way."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from operator import ne
 
@@ -23,12 +23,14 @@ def nearest(queries: dict, candidates: dict, count: int, allowed: Callable = ne)
 
 
 def textrank(links: list[tuple], damping: float, limit: int, tolerance: float) -> list[tuple]:
-    """(word, score, iterations) of one graph given as (src, dst, weight)."""
-    scores = {source: 1.0 for source, _, _ in links}
+    """(word, score, iterations) of one graph given as (src, dst), where ``dst`` may be null."""
+    scores = {source: 1.0 for source, _ in links}
+    links = [link for link in links if link[1] is not None]
+    degrees = Counter(source for source, _ in links)
     for iteration in range(1, limit + 1):
         inflow = defaultdict(float)
-        for source, target, weight in links:
-            inflow[target] += scores[source] * weight
+        for source, target in links:
+            inflow[target] += scores[source] / degrees[source]
         before = scores
         scores = {word: (1 - damping) / len(before) + damping * inflow[word] for word in before}
         if all(abs(scores[word] - before[word]) <= tolerance for word in scores):
@@ -36,8 +38,10 @@ def textrank(links: list[tuple], damping: float, limit: int, tolerance: float) -
     return [(word, score, iteration) for word, score in scores.items()]
 
 
-def closeness_lift(listed: list[tuple], sequences: Iterable[list], items: set, reach: int = 1) -> float:
-    """How much more often listed pairs stand within ``reach`` of each other than arbitrary pairs."""
+def closeness_lift(
+    listed: list[tuple], sequences: Iterable[list], items: set, reach: int = 1
+) -> float:
+    """How much more often listed pairs stand within ``reach`` than arbitrary pairs."""
     close = {
         frozenset(pair)
         for sequence in sequences

@@ -3,11 +3,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from simrec.operators import approximate
 from simrec.operators.approximate import approximate_neighbors, approximate_pairs
 from simrec.queries import neighbors, neighbors_sql
 from tests.support import frame, run_sql
 
 
+@pytest.fixture(autouse=True)
+def small_regions(monkeypatch):
+    monkeypatch.setattr(approximate, "MAX_BLOCK_ROWS", 400)
+
+
 def scattered(shape: str) -> np.ndarray:
     random = np.random.default_rng(5)
     vectors = random.normal(size=(1500, 16))

@@ -76,7 +76,8 @@ def assert_good_day(rows: list, data_dir: str, events: str) -> None:
         histories = histories_of(data_dir, events, segment)
         lists = [(row["items"], row.simitems) for row in rows if row.segment == segment]
         assert sorted(item for item, _ in lists) == sorted(trained_items(histories))
-        assert_good_lists({item: text.split(",") if text else [] for item, text in lists}, histories)
+        parsed = {item: text.split(",") if text else [] for item, text in lists}
+        assert_good_lists(parsed, histories)
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,8 @@ def test_the_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
         before = dict(expected)
         *changed, deleted = draw.sample("abcde", 3)
         rows = {key: draw.choice([None, version]) for key in changed}
-        table.upsert(frame(spark, rows.items(), SCHEMA), version, frame(spark, [(deleted,)], SCHEMA))
+        deletes = frame(spark, [(deleted,)], SCHEMA)
+        table.upsert(frame(spark, rows.items(), SCHEMA), version, deletes)
         expected |= rows
         expected.pop(deleted, None)
         assert_rows(table.read(), expected.items())

@@ -74,5 +74,6 @@ def test_pairs_above_a_threshold(spark, vectors, threshold):
 
 
 def test_the_search_neither_broadcasts_vectors_nor_joins_all_pairs(spark, vectors):
-    plan = executed_plan(nearest_neighbors(frame(spark, vectors.items(), SCHEMA), SIZE, block_rows=9))
+    table = frame(spark, vectors.items(), SCHEMA)
+    plan = executed_plan(nearest_neighbors(table, SIZE, block_rows=9))
     assert "Broadcast" not in plan and "Cartesian" not in plan

@@ -61,7 +61,8 @@ def test_the_seed_alone_decides_the_vectors(spark, configure):
 def test_context_never_crosses_users(spark):
     def vector_of_a(others: str) -> list[float]:
         events = [(f"{user}{item}", 0, item) for user in range(50) for item in "a" + others]
-        return train_on_events(frame(spark, events, SCHEMA), SMALL).where("item = 'a'").first().vector
+        model = train_on_events(frame(spark, events, SCHEMA), SMALL)
+        return model.where("item = 'a'").first().vector
 
     assert any(vector_of_a("b")) and vector_of_a("b") == vector_of_a("cd")
 

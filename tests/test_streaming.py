@@ -114,13 +114,17 @@ def test_a_batch_that_runs_twice_is_appended_once(spark, tmp_path):
     items = frame(spark, [("7", "app", "70")], "appid string, segment string, item string")
     folder, attributes = str(tmp_path / "table"), {"appid": "7", "status": "1", "type": "1"}
     # The device id is made up for the test.
-    row = ("user", "time", "install_status", "com.example.store", "1" * 15, attributes, 20170601)
+    row = ("user", "9:00", "install_status", "com.example.store", "1" * 15, attributes, 20170601)
 
-    feed = Feed(spark, tmp_path, "store_log", lambda log: installs.append_installs(log, items, folder))
+    def job(log):
+        return installs.append_installs(log, items, folder)
+
+    feed = Feed(spark, tmp_path, "store_log", job)
     feed.deliver([row])
     feed.deliver([row])
     for commit in (tmp_path / "progress" / "commits").glob("*1*"):
         commit.unlink()
     feed.deliver([row])
     feed.resume()
-    assert_rows(installs.read_installs(spark, folder), [("app", "user", "70", "time", 20170601)] * 3)
+    event = ("app", "user", "70", "9:00", 20170601)
+    assert_rows(installs.read_installs(spark, folder), [event] * 3)

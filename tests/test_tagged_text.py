@@ -8,17 +8,14 @@ from simrec.functions import tagged_text
 from tests.support import assert_rows, frame
 
 
-def parse(text: str) -> list[list[str]]:
+def parse(text: str, tag: str | None = None) -> list[str]:
     parts = (token.rstrip("_").split("_") for token in text.split(" "))
-    return [part for part in parts if len(part) == 2 and part[0]]
+    return [part[0] for part in parts if len(part) == 2 and part[0] and tag in (None, part[1])]
 
 
 def test_every_short_text_is_parsed_as_by_splitting(spark):
     texts = ["".join(parts) for parts in itertools.product(["🎲", "_", " ", "NN", "\n"], repeat=6)]
-    expected = [
-        (text, [word for word, _ in parse(text)], [word for word, tag in parse(text) if tag == "NN"])
-        for text in texts
-    ]
+    expected = [(text, parse(text), parse(text, "NN")) for text in texts]
     column = F.col("text")
     parsed = frame(spark, zip(texts), "text string").select(
         column, tagged_text.words(column), tagged_text.nouns(column)
@@ -28,7 +25,8 @@ def test_every_short_text_is_parsed_as_by_splitting(spark):
 
 def test_sentences_end_at_well_formed_end_marks_only(spark):
     texts = [("a_NN _SENT b_NNS ._SENT !_SENT_ c_NN x_y_SENT d_NN",), (None,)]
-    sentences = frame(spark, texts, "text string").select(tagged_text.nouns_by_sentence(F.col("text")))
+    by_sentence = tagged_text.nouns_by_sentence(F.col("text"))
+    sentences = frame(spark, texts, "text string").select(by_sentence)
     assert_rows(sentences, [([["a", "b"], [], ["c", "d"]],), ([[]],)])
 
 

@@ -1,26 +1,29 @@
-import random
-from itertools import permutations
+from itertools import combinations, pairwise
 
 import pytest
 
-from simrec.operators.keywords import extract_keywords, score_words
-from simrec.operators.textrank import RankSettings, rank_graphs, rank_small_graphs
-from simrec.operators.word_graph import GraphSettings, LinkMix, noun_documents, word_nodes
+from simrec.operators.keywords import KeywordSettings, extract_keywords, score_words
+from simrec.operators.link_weights import LinkMix
+from simrec.operators.textrank import RankSettings, rank_graphs
+from simrec.operators.word_graph import noun_documents, word_nodes
 from tests import brute_force
 from tests.support import assert_rows, executed_plan, frame
 
-LINK_SCHEMA = "graph string, src string, dst string, weight double"
+LINK_SCHEMA = "graph string, src string, dst string"
 
 
 @pytest.fixture(scope="module")
 def graphs() -> dict[str, list[tuple]]:
     """Graphs that settle after different numbers of iterations, or never."""
-    draw = random.Random(2)
+    pairs = {
+        "lone": [],
+        "pair": ["ab"],
+        "chain": list(pairwise("abcdef")),
+        "kite": [*combinations("abcde", 2), "ef", "fg"],
+    }
     return {
-        "lone": [("a", None, 0.0)],
-        "pair": [("a", "b", 1.0), ("b", "a", 1.0), ("a", None, 0.0), ("c", None, 0.0)],
-        "fading": [(a, b, 0.01) for a, b in permutations("abc", 2)],
-        "signed": [(a, b, draw.uniform(-0.5, 0.7)) for a, b in permutations("abcdefgh", 2)],
+        name: [("a", None), *map(tuple, links), *((b, a) for a, b in links)]
+        for name, links in pairs.items()
     }
 
 
@@ -36,12 +39,12 @@ def test_graphs_are_ranked_whole_however_batches_cut_them(spark, configure, grap
     many = {f"{name}{copy}": links for name, links in graphs.items() for copy in range(9)}
     links, expected = links_and_scores(spark, many, RankSettings())
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
-    assert_rows(rank_small_graphs(links, "graph"), expected)
+    assert_rows(rank_graphs(links, "graph"), expected)
 
 
 @pytest.mark.parametrize("task_links", [0, 5])
 def test_graphs_too_large_for_a_task_get_the_same_scores(spark, graphs, task_links):
-    settings = RankSettings(damping=0.8, max_iterations=6)
+    settings = RankSettings(damping=0.8, max_iterations=6, tolerance=0.06)
     links, expected = links_and_scores(spark, graphs, settings)
     assert {row[-1] for row in expected} == {2, 4, 6}
     assert_rows(rank_graphs(links, "graph", settings, task_links), expected)
@@ -53,7 +56,7 @@ def documents(spark, *texts: str):
 
 
 def test_the_window_decides_which_words_are_linked(spark):
-    nodes = word_nodes(documents(spark, "a b a c d", "x x"), GraphSettings(window=2))
+    nodes = word_nodes(documents(spark, "a b a c d", "x x"), window=2)
     expected = [("a", ["b", "c"]), ("b", ["a"]), ("c", ["a", "d"]), ("d", ["c"]), ("x", [])]
     assert_rows(nodes.selectExpr("word", "sort_array(links)"), expected)
 
@@ -75,4 +78,4 @@ def test_coefficients_count_by_their_share_of_the_positive_ones():
 
 def test_similarity_weights_need_word_vectors(spark):
     with pytest.raises(ValueError, match="word vectors"):
-        score_words(documents(spark, "a b"), GraphSettings(mix=LinkMix(similarity=1)))
+        score_words(documents(spark, "a b"), KeywordSettings(mix=LinkMix(similarity=1)))
