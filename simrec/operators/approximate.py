@@ -10,7 +10,7 @@ to each region that it probes rather than once to each cell.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,9 +22,10 @@ from simrec.errors import require_positive
 from simrec.functions.vectors import unit
 from simrec.operators import neighbors
 from simrec.operators.arrow import to_lists, to_unit_matrix
-from simrec.operators.cells import Cells
+from simrec.operators.cells import REACH_SLACK, closeness, probed_best_matches, probed_later_matches
 from simrec.operators.embeddings import mean_vectors, usable_vectors
-from simrec.operators.tiles import MAX_BLOCK_ROWS, Matcher, compare_in_tiles, with_roles
+from simrec.operators.matching import strips
+from simrec.operators.tiles import MAX_BLOCK_ROWS, Matcher, compare_in_tiles
 from simrec.runtime import checkpoint, checkpoint_and_count, spread
 
 RECALL = 0.95
@@ -33,6 +34,9 @@ SAMPLE_PER_CELL = 50
 KMEANS_ITERATIONS = 2
 CALIBRATION_QUERIES = 1000
 
+# Vectors are compared with all centres this many at a time.
+CHUNK_VECTORS = 256
+
 
 def approximate_neighbors(
     vectors: DataFrame,
@@ -48,8 +52,8 @@ def approximate_neighbors(
     def true_pairs(sample: DataFrame) -> DataFrame:
         return neighbors.nearest_neighbors(index.vectors, size, count, queries=sample)
 
-    cells = index.calibrate(true_pairs, recall)
-    found = index.search(cells, partial(cells.best_matches, count=count))
+    depth = index.depth_for(recall, true_pairs)
+    found = index.search(depth, partial(probed_best_matches, count=count))
     return neighbors.rank_neighbors(found, count)
 
 
@@ -69,8 +73,9 @@ def approximate_pairs(
         close = neighbors.similar_pairs(index.vectors, size, threshold, queries=sample)
         return close.unionByName(nearest.where(F.col("cosine") < threshold).drop("rank"))
 
-    cells = index.calibrate(true_pairs, recall)
-    return neighbors.reaching(index.search(cells, cells.later_matches, threshold), threshold)
+    depth = index.depth_for(recall, true_pairs)
+    found = index.search(depth, partial(probed_later_matches, floor=threshold))
+    return neighbors.reaching(found, threshold)
 
 
 class _Index:
@@ -85,29 +90,32 @@ class _Index:
         self.size, self.seed = size, seed
         self.centers = self._fit_centers(min_cell_size)
 
-    def calibrate(self, true_pairs: Callable[[DataFrame], DataFrame], recall: float) -> Cells:
-        """The cells with the depth that finds ``recall`` of a sample's ``true_pairs``."""
+    def depth_for(self, recall: float, true_pairs: Callable[[DataFrame], DataFrame]) -> int:
+        """How many cells a query must probe to find ``recall`` of a sample's ``true_pairs``."""
         if not 0 < recall <= 1:
             raise ValueError(f"recall must lie above 0 and not above 1, not {recall}")
         sample = self._sample(CALIBRATION_QUERIES, self.seed + 1)
         partners = true_pairs(sample).join(self.vectors.toDF("neighbor", "vector"), "neighbor")
-        wanted = partners.select("item", _nearest_cells(self.centers, 1)[0].alias("cell"))
-        tours = sample.select("item", _nearest_cells(self.centers, len(self.centers)).alias("tour"))
+        wanted = partners.select("item", _home_cell(self.centers).alias("cell"))
+        tours = sample.select("item", _cells_nearest_first(self.centers).alias("tour"))
         located = wanted.groupBy("item", "cell").count().join(tours, "item")
         depth = F.percentile(F.array_position("tour", F.col("cell")), recall, F.col("count"))
-        return Cells(self.centers, math.ceil(located.agg(depth).first()[0] or 1))
+        return math.ceil(located.agg(depth).first()[0] or 1)
 
-    def search(self, cells: Cells, match: Matcher, floor: float | None = None) -> DataFrame:
+    def search(self, depth: int, match: Matcher) -> DataFrame:
         """(item, neighbor, cosine): what ``match`` finds in the regions that each item probes."""
         regions = self.total // MAX_BLOCK_ROWS + 1
-
-        def in_regions(depth: int) -> DataFrame:
-            probed = F.transform(_nearest_cells(self.centers, depth), lambda cell: cell % regions)
-            return self.vectors.withColumn("region", F.explode(F.array_distinct(probed)))
-
-        members, visitors = in_regions(1), in_regions(cells.depth)
-        sides = with_roles(members, visitors, self.size, ["region"], floor=floor)
-        return compare_in_tiles(sides, match, ["region"]).drop("region")
+        members = self.vectors.withColumn("cell", _home_cell(self.centers))
+        visitors = self.vectors.withColumn("probe", _probe(self.centers, depth, regions))
+        return compare_in_tiles(
+            partial(match, centers=self.centers),
+            members.withColumn("region", F.col("cell") % regions),
+            visitors.withColumn("region", F.explode_outer("probe.regions")),
+            self.size,
+            by=["region"],
+            of_queries={"reaches": F.col("probe.reach")},
+            of_candidates={"homes": F.col("cell")},
+        ).drop("region")
 
     def _sample(self, rows: int, seed: int) -> DataFrame:
         return self.vectors if self.total <= rows else self.vectors.sample(rows / self.total, seed)
@@ -120,7 +128,7 @@ class _Index:
             return np.unique(np.round(centers, 4), axis=0)
 
         def assigned() -> DataFrame:
-            return sample.withColumn("cell", _nearest_cells(centers, 1)[0])
+            return sample.withColumn("cell", _home_cell(centers))
 
         cells = min(MAX_CELLS, 2 * math.isqrt(self.total))
         sample = self._sample(cells * max(SAMPLE_PER_CELL, 2 * min_cell_size), self.seed)
@@ -132,11 +140,47 @@ class _Index:
         return centers[sorted(row.cell for row in filled.collect()) or [0]]
 
 
-def _nearest_cells(centers: np.ndarray, count: int) -> Column:
-    """The ``count`` cells nearest to the column ``vector``, nearest first."""
+def _closeness_chunks(vectors: pa.Array, centers: np.ndarray) -> Iterator[np.ndarray]:
+    units = to_unit_matrix(vectors).astype(np.float32)
+    return (closeness(units[rows], centers) for rows in strips(len(units), CHUNK_VECTORS))
+
+
+def _home_cell(centers: np.ndarray) -> Column:
+    """The cell of the column ``vector``."""
+
+    @F.arrow_udf("long")
+    def home(vectors: pa.Array) -> pa.Array:
+        chunks = _closeness_chunks(vectors, centers)
+        return pa.array(np.concatenate([close.argmax(axis=1) for close in chunks]))
+
+    return home("vector")
+
+
+def _cells_nearest_first(centers: np.ndarray) -> Column:
+    """All cells in the order in which the column ``vector`` would probe them."""
+
+    @F.arrow_udf("array<long>")
+    def tour(vectors: pa.Array) -> pa.Array:
+        chunks = _closeness_chunks(vectors, centers)
+        return to_lists(np.concatenate([np.argsort(-close) for close in chunks]))
+
+    return tour("vector")
+
+
+def _probe(centers: np.ndarray, depth: int, regions: int) -> Column:
+    """The ``reach`` that takes in a vector's ``depth`` nearest cells, and their ``regions``."""
 
-    def rank_cells(vectors: pa.Array) -> pa.Array:
-        tours = Cells(centers).nearest(to_unit_matrix(vectors), count)
-        return to_lists(tours)
+    @F.arrow_udf("struct<reach:float, regions:array<long>>")
+    def probe(vectors: pa.Array) -> pa.Array:
+        parts = []
+        for close in _closeness_chunks(vectors, centers):
+            reach = np.partition(close, -depth)[:, -depth]
+            rows, cells = np.nonzero(close >= reach[:, None] - REACH_SLACK)
+            visited = np.zeros((len(close), regions), bool)
+            visited[rows, cells % regions] = True
+            offsets = np.cumulative_sum(visited.sum(axis=1), dtype=np.int32, include_initial=True)
+            lists = pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1])
+            parts.append(pa.StructArray.from_arrays([reach, lists], ["reach", "regions"]))
+        return pa.concat_arrays(parts)
 
-    return F.arrow_udf(rank_cells, "array<smallint>")("vector")
+    return probe("vector")

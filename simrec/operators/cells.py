@@ -1,62 +1,61 @@
-"""The arithmetic of one approximate search task: a query meets only the cells nearest to it."""
+"""The arithmetic of one approximate search task: a query meets only the cells nearest to it.
+
+A cell is the part of the unit sphere nearest to one centre. Every candidate has its *home* cell,
+and every query a *reach*: the closeness of the farthest centre whose cell it still probes.
+"""
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 
 from simrec.operators.matching import Block, Matches, highest, later_matches, strips
 
 CHUNK_ROWS = 512
-
-
-class Cells(NamedTuple):
-    """A division of the unit sphere by nearest centre, and how many cells each query probes."""
-
-    centers: np.ndarray
-    depth: int = 1
-
-    def nearest(self, units: np.ndarray, count: int) -> np.ndarray:
-        """The numbers of each vector's ``count`` nearest cells, nearest first."""
-        half_squares, tours = (self.centers**2).sum(axis=1) / 2, []
-        for rows in strips(len(units), CHUNK_ROWS):
-            closeness = units[rows] @ self.centers.T - half_squares
-            near = closeness.argmax(axis=1)[:, None] if count == 1 else highest(closeness, count)
-            order = np.argsort(-np.take_along_axis(closeness, near, axis=1))
-            tours.append(np.take_along_axis(near, order, axis=1).astype(np.int16))
-        return np.concatenate(tours)
-
-    def later_matches(
-        self, queries: Block, floors: np.ndarray, candidates: Block
-    ) -> Iterator[Matches]:
-        """Those ``later_matches`` of the exact search that lie in the probed cells."""
-        tours, homes = self.nearest(queries.units, self.depth), self.nearest(candidates.units, 1)
-        for visitors, members in _meetings(tours, homes):
-            asking, offered = queries.take(visitors), candidates.take(members)
-            found = later_matches(asking, floors[visitors], offered)
-            yield from ((visitors[query], members[match], cosine) for query, match, cosine in found)
-
-    def best_matches(
-        self, queries: Block, floors: np.ndarray, candidates: Block, count: int
-    ) -> Iterator[Matches]:
-        """Each query's ``count`` best candidates in the probed cells, and perhaps one more.
-
-        The nearest cell goes first, after which few others can still improve a list.
-        """
-        tours, homes = self.nearest(queries.units, self.depth), self.nearest(candidates.units, 1)
-        asking, offered = queries.coarse().units, candidates.coarse().units
-        best = _RunningLists(len(tours), count + 1)
-        for probes in (tours[:, :1], tours[:, 1:]):
-            for visitors, members in _meetings(probes, homes):
-                best.offer(visitors, members, asking[visitors] @ offered[members].T)
-
-        for rows in strips(len(tours), CHUNK_ROWS):
-            row, place = np.nonzero(best.cosines[rows] > -np.inf)
-            query, match = rows[row], best.members[rows[row], place]
-            cosine = np.vecdot(queries.units[query], candidates.units[match])
-            other = queries.identities[query] != candidates.identities[match]
-            kept = other & (cosine >= floors[query] - queries.margin())
-            yield query[kept], match[kept], cosine[kept]
+STRIP_QUERIES = 16384
+
+# Allows for the rounding in a closeness that another task computed.
+REACH_SLACK = 1e-5
+
+
+def closeness(units: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """A matrix of vectors by centres that is the higher the smaller their distance is."""
+    return units @ centers.T.astype(units.dtype) - (centers**2 / 2).sum(axis=1, dtype=units.dtype)
+
+
+def probed_later_matches(
+    queries: Block,
+    candidates: Block,
+    reaches: np.ndarray,
+    homes: np.ndarray,
+    centers: np.ndarray,
+    floor: float,
+) -> Iterator[Matches]:
+    """Those ``later_matches`` of the exact search that lie in the probed cells."""
+    for visitors, members in _meetings(queries.coarse().units, reaches, homes, centers):
+        found = later_matches(queries.take(visitors), candidates.take(members), floor)
+        yield from ((visitors[query], members[match], cosine) for query, match, cosine in found)
+
+
+def probed_best_matches(
+    queries: Block,
+    candidates: Block,
+    reaches: np.ndarray,
+    homes: np.ndarray,
+    centers: np.ndarray,
+    count: int,
+) -> Iterator[Matches]:
+    """Each query's ``count`` best candidates in the probed cells, and perhaps one more."""
+    asking, offered = queries.coarse().units, candidates.coarse().units
+    best = _RunningLists(len(asking), count + 1)
+    for visitors, members in _meetings(asking, reaches, homes, centers):
+        best.offer(visitors, members, offered[members] @ asking[visitors].T)
+
+    for rows in strips(len(asking), CHUNK_ROWS):
+        row, place = np.nonzero(best.cosines[rows] > -np.inf)
+        query, match = rows[row], best.members[rows[row], place]
+        other = queries.identities[query] != candidates.identities[match]
+        query, match = query[other], match[other]
+        yield query, match, np.vecdot(queries.units[query], candidates.units[match])
 
 
 class _RunningLists:
@@ -64,29 +63,37 @@ class _RunningLists:
 
     def __init__(self, queries: int, length: int):
         self.cosines = np.full((queries, length), -np.inf, np.float32)
-        self.members = np.zeros((queries, length), np.int32)
+        self.members = np.zeros((queries, length), np.int64)
         self.worst = self.cosines[:, 0].copy()
 
     def offer(self, queries: np.ndarray, members: np.ndarray, cosines: np.ndarray) -> None:
-        improved = (cosines > self.worst[queries, None]).any(axis=1)
-        queries, cosines = queries[improved], cosines[improved]
-        pool = np.hstack([self.cosines[queries], cosines])
-        owners = np.hstack([self.members[queries], np.broadcast_to(members, cosines.shape)])
-        top = (np.arange(len(queries))[:, None], highest(pool, self.cosines.shape[1]))
-        self.cosines[queries], self.members[queries] = pool[top], owners[top]
+        """Let ``members`` into the lists of ``queries``, given cosines of members by queries."""
+        improved = cosines.max(axis=0) > self.worst[queries]
+        queries, length = queries[improved], self.cosines.shape[1]
+        pool = np.hstack([self.cosines[queries], cosines.T[improved]])
+        top = highest(pool, length)
+        held = self.members[queries[:, None], np.minimum(top, length - 1)]
+        self.members[queries] = np.where(top < length, held, members[np.maximum(top - length, 0)])
+        self.cosines[queries] = np.take_along_axis(pool, top, axis=1)
         self.worst[queries] = self.cosines[queries].min(axis=1)
 
 
-def _meetings(tours: np.ndarray, homes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cell by cell and in bounded portions: the rows that visit it and those at home in it."""
-    visitors, members = _rows_by_cell(tours), _rows_by_cell(homes)
-    for cell in sorted(visitors.keys() & members.keys()):
-        for some_members in strips(len(members[cell]), CHUNK_ROWS):
-            for some_visitors in strips(len(visitors[cell]), CHUNK_ROWS**2 // len(some_members)):
-                yield visitors[cell][some_visitors], members[cell][some_members]
-
-
-def _rows_by_cell(cells: np.ndarray) -> dict[int, np.ndarray]:
-    rows = (np.argsort(cells, axis=None, kind="stable") // cells.shape[1]).astype(np.int32)
-    groups = np.split(rows, np.cumsum(np.bincount(cells.ravel())))
-    return {cell: group for cell, group in enumerate(groups) if len(group)}
+def _meetings(
+    asking: np.ndarray, reaches: np.ndarray, homes: np.ndarray, centers: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In bounded portions: the rows of queries that probe a cell and of its members, ascending.
+
+    Each query meets its nearest cell first, after which few others can still improve its list.
+    """
+    by_home = np.argsort(homes, kind="stable")
+    cells, starts = np.unique(homes[by_home], return_index=True)
+    members_of = np.split(by_home, starts[1:])
+    for strip in strips(len(asking), STRIP_QUERIES):
+        close = closeness(asking[strip], centers[cells])
+        probed = close >= reaches[strip, None] - REACH_SLACK
+        nearest = close == close.max(axis=1, keepdims=True)
+        for turn in (probed & nearest, probed & ~nearest):
+            for visiting, members in zip(turn.T.copy(), members_of):
+                if visiting.any():
+                    for first in range(0, len(members), CHUNK_ROWS):
+                        yield strip[visiting], members[first : first + CHUNK_ROWS]

@@ -43,25 +43,27 @@ class Block(NamedTuple):
         return (self.units.shape[1] + 4) * float(np.finfo(np.float32).eps) + TIE_WIDTH
 
 
-def later_matches(queries: Block, floors: np.ndarray, candidates: Block) -> Iterator[Matches]:
-    """Each query's candidates of greater identity whose rounded cosine can reach its floor.
+def later_matches(queries: Block, candidates: Block, floor: float) -> Iterator[Matches]:
+    """Each query's candidates of greater identity whose rounded cosine can reach ``floor``.
 
     Candidates must be in order of identity. If queries are too, half of the work is skipped.
     """
-    coarse = candidates.coarse()
-    for strip in strips(len(floors), STRIP_QUERIES):
-        asking, limits = queries.take(strip).coarse(), np.float32(floors[strip] - queries.margin())
+    coarse, limit = candidates.coarse(), floor - queries.margin()
+    width = STRIP_QUERIES * math.ceil(CHUNK_CANDIDATES / len(coarse.units))
+    for strip in strips(len(queries.units), width):
+        asking = queries.take(strip).coarse()
         start = candidates.identities.searchsorted(asking.identities.min())
-        for first, cosines in _cosine_chunks(asking, coarse.take(np.s_[start:]), CHUNK_CANDIDATES):
-            rows, columns = np.divmod(np.flatnonzero(cosines >= limits), len(strip))
-            query, match = strip[columns], start + first + rows
+        for first in range(start, len(coarse.units), CHUNK_CANDIDATES):
+            cosines = coarse.units[first : first + CHUNK_CANDIDATES] @ asking.units.T
+            rows, columns = np.divmod(np.flatnonzero(cosines >= limit), len(strip))
+            query, match = strip[columns], first + rows
             later = queries.identities[query] < candidates.identities[match]
             query, match = query[later], match[later]
             yield query, match, np.vecdot(queries.units[query], candidates.units[match])
 
 
 def best_matches(
-    queries: Block, floors: np.ndarray, candidates: Block, count: int
+    queries: Block, candidates: Block, floors: np.ndarray, count: int
 ) -> Iterator[Matches]:
     """Each query's ``count`` best candidates that can reach its floor; earlier ones win ties.
 
@@ -98,23 +100,15 @@ def strips(total: int, width: int) -> list[np.ndarray]:
     return np.array_split(np.arange(total), math.ceil(total / width))
 
 
-def _cosine_chunks(
-    queries: Block, candidates: Block, rows: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each chunk's first candidate and its cosines, candidates by queries; barred ones are -inf."""
+def _band_maxima(queries: Block, candidates: Block, band: int) -> np.ndarray:
+    """For each query, its highest allowed cosine in every ``band`` consecutive candidates."""
     twins = np.isin(candidates.identities, queries.identities)
+    maxima, rows = [], math.ceil(CHUNK_CANDIDATES / band) * band
     for first in range(0, len(twins), rows):
         cosines = candidates.units[first : first + rows] @ queries.units.T
         suspects = np.flatnonzero(twins[first : first + rows])
         barred = candidates.identities[first + suspects, None] == queries.identities
         cosines[suspects] = np.where(barred, -np.inf, cosines[suspects])
-        yield first, cosines
-
-
-def _band_maxima(queries: Block, candidates: Block, band: int) -> np.ndarray:
-    """For each query, its highest cosine in every band of ``band`` consecutive candidates."""
-    maxima, whole_bands = [], math.ceil(CHUNK_CANDIDATES / band) * band
-    for _, cosines in _cosine_chunks(queries, candidates, whole_bands):
         whole, rest = np.split(cosines, [len(cosines) // band * band])
         maxima.append(whole.reshape(-1, band, cosines.shape[1]).max(axis=1))
         if len(rest):

@@ -15,7 +15,7 @@ from simrec.functions.lists import collect_in_order
 from simrec.functions.vectors import COSINE_DECIMALS
 from simrec.operators.matching import best_matches, later_matches
 from simrec.operators.ranking import rounded, top_per_group
-from simrec.operators.tiles import MAX_BLOCK_ROWS, compare_in_tiles, with_roles
+from simrec.operators.tiles import MAX_BLOCK_ROWS, compare_in_tiles
 
 LIST_LENGTH = 10
 
@@ -39,26 +39,28 @@ def nearest_neighbors(
     work by naming it.
     """
     require_positive(count=count)
-    vectors = with_roles(candidates, queries, size, by, differ_in, floor)
-    best_of_tiles = compare_in_tiles(vectors, partial(best_matches, count=count), by, block_rows)
+    best_of_tiles = compare_in_tiles(
+        partial(best_matches, count=count),
+        candidates,
+        queries,
+        size,
+        by=by,
+        differ_in=differ_in,
+        of_queries={"floors": F.coalesce(F.lit(floor), F.lit(-1.0))},
+        block_rows=block_rows,
+    )
     return rank_neighbors(best_of_tiles, count, by)
 
 
 def similar_pairs(
-    candidates: DataFrame,
-    size: int,
-    threshold: float,
-    *,
-    queries: DataFrame | None = None,
-    by: Sequence[str] = (),
-    block_rows: int = MAX_BLOCK_ROWS,
+    candidates: DataFrame, size: int, threshold: float, *, queries: DataFrame | None = None
 ) -> DataFrame:
-    """(by, item, neighbor, cosine): the pairs whose rounded cosine reaches ``threshold``.
+    """(item, neighbor, cosine): the pairs whose rounded cosine reaches ``threshold``.
 
     A query is paired only with greater candidates, so every pair appears once.
     """
-    vectors = with_roles(candidates, queries, size, by, "item", threshold)
-    return reaching(compare_in_tiles(vectors, later_matches, by, block_rows), threshold)
+    match = partial(later_matches, floor=threshold)
+    return reaching(compare_in_tiles(match, candidates, queries, size), threshold)
 
 
 def reaching(pairs: DataFrame, threshold: float) -> DataFrame:

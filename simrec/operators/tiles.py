@@ -7,73 +7,87 @@ tiles.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import MappingProxyType
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from simrec.functions.vectors import is_usable
 from simrec.operators.arrow import to_unit_matrix
 from simrec.operators.joins import as_lookup
 from simrec.operators.matching import Block, Matches
-from simrec.runtime import checkpoint_and_measure, task_count
+from simrec.runtime import checkpoint_and_measure, cores, task_count
 
 MAX_BLOCK_ROWS = 131072
 
-# The comparisons that are worth a task of their own, and those that take a task about a minute.
+# The comparisons that are worth a task of their own, and the most that a task should get.
 MIN_TASK_PAIRS = 1 << 20
-MAX_TASK_PAIRS = 1 << 33
+MAX_TASK_PAIRS = 1 << 32
 
-Matcher = Callable[[Block, np.ndarray, Block], Iterator[Matches]]
+# A query in a tile costs as much as this many candidates, as it leaves a partial list to merge.
+QUERY_COST = 8
 
+# Groups start at hashed task numbers. This many numbers per core keep their tiles apart.
+SLOTS_PER_CORE = 4
 
-def with_roles(
+# Finds the matches between a block of queries and a block of candidates.
+Matcher = Callable[..., Iterator[Matches]]
+
+_NOTHING = MappingProxyType({})
+
+
+def compare_in_tiles(
+    match: Matcher,
     candidates: DataFrame,
     queries: DataFrame | None,
     size: int,
+    *,
     by: Sequence[str] = (),
     differ_in: str | None = "item",
-    floor: Column | float | None = None,
+    of_queries: Mapping[str, Column] = _NOTHING,
+    of_candidates: Mapping[str, Column] = _NOTHING,
+    block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
-    """The usable vectors of both sides as one table; without ``queries``, candidates are both.
+    """(by, item, neighbor, cosine): what ``match`` finds in each tile of each group.
 
-    A row is a query if it has an ``item``, and then has a ``floor`` for its cosines. It is a
-    candidate if it has a ``neighbor``. Rows with the same non-null ``identity`` are never paired.
+    Both sides are rows of (item, vector), of which the usable ones take part; without ``queries``
+    the candidates are both. ``match`` gets the two blocks in order of item, with identities
+    numbered in order of ``differ_in``, and the columns ``of_*`` as keyword arguments.
     """
-    identity = F.col(differ_in) if differ_in else F.lit(None).cast("string")
-    as_query = ("item", F.coalesce(F.lit(floor), F.lit(-1.0)).alias("floor"))
-    as_candidate = F.col("item").alias("neighbor")
+    identity = (F.col(differ_in) if differ_in else F.lit(None).cast("string")).alias("identity")
     usable = is_usable(F.col("vector"), size)
+    as_query = {"item": F.col("item"), **of_queries}
+    as_candidate = {"neighbor": F.col("item"), **of_candidates}
 
-    def side(rows: DataFrame, *roles: Column | str) -> DataFrame:
-        return rows.where(usable).select(*by, *roles, identity.alias("identity"), "vector")
+    def side(rows: DataFrame, roles: dict[str, Column]) -> DataFrame:
+        named = (column.alias(name) for name, column in roles.items())
+        return rows.where(usable).select(*by, identity, "vector", *named)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _compare_tile(pa.Table.from_batches(batches), match, by, *extra_names)
+
+    extra_names = (list(of_queries), list(of_candidates))
     if queries is None:
-        return side(candidates, *as_query, as_candidate)
-    return side(queries, *as_query).unionByName(side(candidates, as_candidate), True)
+        vectors = side(candidates, as_query | as_candidate)
+    else:
+        vectors = side(queries, as_query).unionByName(side(candidates, as_candidate), True)
+    schema = vectors.select(*by, "item", "neighbor").schema.toNullable().add("cosine", "double")
+    return _group_into_tiles(vectors, by, block_rows).applyInArrow(compare, schema)
 
 
-def compare_in_tiles(
-    vectors: DataFrame, match: Matcher, by: Sequence[str] = (), block_rows: int = MAX_BLOCK_ROWS
-) -> DataFrame:
-    """(by, item, neighbor, cosine): what ``match`` finds in the tiles of ``with_roles`` rows."""
+def _group_into_tiles(vectors: DataFrame, by: Sequence[str], block_rows: int) -> GroupedData:
+    """One group per tile. Rows with an ``item`` are queries, with a ``neighbor`` candidates."""
     sized, tasks = _with_block_counts(vectors, by, block_rows)
+    if by:
+        tasks = max(tasks, SLOTS_PER_CORE * min(tasks, cores(vectors.sparkSession)))
     placed = _place(sized, "item", "neighbor").unionByName(_place(sized, "neighbor", "item"), True)
     tile = F.col("item_block") * F.col("neighbor_blocks") + F.col("neighbor_block")
     task = F.pmod(tile + F.hash(F.lit(0), *by), F.lit(tasks)).cast("int")
-    tiles = placed.withColumns({"task": task, "tile": tile}).select(
-        "task", "tile", *by, "item", "neighbor", "identity", "floor", "vector"
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _compare_tile(pa.Table.from_batches(batches), [*by, "item"], match)
-
-    schema = tiles.select(*by, "item", "neighbor").schema.toNullable().add("cosine", "double")
-    grouped = tiles.repartitionById(tasks, F.col("task")).groupBy("task", "tile", *by)
-    return grouped.applyInArrow(compare, schema)
+    tiles = placed.select(task.alias("task"), tile.alias("tile"), *vectors.columns)
+    return tiles.repartitionById(tasks, F.col("task")).groupBy("task", "tile", *by)
 
 
 def _with_block_counts(
@@ -81,8 +95,7 @@ def _with_block_counts(
 ) -> tuple[DataFrame, int]:
     """Add the ``item_blocks`` and ``neighbor_blocks`` of each row's group; choose a task count.
 
-    Every further candidate block means another partial list per query, so candidates are split
-    only as far as memory demands. Queries are split further until all tasks have equal work.
+    A group gets tiles by its share of all comparisons, in the shape that moves the fewest rows.
     """
     sizes = {"queries": F.count("item"), "candidates": F.count("neighbor")}
     vectors, total = checkpoint_and_measure(vectors, **sizes)
@@ -98,9 +111,14 @@ def _with_block_counts(
     worthwhile = min(task_count(vectors.sparkSession), math.ceil(pairs / MIN_TASK_PAIRS))
     tasks = max(worthwhile, math.ceil(pairs / MAX_TASK_PAIRS))
     queries, candidates = F.col("queries"), F.col("candidates")
-    neighbor_blocks = F.greatest(F.ceil(candidates / block_rows), F.lit(1))
-    even_work = queries / (pairs / tasks) * candidates / neighbor_blocks
-    item_blocks = F.greatest(F.ceil(queries / block_rows), F.rint(even_work).cast("long"))
+    tiles = queries / (pairs / tasks) * candidates
+
+    def blocks(rows: Column, wanted: Column) -> Column:
+        return F.greatest(F.ceil(rows / block_rows), F.rint(wanted).cast("long"), F.lit(1))
+
+    cheapest = candidates / math.sqrt(QUERY_COST * pairs / tasks)
+    neighbor_blocks = blocks(candidates, F.least(tiles, cheapest))
+    item_blocks = blocks(queries, tiles / neighbor_blocks)
     counts = {"item_blocks": item_blocks, "neighbor_blocks": neighbor_blocks}
     return sized.where((queries > 0) & (candidates > 0)).withColumns(counts), tasks
 
@@ -115,7 +133,13 @@ def _place(sized: DataFrame, role: str, other: str) -> DataFrame:
     )
 
 
-def _compare_tile(tile: pa.Table, keep: list[str], match: Matcher) -> Iterator[pa.RecordBatch]:
+def _compare_tile(
+    tile: pa.Table,
+    match: Matcher,
+    by: Sequence[str],
+    of_queries: Sequence[str],
+    of_candidates: Sequence[str],
+) -> Iterator[pa.RecordBatch]:
     queries, candidates = (
         tile.filter(pc.is_valid(tile[role])).combine_chunks().sort_by(role)
         for role in ("item", "neighbor")
@@ -128,9 +152,11 @@ def _compare_tile(tile: pa.Table, keep: list[str], match: Matcher) -> Iterator[p
         codes = pc.index_in(rows["identity"], identities).fill_null(unmatched)
         return Block(to_unit_matrix(rows["vector"]), codes.to_numpy())
 
-    found = match(block(queries, -1), queries["floor"].to_numpy(), block(candidates, -2))
+    extras = {name: queries[name].to_numpy() for name in of_queries}
+    extras |= {name: candidates[name].to_numpy() for name in of_candidates}
+    found = match(block(queries, -1), block(candidates, -2), **extras)
     for query_rows, candidate_rows, cosines in found:
         if len(cosines):
-            pairs = queries.select(keep).take(query_rows)
+            pairs = queries.select([*by, "item"]).take(query_rows)
             pairs = pairs.append_column("neighbor", candidates["neighbor"].take(candidate_rows))
             yield from pairs.append_column("cosine", pa.array(cosines)).to_batches()

@@ -42,7 +42,7 @@ def test_best_matches_equal_a_full_sort(sides, count, floor):
     cosines = all_cosines(queries, candidates)
     order = np.argsort(-cosines.round(6), axis=1, kind="stable")[:, :count]
     rows, places = np.nonzero(np.take_along_axis(cosines, order, 1).round(6) >= floor)
-    found = best_matches(queries, np.full(len(cosines), floor), candidates, count)
+    found = best_matches(queries, candidates, np.full(len(cosines), floor), count)
     expected = zip(rows.tolist(), order[rows, places].tolist())
     assert reaching(found, cosines, floor) == sorted(expected)
 
@@ -53,6 +53,6 @@ def test_later_matches_miss_no_pair(sides, floor):
     queries, candidates = (side.take(side.identities.argsort()) for side in sides)
     cosines = all_cosines(queries, candidates)
     cosines[queries.identities[:, None] > candidates.identities] = -np.inf
-    found = later_matches(queries, np.full(len(cosines), floor), candidates)
+    found = later_matches(queries, candidates, floor)
     expected = map(tuple, np.argwhere(cosines.round(6) >= floor).tolist())
     assert reaching(found, cosines, floor) == list(expected)
