@@ -40,9 +40,6 @@ class DayRange:
         if self.first is not None and as_date(self.first) > last:
             raise ValueError(f"first day {self.first} lies after last day {self.last}")
 
-    def __contains__(self, day: int) -> bool:
-        return (self.first is None or self.first <= day) and day <= self.last
-
     def days(self) -> list[int]:
         """Every day of a range that has a first day."""
         length = (as_date(self.last) - as_date(self.first)).days + 1

@@ -38,8 +38,9 @@ SHARD_TOKENS_PER_ITEM = 20
 MAX_WAVES = 32
 MERGE_TASK_ITEMS = 100_000
 
-# After about this many occurrences, an item has moved most of the way that one wave can take it.
-SETTLING_OCCURRENCES = 50
+# Separate shards' moves of an item add up for about this many occurrences. All start from the
+# same weights, so a longer sum would overshoot and make wide waves oscillate.
+SETTLING_OCCURRENCES = 15
 
 # Negative samples are drawn by count to this power (Mikolov et al., 2013).
 NOISE_POWER = 0.75

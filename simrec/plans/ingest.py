@@ -24,11 +24,14 @@ def daily_traffic(store_log: DataFrame) -> DataFrame:
 
 
 def quarantine_installs(warehouse: Warehouse, days: DayRange, folder: str) -> DataFrame:
-    """Store the rejected install rows with their outcome; return (stat_date, outcome, events)."""
+    """Store the rejected install rows with their outcome; return (stat_date, outcome, events).
+
+    Outcomes hold for the snapshots of one run, so ``folder`` must be a new one for each run.
+    """
     classified = classify_installs(
         warehouse.days("store_log", days),
         warehouse.snapshot("store_apps", days.last),
         warehouse.snapshot("package_map", days.last),
     )
-    replace_days(classified.where("outcome != 'accepted'"), folder, covering=days)
+    classified.where("outcome != 'accepted'").write.partitionBy(DAY_COLUMN).parquet(folder)
     return classified.groupBy(DAY_COLUMN, "outcome").agg(F.count("*").alias("events"))

@@ -15,7 +15,7 @@ from simrec.operators.corpus import history_corpus
 from simrec.operators.skipgram import TrainingSettings, train
 from simrec.operators.vocabulary import build_vocabulary, count_items
 from simrec.runtime import checkpoint
-from simrec.sinks.day_folders import day_folder, replace_days
+from simrec.sinks.day_folders import day_folder, replace_days, stored_days
 from simrec.sources.warehouse import Warehouse
 
 
@@ -23,6 +23,7 @@ def start_model(
     warehouse: Warehouse, day: int, folder: str, training: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
     """Train on all device installs up to ``day``, and save and return that day's model."""
+    _refuse_saved_day(warehouse.spark, folder, day)
     installs = device_actions(warehouse.days("device_log", DayRange(None, day)))
     counts = checkpoint(count_items(installs))
     vocabulary = build_vocabulary(counts, training.min_count)
@@ -37,6 +38,7 @@ def continue_model(
 
     Packages that nobody installed on that day keep their vectors exactly.
     """
+    _refuse_saved_day(warehouse.spark, folder, day)
     installs = device_actions(warehouse.days("device_log", DayRange(day, day)))
     previous, earlier_counts = _load(warehouse.spark, folder, shift_day(day, -1))
     both = count_items(installs).join(earlier_counts.toDF("item", "earlier"), "item", "full")
@@ -58,6 +60,11 @@ def model_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     return paired.select("item", "cnt", status.alias("status"), drift, vector)
 
 
+def _refuse_saved_day(spark: SparkSession, folder: str, day: int) -> None:
+    if day in stored_days(spark, folder):
+        raise FileExistsError(f"{folder} has a model for {day}, on which later days may build")
+
+
 def _save(folder: str, day: int, model: DataFrame, counts: DataFrame) -> DataFrame:
     """Write counts and weights as one table, so that a day is saved whole or not at all."""
     state = counts.join(model.select("item", "vector", "context_vector"), "item", "left")

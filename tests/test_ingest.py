@@ -1,3 +1,5 @@
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from simrec.functions.days import DayRange, rolling_range
@@ -38,5 +40,7 @@ def test_rejected_installs_are_quarantined_unchanged(spark, tmp_path):
 
     mapping = [("7", 70, 1, 20170601), ("7", 71, 1, 20170601)]
     mapped = Warehouse(spark, write_tables(tmp_path / "mapped", package_map=mapping, **tables))
-    assert_rows(quarantine_installs(mapped, days, folder), [(20170601, "accepted", 2)])
-    assert_rows(spark.read.schema(stored.schema).parquet(folder), [])
+    with pytest.raises(AnalysisException, match="already exists"):
+        quarantine_installs(mapped, days, folder)
+    assert_rows(quarantine_installs(mapped, days, f"{folder}_2"), [(20170601, "accepted", 2)])
+    assert_rows(spark.read.schema(stored.schema).parquet(f"{folder}_2"), [])

@@ -44,8 +44,12 @@ def test_a_new_day_extends_the_model_without_the_old_log(spark, tmp_path):
     nearest = brute_force.nearest({"fresh": vectors["fresh"]}, vectors, 5)
     assert {neighbor[0] for _, _, neighbor, _ in nearest} == {"a"}
 
+    with pytest.raises(FileExistsError):
+        continue_model(new_tables, 20170601, folder, SETTINGS)
     with pytest.raises(ValueError, match="size 8"):
-        continue_model(new_tables, 20170601, folder, TrainingSettings(vector_size=8))
+        continue_model(new_tables, 20170602, folder, TrainingSettings(vector_size=8))
+    quiet_day = model_changes(current, continue_model(new_tables, 20170602, folder, SETTINGS))
+    assert {row.status for row in quiet_day.collect()} == {"unchanged"}
 
 
 def test_the_continued_model_has_the_vocabulary_of_a_full_retraining(spark, tiny_dir):
