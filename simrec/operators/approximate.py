@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 from simrec.errors import require_positive
 from simrec.functions.vectors import unit
 from simrec.operators import neighbors
-from simrec.operators.arrow import to_lists, to_unit_matrix
-from simrec.operators.cells import REACH_SLACK, closeness, probed_best_matches, probed_later_matches
 from simrec.operators.embeddings import mean_vectors, usable_vectors
-from simrec.operators.matching import strips
+from simrec.operators.kernels.arrays import strips, to_lists, to_unit_matrix
+from simrec.operators.kernels.cells import (
+    REACH_SLACK,
+    closeness,
+    probed_best_matches,
+    probed_later_matches,
+)
 from simrec.operators.tiles import MAX_BLOCK_ROWS, Matcher, compare_in_tiles
 from simrec.runtime import checkpoint, checkpoint_and_count, spread
 

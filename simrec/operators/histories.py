@@ -60,10 +60,15 @@ def build_histories(
     value: str = "item",
     page_bits: int = PAGE_BITS,
 ) -> Histories:
-    """Line up the ``value`` of each key's events by ``order``, in pages of ``2 ** page_bits``."""
+    """Line up the ``value`` of each key's events by ``order``, in pages of ``2 ** page_bits``.
+
+    Events with a null in any of these columns are left out. The ``value`` must follow from the
+    keys and the order, so that equal events are interchangeable.
+    """
     # The input partition as last sort key lets even exact copies of one event be split.
     ordered = (
         events.select(*dict.fromkeys([*keys, *order, value]))
+        .dropna()
         .withColumn("origin", F.spark_partition_id())
         .orderBy(*keys, *order, "origin")
         .select(*keys, value, F.monotonically_increasing_id().alias("row"))

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from simrec.operators.matching import Block, Matches, highest, later_matches, strips
+from simrec.operators.kernels.arrays import highest, paired_dots, strips
+from simrec.operators.kernels.matching import Block, Matches, later_matches
 
 CHUNK_ROWS = 512
 STRIP_QUERIES = 16384
@@ -55,7 +56,7 @@ def probed_best_matches(
         query, match = rows[row], best.members[rows[row], place]
         other = queries.identities[query] != candidates.identities[match]
         query, match = query[other], match[other]
-        yield query, match, np.vecdot(queries.units[query], candidates.units[match])
+        yield query, match, paired_dots(queries.units, query, candidates.units, match)
 
 
 class _RunningLists:

@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Dot products are taken for this many links at a time, to keep the gathered vectors in cache.
-DOT_CHUNK_LINKS = 2048
+from simrec.operators.kernels.arrays import paired_dots
 
 
 class GraphBatch:
@@ -40,11 +39,7 @@ class GraphBatch:
         components = self.nodes[column].flatten().to_numpy()
         vectors = np.zeros((len(known), len(components) // max(1, known.sum())))
         vectors[known] = components.reshape(known.sum(), vectors.shape[1])
-        products = np.empty(len(self.source))
-        for first in range(0, len(products), DOT_CHUNK_LINKS):
-            links = np.s_[first : first + DOT_CHUNK_LINKS]
-            products[links] = np.vecdot(vectors[self.source[links]], vectors[self.target[links]])
-        return products
+        return paired_dots(vectors, self.source, vectors, self.target)
 
     def iterate(
         self, weight: np.ndarray, damping: float, max_iterations: int, tolerance: float

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from simrec.functions.vectors import COSINE_DECIMALS
+from simrec.operators.kernels.arrays import highest, paired_dots, strips
 
 STRIP_QUERIES = 256
 CHUNK_CANDIDATES = 1024
@@ -59,7 +60,7 @@ def later_matches(queries: Block, candidates: Block, floor: float) -> Iterator[M
             query, match = strip[columns], first + rows
             later = queries.identities[query] < candidates.identities[match]
             query, match = query[later], match[later]
-            yield query, match, np.vecdot(queries.units[query], candidates.units[match])
+            yield query, match, paired_dots(queries.units, query, candidates.units, match)
 
 
 def best_matches(
@@ -95,11 +96,6 @@ def best_matches(
         yield strip[np.nonzero(kept)[0]], slots[best][kept], cosines[best][kept]
 
 
-def strips(total: int, width: int) -> list[np.ndarray]:
-    """The numbers below ``total`` in even portions of at most ``width``."""
-    return np.array_split(np.arange(total), math.ceil(total / width))
-
-
 def _band_maxima(queries: Block, candidates: Block, band: int) -> np.ndarray:
     """For each query, its highest allowed cosine in every ``band`` consecutive candidates."""
     twins = np.isin(candidates.identities, queries.identities)
@@ -120,8 +116,3 @@ def _ranking_keys(cosines: np.ndarray) -> np.ndarray:
     """Distinct keys that order each row by rounded cosine, with earlier places first among ties."""
     places = cosines.shape[1]
     return np.rint(cosines * 10**COSINE_DECIMALS) - np.arange(places) / places
-
-
-def highest(keys: np.ndarray, count: int) -> np.ndarray:
-    """The places of each row's ``count`` highest keys, in no order."""
-    return np.argpartition(keys, -min(count, keys.shape[1]), axis=1)[:, -count:]

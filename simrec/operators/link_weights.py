@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.operators.graph_math import GraphBatch
 from simrec.operators.joins import as_lookup
+from simrec.operators.kernels.graphs import GraphBatch
 from simrec.operators.word_graph import document_frequencies, inverse_frequency, map_graphs
 
 SCHEMES = {

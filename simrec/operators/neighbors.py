@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from simrec.errors import require_positive
 from simrec.functions.lists import collect_in_order
 from simrec.functions.vectors import COSINE_DECIMALS
-from simrec.operators.matching import best_matches, later_matches
+from simrec.operators.kernels.matching import best_matches, later_matches
 from simrec.operators.ranking import rounded, top_per_group
 from simrec.operators.tiles import MAX_BLOCK_ROWS, compare_in_tiles
 

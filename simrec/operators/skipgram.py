@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
-from simrec.operators.arrow import to_lists
 from simrec.operators.corpus import Corpus, history_corpus, text_corpus
-from simrec.operators.gradient import descend, starting_weights
 from simrec.operators.histories import SENTENCE_LENGTH
+from simrec.operators.kernels.arrays import to_lists
+from simrec.operators.kernels.gradient import descend, starting_weights
 from simrec.operators.vocabulary import MIN_COUNT, build_vocabulary, check_trainable, count_items
 from simrec.runtime import cores, stage
 
@@ -78,13 +78,14 @@ class TrainingSettings:
 
 def train_on_events(events: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Learn a model from each user's events (user_id, item, event_time) in time order."""
-    vocabulary = build_vocabulary(count_items(events), settings.min_count)
+    events = events.dropna(subset=["user_id", "item", "event_time"])
+    vocabulary = _trainable_vocabulary(events, settings)
     return train(history_corpus(events, vocabulary, settings.sentence_length), settings)
 
 
 def train_on_texts(tokens: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Learn a model from the tokens (owner, pos, item) of texts."""
-    vocabulary = build_vocabulary(count_items(tokens), settings.min_count)
+    vocabulary = _trainable_vocabulary(tokens, settings)
     return train(text_corpus(tokens, vocabulary, settings.sentence_length), settings)
 
 
@@ -127,6 +128,13 @@ def plan_waves(tokens: int, items: int, side_by_side: int) -> tuple[int, int]:
     return waves, max(math.ceil(full_shards / waves), min(side_by_side, worthwhile))
 
 
+def _trainable_vocabulary(tokens: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """The vocabulary, checked early so that a hopeless run does not encode its corpus first."""
+    vocabulary = build_vocabulary(count_items(tokens), settings.min_count)
+    check_trainable(vocabulary.count(), settings.vector_size)
+    return vocabulary
+
+
 def _deal(sentences: DataFrame, waves: int, shards: int, seed: int) -> DataFrame:
     """(draw, items, shard, wave): the sentences, shuffled by hash and stored wave by wave."""
     lot = F.pmod("draw", F.lit(waves * shards))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
-from simrec.operators.graph_math import GraphBatch
 from simrec.operators.joins import as_lookup
+from simrec.operators.kernels.graphs import GraphBatch
 from simrec.operators.link_weights import EVEN_MIX, LinkMix
 from simrec.operators.word_graph import map_graphs
 from simrec.runtime import spread, stage

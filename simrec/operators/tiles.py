@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from simrec.functions.vectors import is_usable
-from simrec.operators.arrow import to_unit_matrix
 from simrec.operators.joins import as_lookup
-from simrec.operators.matching import Block, Matches
+from simrec.operators.kernels.arrays import to_unit_matrix
+from simrec.operators.kernels.matching import Block, Matches
 from simrec.runtime import checkpoint_and_measure, cores, task_count
 
 MAX_BLOCK_ROWS = 131072

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from simrec.errors import require_positive
 from simrec.functions import tagged_text
-from simrec.operators.graph_math import GraphBatch, graph_batches
 from simrec.operators.joins import as_lookup
+from simrec.operators.kernels.graphs import GraphBatch, graph_batches
 from simrec.runtime import spread
 
 WINDOW = 5

@@ -71,7 +71,9 @@ class DayTable:
             f"INSERT OVERWRITE TABLE {self.output.table} PARTITION ({DAY_COLUMN} = {day}) "
             f"SELECT {', '.join(self.layout)} FROM {self.output.view}"
         )
-        files.write_text(self.spark, _marker(self._location(), day))
+        marker = _marker(self._location(), day)
+        if not files.exists(self.spark, marker):
+            files.write_text(self.spark, marker)
         return result
 
     def read(self, day: int | None = None) -> DataFrame:

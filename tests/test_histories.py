@@ -24,6 +24,7 @@ def test_histories_do_not_depend_on_where_they_are_split(
         for _ in range(500)
     ]
     events += [("copies", "1", "a")] * 70 + [("single", "", "")]
+    incomplete = [(None, "1", "a"), ("hot", None, "a"), ("hot", "1", None)]
     lists = defaultdict(list)
     for user, _, item in sorted(events):
         lists[user].append(item)
@@ -31,7 +32,7 @@ def test_histories_do_not_depend_on_where_they_are_split(
     def per_user(split) -> list[tuple]:
         return [(user, *entry) for user, items in lists.items() for entry in split(items)]
 
-    histories = build_histories(frame(spark, events, SCHEMA), page_bits=page_bits)
+    histories = build_histories(frame(spark, events + incomplete, SCHEMA), page_bits=page_bits)
     assert_rows(histories.whole(), lists.items())
     assert_rows(histories.positions(), per_user(enumerate))
     assert_rows(histories.transitions(), per_user(pairwise))

@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from simrec.operators.matching import Block, best_matches, later_matches
+from simrec.operators.kernels.matching import Block, best_matches, later_matches
 
 
 @st.composite
