@@ -24,6 +24,13 @@ def require_positive(**values: float | None) -> None:
             raise ValueError(f"{name} must be above zero, not {value}")
 
 
+def require_share(**values: float) -> None:
+    """Refuse any of the named arguments that is not above zero and at most one."""
+    for name, value in values.items():
+        if not 0 < value <= 1:
+            raise ValueError(f"{name} must be above 0 and at most 1, not {value}")
+
+
 def require_choice(name: str, value: str, choices) -> None:
     """Refuse a value that is not one of ``choices``."""
     if value not in choices:

@@ -1,45 +1,24 @@
 """Approximate cosine search, for catalogues too large to compare every pair.
 
-K-means divides the vectors into about ``2 * sqrt(n)`` cells, and each vector is compared only with
-the members of the cells nearest to it. How many cells that must be depends on the data, so it is
-measured: a sample of vectors is searched exactly, and the depth is the least that would have found
-the wanted share of their true neighbours. All reported cosines are exact.
-
-Cells are bundled into *regions* of about one block of the tiled search, and a query travels once
-to each region that it probes rather than once to each cell.
+Each vector is compared only with the members of the k-means cells nearest to it. Some true
+partners are missed that way, but every reported cosine is exact.
 """
 
-import math
-from collections.abc import Callable, Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.errors import require_positive
-from simrec.functions.vectors import unit
+from simrec.errors import require_positive, require_share
 from simrec.operators import neighbors
-from simrec.operators.embeddings import mean_vectors, usable_vectors
-from simrec.operators.kernels.arrays import strips, to_lists, to_unit_matrix
-from simrec.operators.kernels.cells import (
-    REACH_SLACK,
-    closeness,
-    probed_best_matches,
-    probed_later_matches,
-)
-from simrec.operators.tiles import MAX_BLOCK_ROWS, Matcher, compare_in_tiles
-from simrec.runtime import checkpoint, checkpoint_and_count, spread
+from simrec.operators.cell_index import CellIndex
+from simrec.operators.embeddings import usable_vectors
+from simrec.operators.joins import as_lookup
+from simrec.operators.kernels.cells import probed_best_matches, probed_later_matches
+from simrec.operators.ranking import top_per_group
+from simrec.runtime import checkpoint
 
 RECALL = 0.95
-MAX_CELLS = 16384
-SAMPLE_PER_CELL = 50
-KMEANS_ITERATIONS = 2
-CALIBRATION_QUERIES = 1000
-
-# Vectors are compared with all centres this many at a time.
-CHUNK_VECTORS = 256
 
 
 def approximate_neighbors(
@@ -49,16 +28,33 @@ def approximate_neighbors(
     recall: float = RECALL,
     seed: int = 1,
 ) -> DataFrame:
-    """(item, rank, neighbor, cosine): full lists holding about ``recall`` of the true entries."""
+    """(item, rank, neighbor, cosine): full lists holding about ``recall`` of the true entries.
+
+    No index can separate copies of one vector, so only the first ``count + 1`` are searched. The
+    last of these is in no list, and neither are any further copies, which therefore share its list.
+    """
     require_positive(count=count)
-    index = _Index(vectors, size, seed, min_cell_size=count + 1)
+    require_share(recall=recall)
+    digest = F.xxhash64("vector").alias("digest")
+    usable = usable_vectors(vectors, size).select("item", "vector", digest)
+    first_copies = top_per_group(usable, ["digest", "vector"], ["item"], count + 1)
+    index = CellIndex(first_copies, size, seed, min_cell_size=count + 1)
 
     def true_pairs(sample: DataFrame) -> DataFrame:
         return neighbors.nearest_neighbors(index.vectors, size, count, queries=sample)
 
     depth = index.depth_for(recall, true_pairs)
     found = index.search(depth, partial(probed_best_matches, count=count))
-    return neighbors.rank_neighbors(found, count)
+    lists = neighbors.rank_neighbors(found, count)
+    stand_ins = index.vectors.where(F.col("rank") > count).drop("rank")
+    return lists if stand_ins.isEmpty() else _share_lists(checkpoint(lists), stand_ins, usable)
+
+
+def _share_lists(lists: DataFrame, stand_ins: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add to ``lists`` each stand-in's list once more for every later copy of its vector."""
+    shared = as_lookup(lists.join(stand_ins, "item").withColumnRenamed("item", "stand_in"))
+    later_copies = vectors.join(shared, ["digest", "vector"]).where("item > stand_in")
+    return lists.unionByName(later_copies.select(*lists.columns))
 
 
 def approximate_pairs(
@@ -69,7 +65,8 @@ def approximate_pairs(
     A pair is found once, when its smaller item probes the other's cell. Every vector probes its
     own cell, so equal vectors always meet.
     """
-    index = _Index(vectors, size, seed, min_cell_size=1)
+    require_share(recall=recall)
+    index = CellIndex(usable_vectors(vectors, size).select("item", "vector"), size, seed)
 
     def true_pairs(sample: DataFrame) -> DataFrame:
         # Where close pairs are too rare to show up in a sample, nearest neighbours stand in.
@@ -80,111 +77,3 @@ def approximate_pairs(
     depth = index.depth_for(recall, true_pairs)
     found = index.search(depth, partial(probed_later_matches, floor=threshold))
     return neighbors.reaching(found, threshold)
-
-
-class _Index:
-    """The usable ``vectors`` and the ``centers`` of at most ``MAX_CELLS`` cells over them."""
-
-    def __init__(self, vectors: DataFrame, size: int, seed: int, min_cell_size: int):
-        usable = usable_vectors(vectors, size).select("item", "vector")
-        # In a fixed order, so that samples depend on the seed alone.
-        self.vectors, self.total = checkpoint_and_count(
-            spread(usable, "item").sortWithinPartitions("item")
-        )
-        self.size, self.seed = size, seed
-        self.centers = self._fit_centers(min_cell_size)
-
-    def depth_for(self, recall: float, true_pairs: Callable[[DataFrame], DataFrame]) -> int:
-        """How many cells a query must probe to find ``recall`` of a sample's ``true_pairs``."""
-        if not 0 < recall <= 1:
-            raise ValueError(f"recall must lie above 0 and not above 1, not {recall}")
-        sample = self._sample(CALIBRATION_QUERIES, self.seed + 1)
-        partners = true_pairs(sample).join(self.vectors.toDF("neighbor", "vector"), "neighbor")
-        wanted = partners.select("item", _home_cell(self.centers).alias("cell"))
-        tours = sample.select("item", _cells_nearest_first(self.centers).alias("tour"))
-        located = wanted.groupBy("item", "cell").count().join(tours, "item")
-        depth = F.percentile(F.array_position("tour", F.col("cell")), recall, F.col("count"))
-        return math.ceil(located.agg(depth).first()[0] or 1)
-
-    def search(self, depth: int, match: Matcher) -> DataFrame:
-        """(item, neighbor, cosine): what ``match`` finds in the regions that each item probes."""
-        regions = self.total // MAX_BLOCK_ROWS + 1
-        members = self.vectors.withColumn("cell", _home_cell(self.centers))
-        visitors = self.vectors.withColumn("probe", _probe(self.centers, depth, regions))
-        return compare_in_tiles(
-            partial(match, centers=self.centers),
-            members.withColumn("region", F.col("cell") % regions),
-            visitors.withColumn("region", F.explode_outer("probe.regions")),
-            self.size,
-            by=["region"],
-            of_queries={"reaches": F.col("probe.reach")},
-            of_candidates={"homes": F.col("cell")},
-        ).drop("region")
-
-    def _sample(self, rows: int, seed: int) -> DataFrame:
-        return self.vectors if self.total <= rows else self.vectors.sample(rows / self.total, seed)
-
-    def _fit_centers(self, min_cell_size: int) -> np.ndarray:
-        """K-means on a sample, without the cells that are too small to fill a list."""
-
-        def distinct(rows: DataFrame) -> np.ndarray:
-            centers = [row[0] for row in rows.collect()] or [[0.0] * self.size]
-            return np.unique(np.round(centers, 4), axis=0)
-
-        def assigned() -> DataFrame:
-            return sample.withColumn("cell", _home_cell(centers))
-
-        cells = min(MAX_CELLS, 2 * math.isqrt(self.total))
-        sample = self._sample(cells * max(SAMPLE_PER_CELL, 2 * min_cell_size), self.seed)
-        sample = checkpoint(sample.withColumn("vector", unit(F.col("vector"))))
-        centers = distinct(sample.orderBy(F.xxhash64("item")).limit(cells).select("vector"))
-        for _ in range(KMEANS_ITERATIONS):
-            centers = distinct(mean_vectors(assigned(), "cell", self.size).select("vector_mean"))
-        filled = assigned().groupBy("cell").count().where(F.col("count") >= min_cell_size)
-        return centers[sorted(row.cell for row in filled.collect()) or [0]]
-
-
-def _closeness_chunks(vectors: pa.Array, centers: np.ndarray) -> Iterator[np.ndarray]:
-    units = to_unit_matrix(vectors).astype(np.float32)
-    return (closeness(units[rows], centers) for rows in strips(len(units), CHUNK_VECTORS))
-
-
-def _home_cell(centers: np.ndarray) -> Column:
-    """The cell of the column ``vector``."""
-
-    @F.arrow_udf("long")
-    def home(vectors: pa.Array) -> pa.Array:
-        chunks = _closeness_chunks(vectors, centers)
-        return pa.array(np.concatenate([close.argmax(axis=1) for close in chunks]))
-
-    return home("vector")
-
-
-def _cells_nearest_first(centers: np.ndarray) -> Column:
-    """All cells in the order in which the column ``vector`` would probe them."""
-
-    @F.arrow_udf("array<long>")
-    def tour(vectors: pa.Array) -> pa.Array:
-        chunks = _closeness_chunks(vectors, centers)
-        return to_lists(np.concatenate([np.argsort(-close) for close in chunks]))
-
-    return tour("vector")
-
-
-def _probe(centers: np.ndarray, depth: int, regions: int) -> Column:
-    """The ``reach`` that takes in a vector's ``depth`` nearest cells, and their ``regions``."""
-
-    @F.arrow_udf("struct<reach:float, regions:array<long>>")
-    def probe(vectors: pa.Array) -> pa.Array:
-        parts = []
-        for close in _closeness_chunks(vectors, centers):
-            reach = np.partition(close, -depth)[:, -depth]
-            rows, cells = np.nonzero(close >= reach[:, None] - REACH_SLACK)
-            visited = np.zeros((len(close), regions), bool)
-            visited[rows, cells % regions] = True
-            offsets = np.cumulative_sum(visited.sum(axis=1), dtype=np.int32, include_initial=True)
-            lists = pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1])
-            parts.append(pa.StructArray.from_arrays([reach, lists], ["reach", "regions"]))
-        return pa.concat_arrays(parts)
-
-    return probe("vector")

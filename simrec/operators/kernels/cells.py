@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from simrec.operators.kernels.arrays import highest, paired_dots, strips
-from simrec.operators.kernels.matching import Block, Matches, later_matches
+from simrec.operators.kernels.matching import TIE_WIDTH, Block, Matches, later_matches
 
 CHUNK_ROWS = 512
 STRIP_QUERIES = 16384
@@ -49,7 +49,9 @@ def probed_best_matches(
     asking, offered = queries.coarse().units, candidates.coarse().units
     best = _RunningLists(len(asking), count + 1)
     for visitors, members in _meetings(asking, reaches, homes, centers):
-        best.offer(visitors, members, offered[members] @ asking[visitors].T)
+        # Among near copies, lists are soon as good as they can get.
+        unfinished = visitors[best.worst[visitors] < 1 - TIE_WIDTH / 2]
+        best.offer(unfinished, members, offered[members] @ asking[unfinished].T)
 
     for rows in strips(len(asking), CHUNK_ROWS):
         row, place = np.nonzero(best.cosines[rows] > -np.inf)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from simrec.errors import require_share
 from simrec.functions.days import DAY_COLUMN, DAYS_BACK
 from simrec.operators.rolling import in_rolling_ranges
 
@@ -47,8 +48,7 @@ def frequent_items(events: DataFrame, share: float) -> DataFrame:
     Counts are estimates within a quarter of ``share`` of all events. The tasks' sketches are
     merged in two levels, so that no task has to merge those of a whole large log.
     """
-    if not 0 < share <= 1:
-        raise ValueError(f"share must lie above 0 and not above 1, not {share}")
+    require_share(share=share)
     counters, most = math.ceil(4 * FREQUENT_ITEMS_ERROR / share), math.ceil(2 / share)
     bundled = events.withColumn("bundle", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
     sketches = bundled.groupBy("bundle").agg(

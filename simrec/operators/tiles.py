@@ -8,7 +8,6 @@ tiles.
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from types import MappingProxyType
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,8 +35,6 @@ SLOTS_PER_CORE = 4
 # Finds the matches between a block of queries and a block of candidates.
 Matcher = Callable[..., Iterator[Matches]]
 
-_NOTHING = MappingProxyType({})
-
 
 def compare_in_tiles(
     match: Matcher,
@@ -47,8 +44,8 @@ def compare_in_tiles(
     *,
     by: Sequence[str] = (),
     differ_in: str | None = "item",
-    of_queries: Mapping[str, Column] = _NOTHING,
-    of_candidates: Mapping[str, Column] = _NOTHING,
+    of_queries: Mapping[str, Column] | None = None,
+    of_candidates: Mapping[str, Column] | None = None,
     block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """(by, item, neighbor, cosine): what ``match`` finds in each tile of each group.
@@ -59,6 +56,8 @@ def compare_in_tiles(
     """
     identity = (F.col(differ_in) if differ_in else F.lit(None).cast("string")).alias("identity")
     usable = is_usable(F.col("vector"), size)
+    of_queries, of_candidates = of_queries or {}, of_candidates or {}
+    extra_names = (list(of_queries), list(of_candidates))
     as_query = {"item": F.col("item"), **of_queries}
     as_candidate = {"neighbor": F.col("item"), **of_candidates}
 
@@ -69,7 +68,6 @@ def compare_in_tiles(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _compare_tile(pa.Table.from_batches(batches), match, by, *extra_names)
 
-    extra_names = (list(of_queries), list(of_candidates))
     if queries is None:
         vectors = side(candidates, as_query | as_candidate)
     else:

@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from simrec.operators import approximate
+from simrec.operators import cell_index
 from simrec.operators.approximate import approximate_neighbors, approximate_pairs
 from simrec.queries import neighbors, neighbors_sql
 from tests.support import frame, run_sql
@@ -11,7 +11,7 @@ from tests.support import frame, run_sql
 
 @pytest.fixture(autouse=True)
 def small_regions(monkeypatch):
-    monkeypatch.setattr(approximate, "MAX_BLOCK_ROWS", 400)
+    monkeypatch.setattr(cell_index, "MAX_BLOCK_ROWS", 400)
 
 
 def scattered(shape: str) -> np.ndarray:
@@ -21,6 +21,8 @@ def scattered(shape: str) -> np.ndarray:
         vectors = 0.5 * vectors + random.choice(vectors[:60], len(vectors))
     if shape == "copies":
         vectors[::3] = vectors[0]
+        vectors[1:34:3] = vectors[1]
+        vectors[2:300:3] = vectors[2] + 1e-9 * vectors[2:300:3]
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -35,6 +37,7 @@ def test_lists_are_full_and_nearly_right(spark, shape):
     tenth_best = np.sort(cosines, axis=1)[:, -10]
     found = approximate_neighbors(as_frame(spark, vectors), 16).toPandas()
 
+    assert len(found) == 10 * len(vectors)
     assert found.groupby("item")["neighbor"].nunique().tolist() == [10] * len(vectors)
     np.testing.assert_allclose(found["cosine"], cosines[found["item"], found["neighbor"]])
     assert np.mean(found["cosine"] >= tenth_best[found["item"]] - 1e-6) >= 0.93
@@ -50,7 +53,7 @@ def test_pairs_are_true_and_nearly_complete(spark, shape):
 
     assert len(found) == len(rows)
     assert equal <= found <= true
-    assert len(found) >= 0.9 * len(true)
+    assert len(found - equal) >= 0.9 * len(true - equal)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
