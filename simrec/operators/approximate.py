@@ -30,8 +30,8 @@ def approximate_neighbors(
 ) -> DataFrame:
     """(item, rank, neighbor, cosine): full lists holding about ``recall`` of the true entries.
 
-    No index can separate copies of one vector, so only the first ``count + 1`` are searched. The
-    last of these is in no list, and neither are any further copies, which therefore share its list.
+    No index can separate copies of one vector, so only the first ``count + 1`` are searched.
+    They suffice to fill any list, and all further copies get the list of the last of them.
     """
     require_positive(count=count)
     require_share(recall=recall)

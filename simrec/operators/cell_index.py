@@ -22,7 +22,7 @@ from simrec.operators.kernels.arrays import strips, to_lists, to_unit_matrix
 from simrec.operators.kernels.cells import REACH_SLACK, closeness
 from simrec.operators.kernels.matching import TIE_WIDTH
 from simrec.operators.tiles import MAX_BLOCK_ROWS, Matcher, compare_in_tiles
-from simrec.runtime import checkpoint, checkpoint_and_count, spread
+from simrec.runtime import checkpoint, checkpoint_and_count
 
 MAX_CELLS = 16384
 SAMPLE_PER_CELL = 50
@@ -38,9 +38,8 @@ class CellIndex:
 
     def __init__(self, vectors: DataFrame, size: int, seed: int, min_cell_size: int = 1):
         # In a fixed order, so that samples depend on the seed alone.
-        self.vectors, self.total = checkpoint_and_count(
-            spread(vectors, "item").sortWithinPartitions("item")
-        )
+        ordered = vectors.repartition("item").sortWithinPartitions("item")
+        self.vectors, self.total = checkpoint_and_count(ordered)
         self.size, self.seed = size, seed
         self.centers = self._fit_centers(min_cell_size)
 
