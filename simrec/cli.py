@@ -1,6 +1,7 @@
 """The command line: one subcommand per scheduled job."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
@@ -8,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from simrec.functions.days import DAYS_BACK, DayRange, as_date, as_day, shift_day
-from simrec.operators.behavior import SOURCES
+from simrec.operators.behavior import SOURCES, store_items
 from simrec.operators.keywords import KEYWORD_COUNT
 from simrec.operators.neighbors import LIST_LENGTH
 from simrec.operators.skipgram import TrainingSettings
@@ -19,11 +20,25 @@ from simrec.plans.warm_start import continue_model, start_model
 from simrec.session import build_session
 from simrec.sinks.day_table import STORAGE_CLAUSES, Output
 from simrec.sources.warehouse import Warehouse
+from simrec.streaming import counts, histories, keywords, neighbors
+from simrec.streaming.arrivals import catch_up, read_arrivals
+from simrec.streaming.installs import append_installs
+
+# What each tracked table is built from, how it is opened, and the job that maintains it.
+TRACKED = {
+    "vocabulary": ("device_log", counts.vocabulary_table, counts.track_vocabulary),
+    "rolling-counts": ("device_log", counts.rolling_counts_table, counts.track_rolling_counts),
+    "histories": ("device_log", histories.recent_histories_table, histories.track_recent_histories),
+    "keywords": ("app_descriptions", keywords.keywords_table, keywords.track_keywords),
+    "neighbors": ("package_vectors", neighbors.neighbors_table, neighbors.track_neighbors),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that ``argv`` describes, in ``spark`` or in a new session."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("simrec").setLevel(logging.INFO)
     spark = spark or build_session(f"simrec-{options.job}", hive=options.hive)
     options.run(Warehouse(spark, options.data_dir, dict(options.input_table)), options)
 
@@ -69,6 +84,18 @@ def _warm_start(warehouse: Warehouse, options: argparse.Namespace) -> None:
     step(warehouse, options.day, options.model_dir, _build(TrainingSettings, options))
 
 
+def _track(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    source, open_table, track = TRACKED[options.what]
+    arrivals = read_arrivals(warehouse.spark, source, options.inbox)
+    catch_up(track(arrivals, open_table(warehouse.spark, options.table_dir)), options.progress_dir)
+
+
+def _append_installs(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    arrivals = read_arrivals(warehouse.spark, "store_log", options.inbox)
+    items = store_items(warehouse, options.snapshot_day)
+    catch_up(append_installs(arrivals, items, options.table_dir), options.progress_dir)
+
+
 def _build(settings: type, options: argparse.Namespace):
     return settings(**{field.name: getattr(options, field.name) for field in fields(settings)})
 
@@ -92,18 +119,19 @@ def _parser() -> argparse.ArgumentParser:
     def add_job(name: str, run, summary: str, *option_groups) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=summary, description=summary)
         job.set_defaults(run=run)
-        for add_options in (_input_options, _training_options, *option_groups):
+        for add_options in (_input_options, *option_groups):
             add_options(job)
         return job
 
-    job = add_job("offline", _offline, "Scored lists from one source.", _output_options)
+    list_options = (_training_options, _output_options)
+    job = add_job("offline", _offline, "Scored lists from one source.", *list_options)
     job.add_argument("source", choices=SOURCES)
     job.add_argument("--first-day", type=day, help="default: all history")
     job.add_argument("--last-day", type=day, default=yesterday, help="default: yesterday")
     job.add_argument("--publish-day", type=day, help="default: the last day")
     job.add_argument("--most-used", type=int, help="publish only the most frequent items")
 
-    daily_options = (_output_options, _behavior_options)
+    daily_options = (*list_options, _behavior_options)
     job = add_job("daily", _daily, "Yesterday's app and game lists.", *daily_options)
     job.add_argument("--run-day", type=day, default=today, help="default: today")
     job.add_argument("--diagnostics", action="store_true", help="print counts per segment")
@@ -113,15 +141,21 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--last-day", type=day, default=yesterday, help="default: yesterday")
     job.add_argument("--max-days", type=int, help="stop after publishing this many days")
 
-    job = add_job("content", _content, "Scored lists from descriptions.", _output_options)
+    job = add_job("content", _content, "Scored lists from descriptions.", *list_options)
     job.add_argument("--catalog-day", type=day, required=True, help="the snapshot that names apps")
     job.add_argument("--publish-day", type=day, default=yesterday, help="default: yesterday")
     job.add_argument("--keyword-count", type=int, default=KEYWORD_COUNT)
 
-    job = add_job("warm-start", _warm_start, "Continue the item model with one day's installs.")
+    job = add_job("warm-start", _warm_start, "Train the item model on one day.", _training_options)
     job.add_argument("model_dir", help="the folder that holds the model of each day")
     job.add_argument("--day", type=day, default=yesterday, help="default: yesterday")
     job.add_argument("--from-scratch", action="store_true", help="train on all history instead")
+
+    job = add_job("track", _track, "Bring a table up to date with new files.", _stream_options)
+    job.add_argument("what", choices=TRACKED)
+
+    job = add_job("append-installs", _append_installs, "Extract new installs.", _stream_options)
+    job.add_argument("--snapshot-day", type=day, default=yesterday, help="default: yesterday")
     return parser
 
 
@@ -158,3 +192,10 @@ def _output_options(job: argparse.ArgumentParser) -> None:
 def _behavior_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("behavior", choices=BEHAVIORS)
     job.add_argument("--days-back", type=int, default=DAYS_BACK)
+
+
+def _stream_options(job: argparse.ArgumentParser) -> None:
+    group = job.add_argument_group("stream")
+    group.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
+    group.add_argument("--table-dir", required=True, help="the folder of the table to maintain")
+    group.add_argument("--progress-dir", required=True, help="where the next run resumes from")

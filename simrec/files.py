@@ -22,6 +22,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its fully qualified path."""
+    system, resolved = _resolve(spark, path)
+    system.mkdirs(resolved)
+    return system.makeQualified(resolved).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file; an existing one is an error."""
     system, resolved = _resolve(spark, path)

@@ -13,6 +13,7 @@ A model is a DataFrame of (item, cnt, idx, vector, context_vector). The context
 only to continue training.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ from simrec.operators.kernels.gradient import descend, starting_weights
 from simrec.operators.vocabulary import MIN_COUNT, build_vocabulary, check_trainable, count_items
 from simrec.runtime import cores, stage
 
+logger = logging.getLogger(__name__)
+
 # A shard is worth a task from the first size on. It grows beyond the second only to keep the
 # weights it is sent small beside its tokens, which bounds it through the model size limit.
 MIN_SHARD_TOKENS = 10_000
@@ -101,6 +104,7 @@ def train(
     side_by_side = settings.partitions or cores(corpus.sentences.sparkSession)
     waves, shards = plan_waves(tokens, items, side_by_side)
     merge_tasks = max(shards, math.ceil(items / MERGE_TASK_ITEMS))
+    logger.info("training %d items on %d tokens in %d x %d shards", items, tokens, waves, shards)
 
     sentences = _deal(corpus.sentences, waves, shards, settings.seed)
     model = _starting_model(corpus.vocabulary, settings, start_from)
@@ -181,9 +185,12 @@ def _train_shards(
         after = before.copy()
         random = np.random.default_rng([seed, turn, items["shard"][0].as_py()])
         descend(after, tokens, sentence_of, noise, window, rates, random)
+        if not np.isfinite(after).all():
+            raise FloatingPointError("training has diverged; lower learning_rate")
         columns = [items["idx"], items["shard"], seen, to_lists(after - before)]
         return pa.table(columns, names=["idx", "shard", "seen", "move"])
 
+    # The alias makes ``shard`` a new column, which the cogroup can tell from the wave's own.
     needed = wave.select(F.col("shard").alias("shard"), F.explode("items").alias("idx")).distinct()
     weights = needed.join(model.drop("item"), "idx")
     paired = _one_task_each(wave, "shard", shards).cogroup(_one_task_each(weights, "shard", shards))

@@ -2,26 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from simrec.errors import require_choice
 from simrec.functions.log_rules import SEGMENTS
 from simrec.functions.vectors import is_well_formed
-from simrec.operators.catalog import (
-    category_members,
-    latest_descriptions,
-    listed_packages,
-    segment_members,
-)
+from simrec.operators.catalog import category_members, segment_members
 from simrec.operators.embeddings import usable_vectors
 from simrec.operators.keywords import content_vectors, extract_keywords
 from simrec.operators.neighbors import LIST_LENGTH, nearest_neighbors
 from simrec.operators.published_lists import plain_lists, scored_lists
 from simrec.operators.ranking import with_row_index
 from simrec.operators.word_graph import noun_documents
-from simrec.runtime import checkpoint, checkpoint_and_measure
 from simrec.sinks.day_table import PLAIN_LAYOUT, SCORED_LAYOUT, DayTable, Output
-from simrec.sinks.keyed_table import KeyedTable
 from simrec.sources.schemas import IMPORTED_VECTOR_SIZE
 from simrec.sources.warehouse import Warehouse
 
@@ -32,7 +26,7 @@ def usable_packages(warehouse: Warehouse) -> DataFrame:
 
 
 def well_formed_words(warehouse: Warehouse) -> DataFrame:
-    """(item, vector): the words whose imported vector is well-formed, if only all zero."""
+    """(item, vector): the words whose imported vector is well-formed, even if all zero."""
     words = warehouse.vectors("word_vectors")
     return words.where(is_well_formed(F.col("vector"), IMPORTED_VECTOR_SIZE))
 
@@ -67,6 +61,8 @@ def segment_lists(
     list_length: int = LIST_LENGTH,
 ) -> DataFrame:
     """(segment, items, simitems); a package with an unusable vector has an empty list."""
+    for segment in segments:
+        require_choice("segment", segment, SEGMENTS)
     members = segment_vectors(warehouse, day).where(F.col("segment").isin(*segments))
     neighbors = nearest_neighbors(members, IMPORTED_VECTOR_SIZE, list_length, by=["segment"])
     return plain_lists(members, neighbors, ["segment"])
@@ -102,58 +98,3 @@ def publish_segments(
     table = DayTable(warehouse.spark, output, layout)
     table.publish(segment_lists(warehouse, day, segments, list_length), day)
     return table.read()
-
-
-def serving_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table of current lists that ``refresh_serving_table`` maintains."""
-    schema = "segment string, items string, simitems string"
-    return KeyedTable(spark, folder, schema, ["segment", "items"])
-
-
-def refresh_serving_table(table: KeyedTable, lists: DataFrame) -> DataFrame:
-    """Make ``table`` hold exactly ``lists`` by writing only the differences, if there are any.
-
-    Returns (segment, items, action, old_simitems, new_simitems) for every old or new key.
-    """
-    old, new = F.col("old_simitems"), F.col("new_simitems")
-    action = (
-        F.when(old.isNull(), "insert")
-        .when(new.isNull(), "delete")
-        .when(old != new, "update")
-        .otherwise("keep")
-    )
-    compared = (
-        table.read()
-        .withColumnRenamed("simitems", "old_simitems")
-        .join(lists.withColumnRenamed("simitems", "new_simitems"), table.keys, "full")
-        .select(*table.keys, action.alias("action"), old, new)
-    )
-    report, found = checkpoint_and_measure(compared, changes=F.count_if(F.col("action") != "keep"))
-    if found["changes"]:
-        written = report.where("action IN ('insert', 'update')").withColumn("simitems", new)
-        table.upsert(written, table.next_version(), deletes=report.where("action = 'delete'"))
-    return report
-
-
-def fallback_lists(warehouse: Warehouse, day: int, list_length: int = LIST_LENGTH) -> DataFrame:
-    """(item, source, simitems) for every catalogue package of ``day``.
-
-    The ``source`` is ``behavior`` if the package has a usable imported vector, else ``content``
-    if its latest description has one, else ``none``. Vectors of the two kinds are never compared.
-    """
-    size = IMPORTED_VECTOR_SIZE
-    packages = checkpoint(listed_packages(warehouse.snapshot("app_catalog", day)))
-    behavior = usable_packages(warehouse).join(packages, "item")
-    latest = latest_descriptions(warehouse.table("app_descriptions"))
-    described = checkpoint(latest.withColumnRenamed("pak_id", "item").join(packages, "item"))
-    content = description_vectors(warehouse, described).join(described, "doc_id")
-    content = usable_vectors(checkpoint(content.select("item", "vector")), size)
-
-    def lists(source: str, items: DataFrame, candidates: DataFrame) -> DataFrame:
-        neighbors = nearest_neighbors(candidates, size, list_length, queries=items)
-        rows = plain_lists(items, neighbors)
-        return rows.select(F.col("items").alias("item"), F.lit(source).alias("source"), "simitems")
-
-    cold = content.join(behavior, "item", "left_anti")
-    found = lists("behavior", behavior, behavior).unionByName(lists("content", cold, content))
-    return packages.join(found, "item", "left").fillna({"source": "none", "simitems": ""})

@@ -37,8 +37,9 @@ def run_offline(
     events = source_events(warehouse, source, days).select("user_id", "item", "event_time")
 
     model = train_on_events(stage(events), training)
-    listed = model if most_used is None else model.where(F.col("idx") < most_used)
-    neighbors = nearest_neighbors(model, training.vector_size, list_length, queries=listed)
+    leaders = None if most_used is None else model.where(F.col("idx") < most_used)
+    neighbors = nearest_neighbors(model, training.vector_size, list_length, queries=leaders)
+    listed = model if leaders is None else leaders
     items = listed.selectExpr("item", "idx AS id", "item AS name")
     table.publish(scored_lists(items, neighbors), day)
     return table.read(day)

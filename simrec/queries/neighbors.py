@@ -9,6 +9,7 @@ from simrec.operators.embeddings import mean_vectors
 from simrec.operators.neighbors import nearest_neighbors, similar_pairs
 from simrec.operators.vocabulary import count_items
 from simrec.plans import imported
+from simrec.plans.cold_start import fallback_lists
 from simrec.queries.standard import DAY, all_installs
 from simrec.runtime import checkpoint
 from simrec.sources.schemas import IMPORTED_VECTOR_SIZE
@@ -77,7 +78,7 @@ def similar_pairs_above_threshold(spark: SparkSession, data_dir: str) -> DataFra
 
 def cold_start_fallback_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """A list for every catalogue package: by its vector if it has one, else by its description."""
-    lists = imported.fallback_lists(Warehouse(spark, data_dir), DAY)
+    lists = fallback_lists(Warehouse(spark, data_dir), DAY)
     return lists.withColumnRenamed("item", "pak_id")
 
 

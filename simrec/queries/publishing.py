@@ -7,6 +7,7 @@ from simrec.functions.days import DAY_COLUMN, shift_day
 from simrec.functions.log_rules import GAME
 from simrec.plans import imported
 from simrec.plans.ingest import daily_traffic, load_store_log
+from simrec.plans.serving import refresh_serving_table, serving_table
 from simrec.queries.standard import DAY, ROLLING_DAYS, new_output
 from simrec.runtime import work_folder
 from simrec.sinks.day_table import SEGMENTED_LAYOUT
@@ -45,9 +46,9 @@ def republish_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbor_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the previous day's serving table up to date, and report what happened to each row."""
     warehouse = Warehouse(spark, data_dir)
-    table = imported.serving_table(spark, work_folder(spark, "serving_lists"))
+    table = serving_table(spark, work_folder(spark, "serving_lists"))
     table.upsert(imported.segment_lists(warehouse, shift_day(DAY, -1)), table.next_version())
-    return imported.refresh_serving_table(table, imported.segment_lists(warehouse, DAY))
+    return refresh_serving_table(table, imported.segment_lists(warehouse, DAY))
 
 
 def vector_model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:

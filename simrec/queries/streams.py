@@ -1,12 +1,10 @@
 """The streaming jobs, each fed a whole stored table in several deliveries with stops between."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from simrec.operators.behavior import store_items
 from simrec.queries.standard import DAY
 from simrec.runtime import work_folder
-from simrec.sources.schemas import IMPORTED_VECTOR_SIZE
 from simrec.sources.warehouse import Warehouse
 from simrec.streaming import counts, histories, installs, keywords, neighbors
 from simrec.streaming.arrivals import replay
@@ -54,11 +52,7 @@ def stream_description_keywords(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_neighbor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every package's ten nearest packages after all vectors have arrived."""
+    warehouse = Warehouse(spark, data_dir)
     table = neighbors.neighbors_table(spark, work_folder(spark, "neighbors"))
-
-    def job(arrivals: DataFrame) -> DataStreamWriter:
-        vectors = arrivals.toDF("item", "vector")
-        return neighbors.track_neighbors(vectors, table, IMPORTED_VECTOR_SIZE)
-
-    replay(Warehouse(spark, data_dir), "package_vectors", job)
+    replay(warehouse, "package_vectors", lambda vectors: neighbors.track_neighbors(vectors, table))
     return neighbors.list_entries(table.read()).withColumnRenamed("item", "pak_id")

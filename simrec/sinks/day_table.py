@@ -1,5 +1,6 @@
 """Catalog tables that are partitioned by day and published one day at a time."""
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from simrec.functions.days import DAY_COLUMN, as_date
 from simrec.runtime import checkpoint
 from simrec.sinks.day_folders import day_folder, stored_days
 
+logger = logging.getLogger(__name__)
+
 # The columns of the published tables, without the day.
 SCORED_LAYOUT = {"id": "bigint", "app_package": "string", "sim_apps": "string"}
 PLAIN_LAYOUT = {"items": "string", "simitems": "string"}
@@ -74,6 +77,7 @@ class DayTable:
         marker = _marker(self._location(), day)
         if not files.exists(self.spark, marker):
             files.write_text(self.spark, marker)
+        logger.info("published day %d of %s", day, self.output.table)
         return result
 
     def read(self, day: int | None = None) -> DataFrame:
@@ -101,7 +105,7 @@ class DayTable:
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {DAY_COLUMN} bigint) "
             f"USING {STORAGE_CLAUSES[self.output.storage]} PARTITIONED BY ({DAY_COLUMN})"
             + (" LOCATION :location" if location else ""),
-            args={"location": location} if location else None,
+            args={"location": files.make_folder(self.spark, location)} if location else None,
         )
         if days := self.published_days():
             partitions = " ".join(f"PARTITION ({DAY_COLUMN} = {day})" for day in days)

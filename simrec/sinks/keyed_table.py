@@ -1,5 +1,6 @@
 """Upserts and deletes on plain Parquet, for tables that change a little at a time."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from simrec.operators.joins import as_lookup
 from simrec.runtime import small_table, unique_name
 
 _COMMITTED_MARKER = "_COMMITTED"
+_VERSION_FOLDER = re.compile(r"(?P<number>\d+)_(?P<kind>changes|snapshot)_\w+")
 
 
 class _Version(NamedTuple):
@@ -58,8 +60,15 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int, deletes: DataFrame | None = None) -> None:
         """Store ``rows`` and remove the keys in ``deletes``; no key may occur twice among them.
 
-        Writing a version again, as a restarted stream does, leaves the table as it is.
+        Writing the newest version again, as a restarted stream does, leaves the table as it is.
+        The rows are computed all the same, because the stream's state advances only with them.
         """
+        expected = self.next_version()
+        if version < expected - 1:
+            raise ValueError(
+                f"{self.folder} is at version {expected - 1}, beyond {version}; "
+                "a stream that starts afresh needs a new table"
+            )
         changes = self._stamp(rows, version, deleted=False)
         if deletes is not None:
             changes = changes.unionByName(self._stamp(deletes.select(*self.keys), version, True))
@@ -71,7 +80,7 @@ class KeyedTable:
 
         path = f"{self.folder}/{version:012d}_{unique_name(kind)}"
         changes.write.parquet(path)
-        if version >= self.next_version():
+        if version >= expected:
             files.write_text(self.spark, f"{path}/{_COMMITTED_MARKER}")
 
     def _stamp(self, rows: DataFrame, version: int, deleted: bool) -> DataFrame:
@@ -82,13 +91,12 @@ class KeyedTable:
         """The committed versions from the newest back to the newest snapshot."""
         live = []
         for name in reversed(files.children(self.spark, self.folder)):
-            number, kind, _ = name.split("_")
-            version = _Version(int(number), kind == "snapshot", f"{self.folder}/{name}")
-            if before is not None and version.number >= before:
+            parts, path = _VERSION_FOLDER.fullmatch(name), f"{self.folder}/{name}"
+            if not parts or (before is not None and int(parts["number"]) >= before):
                 continue
-            if files.exists(self.spark, f"{version.path}/{_COMMITTED_MARKER}"):
-                live.append(version)
-                if version.is_snapshot:
+            if files.exists(self.spark, f"{path}/{_COMMITTED_MARKER}"):
+                live.append(_Version(int(parts["number"]), parts["kind"] == "snapshot", path))
+                if live[-1].is_snapshot:
                     break
         return live
 

@@ -8,6 +8,7 @@ from simrec.operators.embeddings import usable_vectors
 from simrec.operators.neighbors import LIST_LENGTH, nearest_neighbors, rank_neighbors, with_lists
 from simrec.runtime import checkpoint
 from simrec.sinks.keyed_table import KeyedTable
+from simrec.sources.schemas import IMPORTED_VECTOR_SIZE
 
 
 def neighbors_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -24,9 +25,12 @@ def list_entries(lists: DataFrame) -> DataFrame:
 
 
 def track_neighbors(
-    vectors: DataFrame, table: KeyedTable, size: int, count: int = LIST_LENGTH
+    package_vectors: DataFrame,
+    table: KeyedTable,
+    size: int = IMPORTED_VECTOR_SIZE,
+    count: int = LIST_LENGTH,
 ) -> DataStreamWriter:
-    """Keep the ``count`` nearest neighbours of every usable (item, vector) that has arrived.
+    """Keep the ``count`` nearest neighbours of every package that arrived with a usable vector.
 
     New items are compared with all items, known ones only with the new: their stored lists stand
     for every earlier comparison. An item keeps its first vector if it is delivered again.
@@ -49,4 +53,5 @@ def track_neighbors(
         revised = with_lists(before, rank_neighbors(contenders, count))
         table.upsert(revised.where("NOT before <=> neighbors"), version)
 
+    vectors = package_vectors.withColumnRenamed("pak_id", "item")
     return usable_vectors(vectors, size).writeStream.foreachBatch(update)

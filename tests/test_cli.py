@@ -1,8 +1,13 @@
+import shutil
+
 import pytest
 
 from simrec.cli import main
+from simrec.queries.streams_sql import STREAM_INSTALL_EVENTS, STREAM_ITEM_VOCABULARY
 from simrec.runtime import unique_name
-from tests.support import parse_scored, rows_of
+from simrec.streaming.counts import vocabulary_table
+from simrec.streaming.installs import read_installs
+from tests.support import assert_matches_sql, parse_scored, rows_of
 
 
 @pytest.fixture
@@ -49,6 +54,31 @@ def test_warm_start(spark, tiny_dir, tmp_path):
     assert days == {20170531, 20170601}
 
 
+@pytest.fixture
+def stream(spark, tiny_dir, tmp_path):
+    """Deliver a tiny table once, run a streaming job twice, and return the folder it maintains."""
+
+    def run_job(source: str, command: str) -> str:
+        (tmp_path / "inbox").mkdir()
+        shutil.copy(f"{tiny_dir}/{source}.parquet", tmp_path / "inbox")
+        folders = [f"--{name}={tmp_path / name}" for name in ("inbox", "table-dir", "progress-dir")]
+        for _ in range(2):
+            main([*command.split(), "--data-dir", tiny_dir, *folders], spark)
+        return str(tmp_path / "table-dir")
+
+    return run_job
+
+
+def test_track(spark, tiny_dir, stream):
+    table = vocabulary_table(spark, stream("device_log", "track vocabulary"))
+    assert_matches_sql(table.read(), tiny_dir, STREAM_ITEM_VOCABULARY)
+
+
+def test_append_installs(spark, tiny_dir, stream):
+    folder = stream("store_log", "append-installs --snapshot-day 20170601")
+    assert_matches_sql(read_installs(spark, folder), tiny_dir, STREAM_INSTALL_EVENTS)
+
+
 def test_a_day_that_does_not_exist_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("daily install --run-day 20170631")

@@ -1,6 +1,8 @@
 import random
 
-from simrec.plans.imported import refresh_serving_table, serving_table
+import pytest
+
+from simrec.plans.serving import refresh_serving_table, serving_table
 from simrec.sinks.keyed_table import KeyedTable
 from tests.support import assert_rows, frame
 
@@ -35,6 +37,11 @@ def test_only_the_first_committed_attempt_at_a_version_counts(spark, tmp_path):
     table.upsert(frame(spark, [("a", 2)], SCHEMA), 0)
     assert_rows(table.read(), [("a", 1)])
 
+    (tmp_path / "notes.txt").touch()
+    table.upsert(frame(spark, [], SCHEMA), 1)
+    with pytest.raises(ValueError, match="starts afresh"):
+        table.upsert(frame(spark, [("a", 3)], SCHEMA), 0)
+
 
 def test_refreshing_writes_only_differences_and_then_nothing(spark, tmp_path):
     def lists(**rows: str):

@@ -75,6 +75,12 @@ def test_an_empty_or_too_large_vocabulary_is_refused(spark):
         train_on_events(events, TrainingSettings(vector_size=2**27))
 
 
+def test_diverging_training_fails_instead_of_returning_useless_vectors(spark):
+    events = frame(spark, clustered_events(), SCHEMA)
+    with pytest.raises(Exception, match="lower learning_rate"):
+        train_on_events(events, replace(SMALL, learning_rate=1e9))
+
+
 @pytest.mark.parametrize(
     "setting",
     [{"window": 0}, {"vector_size": 0}, {"learning_rate": float("nan")}, {"min_count": -1}],

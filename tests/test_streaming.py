@@ -96,7 +96,7 @@ def test_new_vectors_revise_only_the_lists_they_enter(spark, tmp_path):
     table = neighbors.neighbors_table(spark, str(tmp_path / "table"))
 
     def job(vectors):
-        return neighbors.track_neighbors(vectors.toDF("item", "vector"), table, size=2, count=1)
+        return neighbors.track_neighbors(vectors, table, size=2, count=1)
 
     feed = Feed(spark, tmp_path, "package_vectors", job)
     vectors = {"east": [1, 0], "near": [4, 1], "west": [-1, 0], "far": [-4, 1], "copy": [4, 1]}
