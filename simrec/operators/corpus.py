@@ -1,6 +1,7 @@
 """Training corpora: histories or texts as sentences of vocabulary numbers."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from simrec.operators.histories import SENTENCE_LENGTH, build_histories, cut_run
 from simrec.operators.joins import as_lookup
 
 
-@dataclass(frozen=True)
 class Corpus:
     """A ``vocabulary`` (item, cnt, idx) and ``sentences`` (owner, chunk, items) of its numbers.
 
@@ -18,21 +18,32 @@ class Corpus:
     sentence never mixes owners, that is users or documents.
     """
 
-    vocabulary: DataFrame
-    sentences: DataFrame
+    def __init__(
+        self, vocabulary: DataFrame, tokens: DataFrame, line_up: Callable[[DataFrame], DataFrame]
+    ):
+        self.vocabulary, self._tokens, self._line_up = vocabulary, tokens, line_up
+        self._sentences, self._building = None, Lock()
 
-
-def _numbered(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return tokens.join(as_lookup(vocabulary.selectExpr("item", "int(idx) AS idx")), "item")
+    @property
+    def sentences(self) -> DataFrame:
+        """Built once, on first use, so that a vocabulary can be refused before the costly part."""
+        with self._building:
+            if self._sentences is None:
+                numbers = as_lookup(self.vocabulary.selectExpr("item", "int(idx) AS idx"))
+                self._sentences = self._line_up(self._tokens.join(numbers, "item"))
+        return self._sentences
 
 
 def history_corpus(
     events: DataFrame, vocabulary: DataFrame, sentence_length: int = SENTENCE_LENGTH
 ) -> Corpus:
     """Encode each user's events in time order."""
-    histories = build_histories(_numbered(events, vocabulary), value="idx")
-    sentences = histories.sentences(sentence_length).withColumnRenamed("user_id", "owner")
-    return Corpus(vocabulary, sentences)
+
+    def line_up(numbered: DataFrame) -> DataFrame:
+        histories = build_histories(numbered, value="idx")
+        return histories.sentences(sentence_length).withColumnRenamed("user_id", "owner")
+
+    return Corpus(vocabulary, events, line_up)
 
 
 def text_tokens(texts: DataFrame, key: str, words: Column) -> DataFrame:
@@ -45,6 +56,10 @@ def text_corpus(
     tokens: DataFrame, vocabulary: DataFrame, sentence_length: int = SENTENCE_LENGTH
 ) -> Corpus:
     """Encode the ``text_tokens`` of each text. A text came as one row, so it fits one again."""
-    texts = _numbered(tokens, vocabulary).groupBy("owner")
-    runs = texts.agg(F.lit(0).alias("start"), collect_in_order("idx", "pos").alias("items"))
-    return Corpus(vocabulary, cut_runs(runs, sentence_length).select("owner", "chunk", "items"))
+
+    def line_up(numbered: DataFrame) -> DataFrame:
+        items = collect_in_order("idx", "pos").alias("items")
+        texts = numbered.groupBy("owner").agg(F.lit(0).alias("start"), items)
+        return cut_runs(texts, sentence_length).select("owner", "chunk", "items")
+
+    return Corpus(vocabulary, tokens, line_up)

@@ -1,10 +1,15 @@
 """Joining a large, skewed table to a smaller one whose size is not known in advance."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simrec.runtime import checkpoint_and_measure
+from simrec.session import SKEW_SETTINGS
+
+logger = logging.getLogger(__name__)
 
 BROADCAST_LIMIT_SETTING = "spark.simrec.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -21,10 +26,15 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     partitions. It can do so only when the join reads both sides straight from a shuffle, which
     the checkpoint ensures even for rows that were aggregated by the join key.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
     stored, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes + _HEADER_BYTES))
-    return stored.hint("broadcast" if (measured["size"] or 0) <= limit else "merge")
+    if (measured["size"] or 0) <= limit:
+        return stored.hint("broadcast")
+    if switched_off := [name for name in SKEW_SETTINGS if settings.get(name).lower() != "true"]:
+        logger.warning("a hot key may stall a shuffled join; enable %s", ", ".join(switched_off))
+    return stored.hint("merge")
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:

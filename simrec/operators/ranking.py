@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
-from simrec.runtime import checkpoint
+from simrec.runtime import checkpoint_and_measure
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -29,9 +29,11 @@ def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     turns these numbers into global ones. The checkpoint pins the sampled range boundaries.
     """
     numbering = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    numbered = checkpoint(rows.orderBy(*order).withColumns(numbering))
-    sizes = dict(numbered.groupBy("_part").count().collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    ordered = rows.orderBy(*order).withColumns(numbering)
+    numbered, measured = checkpoint_and_measure(ordered, last_part=F.max("_part"))
+    earlier_parts = range(measured["last_part"] or 0)
+    sizes = dict(numbered.groupBy("_part").count().collect()) if earlier_parts else {}
+    starts = accumulate((sizes.get(part, 0) for part in earlier_parts), initial=0)
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_part]")
     return numbered.withColumn(name, start + F.col("_row") % (1 << _ROW_BITS)).drop(*numbering)
 

@@ -82,13 +82,13 @@ class TrainingSettings:
 def train_on_events(events: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Learn a model from each user's events (user_id, item, event_time) in time order."""
     events = events.dropna(subset=["user_id", "item", "event_time"])
-    vocabulary = _trainable_vocabulary(events, settings)
+    vocabulary = build_vocabulary(count_items(events), settings.min_count)
     return train(history_corpus(events, vocabulary, settings.sentence_length), settings)
 
 
 def train_on_texts(tokens: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Learn a model from the tokens (owner, pos, item) of texts."""
-    vocabulary = _trainable_vocabulary(tokens, settings)
+    vocabulary = build_vocabulary(count_items(tokens), settings.min_count)
     return train(text_corpus(tokens, vocabulary, settings.sentence_length), settings)
 
 
@@ -101,7 +101,7 @@ def train(
     """
     items, tokens = corpus.vocabulary.agg(F.count("*"), F.sum("cnt")).first()
     check_trainable(items, settings.vector_size)
-    side_by_side = settings.partitions or cores(corpus.sentences.sparkSession)
+    side_by_side = settings.partitions or cores(corpus.vocabulary.sparkSession)
     waves, shards = plan_waves(tokens, items, side_by_side)
     merge_tasks = max(shards, math.ceil(items / MERGE_TASK_ITEMS))
     logger.info("training %d items on %d tokens in %d x %d shards", items, tokens, waves, shards)
@@ -132,13 +132,6 @@ def plan_waves(tokens: int, items: int, side_by_side: int) -> tuple[int, int]:
     return waves, max(math.ceil(full_shards / waves), min(side_by_side, worthwhile))
 
 
-def _trainable_vocabulary(tokens: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """The vocabulary, checked early so that a hopeless run does not encode its corpus first."""
-    vocabulary = build_vocabulary(count_items(tokens), settings.min_count)
-    check_trainable(vocabulary.count(), settings.vector_size)
-    return vocabulary
-
-
 def _deal(sentences: DataFrame, waves: int, shards: int, seed: int) -> DataFrame:
     """(draw, items, shard, wave): the sentences, shuffled by hash and stored wave by wave."""
     lot = F.pmod("draw", F.lit(waves * shards))

@@ -4,10 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Together these let adaptive execution split the hot keys of any shuffled join.
+SKEW_SETTINGS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
+
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **dict.fromkeys(SKEW_SETTINGS, "true"),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
