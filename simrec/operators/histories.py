@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from simrec.errors import require_positive
 from simrec.functions.lists import collect_in_order
 from simrec.operators.joins import as_lookup
-from simrec.runtime import checkpoint
+from simrec.runtime import checkpoint, task_count
 
 PAGE_BITS = 16
 SENTENCE_LENGTH = 1000
@@ -65,12 +65,15 @@ def build_histories(
     Events with a null in any of these columns are left out. The ``value`` must follow from the
     keys and the order, so that equal events are interchangeable.
     """
-    # The input partition as last sort key lets even exact copies of one event be split.
+    # The input partition as last sort key lets even exact copies of one event be split. They
+    # compress to almost nothing, so the number of tasks is fixed lest Spark merge them again.
+    sort_keys = [*keys, *order, "origin"]
     ordered = (
         events.select(*dict.fromkeys([*keys, *order, value]))
         .dropna()
         .withColumn("origin", F.spark_partition_id())
-        .orderBy(*keys, *order, "origin")
+        .repartitionByRange(task_count(events.sparkSession), *sort_keys)
+        .sortWithinPartitions(*sort_keys)
         .select(*keys, value, F.monotonically_increasing_id().alias("row"))
     )
     pages = ordered.groupBy(*keys, F.shiftright("row", page_bits).alias("page"))

@@ -41,3 +41,11 @@ def paired_dots(
         pairs = np.s_[first : first + DOT_CHUNK_PAIRS]
         products[pairs] = np.vecdot(left[left_rows[pairs]], right[right_rows[pairs]])
     return products
+
+
+def earlier_equals(codes: np.ndarray) -> np.ndarray:
+    """For each code, how many equal ones come before it."""
+    order = np.argsort(codes, kind="stable")
+    counts = np.empty_like(order)
+    counts[order] = np.arange(len(codes)) - codes[order].searchsorted(codes[order])
+    return counts

@@ -6,6 +6,8 @@ Consecutive tokens share their negative samples, which turns the work into small
 
 import numpy as np
 
+from simrec.operators.kernels.arrays import earlier_equals
+
 SPAN_TOKENS = 32
 SPANS_PER_STEP = 16
 SHARED_NEGATIVES = 16
@@ -83,8 +85,8 @@ def _add_to_rows(
     matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray, random: np.random.Generator
 ) -> None:
     rows, changes = rows.ravel(), changes.reshape(rows.size, -1)
-    order = np.argsort(rows + random.random(len(rows)))
-    occurrence = np.arange(len(rows)) - rows[order].searchsorted(rows[order])
+    order = random.permutation(len(rows))
+    occurrence = earlier_equals(rows[order])
     for nth in range(GRADIENTS_PER_STEP):
         distinct = order[occurrence == nth]
         matrix[rows[distinct]] += changes[distinct]

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from simrec.functions.vectors import COSINE_DECIMALS
-from simrec.operators.kernels.arrays import highest, paired_dots, strips
+from simrec.operators.kernels.arrays import earlier_equals, highest, paired_dots, strips
 
 STRIP_QUERIES = 256
 CHUNK_CANDIDATES = 1024
@@ -71,6 +71,8 @@ def best_matches(
     The best candidates all lie in the ``count`` bands of consecutive candidates that have the best
     maxima, so only those bands are looked at a second time.
     """
+    needed = _without_surplus_copies(candidates, count)
+    candidates = candidates.take(needed)
     total, coarse, margin = len(candidates.units), candidates.coarse(), queries.margin()
     band = max(1, math.isqrt(total // (8 * count)))
     for strip in strips(len(floors), min(STRIP_QUERIES, 1 + RESCORED_PAIRS // (count * band))):
@@ -78,13 +80,8 @@ def best_matches(
         hopeful = maxima.max(axis=1) >= floors[strip] - margin
         if not hopeful.any():
             continue
-        strip, maxima = strip[hopeful], maxima[hopeful]
-        bands = highest(maxima, count)
-        cut = np.take_along_axis(maxima, bands, axis=1).min(axis=1, keepdims=True)
-        tied = (maxima >= cut - margin).sum(axis=1) > count
-        if tied.any():
-            precise = _band_maxima(queries.take(strip[tied]), candidates, band)
-            bands[tied] = highest(_ranking_keys(precise), count)
+        strip = strip[hopeful]
+        bands = _contending_bands(maxima[hopeful], queries.take(strip), candidates, band, count)
 
         slots = (np.sort(bands)[:, :, None] * band + np.arange(band)).reshape(len(strip), -1)
         shortlist = candidates.take(np.minimum(slots, total - 1))
@@ -93,7 +90,38 @@ def best_matches(
         cosines[barred | (slots >= total)] = -np.inf
         best = (np.arange(len(strip))[:, None], highest(_ranking_keys(cosines), count))
         kept = cosines[best] >= floors[strip, None] - TIE_WIDTH
-        yield strip[np.nonzero(kept)[0]], slots[best][kept], cosines[best][kept]
+        yield strip[np.nonzero(kept)[0]], needed[slots[best][kept]], cosines[best][kept]
+
+
+def _without_surplus_copies(candidates: Block, count: int) -> np.ndarray:
+    """The candidate rows that some list can need.
+
+    Of the copies of a vector, these are the first ``2 * count`` with at most ``count`` per
+    identity: whichever identity a query bars, the first ``count`` others are among them.
+    """
+    as_bytes = candidates.units.view(f"V{candidates.units[0].nbytes}").ravel()
+    vector = np.unique(as_bytes, return_inverse=True)[1]
+    rows = np.flatnonzero(earlier_equals((vector << 32) + candidates.identities) < count)
+    return rows[earlier_equals(vector[rows]) < 2 * count]
+
+
+def _contending_bands(
+    maxima: np.ndarray, queries: Block, candidates: Block, band: int, count: int
+) -> np.ndarray:
+    """For each query, equally many bands that include its ``count`` best, from coarse ``maxima``.
+
+    A few bands too close to call are simply all kept; many are told apart in double precision.
+    """
+    most = 3 * count
+    rows, bands = np.arange(len(maxima))[:, None], highest(maxima, most)
+    bands = bands[rows, np.argsort(-maxima[rows, bands])]
+    values = maxima[rows, bands]
+    cut = values[:, :count].min(axis=1, keepdims=True)
+    contenders = (values >= cut - queries.margin()).sum(axis=1)
+    if (crowded := contenders == most).any():
+        precise = _band_maxima(queries.take(crowded), candidates, band)
+        bands[crowded] = highest(_ranking_keys(precise), most)
+    return bands[:, : contenders.max()]
 
 
 def _band_maxima(queries: Block, candidates: Block, band: int) -> np.ndarray:

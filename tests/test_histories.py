@@ -40,7 +40,7 @@ def test_histories_do_not_depend_on_where_they_are_split(
 
 
 @pytest.mark.parametrize("time", ["string(xxhash64(id))", "'always the same'"])
-def test_one_huge_history_is_spread_over_the_tasks(spark, many_tasks, time):
+def test_one_huge_history_is_spread_over_the_tasks(spark, time):
     events = spark.range(0, 40_000, numPartitions=16).selectExpr(
         "if(id % 4 = 0, string(id), 'hot') AS user_id", f"{time} AS event_time", "'a' AS item"
     )

@@ -6,13 +6,14 @@ import pytest
 
 from simrec.errors import EmptyVocabularyError, VocabularyTooLargeError
 from simrec.functions.days import DayRange, shift_day
-from simrec.operators.skipgram import TrainingSettings
+from simrec.operators.behavior import source_events
+from simrec.operators.skipgram import TrainingSettings, train_on_events
 from simrec.plans import daily
 from simrec.plans.offline import run_offline
 from simrec.queries import events_sql, jobs
 from simrec.queries.standard import ALL_HISTORY, RUN_DAY
 from simrec.runtime import unique_name
-from simrec.sinks.day_table import Output
+from simrec.sinks.day_table import PLAIN_LAYOUT, DayTable, Output
 from simrec.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, parse_scored, run_sql
@@ -64,11 +65,32 @@ def test_offline_jobs(spark, small_dir, query, events, segment, published):
     assert (set().union(*lists.values()) <= set(lists)) == (published is None)
 
 
-def test_awkward_names_come_through_the_offline_job(spark, awkward_dir):
+def nearest_lists(model: list, count: int) -> dict[str, list[str]]:
+    vectors = {row.item: row.vector for row in model}
+    entries = brute_force.nearest(vectors, vectors, count)
+    return {item: [entry[2] for entry in entries if entry[0] == item] for item in vectors}
+
+
+def test_offline_lists_hold_the_nearest_learned_vectors(spark, awkward_dir):
     histories = histories_of(awkward_dir, events_sql.EXTERNAL_OFFLINE_EVENTS, "app")
     rows = jobs.offline_similar_external_apps(spark, awkward_dir).orderBy("id").collect()
     assert [row.app_package for row in rows] == trained_items(histories)
-    assert_good_lists({row.app_package: parse_scored(row.sim_apps) for row in rows}, histories)
+
+    events = source_events(Warehouse(spark, awkward_dir), "outer_store", ALL_HISTORY)
+    expected = nearest_lists(train_on_events(events, TrainingSettings()).collect(), 10)
+    assert {row.app_package: parse_scored(row.sim_apps) for row in rows} == expected
+
+
+def test_daily_lists_hold_the_nearest_of_each_segments_own_model(spark, awkward_dir, output):
+    warehouse = Warehouse(spark, awkward_dir)
+    daily.run_daily(warehouse, daily.DailySettings("external", list_length=3), RUN_DAY, output)
+
+    expected = []
+    for source in ("online_app", "online_game"):
+        model = train_on_events(source_events(warehouse, source, ALL_HISTORY), TrainingSettings())
+        lists = nearest_lists(model.collect(), 3)
+        expected += [(item, ",".join(listed), 20170601) for item, listed in lists.items()]
+    assert_rows(DayTable(spark, output, PLAIN_LAYOUT).read(), expected)
 
 
 def assert_good_day(rows: list, data_dir: str, events: str) -> None:

@@ -4,13 +4,15 @@ from hypothesis import strategies as st
 
 from simrec.operators.kernels.matching import Block, best_matches, later_matches
 
+IDENTITY_COUNTS = st.integers(1, 4) | st.integers(1, 900)
+
 
 @st.composite
 def blocks(draw) -> tuple[Block, Block]:
     """Queries and candidates around a few directions, from exact copies to a wide scatter."""
     random = np.random.default_rng(draw(st.integers(0, 2**32)))
     size, directions = draw(st.sampled_from([2, 32, 100])), draw(st.sampled_from([1, 3, 500]))
-    scatter, identities = draw(st.sampled_from([0, 1e-7, 1e-3, 1e-2, 1])), draw(st.integers(1, 900))
+    scatter, identities = draw(st.sampled_from([0, 1e-7, 1e-3, 1e-2, 1])), draw(IDENTITY_COUNTS)
     centers = random.normal(size=(directions, size))
 
     def block(rows: int) -> Block:

@@ -7,13 +7,14 @@ import pytest
 
 from simrec.errors import EmptyVocabularyError, VocabularyTooLargeError
 from simrec.operators import skipgram
+from simrec.operators.embeddings import usable_vectors
 from simrec.operators.neighbors import nearest_neighbors
 from simrec.operators.skipgram import TrainingSettings, plan_waves, train_on_events
 from simrec.queries import training
-from simrec.queries.histories_sql import DEVICE_HISTORIES
-from simrec.queries.text_sql import PIECES
+from simrec.queries.histories_sql import DEVICE_HISTORIES, ITEM_VOCABULARY
+from simrec.queries.text_sql import PIECES, WORD_VOCABULARY
 from tests import brute_force
-from tests.support import assert_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
 SCHEMA = "user_id string, event_time int, item string"
 SMALL = TrainingSettings(vector_size=24, partitions=3)
@@ -126,3 +127,16 @@ def test_vectors_learned_from_the_tables(spark, small_dir, query, sequences, rea
     listed = nearest_neighbors(model, 100).select("item", "neighbor").collect()
     assert len(listed) == 10 * len(frequent)
     assert brute_force.closeness_lift(listed, sequences, set(frequent), reach) >= lift
+
+
+@pytest.mark.parametrize(
+    "query, vocabulary",
+    [
+        (training.train_item_vectors, ITEM_VOCABULARY),
+        (training.train_word_vectors, WORD_VOCABULARY),
+    ],
+    ids=["items", "words"],
+)
+def test_every_frequent_awkward_item_gets_a_usable_vector(spark, awkward_dir, query, vocabulary):
+    usable = usable_vectors(query(spark, awkward_dir), 100).drop("vector")
+    assert_matches_sql(usable, awkward_dir, f"SELECT * EXCLUDE (idx) FROM ({vocabulary})")
