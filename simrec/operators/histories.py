@@ -49,7 +49,7 @@ class Histories:
         return _concatenate(cut_runs(self.runs, length), [*self.keys, "chunk"])
 
     def whole(self) -> DataFrame:
-        """(keys, items): one row per history. Prefer ``sentences`` where a row may be too small."""
+        """(keys, items): one row per history. A row ends at 2 GB; ``sentences`` has no limit."""
         return _concatenate(self.runs, self.keys)
 
 

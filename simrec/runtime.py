@@ -95,7 +95,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
-    """``spread`` a table that has too few splits to keep all cores busy; leave a larger one."""
+    """``spread`` a table that has at most one split per core; leave a larger one as it is.
+
+    Such a table is cheap to shuffle, and few of its splits may hold rows at all.
+    """
     return spread(scan, *keys) if scan.rdd.getNumPartitions() <= cores(scan.sparkSession) else scan
 
 
