@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from simrec.operators.kernels.arrays import highest, paired_dots, strips
+from simrec.operators.kernels.arrays import paired_dots, strips
 from simrec.operators.kernels.matching import TIE_WIDTH, Block, Matches, later_matches
 
 CHUNK_ROWS = 512
@@ -51,7 +51,7 @@ def probed_best_matches(
     for visitors, members in _meetings(asking, reaches, homes, centers):
         # Among near copies, lists are soon as good as they can get.
         unfinished = visitors[best.worst[visitors] < 1 - TIE_WIDTH / 2]
-        best.offer(unfinished, members, offered[members] @ asking[unfinished].T)
+        best.offer(unfinished, members, asking[unfinished] @ offered[members].T)
 
     for rows in strips(len(asking), CHUNK_ROWS):
         row, place = np.nonzero(best.cosines[rows] > -np.inf)
@@ -70,15 +70,20 @@ class _RunningLists:
         self.worst = self.cosines[:, 0].copy()
 
     def offer(self, queries: np.ndarray, members: np.ndarray, cosines: np.ndarray) -> None:
-        """Let ``members`` into the lists of ``queries``, given cosines of members by queries."""
-        improved = cosines.max(axis=0) > self.worst[queries]
-        queries, length = queries[improved], self.cosines.shape[1]
-        pool = np.hstack([self.cosines[queries], cosines.T[improved]])
-        top = highest(pool, length)
-        held = self.members[queries[:, None], np.minimum(top, length - 1)]
-        self.members[queries] = np.where(top < length, held, members[np.maximum(top - length, 0)])
-        self.cosines[queries] = np.take_along_axis(pool, top, axis=1)
-        self.worst[queries] = self.cosines[queries].min(axis=1)
+        """Let ``members`` into the lists of ``queries``, given cosines of queries by members.
+
+        Most lists take none or one, so each swaps its worst entry for the best on offer until
+        that is no gain.
+        """
+        while len(queries):
+            best = cosines.argmax(axis=1)
+            gains = cosines[np.arange(len(best)), best] > self.worst[queries]
+            queries, cosines = queries[gains], cosines[gains]
+            taken = (np.arange(len(queries)), best[gains])
+            slot = (queries, self.cosines[queries].argmin(axis=1))
+            self.cosines[slot], self.members[slot] = cosines[taken], members[best[gains]]
+            self.worst[queries] = self.cosines[queries].min(axis=1)
+            cosines[taken] = -np.inf
 
 
 def _meetings(
