@@ -1,12 +1,14 @@
 """Joining a large, skewed table to a smaller one whose size is not known in advance."""
 
 import logging
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from simrec.runtime import checkpoint_and_measure
+from simrec.runtime import checkpoint_and_measure, small_table, task_count, unique_name
 from simrec.session import SKEW_SETTINGS
 
 logger = logging.getLogger(__name__)
@@ -14,6 +16,10 @@ logger = logging.getLogger(__name__)
 BROADCAST_LIMIT_SETTING = "spark.simrec.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
+# A key is split once it exceeds this fraction of an even task, but never into tiny parts.
+PARTS_PER_TASK = 4
+MIN_PART_ROWS = 200
+
 _FIELD_BYTES = 8
 _HEADER_BYTES = 16
 
@@ -37,6 +43,58 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return stored.hint("merge")
 
 
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to ``table``, choosing the strategy by the table's measured size.
+
+    Within the limit it is broadcast: ``rows`` are not shuffled, so their hot keys cost nothing.
+    Beyond it, ``join_skewed`` shuffles both sides.
+    """
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    stored, measured = checkpoint_and_measure(table, size=F.sum(row_bytes + _HEADER_BYTES))
+    if (measured["size"] or 0) <= limit:
+        return rows.join(stored.hint("broadcast"), list(keys), how)
+    return join_skewed(rows, stored, keys, how)
+
+
+def join_skewed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffled inner, left, semi or anti join that salts the hot keys of ``rows``.
+
+    A first pass counts the keys, so ``rows`` are read twice. The rows of a hot key are then dealt
+    over as many parts as their number calls for, and its rows of ``table`` are copied to each.
+    No session setting is needed, and only a few keys per task can be hot.
+    """
+    spark = rows.sparkSession
+    most = PARTS_PER_TASK * task_count(spark)
+    key, parts, salt = map(unique_name, ("key", "parts", "salt"))
+    counts = rows.groupBy(F.xxhash64(*keys).alias(key)).count().where(f"count > {MIN_PART_ROWS}")
+    heaviest = dict(counts.orderBy(F.desc("count"), key).limit(most).collect())
+    if not heaviest:
+        return rows.join(table.hint("merge"), list(keys), how)
+
+    part_rows = max(MIN_PART_ROWS, sum(heaviest.values()) / most)
+    split = [{key: hot, parts: math.ceil(count / part_rows)} for hot, count in heaviest.items()]
+    hot_keys = F.broadcast(small_table(spark, split, f"{key} long, {parts} long"))
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.withColumn(key, key_hash).join(hot_keys, key, "left")
+        return marked.withColumn(salt, value).drop(key, parts)
+
+    # The salt depends on a row's values and input partition, so a retried task deals it alike.
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+    row_hash = F.xxhash64(F.spark_partition_id(), *(f"`{name}`" for name in plain))
+    part_count = F.coalesce(parts, F.lit(1))
+    dealt = salted(rows, F.pmod(row_hash, part_count))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), part_count - 1)))
+    return dealt.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
+
+
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """About how much memory a value takes in a row."""
     if isinstance(kind, T.StructType):
