@@ -6,16 +6,14 @@ Consecutive tokens share their negative samples, which turns the work into small
 
 import numpy as np
 
-from simrec.operators.kernels.arrays import earlier_equals
-
 SPAN_TOKENS = 32
 SPANS_PER_STEP = 16
 SHARED_NEGATIVES = 16
 NEGATIVES_PER_PAIR = 2
 
-# A step moves a row by the gradients of this many of its occurrences, chosen at random. They all
-# start from the same weights, so the sum of a best seller's would overshoot until it overflows.
-GRADIENTS_PER_STEP = 4
+# All gradients of a step start from the same weights, so the plain sum of a best seller's would
+# overshoot. A row with more than this many moves by their mean times this; none is left out.
+UNDAMPED_GRADIENTS = 16
 
 # Expected lengths of an untrained vector and context vector. Long random context vectors give all
 # shards the same frame from their first step, so that their moves can be merged after one pass.
@@ -77,16 +75,16 @@ def descend(
         chance = 0.5 + 0.5 * np.tanh(0.5 * (centers @ contexts.swapaxes(1, 2)))
         of_nearby, of_noise = np.split(chance, [len(reach)], axis=2)
         error = rate * np.concatenate([observed * (1 - of_nearby), -expected * of_noise], axis=2)
-        _add_to_rows(rows, center_rows, error @ contexts, random)
-        _add_to_rows(rows, context_rows, error.swapaxes(1, 2) @ centers, random)
-
-
-def _add_to_rows(
-    matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray, random: np.random.Generator
-) -> None:
-    rows, changes = rows.ravel(), changes.reshape(rows.size, -1)
-    order = random.permutation(len(rows))
-    occurrence = earlier_equals(rows[order])
-    for nth in range(GRADIENTS_PER_STEP):
-        distinct = order[occurrence == nth]
-        matrix[rows[distinct]] += changes[distinct]
+        add_gradients(rows, center_rows, error @ contexts)
+        add_gradients(rows, context_rows, error.swapaxes(1, 2) @ centers)
+
+
+def add_gradients(matrix: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+    """Add every gradient to its row of ``matrix``; those of one row all get the same weight."""
+    rows, gradients = rows.ravel(), gradients.reshape(rows.size, -1)
+    distinct, group, counts = np.unique(rows, return_inverse=True, return_counts=True)
+    alone = counts[group] == 1
+    matrix[rows[alone]] += gradients[alone]
+    repeated = distinct[counts > 1]
+    damping = np.minimum(1, UNDAMPED_GRADIENTS / counts[counts > 1], dtype="f4")
+    matrix[repeated] += ((repeated[:, None] == rows[~alone]) * damping[:, None]) @ gradients[~alone]

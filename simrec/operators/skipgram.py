@@ -16,6 +16,7 @@ only to continue training.
 import logging
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +29,20 @@ from simrec.operators.corpus import Corpus, history_corpus, text_corpus
 from simrec.operators.histories import SENTENCE_LENGTH
 from simrec.operators.kernels.arrays import to_lists
 from simrec.operators.kernels.gradient import descend, starting_weights
-from simrec.operators.vocabulary import MIN_COUNT, build_vocabulary, check_trainable, count_items
-from simrec.runtime import cores, stage
+from simrec.operators.vocabulary import (
+    BYTES_PER_COMPONENT,
+    MIN_COUNT,
+    build_vocabulary,
+    check_trainable,
+    count_items,
+)
+from simrec.runtime import stage
 
 logger = logging.getLogger(__name__)
 
-# A shard is worth a task from the first size on. It grows beyond the second only to keep the
-# weights it is sent small beside its tokens, which bounds it through the model size limit.
-MIN_SHARD_TOKENS = 10_000
-FULL_SHARD_TOKENS = 1_000_000
-SHARD_TOKENS_PER_ITEM = 20
-MAX_WAVES = 32
-MERGE_TASK_ITEMS = 100_000
+# The weights that one task may be sent, in training and in merging.
+TASK_WEIGHT_BYTES = 256 << 20
+_SUBTRACTED_ROWS = 8192
 
 # Separate shards' moves of an item add up for about this many occurrences. All start from the
 # same weights, so a longer sum would overshoot and make wide waves oscillate.
@@ -53,8 +56,8 @@ NOISE_POWER = 0.75
 class TrainingSettings:
     """How vectors are learned.
 
-    ``partitions`` is the number of shards trained side by side and defaults to the cluster's
-    cores; set it to get the same vectors on clusters of different sizes.
+    ``partitions`` shards are trained side by side. If a pass would then need over ``max_waves``
+    waves, they are made wider instead. The size of the cluster has no effect on the vectors.
     """
 
     vector_size: int = 100
@@ -63,7 +66,8 @@ class TrainingSettings:
     min_count: int = MIN_COUNT
     passes: int = 1
     sentence_length: int = SENTENCE_LENGTH
-    partitions: int | None = None
+    partitions: int = 8
+    max_waves: int = 32
     seed: int = 1
 
     def __post_init__(self):
@@ -74,11 +78,20 @@ class TrainingSettings:
             passes=self.passes,
             sentence_length=self.sentence_length,
             partitions=self.partitions,
+            max_waves=self.max_waves,
         )
         if self.min_count < 0 or self.seed < 0:
             raise ValueError("min_count and seed must not be negative")
 
 
+class Schedule(NamedTuple):
+    """The waves of a pass, the shards of a wave, and the tasks that merge a wave's moves."""
+
+    waves: int
+    shards: int
+    merge_tasks: int
+
+
 def train_on_events(events: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Learn a model from each user's events (user_id, item, event_time) in time order."""
     events = events.dropna(subset=["user_id", "item", "event_time"])
@@ -101,9 +114,7 @@ def train(
     """
     items, tokens = corpus.vocabulary.agg(F.count("*"), F.sum("cnt")).first()
     check_trainable(items, settings.vector_size)
-    side_by_side = settings.partitions or cores(corpus.vocabulary.sparkSession)
-    waves, shards = plan_waves(tokens, items, side_by_side)
-    merge_tasks = max(shards, math.ceil(items / MERGE_TASK_ITEMS))
+    waves, shards, merge_tasks = plan_schedule(tokens, items, settings)
     logger.info("training %d items on %d tokens in %d x %d shards", items, tokens, waves, shards)
 
     sentences = _deal(corpus.sentences, waves, shards, settings.seed)
@@ -120,16 +131,18 @@ def train(
     return model.select("item", "cnt", "idx", vector, context)
 
 
-def plan_waves(tokens: int, items: int, side_by_side: int) -> tuple[int, int]:
-    """The number of waves in a pass and of shards in a wave.
+def plan_schedule(tokens: int, items: int, settings: TrainingSettings) -> Schedule:
+    """Cut a pass into tasks that stay within ``TASK_WEIGHT_BYTES``, whatever the vocabulary.
 
-    A growing corpus first fills the cluster, then its shards, then more waves, and finally makes
-    the waves wider than the cluster.
+    Each token of a shard needs at most one row of weights, so a shard gets at most as many tokens
+    as a task may hold rows. More data means more shards, and every token is in one of them.
     """
-    full_shards = math.ceil(tokens / max(FULL_SHARD_TOKENS, SHARD_TOKENS_PER_ITEM * items))
-    waves = min(MAX_WAVES, max(1, math.ceil(full_shards / side_by_side)))
-    worthwhile = max(1, tokens // MIN_SHARD_TOKENS)
-    return waves, max(math.ceil(full_shards / waves), min(side_by_side, worthwhile))
+    task_rows = max(1, TASK_WEIGHT_BYTES // (BYTES_PER_COMPONENT * settings.vector_size))
+    needed = max(1, math.ceil(tokens / task_rows))
+    waves = min(settings.max_waves, math.ceil(needed / settings.partitions))
+    shards = max(settings.partitions, math.ceil(needed / waves))
+    moves = min(tokens / waves, items * shards)
+    return Schedule(waves, shards, max(settings.partitions, math.ceil((items + moves) / task_rows)))
 
 
 def _deal(sentences: DataFrame, waves: int, shards: int, seed: int) -> DataFrame:
@@ -174,13 +187,15 @@ def _train_shards(
         seen = np.bincount(tokens)
         # Over all shards, these odds add up to each item's count to the noise power.
         noise = seen * items["cnt"].to_numpy() ** (NOISE_POWER - 1)
-        before = _read_weights(items, size)
-        after = before.copy()
+        weights = _read_weights(items, size)
         random = np.random.default_rng([seed, turn, items["shard"][0].as_py()])
-        descend(after, tokens, sentence_of, noise, window, rates, random)
-        if not np.isfinite(after).all():
+        descend(weights, tokens, sentence_of, noise, window, rates, random)
+        if not np.isfinite(weights).all():
             raise FloatingPointError("training has diverged; lower learning_rate")
-        columns = [items["idx"], items["shard"], seen, to_lists(after - before)]
+        for first in range(0, len(items), _SUBTRACTED_ROWS):
+            rows = slice(first, first + _SUBTRACTED_ROWS)
+            weights[rows] -= _read_weights(items[rows], size)
+        columns = [items["idx"], items["shard"], seen, to_lists(weights)]
         return pa.table(columns, names=["idx", "shard", "seen", "move"])
 
     # The alias makes ``shard`` a new column, which the cogroup can tell from the wave's own.

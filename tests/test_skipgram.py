@@ -4,12 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from simrec.errors import EmptyVocabularyError, VocabularyTooLargeError
 from simrec.operators import skipgram
 from simrec.operators.embeddings import usable_vectors
+from simrec.operators.kernels.gradient import UNDAMPED_GRADIENTS, add_gradients
 from simrec.operators.neighbors import nearest_neighbors
-from simrec.operators.skipgram import TrainingSettings, plan_waves, train_on_events
+from simrec.operators.skipgram import TrainingSettings, plan_schedule, train_on_events
 from simrec.queries import training
 from simrec.queries.histories_sql import DEVICE_HISTORIES, ITEM_VOCABULARY
 from simrec.queries.text_sql import PIECES, WORD_VOCABULARY
@@ -17,7 +19,7 @@ from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
 SCHEMA = "user_id string, event_time int, item string"
-SMALL = TrainingSettings(vector_size=24, partitions=3)
+SMALL = TrainingSettings(vector_size=24)
 
 
 def clustered_events(best_seller_share: float = 0.0) -> list[tuple]:
@@ -44,17 +46,26 @@ def test_items_used_together_end_up_close(spark, best_seller_share):
 
 
 def test_several_waves_and_passes_of_small_shards_learn_as_well(spark, monkeypatch):
-    monkeypatch.setattr(skipgram, "FULL_SHARD_TOKENS", 2500)
-    monkeypatch.setattr(skipgram, "MAX_WAVES", 2)
-    assert plan_waves(32_000, 120, 3) == (2, 7)
-    model = train_on_events(frame(spark, clustered_events(), SCHEMA), replace(SMALL, passes=2))
+    monkeypatch.setattr(skipgram, "TASK_WEIGHT_BYTES", 2500 * 8 * 24)
+    settings = replace(SMALL, passes=2, partitions=3, max_waves=2)
+    assert plan_schedule(32_000, 120, settings)[:2] == (2, 7)
+    model = train_on_events(frame(spark, clustered_events(), SCHEMA), settings)
     assert share_within_groups(model) > 0.98
 
 
-def test_the_seed_alone_decides_the_vectors(spark, configure):
+@pytest.mark.parametrize("count", [1, 3, 100])
+def test_every_gradient_of_a_row_counts_alike(count):
+    matrix, gradients = np.zeros((3, count + 1), "f4"), np.eye(count + 1, dtype="f4")
+    add_gradients(matrix, np.array([2] * count + [0]), gradients)
+    share = min(1, UNDAMPED_GRADIENTS / count)
+    np.testing.assert_allclose(matrix, [gradients[-1], [0] * (count + 1), [share] * count + [0]])
+
+
+def test_the_seed_alone_decides_the_vectors(spark, configure, monkeypatch):
     events = frame(spark, clustered_events(), SCHEMA)
     first = rows_of(train_on_events(events, SMALL))
     assert rows_of(train_on_events(events, replace(SMALL, seed=2))) != first
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     configure({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
     assert rows_of(train_on_events(events.repartition(3), SMALL)) == first
 
@@ -92,11 +103,23 @@ def test_impossible_settings_are_refused(setting):
 
 
 @pytest.mark.parametrize("tokens", [0, 1, 10**5, 10**8, 10**12])
-@pytest.mark.parametrize("cores", [1, 8, 4000])
-def test_shards_stay_bounded_however_large_the_corpus(tokens, cores):
-    waves, shards = plan_waves(tokens, 1000, cores)
-    assert 1 <= waves <= skipgram.MAX_WAVES
-    assert tokens / (waves * shards) <= skipgram.FULL_SHARD_TOKENS
+@pytest.mark.parametrize("items", [1000, 2_600_000])
+def test_tasks_stay_bounded_however_large_corpus_and_vocabulary(tokens, items):
+    settings = TrainingSettings()
+    waves, shards, merge_tasks = plan_schedule(tokens, items, settings)
+    assert 1 <= waves <= settings.max_waves and shards >= settings.partitions
+
+    task_rows = skipgram.TASK_WEIGHT_BYTES / (8 * settings.vector_size)
+    shard_tokens = tokens / (waves * shards)
+    assert shard_tokens <= task_rows
+    assert (items + shards * min(shard_tokens, items)) / merge_tasks <= task_rows
+
+
+def test_every_sentence_is_dealt_to_one_of_many_even_shards(spark):
+    sentences = spark.range(24_000).selectExpr("id AS owner", "0 AS chunk", "array(1, 2) AS items")
+    dealt = skipgram._deal(sentences, waves=3, shards=8, seed=1)
+    sizes = [row["count"] for row in dealt.groupBy("wave", "shard").count().collect()]
+    assert sum(sizes) == 24_000 and len(sizes) == 24 and max(sizes) < 1150
 
 
 @pytest.mark.parametrize(
