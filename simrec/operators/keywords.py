@@ -16,10 +16,8 @@ from simrec.operators.word_graph import TITLE_WEIGHT, WINDOW, pooled_links, word
 
 KEYWORD_COUNT = 4
 
-# Scores that agree to this many decimals are ties. Long word vectors can drive scores so high that
-# their decimals are rounding noise; those are ties if they agree to this many digits.
+# Scores that agree to this many decimals are ties.
 SCORE_DECIMALS = 8
-SCORE_DIGITS = 12
 
 
 @dataclass(frozen=True)
@@ -53,20 +51,18 @@ def extract_keywords(
     word_vectors: DataFrame | None = None,
 ) -> DataFrame:
     """(doc_id, rank, word, score): the ``count`` best words of every document."""
-    return _best_words(score_words(documents, settings, word_vectors), "doc_id", count)
+    return best_words(score_words(documents, settings, word_vectors), "doc_id", count)
 
 
 def group_keywords(documents: DataFrame, groups: DataFrame, group: str, count: int) -> DataFrame:
     """(group, rank, word, score): the best words of one graph per group of (doc_id, group)."""
     links = pooled_links(word_nodes(documents), groups, group)
-    return _best_words(rank_graphs(links, group), group, count)
+    return best_words(rank_graphs(links, group), group, count)
 
 
-def _best_words(scores: DataFrame, key: str, count: int) -> DataFrame:
-    is_huge = F.abs("score") >= 10 ** (SCORE_DIGITS - SCORE_DECIMALS)
-    leading_digits = F.format_string(f"%.{SCORE_DIGITS - 1}e", "score").cast("double")
-    merit = F.when(is_huge, leading_digits).otherwise(rounded("score", SCORE_DECIMALS))
-    best_first = [merit.desc(), "word"]
+def best_words(scores: DataFrame, key: str, count: int) -> DataFrame:
+    """(key, rank, word, score): each graph's best by score to eight decimals, then by word."""
+    best_first = [rounded("score", SCORE_DECIMALS).desc(), "word"]
     return top_per_group(scores, [key], best_first, count).select(key, "rank", "word", "score")
 
 

@@ -20,8 +20,6 @@ _ITERATION = """
               WHERE moving)),
     scores AS (SELECT graph, word, score, iterations FROM trail WHERE NOT moving)"""
 
-_ROUNDED = "if(abs(score) < 1e4, round(score, 8), printf('%.11e', score)::DOUBLE)"
-
 
 def _document_scores(weight: str = "w_uniform", **graph_options: bool) -> str:
     return f"""
@@ -34,7 +32,7 @@ def _document_scores(weight: str = "w_uniform", **graph_options: bool) -> str:
 def _best(key: str = "doc_id", count: int = 4) -> str:
     return f"""
     SELECT graph AS {key},
-           row_number() OVER (PARTITION BY graph ORDER BY {_ROUNDED} DESC, word)::INT AS rank,
+           row_number() OVER (PARTITION BY graph ORDER BY round(score, 8) DESC, word)::INT AS rank,
            word, score
     FROM scores QUALIFY rank <= {count}"""
 

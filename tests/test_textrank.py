@@ -2,7 +2,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from simrec.operators.keywords import KeywordSettings, extract_keywords, score_words
+from simrec.operators.keywords import KeywordSettings, best_words, extract_keywords, score_words
 from simrec.operators.link_weights import LinkMix
 from simrec.operators.textrank import RankSettings, rank_graphs
 from simrec.operators.word_graph import noun_documents, word_nodes
@@ -79,3 +79,10 @@ def test_coefficients_count_by_their_share_of_the_positive_ones():
 def test_similarity_weights_need_word_vectors(spark):
     with pytest.raises(ValueError, match="word vectors"):
         score_words(documents(spark, "a b"), KeywordSettings(mix=LinkMix(similarity=1)))
+
+
+@pytest.mark.parametrize("base", [0.5, 20_000.0])
+def test_scores_of_any_size_are_compared_to_eight_decimals(spark, base):
+    scores = [(1, "a", base + 1e-8), (1, "b", base + 4e-8), (1, "c", base + 4.2e-8)]
+    best = best_words(frame(spark, scores, "graph int, word string, score double"), "graph", 3)
+    assert_rows(best.select("rank", "word"), [(1, "b"), (2, "c"), (3, "a")])
