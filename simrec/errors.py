@@ -10,7 +10,7 @@ class EmptyVocabularyError(ValueError):
 
 
 class VocabularyTooLargeError(ValueError):
-    """The weights of all items would not fit into a training task."""
+    """The weights of all items exceed the limit on the size of a model."""
 
 
 class ModelFormatError(ValueError):

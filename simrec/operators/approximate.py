@@ -13,7 +13,7 @@ from simrec.errors import require_positive, require_share
 from simrec.operators import neighbors
 from simrec.operators.cell_index import CellIndex
 from simrec.operators.embeddings import usable_vectors
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 from simrec.operators.kernels.cells import probed_best_matches, probed_later_matches
 from simrec.operators.ranking import top_per_group
 from simrec.runtime import checkpoint
@@ -52,8 +52,8 @@ def approximate_neighbors(
 
 def _share_lists(lists: DataFrame, stand_ins: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add to ``lists`` each stand-in's list once more for every later copy of its vector."""
-    shared = as_lookup(lists.join(stand_ins, "item").withColumnRenamed("item", "stand_in"))
-    later_copies = vectors.join(shared, ["digest", "vector"]).where("item > stand_in")
+    shared = lists.join(stand_ins, "item").withColumnRenamed("item", "stand_in")
+    later_copies = join_lookup(vectors, shared, ["digest", "vector"]).where("item > stand_in")
     return lists.unionByName(later_copies.select(*lists.columns))
 
 

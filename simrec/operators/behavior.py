@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from simrec.errors import require_choice
 from simrec.functions import log_rules as rules
 from simrec.functions.days import DAY_COLUMN, DayRange
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 from simrec.sources.warehouse import Warehouse
 
 EVENT_COLUMNS = ("segment", "user_id", "item", "event_time", DAY_COLUMN)
@@ -31,7 +31,7 @@ def _device_events(
     actions = device_actions(warehouse.days("device_log", days), code)
     catalog = warehouse.snapshot("app_catalog", days.last)
     items = catalog.select("pak_id", segment.alias("segment"), F.col(item).alias("item")).dropna()
-    events = actions.withColumnRenamed("item", "pak_id").join(as_lookup(items), "pak_id")
+    events = join_lookup(actions.withColumnRenamed("item", "pak_id"), items, ["pak_id"])
     return events.select(*EVENT_COLUMNS)
 
 
@@ -81,15 +81,14 @@ def detail_page_rows(store_log: DataFrame) -> DataFrame:
 
 def store_events(store_log: DataFrame, items: DataFrame) -> DataFrame:
     """Events from those rows of a batch or stream that have a real device and a listed app."""
-    return (
+    valid = (
         store_log.withColumnsRenamed({"umid": "user_id", "event_tm": "event_time"})
         .where("user_id IS NOT NULL AND event_time IS NOT NULL")
         .where(rules.is_valid_device(F.col("imei")))
         .withColumn("appid", F.col("misc_map")["appid"])
-        .join(as_lookup(items), "appid")
-        .where(rules.client_serves(F.col("app_name"), F.col("segment")))
-        .select(*EVENT_COLUMNS)
     )
+    is_served = rules.client_serves(F.col("app_name"), F.col("segment"))
+    return join_lookup(valid, items, ["appid"]).where(is_served).select(*EVENT_COLUMNS)
 
 
 def named_store_installs(warehouse: Warehouse, days: DayRange) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.functions.log_rules import daily_segment
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 
 
 def listed_packages(catalog: DataFrame) -> DataFrame:
@@ -28,13 +28,13 @@ def category_members(catalog: DataFrame) -> DataFrame:
 
 def with_every_name(descriptions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``app_name``, repeating a description for each named catalogue row of its package."""
-    return descriptions.join(as_lookup(catalog.select("pak_id", "app_name").dropna()), "pak_id")
+    return join_lookup(descriptions, catalog.select("pak_id", "app_name").dropna(), ["pak_id"])
 
 
 def with_one_name(descriptions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``app_name``: the least name of the description's package, null if it has none."""
     names = catalog.groupBy("pak_id").agg(F.min("app_name").alias("app_name"))
-    return descriptions.join(as_lookup(names), "pak_id", "left")
+    return join_lookup(descriptions, names, ["pak_id"], "left")
 
 
 def latest_descriptions(descriptions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from simrec.functions.lists import collect_in_order
 from simrec.operators.histories import SENTENCE_LENGTH, build_histories, cut_runs
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 
 
 class Corpus:
@@ -29,8 +29,8 @@ class Corpus:
         """Built once, on first use, so that a vocabulary can be refused before the costly part."""
         with self._building:
             if self._sentences is None:
-                numbers = as_lookup(self.vocabulary.selectExpr("item", "int(idx) AS idx"))
-                self._sentences = self._line_up(self._tokens.join(numbers, "item"))
+                numbers = self.vocabulary.selectExpr("item", "int(idx) AS idx")
+                self._sentences = self._line_up(join_lookup(self._tokens, numbers, ["item"]))
         return self._sentences
 
 

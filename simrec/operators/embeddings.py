@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.functions import vectors as V
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import Lookup, join_lookup
 
 
 def usable_vectors(vectors: DataFrame, size: int) -> DataFrame:
@@ -44,9 +44,9 @@ def mean_vectors(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 def center_vectors(rows: DataFrame, key: str, size: int) -> DataFrame:
     """Add ``centered``, the ``vector`` minus its key's mean, and its length as ``distance``."""
-    means = as_lookup(mean_vectors(rows, key, size).select(key, "vector_mean"))
+    means = mean_vectors(rows, key, size).select(key, "vector_mean")
     centered = V.add_scaled(F.col("vector"), -1.0, F.col("vector_mean"))
-    shifted = rows.join(means, key).select(*rows.columns, centered.alias("centered"))
+    shifted = join_lookup(rows, means, [key]).select(*rows.columns, centered.alias("centered"))
     return shifted.withColumn("distance", V.norm(F.col("centered")))
 
 
@@ -55,10 +55,8 @@ def score_pairs(
 ) -> DataFrame:
     """Add ``dot`` and ``cosine`` of the items in two columns; null unless both are usable."""
     measured = usable_vectors(vectors, size).select("item", "vector", V.norm(F.col("vector")))
-    lookup = as_lookup(measured.toDF("item", "vector", "norm"))
-    return (
-        pairs.join(lookup.toDF(left, "left_vector", "left_norm"), left, "left")
-        .join(lookup.toDF(right, "right_vector", "right_norm"), right, "left")
-        .withColumn("dot", V.dot(F.col("left_vector"), F.col("right_vector")))
-        .select(*pairs.columns, "dot", F.expr("dot / (left_norm * right_norm) AS cosine"))
-    )
+    lookup = Lookup(measured.toDF("item", "vector", "norm"))
+    both = lookup.join(pairs, [left], "left", names=[left, "left_vector", "left_norm"])
+    both = lookup.join(both, [right], "left", names=[right, "right_vector", "right_norm"])
+    scored = both.withColumn("dot", V.dot(F.col("left_vector"), F.col("right_vector")))
+    return scored.select(*pairs.columns, "dot", F.expr("dot / (left_norm * right_norm) AS cosine"))

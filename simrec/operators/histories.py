@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
 from simrec.functions.lists import collect_in_order
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 from simrec.runtime import checkpoint, task_count
 
 PAGE_BITS = 16
@@ -89,7 +89,7 @@ def build_histories(
         (F.sum("length").over(history) - F.col("length")).alias("start"),
         F.lag("last").over(history).alias("previous"),
     ).where("start > 0")
-    placed = runs.join(as_lookup(continuations), [*keys, "page"], "left")
+    placed = join_lookup(runs, continuations, [*keys, "page"], "left")
     return Histories(placed.fillna(0, ["start"]).drop("page"), keys)
 
 

@@ -1,6 +1,5 @@
 """Joining a large, skewed table to a smaller one whose size is not known in advance."""
 
-import logging
 import math
 from collections.abc import Sequence
 
@@ -9,9 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simrec.runtime import checkpoint_and_measure, small_table, task_count, unique_name
-from simrec.session import SKEW_SETTINGS
-
-logger = logging.getLogger(__name__)
 
 BROADCAST_LIMIT_SETTING = "spark.simrec.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -24,40 +20,35 @@ _FIELD_BYTES = 8
 _HEADER_BYTES = 16
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare ``rows`` as the small side of a join, choosing the strategy by their measured size.
+class Lookup:
+    """The smaller side of joins, stored once and measured to choose their strategy.
 
-    Within the limit they are broadcast: the large side is not shuffled, so its hot keys cost
-    nothing. Beyond it both sides are shuffled and adaptive execution splits the skewed
-    partitions. It can do so only when the join reads both sides straight from a shuffle, which
-    the checkpoint ensures even for rows that were aggregated by the join key.
+    Within the limit it is broadcast: the large side is not shuffled, so its hot keys cost nothing.
+    Beyond it, ``join_skewed`` shuffles both sides.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    stored, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes + _HEADER_BYTES))
-    if (measured["size"] or 0) <= limit:
-        return stored.hint("broadcast")
-    if switched_off := [name for name in SKEW_SETTINGS if settings.get(name).lower() != "true"]:
-        logger.warning("a hot key may stall a shuffled join; enable %s", ", ".join(switched_off))
-    return stored.hint("merge")
+
+    def __init__(self, table: DataFrame):
+        settings = table.sparkSession.conf
+        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
+        self.table, measured = checkpoint_and_measure(table, size=F.sum(row_bytes + _HEADER_BYTES))
+        self.is_empty, self._fits = not measured["size"], (measured["size"] or 0) <= limit
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", names: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join ``rows`` to the table, whose columns may go by other ``names`` in this join."""
+        table = self.table.toDF(*names) if names else self.table
+        if self._fits:
+            return rows.join(table.hint("broadcast"), list(keys), how)
+        return join_skewed(rows, table, keys, how)
 
 
 def join_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, choosing the strategy by the table's measured size.
-
-    Within the limit it is broadcast: ``rows`` are not shuffled, so their hot keys cost nothing.
-    Beyond it, ``join_skewed`` shuffles both sides.
-    """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    stored, measured = checkpoint_and_measure(table, size=F.sum(row_bytes + _HEADER_BYTES))
-    if (measured["size"] or 0) <= limit:
-        return rows.join(stored.hint("broadcast"), list(keys), how)
-    return join_skewed(rows, stored, keys, how)
+    """Join ``rows`` to a table that serves as a ``Lookup`` just once."""
+    return Lookup(table).join(rows, keys, how)
 
 
 def join_skewed(
@@ -67,13 +58,14 @@ def join_skewed(
 
     A first pass counts the keys, so ``rows`` are read twice. The rows of a hot key are then dealt
     over as many parts as their number calls for, and its rows of ``table`` are copied to each.
-    No session setting is needed, and only a few keys per task can be hot.
+    No session setting is needed, and only a few keys per task can be hot. A stream cannot be
+    counted ahead and is joined plainly; the size of its batches bounds the skew.
     """
     spark = rows.sparkSession
     most = PARTS_PER_TASK * task_count(spark)
     key, parts, salt = map(unique_name, ("key", "parts", "salt"))
     counts = rows.groupBy(F.xxhash64(*keys).alias(key)).count().where(f"count > {MIN_PART_ROWS}")
-    heaviest = dict(counts.orderBy(F.desc("count"), key).limit(most).collect())
+    heaviest = {} if rows.isStreaming else dict(counts.orderBy(F.desc("count"), key).take(most))
     if not heaviest:
         return rows.join(table.hint("merge"), list(keys), how)
 

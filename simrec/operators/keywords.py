@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from simrec.errors import require_positive
 from simrec.functions.lists import collect_in_order
 from simrec.functions.vectors import add_scaled, is_well_formed
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 from simrec.operators.link_weights import EVEN_MIX, LinkMix, with_weight_inputs
 from simrec.operators.ranking import rounded, top_per_group
 from simrec.operators.textrank import RankSettings, rank_graphs, rank_small_graphs
@@ -75,7 +75,7 @@ def content_vectors(
     counts the others. Where there are none, the vector is all zero.
     """
     known = word_vectors.where(is_well_formed(F.col("vector"), size))
-    found = keywords.join(as_lookup(known.selectExpr("item AS word", "vector")), "word")
+    found = join_lookup(keywords, known.selectExpr("item AS word", "vector"), ["word"])
     terms = found.groupBy("doc_id").agg(collect_in_order("vector", "word").alias("terms"))
     padded = documents.select("doc_id").join(terms, "doc_id", "left")
     vectors, zero = F.coalesce("terms", F.array()), F.array_repeat(F.lit(0.0), size)

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 from simrec.operators.kernels.graphs import GraphBatch
 from simrec.operators.word_graph import document_frequencies, inverse_frequency, map_graphs
 
@@ -67,11 +67,11 @@ def with_weight_inputs(
     if mix.similarity > 0:
         if word_vectors is None:
             raise ValueError("weighing links by similarity needs word vectors")
-        vectors = as_lookup(word_vectors.selectExpr("item AS word", "vector"))
-        nodes = nodes.join(vectors, "word", "left")
+        vectors = word_vectors.selectExpr("item AS word", "vector")
+        nodes = join_lookup(nodes, vectors, ["word"], "left")
         columns.append("vector")
     if mix.idf > 0:
-        nodes = nodes.join(as_lookup(document_frequencies(documents)), "word", "left")
+        nodes = join_lookup(nodes, document_frequencies(documents), ["word"], "left")
         columns.append(inverse_frequency(F.col("df"), documents.count()).alias("idf"))
     return nodes.select(*columns)
 

@@ -7,7 +7,7 @@ from simrec.functions import log_rules as rules
 from simrec.functions import tagged_text
 from simrec.functions.days import DAY_COLUMN
 from simrec.operators.behavior import active_packages
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 
 
 def check_devices(store_log: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def classify_installs(
     """
     apps = store_apps.groupBy("fid").agg(F.min("fcategoryid").alias("fcategoryid"))
     on_sale = active_packages(package_map).select("appid").distinct()
-    known = as_lookup(apps.join(on_sale, F.col("fid") == F.col("appid"), "left"))
+    known = apps.join(on_sale, F.col("fid") == F.col("appid"), "left").selectExpr("*", "fid AS app")
 
     segment = rules.store_segment(F.col("fcategoryid"))
     outcome = (
@@ -40,11 +40,10 @@ def classify_installs(
         .when(rules.client_serves(F.col("app_name"), segment), "accepted")
         .otherwise("no_segment")
     )
-    return (
-        store_log.where(F.col("event_name") == rules.INSTALL_EVENT)
-        .join(known, F.col("misc_map")["appid"] == F.col("fid"), "left")
-        .select(*store_log.columns, outcome.alias("outcome"))
-    )
+    installs = store_log.where(F.col("event_name") == rules.INSTALL_EVENT)
+    keyed = installs.withColumn("app", F.col("misc_map")["appid"])
+    joined = join_lookup(keyed, known, ["app"], "left")
+    return joined.select(*store_log.columns, outcome.alias("outcome"))
 
 
 def unlisted_traffic(device_log: DataFrame, catalog: DataFrame, day: int) -> DataFrame:
@@ -53,8 +52,8 @@ def unlisted_traffic(device_log: DataFrame, catalog: DataFrame, day: int) -> Dat
     ``last_listed`` is the latest earlier snapshot in ``catalog`` that had the package.
     """
     listings = catalog.where(F.col(DAY_COLUMN) <= day).groupBy("pak_id")
-    last_listed = as_lookup(listings.agg(F.max(DAY_COLUMN).alias("last_listed")))
-    rows = device_log.where("pak_id IS NOT NULL").join(last_listed, "pak_id", "left")
+    last_listed = listings.agg(F.max(DAY_COLUMN).alias("last_listed"))
+    rows = join_lookup(device_log.where("pak_id IS NOT NULL"), last_listed, ["pak_id"], "left")
     lost = rows.where(~F.col("last_listed").eqNullSafe(day))
     return lost.groupBy("pak_id").agg(
         F.count("*").alias("events"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import Lookup
 from simrec.operators.kernels.graphs import GraphBatch
 from simrec.operators.link_weights import EVEN_MIX, LinkMix
 from simrec.operators.word_graph import map_graphs
@@ -69,11 +69,11 @@ def rank_graphs(
         return rank_small_graphs(words.agg(F.collect_list("dst").alias("links")), key, settings)
 
     links = stage(links)
-    large = as_lookup(links.groupBy(key).count().where(F.col("count") > task_links).select(key))
-    if large.isEmpty():
+    large = Lookup(links.groupBy(key).count().where(F.col("count") > task_links).select(key))
+    if large.is_empty:
         return in_tasks(links)
-    by_joins = _rank_large_graphs(links.join(large, key), key, settings)
-    return in_tasks(links.join(large, key, "left_anti")).unionByName(by_joins)
+    by_joins = _rank_large_graphs(large.join(links, [key]), key, settings)
+    return in_tasks(large.join(links, [key], "left_anti")).unionByName(by_joins)
 
 
 def _rank_large_graphs(links: DataFrame, key: str, settings: RankSettings) -> DataFrame:
@@ -81,7 +81,7 @@ def _rank_large_graphs(links: DataFrame, key: str, settings: RankSettings) -> Da
     degree = F.count("dst").alias("degree")
     words = stage(links.groupBy(key, F.col("src").alias("word")).agg(degree))
     bases = words.groupBy(key).agg(((1 - settings.damping) / F.count("*")).alias("base"))
-    scores = words.join(as_lookup(bases), key).withColumn("score", F.lit(1.0))
+    scores = words.join(Lookup(bases), key).withColumn("score", F.lit(1.0))
     outgoing = links.where("dst IS NOT NULL").withColumnRenamed("src", "word")
     # Cached by the join key, the links stay in place and only scores are shuffled.
     outgoing = spread(outgoing, key, "word").sortWithinPartitions(key, "word").persist()
@@ -92,11 +92,11 @@ def _rank_large_graphs(links: DataFrame, key: str, settings: RankSettings) -> Da
             scores = stage(_pass_scores(outgoing, scores, key, settings.damping))
             result = scores.select(key, "word", "score", F.lit(iteration).alias("iterations"))
             unsettled = scores.where(F.col("change") > settings.tolerance)
-            moving = as_lookup(unsettled.select(key).distinct())
-            if iteration == settings.max_iterations or moving.isEmpty():
+            moving = Lookup(unsettled.select(key).distinct())
+            if iteration == settings.max_iterations or moving.is_empty:
                 return reduce(DataFrame.unionByName, finished, result)
-            finished.append(result.join(moving, key, "left_anti"))
-            scores = scores.join(moving, key, "left_semi")
+            finished.append(moving.join(result, [key], "left_anti"))
+            scores = moving.join(scores, [key], "left_semi")
     finally:
         outgoing.unpersist()
 

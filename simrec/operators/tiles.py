@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from simrec.functions.vectors import is_usable
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import Lookup
 from simrec.operators.kernels.arrays import to_unit_matrix
 from simrec.operators.kernels.matching import Block, Matches
 from simrec.runtime import checkpoint_and_measure, cores, task_count
@@ -99,9 +99,9 @@ def _with_block_counts(
     vectors, total = checkpoint_and_measure(vectors, **sizes)
     if by:
         groups = vectors.groupBy(*by).agg(*(size.alias(name) for name, size in sizes.items()))
-        groups = as_lookup(groups)
-        pairs = groups.selectExpr("sum(double(queries) * candidates)").first()[0] or 1
-        sized = vectors.join(groups, list(by))
+        lookup = Lookup(groups)
+        pairs = lookup.table.selectExpr("sum(double(queries) * candidates)").first()[0] or 1
+        sized = lookup.join(vectors, by)
     else:
         pairs = total["queries"] * total["candidates"] or 1
         sized = vectors.withColumns({name: F.lit(size) for name, size in total.items()})

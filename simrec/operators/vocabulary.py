@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.errors import EmptyVocabularyError, VocabularyTooLargeError
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 from simrec.operators.ranking import with_row_index
 
 MIN_COUNT = 5
 
-# A training task may meet every item, and holds two 4-byte weights per vector component.
+# A model holds two 4-byte weights per vector component.
 BYTES_PER_COMPONENT = 8
 MODEL_BYTES_LIMIT = 2147483647
 
@@ -29,7 +29,7 @@ def build_vocabulary(counts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
 def drop_rare(events: DataFrame, more_than: int) -> DataFrame:
     """The events of the items that have more than ``more_than`` of them."""
     frequent = count_items(events).where(F.col("cnt") > more_than).select("item")
-    return events.join(as_lookup(frequent), "item", "left_semi").select(*events.columns)
+    return join_lookup(events, frequent, ["item"], "left_semi").select(*events.columns)
 
 
 def best_seller_lists(vocabulary: DataFrame, count: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from simrec.errors import require_positive
 from simrec.functions import tagged_text
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 from simrec.operators.kernels.graphs import GraphBatch, graph_batches
 from simrec.runtime import spread
 
@@ -78,7 +78,7 @@ def pooled_links(nodes: DataFrame, groups: DataFrame, group: str) -> DataFrame:
 
     A word that is unlinked in some document also has a row with a null ``dst``.
     """
-    filed = nodes.join(as_lookup(groups), "doc_id")
+    filed = join_lookup(nodes, groups, ["doc_id"])
     return filed.selectExpr(group, "word AS src", "explode_outer(links) AS dst").distinct()
 
 

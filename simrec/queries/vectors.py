@@ -7,7 +7,7 @@ from simrec.functions.vectors import is_usable, unit
 from simrec.operators import embeddings
 from simrec.operators.catalog import listed_packages
 from simrec.operators.cooccurrence import count_steps
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 from simrec.plans.imported import category_vectors, usable_packages
 from simrec.queries.standard import DAY, all_installs
 from simrec.sources.schemas import IMPORTED_VECTOR_SIZE
@@ -46,9 +46,10 @@ def successive_install_similarity(spark: SparkSession, data_dir: str) -> DataFra
 
 def device_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's taste: the sum and the mean of the vectors of its installs."""
-    vectors = as_lookup(usable_packages(Warehouse(spark, data_dir)))
+    vectors = usable_packages(Warehouse(spark, data_dir))
     installs = all_installs(spark, data_dir).withColumnRenamed("user_id", "imei")
-    return embeddings.mean_vectors(installs.join(vectors, "item"), "imei", IMPORTED_VECTOR_SIZE)
+    with_vectors = join_lookup(installs, vectors, ["item"])
+    return embeddings.mean_vectors(with_vectors, "imei", IMPORTED_VECTOR_SIZE)
 
 
 def category_centered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

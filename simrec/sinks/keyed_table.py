@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from simrec import files
-from simrec.operators.joins import as_lookup
+from simrec.operators.joins import join_lookup
 from simrec.runtime import small_table, unique_name
 
 _COMMITTED_MARKER = "_COMMITTED"
@@ -55,7 +55,7 @@ class KeyedTable:
     def look_up(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, but only for the keys in ``rows``; the others are not even shuffled."""
         stored, wanted = self._stored(self._live_versions(before)), rows.select(*self.keys)
-        return self._newest_rows(stored.join(as_lookup(wanted), self.keys, "left_semi"))
+        return self._newest_rows(join_lookup(stored, wanted, self.keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, version: int, deletes: DataFrame | None = None) -> None:
         """Store ``rows`` and remove the keys in ``deletes``; no key may occur twice among them.

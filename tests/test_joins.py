@@ -1,9 +1,31 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from simrec.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup
+from simrec.operators import joins
+from simrec.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, join_skewed
+from simrec.operators.link_weights import LinkMix, with_weight_inputs
+from simrec.operators.quality import unlisted_traffic
 from simrec.operators.vocabulary import drop_rare
-from tests.support import executed_plan
+from simrec.operators.word_graph import noun_documents, word_nodes
+from tests.support import assert_rows, executed_plan, frame
+
+
+@pytest.fixture
+def largest_shares(configure, monkeypatch):
+    """With nothing broadcast and no help from Spark: the largest task's share of each join."""
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    shares = []
+
+    def measured(*arguments):
+        joined = join_skewed(*arguments)
+        sizes = Counter(joined.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+        shares.append(max(sizes.values()) / sizes.total())
+        return joined
+
+    monkeypatch.setattr(joins, "join_skewed", measured)
+    return shares
 
 
 def skewed_events(spark):
@@ -17,19 +39,33 @@ def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
 
 
-def test_beyond_the_limit_the_hot_key_is_split(spark, configure):
-    configure(
-        {
-            BROADCAST_LIMIT_SETTING: "1000",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
-    kept = drop_rare(skewed_events(spark), 20)
-    plan = executed_plan(kept)
-    assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
-    assert kept.count() == 90_000
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, how):
+    key = "int(if(id % 3 = 0, nullif(id % 9, 6), id % 50)) AS k"
+    rows = spark.range(3000).selectExpr(key, "id")
+    table = frame(spark, [(0, "a"), (0, "b"), (7, "c"), (None, "d")], "k long, v string")
+    assert_rows(join_skewed(rows, table, ["k"], how), rows.join(table, "k", how).collect())
+
+
+def test_beyond_the_limit_the_hot_key_is_split(spark, largest_shares):
+    assert drop_rare(skewed_events(spark), 20).count() == 90_000
+    assert max(largest_shares) < 0.22
+
+
+def test_no_task_gets_the_hot_third_of_the_unlisted_traffic(spark, largest_shares):
+    log = skewed_events(spark).selectExpr("item AS pak_id", "'' AS imei", "1L AS stat_date")
+    log = log.repartition(32)
+    lost = unlisted_traffic(log, frame(spark, [("1", 1)], "pak_id string, stat_date long"), 1)
+    assert lost.agg(F.max("events")).first()[0] == 30_000
+    assert max(largest_shares) < 0.22
+
+
+def test_no_task_gets_all_uses_of_a_word_in_every_document(spark, largest_shares):
+    text = "printf('app_NN a%d_NN b%d_NN', id, id) AS pos_text"
+    documents = noun_documents(spark.range(6000).selectExpr("id AS doc_id", text))
+    vectors = frame(spark, [("app", [1.0])], "item string, vector array<float>")
+    with_weight_inputs(word_nodes(documents), documents, LinkMix(idf=1, similarity=1), vectors)
+    assert len(largest_shares) == 2 and max(largest_shares) < 0.22
 
 
 @pytest.mark.parametrize(
@@ -44,5 +80,5 @@ def test_beyond_the_limit_the_hot_key_is_split(spark, configure):
 )
 def test_the_width_of_rows_counts_towards_the_limit(spark, configure, wide):
     configure({BROADCAST_LIMIT_SETTING: "10000"})
-    lookup = as_lookup(spark.range(3).withColumn("wide", F.expr(wide)))
-    assert "Broadcast" not in executed_plan(spark.range(10).join(lookup, "id"))
+    table = spark.range(3).withColumn("wide", F.expr(wide))
+    assert "Broadcast" not in executed_plan(join_lookup(spark.range(10), table, ["id"]))
