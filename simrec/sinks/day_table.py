@@ -1,4 +1,9 @@
-"""Catalog tables that are partitioned by day and published one day at a time."""
+"""Catalog tables that are partitioned by day and published one day at a time.
+
+Each publication of a day goes to a new folder, ``stat_date=<day>/<version>``. Only once that is
+complete does the day's partition point to it, so readers see the old day or the new one, whatever
+fails in between. Superseded folders are left to a retention rule.
+"""
 
 import logging
 import re
@@ -10,7 +15,8 @@ from pyspark.sql import functions as F
 from simrec import files
 from simrec.errors import SchemaError, require_choice
 from simrec.functions.days import DAY_COLUMN, as_date
-from simrec.runtime import checkpoint
+from simrec.functions.text_lines import from_line, to_line
+from simrec.runtime import checkpoint_and_count, small_table, unique_name
 from simrec.sinks.day_folders import day_folder, stored_days
 
 logger = logging.getLogger(__name__)
@@ -20,15 +26,20 @@ SCORED_LAYOUT = {"id": "bigint", "app_package": "string", "sim_apps": "string"}
 PLAIN_LAYOUT = {"items": "string", "simitems": "string"}
 SEGMENTED_LAYOUT = {"segment": "string", **PLAIN_LAYOUT}
 
-# Text is laid out as in Hive: uncompressed, with U+0001 between fields and \N for null. A value
-# is quoted only if it is empty, starts with a quote or holds a separator or line break.
-_NULL_TEXT = r"\N"
-STORAGE_CLAUSES = {
-    "text": rf"""csv OPTIONS (
-        sep '\u0001', lineSep '\n', compression 'none', nullValue r'{_NULL_TEXT}',
-        escapeQuotes false, multiLine true,
-        ignoreLeadingWhiteSpace false, ignoreTrailingWhiteSpace false)""",
-    "parquet": "parquet",
+STORAGES = ("text", "parquet")
+
+_PUBLISHED_MARKER = "_PUBLISHED"
+
+# Each storage as declared to Hive, and to Spark's own catalog. The latter knows no escaping
+# without quotes, so through it a text field reads as stored, and an empty one as null.
+_HIVE_FORMATS = {
+    "text": r"ROW FORMAT DELIMITED FIELDS TERMINATED BY '\001' ESCAPED BY '\\' STORED AS TEXTFILE",
+    "parquet": "STORED AS PARQUET",
+}
+_HIVE_TEXT_PROPERTIES = "TBLPROPERTIES ('serialization.escape.crlf' = 'true')"
+_SPARK_FORMATS = {
+    "text": r"USING csv OPTIONS (sep '\001', quote '', nullValue '\\N')",
+    "parquet": "USING parquet",
 }
 
 
@@ -42,7 +53,7 @@ class Output:
     storage: str = "text"
 
     def __post_init__(self):
-        require_choice("storage", self.storage, STORAGE_CLAUSES)
+        require_choice("storage", self.storage, STORAGES)
         if not re.fullmatch(r"\w+(\.\w+){0,2}", self.table, re.ASCII):
             raise ValueError(f"{self.table!r} is not a table name")
         if not re.fullmatch(r"\w+", self.view, re.ASCII) or self.view.lower() == self.table.lower():
@@ -62,60 +73,119 @@ class DayTable:
     def publish(self, rows: DataFrame, day: int) -> DataFrame:
         """Replace ``day`` with ``rows``, even if there are none, and leave all other days alone.
 
-        The rows are computed in full before the table is touched, so a job that fails on the way
-        leaves the old day in place. They are registered as the view, and returned, with the day
-        and with any columns beyond the layout.
+        The files are read back and counted before they replace the old day. The rows are
+        registered as the view, and returned, with the day and with any columns beyond the layout.
         """
         as_date(day)
-        result = checkpoint(rows).withColumn(DAY_COLUMN, F.lit(day).cast("long"))
-        result.createOrReplaceTempView(self.output.view)
+        result, count = checkpoint_and_count(rows)
         self._create_if_missing()
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.output.table} PARTITION ({DAY_COLUMN} = {day}) "
-            f"SELECT {', '.join(self.layout)} FROM {self.output.view}"
-        )
-        marker = _marker(self._location(), day)
-        if not files.exists(self.spark, marker):
-            files.write_text(self.spark, marker)
-        logger.info("published day %d of %s", day, self.output.table)
+        parent = day_folder(self._location(), day)
+        earlier = (int(name[:6]) for name in _versions(self.spark, parent))
+        folder = f"{parent}/{unique_name(f'{max(earlier, default=0) + 1:06d}')}"
+        self._write(result, folder)
+        if (stored := self._rows_in([folder]).count()) != count:
+            raise OSError(f"{folder} holds {stored} rows instead of {count}")
+        self._attach(day, folder)
+        files.write_text(self.spark, f"{folder}/{_PUBLISHED_MARKER}")
+        logger.info("published %d rows as day %d of %s", count, day, self.output.table)
+
+        result = result.withColumn(DAY_COLUMN, F.lit(day).cast("long"))
+        result.createOrReplaceTempView(self.output.view)
         return result
 
-    def read(self, day: int | None = None) -> DataFrame:
-        """The stored rows of one day, or of all days."""
-        rows = self.spark.table(self.output.table)
-        if self.output.storage == "text":
-            # No published value is null, so what reads as null was the null text itself.
-            rows = rows.fillna(_NULL_TEXT)
-        return rows if day is None else rows.where(F.col(DAY_COLUMN) == day)
+    def read(self, day: int | None = None, *, with_lines: bool = False) -> DataFrame:
+        """The stored rows of one day or of all days; of a text table, optionally with ``line``."""
+        self._create_if_missing()
+        rows = self._rows_in(list(self._published_folders(day).values()))
+        return rows if with_lines else rows.drop("line")
 
     def published_days(self) -> list[int]:
         """The days whose publication ran to its end."""
         self._create_if_missing()
-        location = self._location()
-        days = stored_days(self.spark, location)
-        return [day for day in days if files.exists(self.spark, _marker(location, day))]
+        return list(self._published_folders())
+
+    def hive_statements(self) -> list[str]:
+        """What declares the table and its published days to a warehouse outside Spark."""
+        self._create_if_missing()
+        days = self._published_folders().items()
+        attachments = (statement for entry in days for statement in self._attachment(*entry))
+        return [self._definition(self._location(), hive=True), *attachments]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        typed = rows.select(*(F.col(name).cast(kind) for name, kind in self.layout.items()))
+        if self.output.storage == "text":
+            typed.select(to_line(self.layout)).write.text(folder, compression="none")
+        else:
+            typed.write.parquet(folder)
+
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        is_text = self.output.storage == "text"
+        schema = "line string" if is_text else self._columns()
+        if folders:
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            stored, path = reader.load(folders, self.output.storage), F.col("_metadata.file_path")
+        else:
+            stored, path = small_table(self.spark, [], schema), F.lit(None)
+        day = F.regexp_extract(path, f"{DAY_COLUMN}=([0-9]+)/[^/]+/[^/]+$", 1).cast("long")
+        values = [*from_line(F.col("line"), self.layout), "line"] if is_text else self.layout
+        return stored.select(*values, day.alias(DAY_COLUMN))
+
+    def _published_folders(self, only: int | None = None) -> dict[int, str]:
+        """The newest complete folder of each day."""
+        location, folders = self._location(), {}
+        for day in stored_days(self.spark, location) if only is None else [only]:
+            parent = day_folder(location, day)
+            for version in reversed(_versions(self.spark, parent)):
+                if files.exists(self.spark, f"{parent}/{version}/{_PUBLISHED_MARKER}"):
+                    folders[day] = f"{parent}/{version}"
+                    break
+        return folders
 
     def _create_if_missing(self) -> None:
         """Create the table and attach the days that earlier sessions published at its location."""
-        table, location = self.output.table, self.output.location
-        if self.spark.catalog.tableExists(table):
+        if self.spark.catalog.tableExists(self.output.table):
             return
-        columns = ", ".join(f"{name} {kind}" for name, kind in self.layout.items())
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {DAY_COLUMN} bigint) "
-            f"USING {STORAGE_CLAUSES[self.output.storage]} PARTITIONED BY ({DAY_COLUMN})"
-            + (" LOCATION :location" if location else ""),
-            args={"location": files.make_folder(self.spark, location)} if location else None,
-        )
-        if days := self.published_days():
-            partitions = " ".join(f"PARTITION ({DAY_COLUMN} = {day})" for day in days)
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        location = self.output.location and files.make_folder(self.spark, self.output.location)
+        hive = self.spark.conf.get("spark.sql.catalogImplementation") == "hive"
+        self.spark.sql(self._definition(location, hive))
+        for day, folder in self._published_folders().items():
+            self._attach(day, folder)
+
+    def _definition(self, location: str | None, hive: bool) -> str:
+        table, storage = self.output.table, self.output.storage
+        days = f"PARTITIONED BY ({DAY_COLUMN} bigint)"
+        clauses = [
+            f"CREATE {'EXTERNAL ' if hive and location else ''}TABLE IF NOT EXISTS {table}",
+            f"({self._columns()})",
+            f"{days} {_HIVE_FORMATS[storage]}" if hive else f"{_SPARK_FORMATS[storage]} {days}",
+            location and f"LOCATION {_quoted(location)}",
+            hive and storage == "text" and _HIVE_TEXT_PROPERTIES,
+        ]
+        return " ".join(filter(None, clauses))
+
+    def _attach(self, day: int, folder: str) -> None:
+        for statement in self._attachment(day, folder):
+            self.spark.sql(statement)
+
+    def _attachment(self, day: int, folder: str) -> list[str]:
+        table, partition = f"ALTER TABLE {self.output.table}", f"PARTITION ({DAY_COLUMN} = {day})"
+        return [
+            f"{table} ADD IF NOT EXISTS {partition} LOCATION {_quoted(folder)}",
+            f"{table} {partition} SET LOCATION {_quoted(folder)}",
+        ]
+
+    def _columns(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.layout.items())
 
     def _location(self) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.output.table}").collect()
         return next(row.data_type for row in details if row.col_name == "Location")
 
 
-def _marker(location: str, day: int) -> str:
-    """The file that says a day is complete. It goes with the day's files when they are replaced."""
-    return f"{day_folder(location, day)}/_PUBLISHED"
+def _versions(spark: SparkSession, parent: str) -> list[str]:
+    """The names of a day's folders, oldest first."""
+    return [name for name in files.children(spark, parent) if re.fullmatch(r"\d{6}_\w+", name)]
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from simrec.runtime import unique_name
 from simrec.session import build_session
+from simrec.sinks.day_table import Output
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -60,14 +62,32 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def output(tmp_path) -> Output:
+    """A table that does not exist yet, at a location that needs quoting."""
+    return Output(unique_name("lists"), str(tmp_path / "the team's lists"))
+
+
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Enough events for vocabularies of over 300 items, on which quality can be judged."""
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

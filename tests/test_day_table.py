@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from simrec.errors import SchemaError
 from simrec.runtime import unique_name
+from simrec.sinks import day_table
 from simrec.sinks.day_table import PLAIN_LAYOUT, SCORED_LAYOUT, DayTable, Output
 from tests.support import assert_rows, frame
 
 SCHEMA = "items string, simitems string"
 
 
-@pytest.fixture
-def output(tmp_path) -> Output:
-    return Output(unique_name("lists"), str(tmp_path / "the team's lists"))
-
-
 def data_files(output: Output, day: int) -> dict[str, bytes]:
     folder = Path(output.location, f"stat_date={day}")
-    return {path.name: path.read_bytes() for path in folder.glob("part-*")}
+    return {path.name: path.read_bytes() for path in folder.glob("*/part-*")}
 
 
 def test_text_is_plain_and_uncompressed(spark, output):
@@ -30,10 +26,29 @@ def test_text_is_plain_and_uncompressed(spark, output):
     assert_rows(spark.table(output.view), [('a "b"', " c,d\t", 20170601)])
 
 
+def test_each_row_is_one_line_with_empty_fields_and_escapes(spark, output):
+    rows = frame(spark, [("a", ""), ("", ""), ("x\ny\r", "\\N\x01"), ("z", None)], SCHEMA)
+    table = DayTable(spark, output, PLAIN_LAYOUT)
+    table.publish(rows.coalesce(1), 20170601)
+    expected = b"a\x01\n" + b"\x01\n" + b"x\\ny\\r\x01\\\\N\\\x01\n" + b"z\x01\\N\n"
+    assert list(data_files(output, 20170601).values()) == [expected]
+    assert_rows(table.read().drop("stat_date"), rows.collect())
+
+
+def test_outside_readers_get_a_hive_text_table(spark, output):
+    table = DayTable(spark, output, PLAIN_LAYOUT)
+    table.publish(frame(spark, [("a", "b")], SCHEMA), 20170601)
+    definition, *attachments = table.hive_statements()
+    assert r"FIELDS TERMINATED BY '\001' ESCAPED BY '\\' STORED AS TEXTFILE" in definition
+    assert "serialization.escape.crlf" in definition
+    assert attachments and all("stat_date=20170601/000001_" in line for line in attachments)
+    spark._jsparkSession.sessionState().sqlParser().parsePlan(definition)
+
+
 @pytest.mark.parametrize("storage", ["text", "parquet"])
 def test_any_text_survives_publishing(spark, output, storage):
     # Made-up values: every short mix of the characters that text formats treat specially.
-    marks = ["", "N", " ", '"', "\\", "\n", "\r", "\x01", "\x00", "#", "🎲"]
+    marks = ["", "N", "n", "b", "r", " ", '"', "\\", "\n", "\r", "\x01", "\x00", "#", "🎲"]
     rows = [(text, text[::-1]) for text in {"".join(parts) for parts in product(marks, repeat=3)}]
     table = DayTable(spark, replace(output, storage=storage), PLAIN_LAYOUT)
     table.publish(frame(spark, rows, SCHEMA), 20170601)
@@ -52,7 +67,8 @@ def test_a_day_is_replaced_whole_and_alone(spark, configure, output, mode):
     assert_rows(table.read(20170601), [("c", "", 20170601)])
     table.publish(frame(spark, [], SCHEMA), 20170601)
     assert_rows(table.read(), [("a", "b", 20170531), ("b", "a", 20170531)])
-    assert data_files(output, 20170531) == untouched
+    assert_rows(spark.table(output.table), table.read().collect())
+    assert untouched and data_files(output, 20170531) == untouched
     assert table.published_days() == [20170531, 20170601]
 
 
@@ -65,14 +81,31 @@ def test_a_failing_job_leaves_the_old_day(spark, output):
     assert_rows(table.read(), [("a", "b", 20170601)])
 
 
+@pytest.mark.parametrize(
+    "line, complaint",
+    [("if(items < 9, items, raise_error('disk full'))", "disk full"), (r"'x\ny'", "20 rows")],
+    ids=["a task fails", "rows are garbled"],
+)
+def test_a_failing_write_leaves_the_old_day(spark, output, monkeypatch, line, complaint):
+    table = DayTable(spark, output, PLAIN_LAYOUT)
+    table.publish(frame(spark, [("a", "b")], SCHEMA), 20170601)
+    monkeypatch.setattr(day_table, "to_line", lambda _: F.expr(line))
+    with pytest.raises(Exception, match=complaint):
+        table.publish(spark.range(10).selectExpr("id AS items", "'' AS simitems"), 20170601)
+    assert table.published_days() == [20170601]
+    for rows in (table.read(), spark.table(output.table)):
+        assert_rows(rows, [("a", "b", 20170601)])
+
+
 def test_a_new_catalog_finds_finished_days_only(spark, output):
     DayTable(spark, output, PLAIN_LAYOUT).publish(frame(spark, [("a", "b")], SCHEMA), 20170531)
-    half_written = Path(output.location, "stat_date=20170601")
-    half_written.mkdir()
+    half_written = Path(output.location, "stat_date=20170601", "000001_interrupted")
+    half_written.mkdir(parents=True)
     (half_written / "part-0.csv").write_text("x\x01y\n")
 
     table = DayTable(spark, replace(output, table=unique_name("lists")), PLAIN_LAYOUT)
     assert table.published_days() == [20170531]
+    assert_rows(spark.table(table.output.table), [("a", "b", 20170531)])
     assert_rows(table.read(), [("a", "b", 20170531)])
     table.publish(frame(spark, [("c", "d")], SCHEMA), 20170601)
     assert_rows(table.read(20170601), [("c", "d", 20170601)])
