@@ -2,15 +2,20 @@
 
 A placeholder device id can own a third of a log, which rules out a window or a list per user.
 Instead all events are range-sorted by (user, time), spreading a large history over as many tasks
-as it needs, and the sorted rows are cut into pages. A *run* is one user's share of one page. Only
-the lengths and last items of the runs meet per user, to tell each run where it starts.
+as it needs. Each task cuts its sorted rows into pages, and a *run* is one user's share of one page.
+Only a run at the edge of a page can be part of a longer history. The lengths and last items of
+those runs meet per user, to tell each where it starts, so the events are shuffled just once.
 Positions, steps and sentences are then array expressions over the runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
@@ -27,7 +32,7 @@ class Histories:
     """The histories identified by ``keys``.
 
     Each row of ``runs`` holds consecutive ``items`` of one history, the position at which they
-    ``start`` and the ``previous`` item, which is null at the start of the history.
+    ``start``, the ``previous`` item (null at the start) and whether they are ``at_edge`` of a page.
     """
 
     runs: DataFrame
@@ -46,11 +51,12 @@ class Histories:
 
     def sentences(self, length: int = SENTENCE_LENGTH) -> DataFrame:
         """(keys, chunk, items): each history cut after every ``length`` events."""
-        return _concatenate(cut_runs(self.runs, length), [*self.keys, "chunk"])
+        may_be_partial = F.col("at_edge") & (F.size("items") < length)
+        return _concatenate(cut_runs(self.runs, length), [*self.keys, "chunk"], may_be_partial)
 
     def whole(self) -> DataFrame:
         """(keys, items): one row per history. A row ends at 2 GB; ``sentences`` has no limit."""
-        return _concatenate(self.runs, self.keys)
+        return _concatenate(self.runs, self.keys, F.col("at_edge"))
 
 
 def build_histories(
@@ -76,21 +82,27 @@ def build_histories(
         .sortWithinPartitions(*sort_keys)
         .select(*keys, value, F.monotonically_increasing_id().alias("row"))
     )
-    pages = ordered.groupBy(*keys, F.shiftright("row", page_bits).alias("page"))
-    runs = checkpoint(pages.agg(collect_in_order(value, "row").alias("items")))
 
-    history = Window.partitionBy(*keys).orderBy("page")
-    outlines = runs.select(
-        *keys, "page", F.size("items").alias("length"), F.element_at("items", -1).alias("last")
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 1 << page_bits):
+                yield _runs_of_page(batch.slice(first, 1 << page_bits), keys, value)
+
+    shape = ordered.selectExpr(*keys, "row", f"array({value}) AS items", "true AS at_edge")
+    runs = checkpoint(ordered.mapInArrow(gather, shape.schema.toNullable()))
+
+    history = Window.partitionBy(*keys).orderBy("row")
+    outlines = runs.where("at_edge").select(
+        *keys, "row", F.size("items").alias("length"), F.element_at("items", -1).alias("last")
     )
     continuations = outlines.select(
         *keys,
-        "page",
+        "row",
         (F.sum("length").over(history) - F.col("length")).alias("start"),
         F.lag("last").over(history).alias("previous"),
     ).where("start > 0")
-    placed = join_lookup(runs, continuations, [*keys, "page"], "left")
-    return Histories(placed.fillna(0, ["start"]).drop("page"), keys)
+    placed = join_lookup(runs, continuations, [*keys, "row"], "left")
+    return Histories(placed.fillna(0, ["start"]).drop("row"), keys)
 
 
 def cut_runs(runs: DataFrame, length: int) -> DataFrame:
@@ -103,5 +115,17 @@ def cut_runs(runs: DataFrame, length: int) -> DataFrame:
     return runs.withColumn("chunk", F.explode(chunks)).withColumn("items", piece)
 
 
-def _concatenate(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return runs.groupBy(*keys).agg(F.flatten(collect_in_order("items", "start")).alias("items"))
+def _runs_of_page(page: pa.RecordBatch, keys: Sequence[str], value: str) -> pa.RecordBatch:
+    """(keys, row, items, at_edge), where ``row`` numbers the first event of a run."""
+    changes = reduce(pc.or_, (pc.not_equal(page[key][1:], page[key][:-1]) for key in keys))
+    bounds = np.flatnonzero(np.r_[True, changes.to_numpy(zero_copy_only=False), True])
+    runs = page.select([*keys, "row"]).take(bounds[:-1])
+    runs = runs.append_column("items", pa.ListArray.from_arrays(bounds, page[value]))
+    return runs.append_column("at_edge", pa.array((bounds[:-1] == 0) | (bounds[1:] == len(page))))
+
+
+def _concatenate(pieces: DataFrame, keys: Sequence[str], may_be_partial: Column) -> DataFrame:
+    """(keys, items); only the few pieces that may be partial are shuffled."""
+    joined = F.flatten(collect_in_order("items", "start")).alias("items")
+    regrouped = pieces.where(may_be_partial).groupBy(*keys).agg(joined)
+    return pieces.where(~may_be_partial).select(*keys, "items").unionByName(regrouped)

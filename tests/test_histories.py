@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from simrec.operators.histories import build_histories
 from simrec.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.support import assert_rows, frame
+from simrec.runtime import checkpoint, task_count
+from tests.support import assert_rows, executed_plan, frame
 
 SCHEMA = "user_id string, event_time string, item string"
 
@@ -48,3 +49,17 @@ def test_one_huge_history_is_spread_over_the_tasks(spark, time):
     total, longest = runs.agg(F.sum(F.size("items")), F.max(F.size("items"))).first()
     assert total == 40_000
     assert longest < total / 4
+
+
+def test_events_are_shuffled_once_and_few_runs_again(spark, monkeypatch):
+    plans = []
+
+    def recording(runs):
+        plans.append(executed_plan(runs))
+        return checkpoint(runs)
+
+    monkeypatch.setattr("simrec.operators.histories.checkpoint", recording)
+    events = spark.range(9000).selectExpr("id % 3000 AS user_id", "id AS event_time", "id AS item")
+    runs = build_histories(events).runs
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert runs.where("at_edge").count() <= 2 * task_count(spark)
