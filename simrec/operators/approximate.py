@@ -68,12 +68,13 @@ def approximate_pairs(
     require_share(recall=recall)
     index = CellIndex(usable_vectors(vectors, size).select("item", "vector"), size, seed)
 
-    def true_pairs(sample: DataFrame) -> DataFrame:
-        # Where close pairs are too rare to show up in a sample, nearest neighbours stand in.
-        nearest = neighbors.nearest_neighbors(index.vectors, size, 1, queries=sample)
-        close = neighbors.similar_pairs(index.vectors, size, threshold, queries=sample)
-        return close.unionByName(nearest.where(F.col("cosine") < threshold).drop("rank"))
+    def close_pairs(sample: DataFrame) -> DataFrame:
+        return neighbors.similar_pairs(index.vectors, size, threshold, queries=sample)
 
-    depth = index.depth_for(recall, true_pairs)
+    def nearest_pairs(sample: DataFrame) -> DataFrame:
+        return neighbors.nearest_neighbors(index.vectors, size, 1, queries=sample)
+
+    # Where close pairs are too rare to show up in a sample, nearest neighbours stand in.
+    depth = index.depth_for(recall, close_pairs, nearest_pairs)
     found = index.search(depth, partial(probed_later_matches, floor=threshold))
     return neighbors.reaching(found, threshold)

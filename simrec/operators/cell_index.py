@@ -3,94 +3,113 @@
 How many cells a query must probe depends on the data, so it is measured: a sample of vectors is
 searched exactly, and the *depth* is the least that would have found enough of their true partners.
 
-Cells are bundled into *regions* of about one block of the tiled search, and a query travels once
-to each region that it probes rather than once to each cell.
+Nearby cells are bundled into *regions* of about one block of the tiled search. A query travels once
+to each region that it probes, and most of its cells lie in the same few.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simrec.functions.vectors import unit
-from simrec.operators.embeddings import mean_vectors
 from simrec.operators.kernels.arrays import strips, to_lists, to_unit_matrix
-from simrec.operators.kernels.cells import REACH_SLACK, closeness
+from simrec.operators.kernels.cells import REACH_SLACK, bundle_cells, closeness
 from simrec.operators.kernels.matching import TIE_WIDTH
 from simrec.operators.tiles import MAX_BLOCK_ROWS, Matcher, compare_in_tiles
-from simrec.runtime import checkpoint, checkpoint_and_count
+from simrec.runtime import checkpoint, checkpoint_and_count, spread
 
-MAX_CELLS = 16384
-SAMPLE_PER_CELL = 50
 KMEANS_ITERATIONS = 2
-CALIBRATION_QUERIES = 1000
 
 # Vectors are compared with all centres this many at a time.
 CHUNK_VECTORS = 256
 
 
+def calibration_queries(recall: float) -> int:
+    """The sample on which two standard errors of ``recall`` are a quarter of the allowed misses."""
+    return math.ceil(2**2 * recall * (1 - recall) / ((1 - recall) / 4) ** 2)
+
+
 class CellIndex:
-    """Usable ``vectors`` and the ``centers`` of about ``2 * sqrt(n)`` cells over them."""
+    """Usable ``vectors``, the ``centers`` of about ``2 * sqrt(n)`` cells and their ``regions``."""
 
     def __init__(self, vectors: DataFrame, size: int, seed: int, min_cell_size: int = 1):
-        # In a fixed order, so that samples depend on the seed alone.
-        ordered = vectors.repartition("item").sortWithinPartitions("item")
-        self.vectors, self.total = checkpoint_and_count(ordered)
+        self.vectors, self.total = checkpoint_and_count(spread(vectors, "item"))
         self.size, self.seed = size, seed
-        self.centers = self._fit_centers(min_cell_size)
-
-    def depth_for(self, recall: float, true_pairs: Callable[[DataFrame], DataFrame]) -> int:
-        """How many cells a query must probe to find ``recall`` of a sample's ``true_pairs``."""
-        sample = self._sample(CALIBRATION_QUERIES, self.seed + 1)
+        self.centers, members = self._fit_centers(min_cell_size)
+        self.regions = bundle_cells(self.centers, members, MAX_BLOCK_ROWS)
+
+    def depth_for(self, recall: float, *searches: Callable[[DataFrame], DataFrame]) -> int:
+        """How many cells a query must probe to find ``recall`` of what each exact search finds."""
+        if recall == 1:
+            return len(self.centers)
+        sample = checkpoint(self._sample(calibration_queries(recall), self.seed + 1))
+        found = (find(sample).withColumn("search", F.lit(n)) for n, find in enumerate(searches))
+        true_pairs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
         # Equal vectors always meet, and many of them would hide how the other pairs fare.
-        unequal = true_pairs(sample).where(F.col("cosine") < 1 - TIE_WIDTH)
+        unequal = true_pairs.where(F.col("cosine") < 1 - TIE_WIDTH)
         partners = unequal.join(self.vectors.selectExpr("item AS neighbor", "vector"), "neighbor")
-        wanted = partners.select("item", _home_cell(self.centers).alias("cell"))
+        wanted = partners.select("search", "item", _home_cell(self.centers).alias("cell"))
         tours = sample.select("item", _cells_nearest_first(self.centers).alias("tour"))
-        located = wanted.groupBy("item", "cell").count().join(tours, "item")
+        located = wanted.groupBy("search", "item", "cell").count().join(tours, "item")
         depth = F.percentile(F.array_position("tour", F.col("cell")), recall, F.col("count"))
-        return math.ceil(located.agg(depth).first()[0] or 1)
+        depths = dict(located.groupBy("search").agg(depth).collect())
+        return math.ceil(max(depths.values(), default=1))
+
+    def visits(self, depth: int) -> DataFrame:
+        """The vectors with their ``probe``, once for each ``region`` that they must travel to."""
+        probing = self.vectors.withColumn("probe", _probe(self.centers, depth, self.regions))
+        return probing.withColumn("region", F.explode_outer("probe.regions"))
 
     def search(self, depth: int, match: Matcher) -> DataFrame:
         """(item, neighbor, cosine): what ``match`` finds in the regions that each item probes."""
-        regions = self.total // MAX_BLOCK_ROWS + 1
-        members = self.vectors.withColumn("cell", _home_cell(self.centers))
-        visitors = self.vectors.withColumn("probe", _probe(self.centers, depth, regions))
+        visits = checkpoint(self.visits(depth))
         return compare_in_tiles(
             partial(match, centers=self.centers),
-            members.withColumn("region", F.col("cell") % regions),
-            visitors.withColumn("region", F.explode_outer("probe.regions")),
+            visits.where("region = probe.home_region"),
+            visits,
             self.size,
             by=["region"],
             of_queries={"reaches": F.col("probe.reach")},
-            of_candidates={"homes": F.col("cell")},
+            of_candidates={"homes": F.col("probe.home")},
         ).drop("region")
 
     def _sample(self, rows: int, seed: int) -> DataFrame:
-        return self.vectors if self.total <= rows else self.vectors.sample(rows / self.total, seed)
-
-    def _fit_centers(self, min_cell_size: int) -> np.ndarray:
-        """K-means on a sample, without the cells that are too small to fill a list."""
-
-        def distinct(rows: DataFrame) -> np.ndarray:
-            centers = [row[0] for row in rows.collect()] or [[0.0] * self.size]
-            return np.unique(np.round(centers, 4), axis=0)
-
-        def assigned() -> DataFrame:
-            return sample.withColumn("cell", _home_cell(centers))
-
-        cells = min(MAX_CELLS, 2 * math.isqrt(self.total))
-        sample = self._sample(cells * max(SAMPLE_PER_CELL, 2 * min_cell_size), self.seed)
-        sample = checkpoint(sample.withColumn("vector", unit(F.col("vector"))))
-        centers = distinct(sample.orderBy(F.xxhash64("item")).limit(cells).select("vector"))
-        for _ in range(KMEANS_ITERATIONS):
-            centers = distinct(mean_vectors(assigned(), "cell", self.size).select("vector_mean"))
-        filled = assigned().groupBy("cell").count().where(F.col("count") >= min_cell_size)
-        return centers[sorted(row.cell for row in filled.collect()) or [0]]
+        return self.vectors.orderBy(F.xxhash64("item", F.lit(seed))).limit(rows)
+
+    def _fit_centers(self, min_cell_size: int) -> tuple[np.ndarray, np.ndarray]:
+        """K-means on all vectors: the centres and sizes of the cells that can fill a list."""
+        if not self.total:
+            return np.zeros((1, self.size)), np.zeros(1)
+        seeds = self._sample(2 * math.isqrt(self.total), self.seed).select("vector")
+        means = to_unit_matrix(seeds.toArrow()["vector"])
+        for _ in range(KMEANS_ITERATIONS + 1):
+            # Rounding merges the centres of copies and hides the order in which tasks added up.
+            centers = np.unique(np.round(means, 4), axis=0)
+            cells, sums, members = self._cell_totals(centers)
+            means = sums / members[:, None]
+        filled = members >= min(min_cell_size, members.max())
+        return centers[cells[filled]], members[filled]
+
+    def _cell_totals(self, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells with members, the sums of their unit vectors, and their numbers."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros((len(centers), centers.shape[1] + 1))
+            for batch in batches:
+                counted = np.column_stack([to_unit_matrix(batch["vector"]), np.ones(len(batch))])
+                np.add.at(totals, _nearest_cells(batch["vector"], centers), counted)
+            yield pa.record_batch({"place": np.flatnonzero(totals), "part": totals[totals != 0]})
+
+        parts = self.vectors.select("vector").mapInArrow(add_up, "place long, part double")
+        places, amounts = parts.groupBy("place").sum("part").toArrow().columns
+        totals = np.zeros((len(centers), self.size + 1))
+        totals.flat[places.to_numpy()] = amounts.to_numpy()
+        cells = np.flatnonzero(totals[:, -1])
+        return cells, totals[cells, :-1], totals[cells, -1]
 
 
 def _closeness_chunks(vectors: pa.Array, centers: np.ndarray) -> Iterator[np.ndarray]:
@@ -98,13 +117,16 @@ def _closeness_chunks(vectors: pa.Array, centers: np.ndarray) -> Iterator[np.nda
     return (closeness(units[rows], centers) for rows in strips(len(units), CHUNK_VECTORS))
 
 
+def _nearest_cells(vectors: pa.Array, centers: np.ndarray) -> np.ndarray:
+    return np.concatenate([close.argmax(axis=1) for close in _closeness_chunks(vectors, centers)])
+
+
 def _home_cell(centers: np.ndarray) -> Column:
     """The cell of the column ``vector``."""
 
     @F.arrow_udf("long")
     def home(vectors: pa.Array) -> pa.Array:
-        chunks = _closeness_chunks(vectors, centers)
-        return pa.array(np.concatenate([close.argmax(axis=1) for close in chunks]))
+        return pa.array(_nearest_cells(vectors, centers))
 
     return home("vector")
 
@@ -120,20 +142,21 @@ def _cells_nearest_first(centers: np.ndarray) -> Column:
     return tour("vector")
 
 
-def _probe(centers: np.ndarray, depth: int, regions: int) -> Column:
-    """The ``reach`` that takes in a vector's ``depth`` nearest cells, and their ``regions``."""
+def _probe(centers: np.ndarray, depth: int, regions: np.ndarray) -> Column:
+    """A vector's own cell, the ``reach`` of its ``depth`` nearest ones, and their ``regions``."""
 
-    @F.arrow_udf("struct<reach:float, regions:array<long>>")
+    @F.arrow_udf("struct<home:long, home_region:long, reach:float, regions:array<long>>")
     def probe(vectors: pa.Array) -> pa.Array:
         parts = []
         for close in _closeness_chunks(vectors, centers):
-            reach = np.partition(close, -depth)[:, -depth]
+            home, reach = close.argmax(axis=1), np.partition(close, -depth)[:, -depth]
             rows, cells = np.nonzero(close >= reach[:, None] - REACH_SLACK)
-            visited = np.zeros((len(close), regions), bool)
-            visited[rows, cells % regions] = True
+            visited = np.zeros((len(close), regions.max() + 1), bool)
+            visited[rows, regions[cells]] = True
             offsets = np.cumulative_sum(visited.sum(axis=1), dtype=np.int32, include_initial=True)
             lists = pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1])
-            parts.append(pa.StructArray.from_arrays([reach, lists], ["reach", "regions"]))
+            fields = {"home": home, "home_region": regions[home], "reach": reach, "regions": lists}
+            parts.append(pa.record_batch(fields).to_struct_array())
         return pa.concat_arrays(parts)
 
     return probe("vector")

@@ -23,6 +23,23 @@ def closeness(units: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return units @ centers.T.astype(units.dtype) - (centers**2 / 2).sum(axis=1, dtype=units.dtype)
 
 
+def bundle_cells(centers: np.ndarray, members: np.ndarray, region_rows: int) -> np.ndarray:
+    """Each cell's region. One of over ``region_rows`` members is halved where it is widest."""
+    regions, count = np.zeros(len(centers), np.int64), 0
+    pending = [np.arange(len(centers))]
+    while pending:
+        cells = pending.pop()
+        if len(cells) == 1 or members[cells].sum() <= region_rows:
+            regions[cells], count = count, count + 1
+            continue
+        offsets = centers[cells] - centers[cells].mean(axis=0)
+        widest = np.linalg.eigh(offsets.T @ offsets).eigenvectors[:, -1]
+        cells = cells[np.argsort(offsets @ widest)]
+        half = np.searchsorted(np.cumsum(members[cells]), members[cells].sum() / 2)
+        pending += np.split(cells, [max(half, 1)])
+    return regions
+
+
 def probed_later_matches(
     queries: Block,
     candidates: Block,

@@ -56,6 +56,19 @@ def test_pairs_are_true_and_nearly_complete(spark, shape):
     assert len(found - equal) >= 0.9 * len(true - equal)
 
 
+def test_a_query_travels_to_few_regions_because_they_hold_nearby_cells(spark):
+    random = np.random.default_rng(6)
+    vectors = random.choice(random.normal(size=(12, 16)), 6000) + random.normal(0, 0.3, (6000, 16))
+    index = cell_index.CellIndex(as_frame(spark, vectors), 16, seed=1)
+    assert index.regions.max() >= 15
+    assert index.visits(depth=8).count() <= 3 * len(vectors)
+
+
+def test_the_calibration_sample_grows_with_the_recall():
+    sizes = [cell_index.calibration_queries(recall) for recall in (0.5, 0.95, 0.99)]
+    assert sizes == pytest.approx([64, 1216, 6336], abs=1)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 def test_queries_come_close_to_the_exact_ones(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
