@@ -37,12 +37,16 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[_-]\S+")
 _LONG_NUMBER = re.compile("&#([0-9]{9,})")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element; ``names`` are the lower-cased words of its id, class and role."""
+    """A block-level element; ``names`` are the lower-cased words of its id, class and role.
+
+    A modifier such as ``has-sidebar`` describes something else and gives no names.
+    """
 
     tag: str
     parent: "Element | None" = field(default=None, repr=False)
@@ -120,7 +124,7 @@ class _Reader:
         if attributes:
             given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             naming = " ".join(given.get(name, "") for name in ("id", "class", "role"))
-            element.names = frozenset(map(str.lower, _NAME_PART.findall(naming)))
+            element.names = frozenset(map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", naming))))
             hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
             element.unseen |= bool(hidden) and tag not in ("html", "body")
         self.elements.append(element)

@@ -1,6 +1,7 @@
 """What the block classifier sees of a text block: its size, its neighbours and its place."""
 
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from simrec.llm.html_blocks import Block, Element
@@ -25,7 +26,10 @@ GROUPING_TAGS = frozenset("dl figure hgroup ol table tbody td th thead tr ul".sp
 
 
 class BlockFeatures(NamedTuple):
-    """The body is the element with the most prose, or the article that encloses that element."""
+    """Furniture is what markup names as no part of an article, and the body what looks like one.
+
+    ``box_link_density`` is that of the list or division in which the block stands.
+    """
 
     words: int
     link_density: float
@@ -51,7 +55,13 @@ def block_features(blocks: list[Block], elements: list[Element]) -> list[BlockFe
     furniture = _furniture(elements, prose)
     body = _body([block for block in blocks if block.element not in furniture], elements, boxes)
     in_body = {body}
-    in_body.update(element for element in elements if element.parent in in_body)
+    for element in elements:
+        if element.parent in in_body:
+            in_body.add(element)
+
+    def box_link_density(element: Element) -> float:
+        box = element.parent if element.tag in TEXT_TAGS else element
+        return 1 - prose[box] / words[box]
 
     edge = Block("", 0, 0.0, elements[0])
     return [
@@ -67,10 +77,9 @@ def block_features(blocks: list[Block], elements: list[Element]) -> list[BlockFe
             in_furniture=block.element in furniture,
             in_body=block.element in in_body,
             body_is_marked=_is_article(body),
-            box_link_density=1 - prose[group] / words[group],
+            box_link_density=box_link_density(block.element),
         )
         for previous, block, following in zip([edge, *blocks], blocks, [*blocks[1:], edge])
-        for group in [block.element.parent if block.element.tag in TEXT_TAGS else block.element]
     ]
 
 
@@ -83,7 +92,7 @@ def _is_article(element: Element) -> bool:
     return named or element.tag in ARTICLE_TAGS
 
 
-def _totals(elements: list[Element], amounts) -> Counter:
+def _totals(elements: list[Element], amounts: Iterable[tuple[Element, float]]) -> Counter:
     """Per element, the sum of the ``(element, amount)`` pairs at or below it."""
     totals: Counter = Counter()
     for element, amount in amounts:
@@ -111,7 +120,7 @@ def _furniture(elements: list[Element], prose: Counter) -> set[Element]:
     """The elements at or below one whose tag or name marks it as no part of an article.
 
     The mark is ignored on an element with a headline if it wraps most of the page, as a form or a
-    ``has-sidebar`` class may, or if it is the header of an article.
+    ``sidebar-layout`` class may, or if it is the header of an article.
     """
     headlines = _totals(elements, ((element, 1) for element in elements if element.tag == "h1"))
     mains = _totals(elements, ((element, 1) for element in elements if element.tag == "main"))

@@ -38,7 +38,7 @@ class SimHashSettings:
 
     shingle_words: int = 4
     max_distance: int = 4
-    pivots: int = 16
+    pivots: int = 32
     key_blocks: int = 2
     tile_rows: int = 2048
 

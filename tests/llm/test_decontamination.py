@@ -69,6 +69,13 @@ def test_spans_are_cut_and_mostly_leaked_documents_go(spark):
     assert bag(cleaned) == bag(documents(spark, expected))
 
 
+def test_spans_and_the_longest_match_are_reported(spark):
+    item = prose("item", 25)
+    table = documents(spark, [(1, f"a b {item} c {prose('item', 12)}")])
+    found = find_contamination(table, frame(spark, [(1, item)], ITEMS)).first()
+    assert list(map(tuple, found.spans)) == [(2, 27), (28, 40)] and found.longest_match == 25
+
+
 def test_empty_tables(spark):
     no_items = frame(spark, [], ITEMS)
     assert find_contamination(documents(spark, []), frame(spark, [(1, "a")], ITEMS)).isEmpty()

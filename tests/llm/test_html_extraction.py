@@ -35,6 +35,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{SECOND}<tr><td>All rights reserved</table>",
     "in a form": f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>Imprint</footer></form>",
     "article header": f"<article><header>{STORY.replace('</h1>', '</h1></header>')}</article>",
+    "no headline": f"""<div class="page with-sidebar">{MENU}<div class="post-body">
+        {STORY.replace("h1", "h2")}</div><div class="sidebar"><p>{OTHER}</p></div></div>""",
     "bare": STORY,
 }
 
