@@ -39,6 +39,16 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, resolved = _resolve(spark, path)
+    stream = system.open(resolved)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target`` on the same file system, creating the target's parent."""
     system, origin = _resolve(spark, source)

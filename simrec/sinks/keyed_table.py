@@ -1,35 +1,32 @@
 """Upserts and deletes on plain Parquet, for tables that change a little at a time."""
 
-import re
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from simrec import files
-from simrec.operators.joins import join_lookup
+from simrec.errors import require_positive
+from simrec.operators.joins import Lookup
 from simrec.runtime import small_table, unique_name
 
-_COMMITTED_MARKER = "_COMMITTED"
-_VERSION_FOLDER = re.compile(r"(?P<number>\d+)_(?P<kind>changes|snapshot)_\w+")
+BUCKETS = 16
 
-
-class _Version(NamedTuple):
-    number: int
-    is_snapshot: bool
-    path: str
+_BUCKET_COLUMN = "key_bucket"
+_COMMITS = "_commits"
 
 
 class KeyedTable:
-    """A table with one row per key, stored as numbered versions.
+    """A table with one row per key, stored as numbered versions of hash buckets.
+
+    An upsert writes only the changed rows, and readers take each key's newest row. A bucket that
+    has changed ``snapshot_every`` times is written anew, which bounds what they read; no other
+    bucket is touched. A version counts once its commit file, which lists each bucket's folders,
+    is in place. Nothing is ever deleted here; unlisted folders can be left to a retention rule.
 
-    A version holds only the changed rows, so an upsert costs as much as its changes; readers take
-    each key's newest row. Every ``snapshot_every``-th version holds the whole table, which bounds
-    what they read. Each is written to a new folder and counts only once it is marked as
-    committed, so readers never see half a version. Nothing is ever deleted here; folders older
-    than the newest snapshot can be left to a retention rule.
+    Choose ``buckets`` so that one is cheap to read. An existing table keeps its number.
     """
 
     def __init__(
@@ -38,24 +35,28 @@ class KeyedTable:
         folder: str,
         columns: str,
         keys: Sequence[str],
+        buckets: int = BUCKETS,
         snapshot_every: int = 16,
     ):
+        require_positive(buckets=buckets, snapshot_every=snapshot_every)
         self.spark, self.folder, self.keys = spark, folder, list(keys)
         self.columns, self.schema = columns, StructType.fromDDL(columns)
-        self.snapshot_every = snapshot_every
+        self.buckets, self.snapshot_every = buckets, snapshot_every
 
     def next_version(self) -> int:
         """The number after that of the newest committed version."""
-        return max((version.number + 1 for version in self._live_versions()), default=0)
+        return max(self._versions(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a version."""
-        return self._newest_rows(self._stored(self._live_versions(before)))
+        return self._newest_rows(self._stored(self._bucket_folders(before)))
 
     def look_up(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, but only for the keys in ``rows``; the others are not even shuffled."""
-        stored, wanted = self._stored(self._live_versions(before)), rows.select(*self.keys)
-        return self._newest_rows(join_lookup(stored, wanted, self.keys, "left_semi"))
+        """Like ``read``, but for the keys in ``rows``; only their buckets are opened."""
+        folders, wanted = self._bucket_folders(before), Lookup(rows.select(*self.keys).distinct())
+        buckets = wanted.table.agg(F.collect_set(self._bucket(len(folders)))).first()[0]
+        stored = self._stored(folders[bucket] for bucket in buckets)
+        return self._newest_rows(wanted.join(stored, self.keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, version: int, deletes: DataFrame | None = None) -> None:
         """Store ``rows`` and remove the keys in ``deletes``; no key may occur twice among them.
@@ -72,39 +73,58 @@ class KeyedTable:
         changes = self._stamp(rows, version, deleted=False)
         if deletes is not None:
             changes = changes.unionByName(self._stamp(deletes.select(*self.keys), version, True))
-        earlier = self._live_versions(before=version)
-        kind = "snapshot" if len(earlier) >= self.snapshot_every else "changes"
-        if kind == "snapshot":
-            merged = self._newest_rows(self._stored(earlier).unionByName(changes))
-            changes = self._stamp(merged, version, deleted=False)
-
-        path = f"{self.folder}/{version:012d}_{unique_name(kind)}"
-        changes.write.parquet(path)
-        if version >= expected:
-            files.write_text(self.spark, f"{path}/{_COMMITTED_MARKER}")
+        folders = self._bucket_folders(before=version)
+        for bucket, written in self._write(changes, f"{version:012d}_changes", len(folders)):
+            folders[bucket].append(written)
+        if version < expected:
+            return
+
+        if due := [paths for paths in folders if len(paths) > self.snapshot_every]:
+            merged = self._stamp(self._newest_rows(self._stored(due)), version, deleted=False)
+            folders = [paths if len(paths) <= self.snapshot_every else [] for paths in folders]
+            for bucket, written in self._write(merged, f"{version:012d}_snapshot", len(folders)):
+                folders[bucket].append(written)
+        draft = f"{self.folder}/{_COMMITS}/{unique_name('draft')}"
+        files.write_text(self.spark, draft, json.dumps(folders))
+        files.move(self.spark, draft, self._commit_file(version))
+
+    def _bucket(self, buckets: int) -> Column:
+        key = (F.col(name).cast(self.schema[name].dataType) for name in self.keys)
+        return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+    def _write(self, rows: DataFrame, label: str, buckets: int) -> list[tuple[int, str]]:
+        """Write a new folder, and return the buckets in it with their relative paths."""
+        name = unique_name(label)
+        dealt = rows.withColumn(_BUCKET_COLUMN, self._bucket(buckets))
+        writer = dealt.hint("rebalance", _BUCKET_COLUMN).write.partitionBy(_BUCKET_COLUMN)
+        writer.parquet(f"{self.folder}/{name}")
+        parts = files.children(self.spark, f"{self.folder}/{name}")
+        return [(int(part.split("=")[1]), f"{name}/{part}") for part in parts if "=" in part]
 
     def _stamp(self, rows: DataFrame, version: int, deleted: bool) -> DataFrame:
         stamp = {"_version": F.lit(version).cast("long"), "_deleted": F.lit(deleted)}
         return rows.to(self.schema).withColumns(stamp)
 
-    def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """The committed versions from the newest back to the newest snapshot."""
-        live = []
-        for name in reversed(files.children(self.spark, self.folder)):
-            parts, path = _VERSION_FOLDER.fullmatch(name), f"{self.folder}/{name}"
-            if not parts or (before is not None and int(parts["number"]) >= before):
-                continue
-            if files.exists(self.spark, f"{path}/{_COMMITTED_MARKER}"):
-                live.append(_Version(int(parts["number"]), parts["kind"] == "snapshot", path))
-                if live[-1].is_snapshot:
-                    break
-        return live
-
-    def _stored(self, versions: list[_Version]) -> DataFrame:
+    def _commit_file(self, version: int) -> str:
+        return f"{self.folder}/{_COMMITS}/{version:012d}"
+
+    def _versions(self) -> list[int]:
+        names = files.children(self.spark, f"{self.folder}/{_COMMITS}")
+        return [int(name) for name in names if name.isdigit()]
+
+    def _bucket_folders(self, before: int | None) -> list[list[str]]:
+        """For each bucket, the folders that make it up in the newest version ``before`` one."""
+        earlier = [version for version in self._versions() if before is None or version < before]
+        if not earlier:
+            return [[] for _ in range(self.buckets)]
+        return json.loads(files.read_text(self.spark, self._commit_file(max(earlier))))
+
+    def _stored(self, buckets: Iterable[list[str]]) -> DataFrame:
         schema = f"{self.columns}, _version bigint, _deleted boolean"
-        if not versions:
+        paths = [f"{self.folder}/{path}" for folders in buckets for path in folders]
+        if not paths:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _newest_rows(self, stored: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]

@@ -12,13 +12,13 @@ from simrec.functions.days import DAY_COLUMN, DAYS_BACK
 from simrec.operators.behavior import device_actions
 from simrec.operators.rolling import in_rolling_ranges
 from simrec.operators.vocabulary import MIN_COUNT
-from simrec.sinks.keyed_table import KeyedTable
+from simrec.sinks.keyed_table import BUCKETS, KeyedTable
 
 
-def vocabulary_table(spark: SparkSession, folder: str) -> KeyedTable:
+def vocabulary_table(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> KeyedTable:
     """The table that ``track_vocabulary`` maintains."""
     schema = "pak_id string, cnt bigint, first_day bigint, last_day bigint"
-    return KeyedTable(spark, folder, schema, ["pak_id"])
+    return KeyedTable(spark, folder, schema, ["pak_id"], buckets)
 
 
 def track_vocabulary(
@@ -34,10 +34,10 @@ def track_vocabulary(
     return _upsert_frequent(counts, table, min_count)
 
 
-def rolling_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
+def rolling_counts_table(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> KeyedTable:
     """The table that ``track_rolling_counts`` maintains."""
     schema = "end_day bigint, pak_id string, cnt bigint"
-    return KeyedTable(spark, folder, schema, ["end_day", "pak_id"])
+    return KeyedTable(spark, folder, schema, ["end_day", "pak_id"], buckets)
 
 
 def track_rolling_counts(

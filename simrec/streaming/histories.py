@@ -8,13 +8,13 @@ from simrec.operators.behavior import device_actions
 from simrec.operators.histories import SENTENCE_LENGTH
 from simrec.operators.ranking import top_per_group
 from simrec.runtime import checkpoint
-from simrec.sinks.keyed_table import KeyedTable
+from simrec.sinks.keyed_table import BUCKETS, KeyedTable
 
 
-def recent_histories_table(spark: SparkSession, folder: str) -> KeyedTable:
+def recent_histories_table(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> KeyedTable:
     """The table that ``track_recent_histories`` maintains."""
     schema = "user_id string, installs bigint, recent array<struct<event_time:string,item:string>>"
-    return KeyedTable(spark, folder, schema, ["user_id"])
+    return KeyedTable(spark, folder, schema, ["user_id"], buckets)
 
 
 def track_recent_histories(

@@ -9,13 +9,13 @@ from simrec.operators.catalog import latest_descriptions
 from simrec.operators.keywords import KEYWORD_COUNT, extract_keywords
 from simrec.operators.word_graph import noun_documents
 from simrec.runtime import checkpoint
-from simrec.sinks.keyed_table import KeyedTable
+from simrec.sinks.keyed_table import BUCKETS, KeyedTable
 
 
-def keywords_table(spark: SparkSession, folder: str) -> KeyedTable:
+def keywords_table(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> KeyedTable:
     """The table that ``track_keywords`` maintains."""
     schema = "pak_id string, doc_id bigint, keywords array<string>"
-    return KeyedTable(spark, folder, schema, ["pak_id"])
+    return KeyedTable(spark, folder, schema, ["pak_id"], buckets)
 
 
 def track_keywords(

@@ -7,15 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from simrec.operators.embeddings import usable_vectors
 from simrec.operators.neighbors import LIST_LENGTH, nearest_neighbors, rank_neighbors, with_lists
 from simrec.runtime import checkpoint
-from simrec.sinks.keyed_table import KeyedTable
+from simrec.sinks.keyed_table import BUCKETS, KeyedTable
 from simrec.sources.schemas import IMPORTED_VECTOR_SIZE
 
 
-def neighbors_table(spark: SparkSession, folder: str) -> KeyedTable:
+def neighbors_table(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> KeyedTable:
     """The table that ``track_neighbors`` maintains."""
     entry = "struct<neighbor:string,cosine:double>"
     schema = f"item string, vector array<float>, neighbors array<{entry}>"
-    return KeyedTable(spark, folder, schema, ["item"])
+    return KeyedTable(spark, folder, schema, ["item"], buckets)
 
 
 def list_entries(lists: DataFrame) -> DataFrame:
@@ -33,25 +33,24 @@ def track_neighbors(
     """Keep the ``count`` nearest neighbours of every package that arrived with a usable vector.
 
     New items are compared with all items, known ones only with the new: their stored lists stand
-    for every earlier comparison. An item keeps its first vector if it is delivered again.
+    for every earlier comparison. Only a list whose last entry a new item reaches is ranked again.
+    An item keeps its first vector if it is delivered again.
     """
 
     def update(batch: DataFrame, version: int) -> None:
-        arrived = batch.groupBy("item").agg(F.min("vector").alias("arrived"))
-        joined = table.read(before=version).join(arrived, "item", "full")
-        vector = F.coalesce("vector", "arrived").alias("vector")
-        items = checkpoint(joined.select("item", vector, "neighbors"))
-        new, known = items.where("neighbors IS NULL"), items.where("neighbors IS NOT NULL")
+        arrived = checkpoint(batch.groupBy("item").agg(F.min("vector").alias("vector")))
+        new = checkpoint(arrived.join(table.look_up(arrived, version), "item", "left_anti"))
+        known = table.read(before=version)
+        everything = known.drop("neighbors").unionByName(new)
 
         to_beat = F.get("neighbors", count - 1)["cosine"]
-        contenders = (
-            nearest_neighbors(items, size, count, queries=new)
-            .unionByName(nearest_neighbors(new, size, count, queries=known, floor=to_beat))
-            .unionByName(list_entries(known))
-        )
-        before = items.withColumnRenamed("neighbors", "before")
-        revised = with_lists(before, rank_neighbors(contenders, count))
-        table.upsert(revised.where("NOT before <=> neighbors"), version)
+        of_known = nearest_neighbors(new, size, count, queries=known, floor=to_beat)
+        of_new = nearest_neighbors(everything, size, count, queries=new)
+        contenders = checkpoint(of_known.unionByName(of_new))
+        challenged = checkpoint(table.look_up(contenders, version))
+        ranked = rank_neighbors(contenders.unionByName(list_entries(challenged)), count)
+        before = challenged.withColumnRenamed("neighbors", "before").unionByName(new, True)
+        table.upsert(with_lists(before, ranked).where("NOT before <=> neighbors"), version)
 
     vectors = package_vectors.withColumnRenamed("pak_id", "item")
     return usable_vectors(vectors, size).writeStream.foreachBatch(update)

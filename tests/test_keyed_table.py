@@ -10,7 +10,7 @@ SCHEMA = "key string, value int"
 
 
 def test_the_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=2, snapshot_every=2)
     draw, expected = random.Random(6), {}
     for version in range(6):
         before = dict(expected)
@@ -23,14 +23,26 @@ def test_the_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
         assert_rows(table.read(), expected.items())
         assert_rows(table.read(before=version), before.items())
 
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2 * 2
     assert_rows(table.look_up(frame(spark, zip([*changed, deleted]), SCHEMA)), rows.items())
 
 
+def test_one_key_reads_and_rewrites_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=1)
+    table.upsert(frame(spark, [(str(number), 0) for number in range(200)], SCHEMA), 0)
+    before, change = set(table.read().inputFiles()), frame(spark, [("7", 1)], SCHEMA)
+    assert len(before) == 16 and len(table.look_up(change).inputFiles()) == 1
+
+    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=3, snapshot_every=1)
+    reopened.upsert(change, 1)
+    assert len(before & set(table.read().inputFiles())) == 15
+    assert_rows(table.read(), [(str(number), int(number == 7)) for number in range(200)])
+
+
 def test_only_the_first_committed_attempt_at_a_version_counts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(frame(spark, [("interrupted", 0)], SCHEMA), 0)
-    next(tmp_path.glob("*/_COMMITTED")).unlink()
+    next(tmp_path.glob("_commits/0*")).unlink()
     assert_rows(table.read(), [])
 
     table.upsert(frame(spark, [("a", 1)], SCHEMA), 0)
@@ -53,8 +65,8 @@ def test_refreshing_writes_only_differences_and_then_nothing(spark, tmp_path):
     actions = refresh_serving_table(table, today).select("items", "action")
     assert_rows(actions, [("a", "keep"), ("b", "update"), ("c", "delete"), ("d", "insert")])
     assert_rows(table.read(), today.collect())
-    written = sorted(tmp_path.iterdir())
+    written = sorted(tmp_path.glob("0*"))
     assert spark.read.parquet(str(written[-1])).count() == 3
 
     assert_rows(refresh_serving_table(table, today).select("action"), [("keep",)] * 3)
-    assert sorted(tmp_path.iterdir()) == written
+    assert sorted(tmp_path.glob("0*")) == written
