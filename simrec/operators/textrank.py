@@ -81,7 +81,7 @@ def _rank_large_graphs(links: DataFrame, key: str, settings: RankSettings) -> Da
     degree = F.count("dst").alias("degree")
     words = stage(links.groupBy(key, F.col("src").alias("word")).agg(degree))
     bases = words.groupBy(key).agg(((1 - settings.damping) / F.count("*")).alias("base"))
-    scores = words.join(Lookup(bases), key).withColumn("score", F.lit(1.0))
+    scores = Lookup(bases).join(words, [key]).withColumn("score", F.lit(1.0))
     outgoing = links.where("dst IS NOT NULL").withColumnRenamed("src", "word")
     # Cached by the join key, the links stay in place and only scores are shuffled.
     outgoing = spread(outgoing, key, "word").sortWithinPartitions(key, "word").persist()
