@@ -32,7 +32,7 @@ class Histories:
     """The histories identified by ``keys``.
 
     Each row of ``runs`` holds consecutive ``items`` of one history, the position at which they
-    ``start``, the ``previous`` item (null at the start) and whether they are ``at_edge`` of a page.
+    ``start``, the ``previous`` item (null at first) and whether they are ``at_edge`` of a page.
     """
 
     runs: DataFrame

@@ -5,7 +5,7 @@ the distinct words of a title. They are partitioned by ``doc_id`` once; building
 ranking their graphs then needs no further shuffle.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,13 +23,21 @@ TITLE_WEIGHT = 10.0
 
 
 def noun_documents(
-    descriptions: DataFrame, *, title: str | None = None, by_sentence: bool = False
+    descriptions: DataFrame,
+    *,
+    title: str | None = None,
+    by_sentence: bool = False,
+    keep: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Documents from tagged descriptions (doc_id, pos_text), titled by the column ``title``."""
+    """Documents from tagged descriptions (doc_id, pos_text), with the further columns ``keep``.
+
+    They are titled by the column ``title``, if one is named.
+    """
     text = F.col("pos_text")
     nouns = tagged_text.nouns_by_sentence(text) if by_sentence else F.array(tagged_text.nouns(text))
     title_words = F.array_distinct(tagged_text.pieces(F.col(title) if title else F.lit("")))
-    return descriptions.select("doc_id", nouns.alias("sentences"), title_words.alias("title"))
+    parsed = [nouns.alias("sentences"), title_words.alias("title")]
+    return descriptions.select("doc_id", *parsed, *keep)
 
 
 def document_frequencies(documents: DataFrame) -> DataFrame:

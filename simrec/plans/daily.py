@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.errors import require_choice, require_positive
+from simrec.errors import require_choice, require_positive, require_share
 from simrec.functions.days import DAY_COLUMN, DAYS_BACK, DayRange, rolling_range, shift_day
 from simrec.functions.log_rules import SEGMENTS
+from simrec.operators.approximate import approximate_neighbors
 from simrec.operators.behavior import device_installs, store_installs, store_page_updates
 from simrec.operators.neighbors import LIST_LENGTH, nearest_neighbors
 from simrec.operators.published_lists import plain_lists
@@ -25,17 +26,21 @@ class DailySettings:
     """What the daily job learns from and how long its lists are.
 
     The ``external`` behaviour reads all device history; the marketplace behaviours ``install``
-    and ``update`` read yesterday and the ``days_back`` days before it.
+    and ``update`` read yesterday and the ``days_back`` days before it. The search is exact unless
+    a ``recall`` is given, which pays for catalogues of several hundred thousand items.
     """
 
     behavior: str
     days_back: int = DAYS_BACK
     training: TrainingSettings = TrainingSettings()
     list_length: int = LIST_LENGTH
+    recall: float | None = None
 
     def __post_init__(self):
         require_choice("behavior", self.behavior, BEHAVIORS)
         require_positive(list_length=self.list_length)
+        if self.recall is not None:
+            require_share(recall=self.recall)
         if self.days_back < 0:
             raise ValueError(f"days_back must not be negative, but is {self.days_back}")
 
@@ -44,6 +49,13 @@ class DailySettings:
         days = rolling_range(run_day, self.days_back)
         return DayRange(None, days.last) if self.behavior == "external" else days
 
+    def neighbors(self, model: DataFrame) -> DataFrame:
+        """(item, rank, neighbor, cosine) for one segment's model."""
+        if self.recall is None:
+            return nearest_neighbors(model, self.training.vector_size, self.list_length)
+        size, seed = self.training.vector_size, self.training.seed
+        return approximate_neighbors(model, size, self.list_length, self.recall, seed)
+
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -54,7 +66,10 @@ class DailyRun:
     lists: DataFrame
 
     def diagnostics(self) -> DataFrame:
-        """Per segment: the items seen and trained, the events trained on and the rows written."""
+        """Per segment: the items seen and trained, the events trained on and the rows written.
+
+        Publishing has checked the total of the rows written against the stored files.
+        """
         seen = self.events.groupBy("segment").agg(F.count_distinct("item").alias("distinct_items"))
         trained = self.models.groupBy("segment").agg(
             F.count("vector").alias("trained_items"), F.sum("cnt").alias("training_events")
@@ -102,8 +117,7 @@ def _publish_day(
 
     def build(segment: str) -> tuple[DataFrame, ...]:
         model = train_on_events(events.where(F.col("segment") == segment), settings.training)
-        neighbors = nearest_neighbors(model, settings.training.vector_size, settings.list_length)
-        results = (model, plain_lists(model, neighbors))
+        results = (model, plain_lists(model, settings.neighbors(model)))
         return tuple(rows.select(F.lit(segment).alias("segment"), "*") for rows in results)
 
     built = map_concurrently(warehouse.spark, build, SEGMENTS)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from simrec.errors import require_choice
 from simrec.functions.log_rules import SEGMENTS
 from simrec.functions.vectors import is_well_formed
-from simrec.operators.catalog import category_members, segment_members
+from simrec.operators.catalog import category_members, segment_members, with_one_name
 from simrec.operators.embeddings import usable_vectors
+from simrec.operators.joins import join_lookup
 from simrec.operators.keywords import content_vectors, extract_keywords
 from simrec.operators.neighbors import LIST_LENGTH, nearest_neighbors
 from simrec.operators.published_lists import plain_lists, scored_lists
@@ -86,6 +87,25 @@ def publish_scored(
     return table.read()
 
 
+def export_named_lists(
+    warehouse: Warehouse, day: int, output: Output, list_length: int = LIST_LENGTH
+) -> DayTable:
+    """Publish scored lists that show app names, for every package that has a name on ``day``.
+
+    Packages of the same name do not list each other. The returned table's ``hive_statements``
+    declare it to readers outside Spark.
+    """
+    table = DayTable(warehouse.spark, output, SCORED_LAYOUT)
+    catalog = warehouse.snapshot("app_catalog", day)
+    named = with_one_name(warehouse.table("package_vectors"), catalog)
+    packages = named.where("app_name IS NOT NULL").toDF("item", "vector", "name")
+    packages = with_row_index(packages, ["item"], "id")
+    nearest = nearest_neighbors(packages, IMPORTED_VECTOR_SIZE, list_length, differ_in="name")
+    shown = join_lookup(nearest, packages.selectExpr("item AS neighbor", "name"), ["neighbor"])
+    table.publish(scored_lists(packages, shown.withColumn("neighbor", F.col("name"))), day)
+    return table
+
+
 def publish_segments(
     warehouse: Warehouse,
     day: int,

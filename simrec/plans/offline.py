@@ -1,6 +1,9 @@
-"""The offline job: one model from one source, published as scored lists."""
+"""The offline job: one model from one source, published as scored lists.
 
-from pyspark.sql import DataFrame
+It runs in one go, or as two runs with a saved model between them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
@@ -11,6 +14,7 @@ from simrec.operators.published_lists import scored_lists
 from simrec.operators.skipgram import TrainingSettings, train_on_events
 from simrec.runtime import stage
 from simrec.sinks.day_table import SCORED_LAYOUT, DayTable, Output
+from simrec.sinks.vector_model import load_trained, require_new_folder, save_trained
 from simrec.sources.warehouse import Warehouse
 
 
@@ -30,16 +34,58 @@ def run_offline(
     candidates. The lists replace ``publish_day``, by default the last of ``days``. Returns that
     day as stored: (id, app_package, sim_apps, stat_date), where ``id`` ranks items by frequency.
     """
-    require_positive(list_length=list_length, most_used=most_used)
-    day = publish_day or days.last
-    as_date(day)
-    table = DayTable(warehouse.spark, output, SCORED_LAYOUT)
+    lists = _Publication(warehouse.spark, publish_day or days.last, output, list_length, most_used)
+    return lists.publish(_train(warehouse, source, days, training), training.vector_size)
+
+
+def train_offline_model(
+    warehouse: Warehouse,
+    source: str,
+    days: DayRange,
+    folder: str,
+    training: TrainingSettings = TrainingSettings(),
+) -> None:
+    """Learn as ``run_offline`` does, and save the model with its summary in a new ``folder``."""
+    require_new_folder(warehouse.spark, folder)
+    save_trained(_train(warehouse, source, days, training), folder, training.vector_size)
+
+
+def publish_saved_model(
+    spark: SparkSession,
+    folder: str,
+    day: int,
+    output: Output,
+    list_length: int = LIST_LENGTH,
+    most_used: int | None = None,
+) -> DataFrame:
+    """Publish and return ``day`` as ``run_offline`` does, reading nothing but a saved model."""
+    lists = _Publication(spark, day, output, list_length, most_used)
+    model = load_trained(spark, folder)
+    return lists.publish(model.vectors, model.vector_size)
+
+
+def _train(
+    warehouse: Warehouse, source: str, days: DayRange, training: TrainingSettings
+) -> DataFrame:
     events = source_events(warehouse, source, days).select("user_id", "item", "event_time")
+    return train_on_events(stage(events), training)
+
+
+class _Publication:
+    """Where lists go and how long they are, checked before any costly work."""
+
+    def __init__(
+        self, spark: SparkSession, day: int, output: Output, length: int, most_used: int | None
+    ):
+        require_positive(list_length=length, most_used=most_used)
+        as_date(day)
+        self.table = DayTable(spark, output, SCORED_LAYOUT)
+        self.day, self.length, self.most_used = day, length, most_used
 
-    model = train_on_events(stage(events), training)
-    leaders = None if most_used is None else model.where(F.col("idx") < most_used)
-    neighbors = nearest_neighbors(model, training.vector_size, list_length, queries=leaders)
-    listed = model if leaders is None else leaders
-    items = listed.selectExpr("item", "idx AS id", "item AS name")
-    table.publish(scored_lists(items, neighbors), day)
-    return table.read(day)
+    def publish(self, model: DataFrame, size: int) -> DataFrame:
+        leaders = None if self.most_used is None else model.where(F.col("idx") < self.most_used)
+        neighbors = nearest_neighbors(model, size, self.length, queries=leaders)
+        listed = model if leaders is None else leaders
+        items = listed.selectExpr("item", "idx AS id", "item AS name")
+        self.table.publish(scored_lists(items, neighbors), self.day)
+        return self.table.read(self.day)

@@ -3,16 +3,19 @@
 from simrec.queries.standard_sql import IS_USABLE, VECTOR_SUM, WELL_FORMED_WORDS, nearest
 from simrec.queries.text_sql import DESCRIPTION_NAMES, WEIGHED_LINKS, WORD_COUNTS, word_graphs
 
-# Turns ``vertices`` (graph, word) and ``arcs`` (graph, src, dst, weight) into ``scores``.
-_ITERATION = """
+
+def _iteration(damping: float = 0.85, rounds: int = 20) -> str:
+    """Turns ``vertices`` (graph, word) and ``arcs`` (graph, src, dst, weight) into ``scores``."""
+    return f"""
     trail AS (
-        SELECT graph, word, 0.15::DOUBLE / count(*) OVER (PARTITION BY graph) AS base,
+        SELECT graph, word, (1 - {damping})::DOUBLE / count(*) OVER (PARTITION BY graph) AS base,
                1::DOUBLE AS score, 0 AS iterations, true AS moving
         FROM vertices
         UNION ALL
         SELECT graph, word, base, updated, iterations + 1,
-               max(abs(updated - score)) OVER (PARTITION BY graph) > 0.0001 AND iterations < 19
-        FROM (SELECT trail.*, base + 0.85 * coalesce(inflow, 0) AS updated
+               max(abs(updated - score)) OVER (PARTITION BY graph) > 0.0001
+               AND iterations < {rounds - 1}
+        FROM (SELECT trail.*, base + {damping} * coalesce(inflow, 0) AS updated
               FROM trail LEFT JOIN (
                   SELECT arcs.graph, dst AS word, sum(score * weight) AS inflow
                   FROM trail JOIN arcs ON arcs.graph = trail.graph AND src = trail.word
@@ -21,12 +24,12 @@ _ITERATION = """
     scores AS (SELECT graph, word, score, iterations FROM trail WHERE NOT moving)"""
 
 
-def _document_scores(weight: str = "w_uniform", **graph_options: bool) -> str:
+def _document_scores(weight: str = "w_uniform", ranking: tuple = (), **graph_options) -> str:
     return f"""
     WITH RECURSIVE {word_graphs(**graph_options)}, {WEIGHED_LINKS},
     vertices AS (SELECT doc_id AS graph, word FROM nodes),
     arcs AS MATERIALIZED (SELECT doc_id AS graph, src, dst, {weight} AS weight FROM weighed),
-    {_ITERATION}"""
+    {_iteration(*ranking)}"""
 
 
 def _best(key: str = "doc_id", count: int = 4) -> str:
@@ -37,6 +40,41 @@ def _best(key: str = "doc_id", count: int = 4) -> str:
     FROM scores QUALIFY rank <= {count}"""
 
 
+def _content_vectors(keywords: str) -> str:
+    return f"""
+    SELECT doc_id, count(vector)::INT AS used, {VECTOR_SUM} AS vector
+    FROM app_descriptions LEFT JOIN ({keywords}) USING (doc_id)
+    LEFT JOIN {WELL_FORMED_WORDS} ON item = word GROUP BY doc_id"""
+
+
+def _content_neighbors(keywords: str) -> str:
+    return f"""
+    WITH named AS MATERIALIZED (
+        SELECT doc_id AS item, name, vector
+        FROM ({_content_vectors(keywords)}) JOIN {DESCRIPTION_NAMES} USING (doc_id)
+        WHERE {IS_USABLE})
+    SELECT found.item AS doc_id, rank, neighbor AS neighbor_doc_id, named.name AS neighbor_name,
+           cosine
+    FROM {nearest("named", "named", "a.name <> b.name")} found
+    JOIN named ON named.item = neighbor"""
+
+
+def _ranker_result(setting: int, window: int, damping: float, rounds: int, idf: float) -> str:
+    weight = f"(1 - {idf}) * w_uniform + {idf} * w_idf"
+    keywords = _document_scores(weight, (damping, rounds), window=window) + _best()
+    return f"""(
+    WITH chosen AS MATERIALIZED ({keywords})
+    SELECT {setting} AS setting, {window} AS window_size, {damping}::DOUBLE AS damping,
+           {rounds} AS max_rounds, {idf}::DOUBLE AS idf_share,
+           (SELECT count(*) FROM standard JOIN (
+                SELECT doc_id, list(word ORDER BY word) AS own FROM chosen GROUP BY doc_id)
+            USING (doc_id) WHERE own <> words) AS changed,
+           count(*) AS listed,
+           count(*) FILTER (list_has_any(a.categories, b.categories)) AS same_category
+    FROM ({_content_neighbors("FROM chosen")}) pairs
+    JOIN filed a USING (doc_id) JOIN filed b ON b.doc_id = neighbor_doc_id)"""
+
+
 TEXTRANK_SCORES = f"""{_document_scores()}
 SELECT graph AS doc_id, word, score, iterations AS rounds FROM scores"""
 
@@ -61,23 +99,29 @@ vertices AS (SELECT DISTINCT graph, word FROM nodes JOIN filed USING (doc_id)),
 arcs AS MATERIALIZED (
     SELECT *, 1 / count(*) OVER (PARTITION BY graph, src) AS weight
     FROM (SELECT DISTINCT graph, src, dst FROM links JOIN filed USING (doc_id))),
-{_ITERATION}
+{_iteration()}
 {_best("app_category_id", 20)}"""
 
-KEYWORD_ITEM_VECTORS = f"""
-SELECT doc_id, count(vector)::INT AS used, {VECTOR_SUM} AS vector
-FROM app_descriptions LEFT JOIN ({TEXTRANK_KEYWORDS}) USING (doc_id)
-LEFT JOIN {WELL_FORMED_WORDS} ON item = word GROUP BY doc_id"""
+KEYWORD_ITEM_VECTORS = _content_vectors(TEXTRANK_KEYWORDS)
 
-CONTENT_NEIGHBORS_IMPORTED_WORDS = f"""
-WITH named AS MATERIALIZED (
-    SELECT doc_id AS item, name, vector
-    FROM ({KEYWORD_ITEM_VECTORS}) JOIN {DESCRIPTION_NAMES} USING (doc_id) WHERE {IS_USABLE})
-SELECT found.item AS doc_id, rank, neighbor AS neighbor_doc_id, named.name AS neighbor_name, cosine
-FROM {nearest("named", "named", "a.name <> b.name")} found JOIN named ON named.item = neighbor"""
+CONTENT_NEIGHBORS_IMPORTED_WORDS = _content_neighbors(TEXTRANK_KEYWORDS)
 
 KEYWORD_VECTOR_COVERAGE = f"""
 SELECT word, count(*) AS descriptions, cnt AS occurrences, cnt >= 5 AS trainable,
        item IS NOT NULL AS imported
 FROM ({TEXTRANK_KEYWORDS}) JOIN {WORD_COUNTS} USING (word)
 LEFT JOIN {WELL_FORMED_WORDS} ON item = word GROUP BY ALL"""
+
+RANKER_SETTINGS_SEARCH = f"""
+WITH filed AS MATERIALIZED (
+    SELECT doc_id, list(app_category_id) AS categories
+    FROM app_descriptions JOIN app_catalog USING (pak_id)
+    WHERE stat_date = 20170525 GROUP BY doc_id HAVING count(app_name) > 0),
+standard AS MATERIALIZED (
+    SELECT doc_id, list(word ORDER BY word) AS words
+    FROM ({TEXTRANK_KEYWORDS}) JOIN filed USING (doc_id) GROUP BY doc_id)
+SELECT *, same_category / nullif(listed, 0) AS agreement,
+       row_number() OVER (ORDER BY same_category DESC, setting) = 1 AS best
+FROM ({_ranker_result(1, 5, 0.85, 20, 0)} UNION ALL {_ranker_result(2, 3, 0.85, 20, 0)} UNION ALL
+      {_ranker_result(3, 5, 0.7, 20, 0)} UNION ALL {_ranker_result(4, 5, 0.85, 100, 0)} UNION ALL
+      {_ranker_result(5, 5, 0.85, 20, 0.5)})"""

@@ -28,6 +28,13 @@ def publish_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return imported.publish_scored(Warehouse(spark, data_dir), DAY, output)
 
 
+def text_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export scored lists by app name as plain text; each row comes back with its stored line."""
+    output = new_output(spark, "named_lists")
+    table = imported.export_named_lists(Warehouse(spark, data_dir), DAY, output)
+    return table.read(DAY, with_lines=True).drop(DAY_COLUMN)
+
+
 def publish_plain_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the app and game lists from the imported vectors as one day of a text table."""
     output = new_output(spark, "plain_lists")

@@ -3,6 +3,8 @@
 from simrec.queries.standard_sql import (
     IS_WELL_FORMED,
     PACKAGE_NEIGHBORS,
+    USABLE_PACKAGES,
+    nearest,
     segment_members,
     segment_neighbors,
 )
@@ -16,6 +18,11 @@ def _plain_lists(day: int, count: int = 10) -> str:
     GROUP BY segment, item)"""
 
 
+def _escaped(text: str) -> str:
+    delimiters = rf"replace(replace({text}, '\', '\\'), chr(1), '\' || chr(1))"
+    return rf"replace(replace({delimiters}, chr(10), '\n'), chr(13), '\r')"
+
+
 LOAD_LOG_BY_DAY = """
 SELECT stat_date, event_name, count(*) AS events, count(DISTINCT umid) AS users,
        count(misc_map['appid']) AS with_appid
@@ -47,3 +54,18 @@ USING (segment, items)"""
 VECTOR_MODEL_SAVE_LOAD = f"""
 SELECT pak_id AS word, vector, 32 AS vector_size, count(*) OVER () AS num_words
 FROM package_vectors WHERE {IS_WELL_FORMED}"""
+
+TEXT_TABLE_EXPORT = f"""
+WITH names AS (
+    SELECT pak_id AS item, min(app_name) AS name
+    FROM app_catalog JOIN package_vectors USING (pak_id)
+    WHERE stat_date = 20170601 AND app_name IS NOT NULL GROUP BY pak_id),
+named AS (SELECT * FROM {USABLE_PACKAGES} JOIN names USING (item)),
+entries AS (
+    SELECT found.item, rank, round(cosine, 6) AS score,
+           printf('%s:%.6f, ', names.name, if(score = 0, 0, score)) AS entry
+    FROM {nearest("named", "named", "a.name <> b.name")} found JOIN names ON names.item = neighbor)
+SELECT *, concat_ws(chr(1), id, {_escaped("app_package")}, {_escaped("sim_apps")}) AS line
+FROM (SELECT row_number() OVER (ORDER BY item) - 1 AS id, name AS app_package,
+             coalesce(string_agg(entry, '' ORDER BY rank), '') AS sim_apps
+      FROM names LEFT JOIN entries USING (item) GROUP BY item, name)"""

@@ -18,7 +18,7 @@ DESCRIPTION_NAMES = """(
     WHERE stat_date = 20170525 AND app_name IS NOT NULL GROUP BY doc_id)"""
 
 
-def word_graphs(*, titled: bool = False, by_sentence: bool = False) -> str:
+def word_graphs(*, titled: bool = False, by_sentence: bool = False, window: int = 5) -> str:
     """Common table expressions ``nodes`` (doc_id, word) and ``links`` (doc_id, src, dst)."""
     return f"""
     nouns AS (
@@ -33,7 +33,8 @@ def word_graphs(*, titled: bool = False, by_sentence: bool = False) -> str:
     nodes AS (SELECT doc_id, word FROM nouns UNION SELECT doc_id, word FROM titles),
     links AS (
         SELECT doc_id, a.word AS src, b.word AS dst
-        FROM (SELECT doc_id, word, sentence, nth + unnest(range(-4, 5)) AS nth FROM nouns) a
+        FROM (SELECT doc_id, word, sentence, nth + unnest(range({1 - window}, {window})) AS nth
+              FROM nouns) a
         JOIN nouns b USING (doc_id, sentence, nth) WHERE src <> dst
         UNION
         SELECT doc_id, a.word, b.word FROM titles a JOIN titles b USING (doc_id)

@@ -1,14 +1,14 @@
 """Vectors saved as a model folder, in the layout that Spark MLlib's ``Word2VecModel`` reads."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simrec import files
 from simrec.errors import ModelFormatError
-from simrec.functions.vectors import is_well_formed
+from simrec.functions.vectors import component_sum, dot, is_well_formed
 
 # What the metadata of a model folder must say, and the columns of its entries.
 MODEL_CLASS = "org.apache.spark.mllib.feature.Word2VecModel"
@@ -62,3 +62,28 @@ def load_vectors(spark: SparkSession, folder: str) -> VectorModel:
     if fitting != rows:
         raise ModelFormatError(f"{folder} has {rows - fitting} vectors whose size is not {size}")
     return VectorModel(entries.selectExpr("word AS item", "vector"), size, words)
+
+
+def require_new_folder(spark: SparkSession, folder: str) -> None:
+    """Refuse, before a costly training, a folder that already holds something."""
+    if files.children(spark, folder):
+        raise FileExistsError(f"{folder} is not empty; a saved model is never overwritten")
+
+
+def save_trained(model: DataFrame, folder: str, size: int) -> None:
+    """Save a trained model, and beside it a ``summary`` with each item's count, rank and sums."""
+    vector = F.col("vector")
+    sums = {"component_sum": component_sum(vector), "square_sum": dot(vector, vector)}
+    model.withColumns(sums).select("item", "cnt", "idx", *sums).write.parquet(f"{folder}/summary")
+    save_vectors(model, folder, size)
+
+
+def load_trained(spark: SparkSession, folder: str) -> VectorModel:
+    """Like ``load_vectors``, with ``cnt, idx, component_sum, square_sum`` beside each vector."""
+    model = load_vectors(spark, folder)
+    if not files.exists(spark, f"{folder}/summary"):
+        raise ModelFormatError(f"{folder} has no summary of a training")
+    summarized = model.vectors.join(spark.read.parquet(f"{folder}/summary"), "item")
+    if summarized.count() != model.num_words:
+        raise ModelFormatError(f"{folder} has a summary of other items")
+    return replace(model, vectors=summarized)

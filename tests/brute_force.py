@@ -41,7 +41,7 @@ def textrank(links: list[tuple], damping: float, limit: int, tolerance: float) -
 def closeness_lift(
     listed: list[tuple], sequences: Iterable[list], items: set, reach: int = 1
 ) -> float:
-    """How much more often listed pairs stand within ``reach`` than arbitrary pairs."""
+    """How much more often listed pairs stand within ``reach`` than any pairs of their owners."""
     close = {
         frozenset(pair)
         for sequence in sequences
@@ -50,4 +50,6 @@ def closeness_lift(
         if pair[0] != pair[1] and items.issuperset(pair)
     }
     listed_share = sum(frozenset(pair) in close for pair in listed) / len(listed)
-    return listed_share / (len(close) / math.comb(len(items), 2))
+    owners = {item for item, _ in listed}
+    by_chance = sum(len(pair & owners) for pair in close) / (len(owners) * (len(items) - 1))
+    return listed_share / by_chance

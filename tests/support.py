@@ -42,8 +42,8 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the tables in a folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection.execute(statement)
 
 

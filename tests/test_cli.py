@@ -2,7 +2,10 @@ import shutil
 
 import pytest
 
-from simrec.cli import main
+from simrec.cli import commands, main
+from simrec.operators.keywords import KeywordSettings
+from simrec.operators.link_weights import LinkMix
+from simrec.operators.textrank import RankSettings
 from simrec.queries.streams_sql import STREAM_INSTALL_EVENTS, STREAM_ITEM_VOCABULARY
 from simrec.runtime import unique_name
 from simrec.streaming.counts import vocabulary_table
@@ -37,7 +40,7 @@ def test_a_rerun_of_the_daily_job_changes_nothing(run, capsys):
 
 
 def test_backfill(run):
-    table = run("backfill external --first-day 20170530 --last-day 20170601 --max-days 1")
+    table = run("backfill external --first-day 20170530 --max-days 1 --recall 0.9")
     assert {row.stat_date for row in table.collect()} == {20170530}
 
 
@@ -46,6 +49,43 @@ def test_content(run):
     assert table.inputFiles() and all(path.endswith(".parquet") for path in table.inputFiles())
 
 
+def test_content_takes_the_ranker_settings(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(commands, "run_content", lambda *arguments: calls.append(arguments))
+    ranker = "--keyword-window 3 --damping 0.7 --max-iterations 100 --idf 1"
+    main(f"content --catalog-day 20170525 --table lists {ranker}".split(), spark)
+    expected = KeywordSettings(3, mix=LinkMix(uniform=1, idf=1), ranking=RankSettings(0.7, 100))
+    assert calls[0][-1] == expected
+
+
+def test_incremental(run, tmp_path):
+    table = run(f"incremental {tmp_path} --day 20170601")
+    assert {row.segment for row in table.collect()} == {"app", "game"}
+
+
+def test_a_saved_model_is_published_without_the_inputs(spark, tiny_dir, tmp_path):
+    table = unique_name("lists")
+    training = f"train-model outer_store {tmp_path} --last-day 20170601 --data-dir {tiny_dir}"
+    main(training.split(), spark)
+    main(f"publish-model {tmp_path} --table {table} --most-used 3".split(), spark)
+    assert sorted(row.id for row in spark.table(table).collect()) == [0, 1, 2]
+    with pytest.raises(FileExistsError):
+        main(training.split(), spark)
+
+
+def test_new_apps_are_listed_from_saved_words(spark, tiny_dir, tmp_path):
+    model, lists = f"{tmp_path}/words --data-dir {tiny_dir}", f"{tmp_path}/lists"
+    main(f"train-words {model} --catalog-day 20170525 --vector-size 8".split(), spark)
+    days = "--trained-day 20170101 --catalog-day 20170601"
+    main(f"new-apps {model} {days} --output-dir {lists} --list-length 2".split(), spark)
+    assert max(len(row.cosines) for row in spark.read.parquet(lists).collect()) == 2
+
+
+def test_export_prints_the_definition(spark, tiny_dir, capsys):
+    main(f"export --day 20170601 --data-dir {tiny_dir} --table {unique_name('t')}".split(), spark)
+    assert "STORED AS TEXTFILE" in capsys.readouterr().out
+
+
 def test_warm_start(spark, tiny_dir, tmp_path):
     command = ["warm-start", str(tmp_path), "--data-dir", tiny_dir]
     main([*command, "--day", "20170531", "--from-scratch"], spark)

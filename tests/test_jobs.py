@@ -1,4 +1,4 @@
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,39 +12,18 @@ from simrec.plans import daily
 from simrec.plans.offline import run_offline
 from simrec.queries import events_sql, jobs
 from simrec.queries.standard import ALL_HISTORY, RUN_DAY
-from simrec.runtime import unique_name
-from simrec.sinks.day_table import PLAIN_LAYOUT, DayTable, Output
+from simrec.sinks.day_table import PLAIN_LAYOUT, DayTable
 from simrec.sources.warehouse import Warehouse
-from tests import brute_force
+from tests.list_checks import (
+    assert_good_day,
+    assert_good_lists,
+    histories_of,
+    nearest_lists,
+    trained_items,
+)
 from tests.support import assert_matches_sql, assert_rows, parse_scored, run_sql
 
 
-@pytest.fixture
-def output(tmp_path) -> Output:
-    return Output(unique_name("lists"), str(tmp_path / "lists"))
-
-
-def histories_of(data_dir: str, events: str, segment: str) -> list[list[str]]:
-    statement = f"""SELECT list(item ORDER BY event_time, item) FROM ({events})
-                    WHERE segment = '{segment}' GROUP BY user_id"""
-    return [row[0] for row in run_sql(data_dir, statement).fetchall()]
-
-
-def trained_items(histories: list[list[str]]) -> list[str]:
-    counts = Counter(item for history in histories for item in history)
-    return sorted((item for item in counts if counts[item] >= 5), key=lambda i: (-counts[i], i))
-
-
-def assert_good_lists(lists: dict[str, list[str]], histories: list[list[str]]) -> None:
-    items = set(trained_items(histories))
-    for item, listed in lists.items():
-        assert len(set(listed)) == len(listed) == min(10, len(items) - 1)
-        assert set(listed) <= items - {item}
-    if len(items) > 40:
-        pairs = [(item, other) for item, listed in lists.items() for other in listed]
-        assert brute_force.closeness_lift(pairs, histories, items) > 1.25
-
-
 @pytest.mark.parametrize(
     "query, events, segment, published",
     [
@@ -55,9 +34,10 @@ def assert_good_lists(lists: dict[str, list[str]], histories: list[list[str]]) -
         (jobs.offline_similar_most_used, "EXTERNAL_OFFLINE_EVENTS", "app", 100),
     ],
 )
-def test_offline_jobs(spark, small_dir, query, events, segment, published):
-    histories = histories_of(small_dir, getattr(events_sql, events), segment)
-    table = query(spark, small_dir)
+def test_offline_jobs(spark, large_dir, query, events, segment, published):
+    histories = histories_of(large_dir, getattr(events_sql, events), segment)
+    assert len(trained_items(histories)) > 300
+    table = query(spark, large_dir)
     numbered = enumerate(trained_items(histories)[:published])
     assert_rows(table.drop("sim_apps"), [(*entry, 20170601) for entry in numbered])
     lists = {row.app_package: parse_scored(row.sim_apps) for row in table.collect()}
@@ -65,12 +45,6 @@ def test_offline_jobs(spark, small_dir, query, events, segment, published):
     assert (set().union(*lists.values()) <= set(lists)) == (published is None)
 
 
-def nearest_lists(model: list, count: int) -> dict[str, list[str]]:
-    vectors = {row.item: row.vector for row in model}
-    entries = brute_force.nearest(vectors, vectors, count)
-    return {item: [entry[2] for entry in entries if entry[0] == item] for item in vectors}
-
-
 def test_offline_lists_hold_the_nearest_learned_vectors(spark, awkward_dir):
     histories = histories_of(awkward_dir, events_sql.EXTERNAL_OFFLINE_EVENTS, "app")
     rows = jobs.offline_similar_external_apps(spark, awkward_dir).orderBy("id").collect()
@@ -93,15 +67,6 @@ def test_daily_lists_hold_the_nearest_of_each_segments_own_model(spark, awkward_
     assert_rows(DayTable(spark, output, PLAIN_LAYOUT).read(), expected)
 
 
-def assert_good_day(rows: list, data_dir: str, events: str) -> None:
-    for segment in ("app", "game"):
-        histories = histories_of(data_dir, events, segment)
-        lists = [(row["items"], row.simitems) for row in rows if row.segment == segment]
-        assert sorted(item for item, _ in lists) == sorted(trained_items(histories))
-        parsed = {item: text.split(",") if text else [] for item, text in lists}
-        assert_good_lists(parsed, histories)
-
-
 @pytest.mark.parametrize(
     "query, events",
     [
@@ -110,10 +75,10 @@ def assert_good_day(rows: list, data_dir: str, events: str) -> None:
         (jobs.daily_similar_page_updates, "STORE_PAGE_UPDATE_EVENTS"),
     ],
 )
-def test_daily_jobs(spark, small_dir, query, events):
-    rows = query(spark, small_dir).collect()
+def test_daily_jobs(spark, large_dir, query, events):
+    rows = query(spark, large_dir).collect()
     assert {row.stat_date for row in rows} == {20170601}
-    assert_good_day(rows, small_dir, getattr(events_sql, events))
+    assert_good_day(rows, large_dir, getattr(events_sql, events))
 
 
 def test_daily_diagnostics(spark, small_dir):
@@ -152,7 +117,7 @@ def test_a_crashed_backfill_resumes_without_retraining(spark, tiny_dir, output,
     monkeypatch.setitem(daily.BEHAVIORS, "install", flaky_installs)
     with pytest.raises(OSError):
         backfill()
-    first_day = {path: path.read_bytes() for path in Path(output.location).glob("*/part-*")}
+    first_day = {path: path.read_bytes() for path in Path(output.location).glob("*/*/part-*")}
 
     assert {row.stat_date for row in backfill().collect()} == {20170531, 20170601}
     assert read_days == [20170531, 20170601, 20170601]

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from simrec.cli.commands import TRACKED
+from simrec.operators.neighbors import rank_neighbors
 from simrec.streaming import counts, histories, installs, keywords, neighbors
 from simrec.streaming.arrivals import catch_up, read_arrivals
 from tests import brute_force
@@ -92,8 +94,14 @@ def test_only_a_newer_description_replaces_keywords(spark, tmp_path):
     assert_rows(table.read(), [("a", 5, ["map"]), ("b", 7, [])])
 
 
-def test_new_vectors_revise_only_the_lists_they_enter(spark, tmp_path):
-    table = neighbors.neighbors_table(spark, str(tmp_path / "table"))
+def test_new_vectors_revise_only_the_lists_they_enter(spark, tmp_path, monkeypatch):
+    table, ranked = neighbors.neighbors_table(spark, str(tmp_path / "table")), []
+
+    def recording(pairs, count):
+        ranked.append({row.item for row in pairs.collect()})
+        return rank_neighbors(pairs, count)
+
+    monkeypatch.setattr(neighbors, "rank_neighbors", recording)
 
     def job(vectors):
         return neighbors.track_neighbors(vectors, table, size=2, count=1)
@@ -106,8 +114,32 @@ def test_new_vectors_revise_only_the_lists_they_enter(spark, tmp_path):
     feed.deliver_with_crashes([last, ("west", [1, 0])], table)
 
     assert_rows(neighbors.list_entries(table.read()), brute_force.nearest(vectors, vectors, 1))
-    newest = max(path.parent for path in (tmp_path / "table").glob("*/_COMMITTED"))
+    newest = max((tmp_path / "table").glob("*_changes_*"))
     assert_rows(spark.read.parquet(str(newest)).select("item"), zip(["copy", "east", "near"]))
+    assert ranked[-1] == {"copy", "east", "near"}
+
+
+@pytest.mark.parametrize(
+    "source, open_table, job, row",
+    [
+        (*TRACKED["histories"], lambda key: (f"device {key}", "a", 1, "", 20170601)),
+        (*TRACKED["keywords"], lambda key: (key, f"package {key}", "word_NN")),
+    ],
+    ids=["histories", "keywords"],
+)
+def test_a_batch_with_one_key_reads_one_bucket(spark, tmp_path, source, open_table, job, row):
+    table, opened = open_table(spark, str(tmp_path / "table")), set()
+    feed, stored = Feed(spark, tmp_path, source, lambda stream: job(stream, table)), table._stored
+    feed.deliver([row(key) for key in range(200)])
+
+    def recording(buckets):
+        rows = stored(buckets)
+        opened.update(rows.inputFiles())
+        return rows
+
+    table._stored = recording
+    feed.deliver([row(7)])
+    assert len(opened) == 1 and len(table.read().inputFiles()) >= 16
 
 
 def test_a_batch_that_runs_twice_is_appended_once(spark, tmp_path):
