@@ -3,12 +3,11 @@
 import html
 import re
 
-import duckdb
 import pytest
 import sentencepiece
 
 from simrec.llm import queries, queries_sql, toxicity
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -20,13 +19,8 @@ def table(spark, small_dir):
     "query", [queries.warc_round_trip, queries.benchmark_contamination, queries.repeated_passages]
 )
 def test_query_equals_its_statement(spark, small_dir, query):
-    connection = duckdb.connect()
-    for name in ("documents", "pages", "benchmark"):
-        connection.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
-    expected = connection.sql(getattr(queries_sql, query.__name__.upper()))
-    result = query(spark, small_dir)
-    assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
+    statement = getattr(queries_sql, query.__name__.upper())
+    assert_matches_sql(query(spark, small_dir), small_dir, statement)
 
 
 def test_main_texts_are_the_article_elements(spark, small_dir, table):
