@@ -5,7 +5,10 @@ from simrec.queries.text_sql import DESCRIPTION_NAMES, WEIGHED_LINKS, WORD_COUNT
 
 
 def _iteration(damping: float = 0.85, rounds: int = 20) -> str:
-    """Turns ``vertices`` (graph, word) and ``arcs`` (graph, src, dst, weight) into ``scores``."""
+    """Turns ``vertices`` (graph, word) and ``arcs`` (graph, src, dst, weight) into ``scores``.
+
+    Terms are added in order of size, so that words in symmetric places tie exactly.
+    """
     return f"""
     trail AS (
         SELECT graph, word, (1 - {damping})::DOUBLE / count(*) OVER (PARTITION BY graph) AS base,
@@ -17,7 +20,8 @@ def _iteration(damping: float = 0.85, rounds: int = 20) -> str:
                AND iterations < {rounds - 1}
         FROM (SELECT trail.*, base + {damping} * coalesce(inflow, 0) AS updated
               FROM trail LEFT JOIN (
-                  SELECT arcs.graph, dst AS word, sum(score * weight) AS inflow
+                  SELECT arcs.graph, dst AS word,
+                         list_sum(list_sort(list(score * weight))) AS inflow
                   FROM trail JOIN arcs ON arcs.graph = trail.graph AND src = trail.word
                   GROUP BY ALL) USING (graph, word)
               WHERE moving)),
