@@ -56,8 +56,9 @@ NOISE_POWER = 0.75
 class TrainingSettings:
     """How vectors are learned.
 
-    ``partitions`` shards are trained side by side. If a pass would then need over ``max_waves``
-    waves, they are made wider instead. The size of the cluster has no effect on the vectors.
+    ``partitions`` shards are trained side by side, as long as each gets ``min_shard_tokens``; a
+    smaller one takes too few steps to learn. If a pass would need over ``max_waves`` waves, they
+    are made wider instead. The size of the cluster has no effect on the vectors.
     """
 
     vector_size: int = 100
@@ -67,6 +68,7 @@ class TrainingSettings:
     passes: int = 1
     sentence_length: int = SENTENCE_LENGTH
     partitions: int = 8
+    min_shard_tokens: int = 5000
     max_waves: int = 32
     seed: int = 1
 
@@ -78,6 +80,7 @@ class TrainingSettings:
             passes=self.passes,
             sentence_length=self.sentence_length,
             partitions=self.partitions,
+            min_shard_tokens=self.min_shard_tokens,
             max_waves=self.max_waves,
         )
         if self.min_count < 0 or self.seed < 0:
@@ -140,9 +143,10 @@ def plan_schedule(tokens: int, items: int, settings: TrainingSettings) -> Schedu
     task_rows = max(1, TASK_WEIGHT_BYTES // (BYTES_PER_COMPONENT * settings.vector_size))
     needed = max(1, math.ceil(tokens / task_rows))
     waves = min(settings.max_waves, math.ceil(needed / settings.partitions))
-    shards = max(settings.partitions, math.ceil(needed / waves))
+    width = min(settings.partitions, tokens // settings.min_shard_tokens)
+    shards = max(width, math.ceil(needed / waves))
     moves = min(tokens / waves, items * shards)
-    return Schedule(waves, shards, max(settings.partitions, math.ceil((items + moves) / task_rows)))
+    return Schedule(waves, shards, max(width, math.ceil((items + moves) / task_rows)))
 
 
 def _deal(sentences: DataFrame, waves: int, shards: int, seed: int) -> DataFrame:

@@ -107,7 +107,8 @@ def test_impossible_settings_are_refused(setting):
 def test_tasks_stay_bounded_however_large_corpus_and_vocabulary(tokens, items):
     settings = TrainingSettings()
     waves, shards, merge_tasks = plan_schedule(tokens, items, settings)
-    assert 1 <= waves <= settings.max_waves and shards >= settings.partitions
+    assert 1 <= waves <= settings.max_waves
+    assert shards >= (settings.partitions if tokens > 1 else 1)
 
     task_rows = skipgram.TASK_WEIGHT_BYTES / (8 * settings.vector_size)
     shard_tokens = tokens / (waves * shards)
