@@ -13,7 +13,7 @@ NEGATIVES_PER_PAIR = 2
 
 # All gradients of a step start from the same weights, so the plain sum of a best seller's would
 # overshoot. A row with more than this many moves by their mean times this; none is left out.
-UNDAMPED_GRADIENTS = 16
+UNDAMPED_GRADIENTS = 8
 
 # Expected lengths of an untrained vector and context vector. Long random context vectors give all
 # shards the same frame from their first step, so that their moves can be merged after one pass.
