@@ -7,7 +7,7 @@ close ones share a cell. Only distinct fingerprints travel, and only spanning li
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -20,7 +20,7 @@ from simrec.errors import require_positive
 from simrec.llm.components import connected_components
 from simrec.llm.kernels.pivots import spanning_links
 from simrec.llm.texts import map_texts, utf8
-from simrec.operators.joins import join_lookup, join_skewed
+from simrec.operators.joins import Lookup, join_lookup, join_skewed
 from simrec.runtime import spread, stage, unique_name
 
 BITS = 64
@@ -32,8 +32,8 @@ class SimHashSettings:
     """Only ``shingle_words`` and ``max_distance`` affect the result; the rest shape the work.
 
     A cell is keyed by ``key_blocks`` of the ``max_distance + key_blocks`` blocks of bits. Two give
-    15 cells per fingerprint with keys of 21 bits; beyond a billion documents, three give 35 with
-    27 bits. A cell of over ``tile_rows`` fingerprints is cut into tiles of about that size.
+    15 cells per fingerprint with keys of 21 bits. A cell of over ``tile_rows`` fingerprints is
+    divided further, into tiles of at most about that size.
     """
 
     shingle_words: int = 4
@@ -133,21 +133,55 @@ def _with_first_member(rows: DataFrame, member: str, settings: SimHashSettings)
 
 
 def _deal_into_tiles(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """``tile, fingerprint``: a tile is a whole cell, or two strips of a crowded one."""
-    value = F.col("fingerprint")
-    keys = [
-        F.xxhash64(F.lit(number), value.bitwiseAND(mask))
-        for number, mask in enumerate(settings.cell_masks())
-    ]
-    cells = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("cell"))
-    crowded = cells.groupBy("cell").count().where(F.col("count") > settings.tile_rows)
-    strips = crowded.select("cell", F.ceil(2 * F.col("count") / settings.tile_rows).alias("strips"))
-    dealt = join_lookup(cells, strips, ["cell"], "left")
-    dealt = dealt.withColumn("step", F.explode_outer(F.sequence(F.lit(1), F.col("strips") - 1)))
-    own = F.pmod(F.xxhash64(value), "strips")
+    """``tile, fingerprint`` with tiles of bounded size, in one of which any close pair meets.
+
+    A large group of near copies crowds some cells. Those are divided again by blocks of the bits
+    that still vary within them, until little enough is left to be cut into a few strips.
+    """
+    masks = F.lit(settings.cell_masks()).cast("array<long>")
+    cells = _subcells(fingerprints.withColumns({"cell": F.lit(0), "masks": masks}))
+    tiles = []
+    while True:
+        crowded = Lookup(_crowded_cells(cells, settings))
+        marked = crowded.join(cells, ["cell"], "left")
+        tiles.append(_pairs_of_strips(marked.where("masks IS NULL")))
+        if crowded.is_empty or crowded.table.where("masks IS NOT NULL").isEmpty():
+            return reduce(DataFrame.unionAll, tiles)
+        cells = stage(_subcells(marked))
+
+
+def _subcells(rows: DataFrame) -> DataFrame:
+    """``fingerprint, cell`` once for each of a row's ``masks``."""
+    masked = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    each = rows.select("fingerprint", "cell", F.explode("masks").alias("mask"))
+    return each.select("fingerprint", F.xxhash64("cell", "mask", masked).alias("cell"))
+
+
+def _crowded_cells(cells: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """``cell, strips, masks``; there are masks where they make far fewer copies than strips."""
+    blocks, count = settings.max_distance + 1, F.col("count")
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    sized = cells.groupBy("cell").agg(F.count("*").alias("count"), varying)
+    bits = f"filter(sequence(0, {BITS - 1}), bit -> getbit(varying, bit) = 1)"
+    masks = F.expr(f"""
+        transform(sequence(0, {blocks - 1}), block -> aggregate(
+            filter({bits}, (bit, nth) -> nth % {blocks} = block),
+            0L, (mask, bit) -> mask | shiftleft(1L, bit)))""")
+    worth_dividing = (count > blocks * settings.tile_rows) & (F.bit_count("varying") >= 2 * blocks)
+    return sized.where(count > settings.tile_rows).select(
+        "cell",
+        F.ceil(2 * count / settings.tile_rows).alias("strips"),
+        F.when(worth_dividing, masks).alias("masks"),
+    )
+
+
+def _pairs_of_strips(rows: DataFrame) -> DataFrame:
+    """``tile, fingerprint``: a tile is two strips of a cell, or all of a cell that has none."""
+    own = F.pmod(F.xxhash64("fingerprint"), "strips")
     other = F.pmod(own + F.col("step"), "strips")
     tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
-    return dealt.select(tile.alias("tile"), "fingerprint")
+    each = rows.withColumn("step", F.explode_outer(F.sequence(F.lit(1), F.col("strips") - 1)))
+    return each.select(tile.alias("tile"), "fingerprint")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

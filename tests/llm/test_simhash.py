@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 import xxhash
 
+from simrec.llm import simhash
 from simrec.llm.components import connected_components
 from simrec.llm.simhash import (
     SimHashSettings,
@@ -75,7 +76,7 @@ def test_one_row_of_each_group_stays_also_without_broadcasts(spark, configure, c
     assert bag(kept, "doc_id") == Counter((n,) for n in [*least_ids(corpus).values(), None])
 
 
-@pytest.mark.parametrize("distance, key_blocks, tile_rows", [(4, 2, 2048), (3, 1, 40)])
+@pytest.mark.parametrize("distance, key_blocks, tile_rows", [(4, 2, 2048), (3, 1, 16)])
 def test_no_link_is_lost_in_chains_or_crowded_cells(spark, distance, key_blocks, tile_rows):
     chance = random.Random(distance)
 
@@ -94,5 +95,13 @@ def test_no_link_is_lost_in_chains_or_crowded_cells(spark, distance, key_blocks,
     }
 
 
+def test_a_dense_group_gets_small_tiles_and_far_fewer_copies_than_all_pairs(spark):
+    group = spark.range(40_000).selectExpr("xxhash64(id) & 1073741823 AS fingerprint").distinct()
+    settings = SimHashSettings(max_distance=3, key_blocks=1, tile_rows=16)
+    sizes = simhash._deal_into_tiles(group, settings).groupBy("tile").count()
+    largest, copies = sizes.selectExpr("max(count)", "sum(count) / 40000").first()
+    assert largest <= 3 * settings.tile_rows and copies < 20
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_components(documents(spark, [])).isEmpty()
