@@ -20,8 +20,10 @@ UNSETTLED_CHARACTER = re.compile(
     r"[^\u0000-\u052f\u2000-\u206f\u20a0-\u20bf\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]"
 )
 
-# The faster library's pattern matcher can run out of stack on a single very long run.
-MAX_FAST_CHARS = 200_000
+# A long text is encoded in parts that end where a word does, since no merge crosses that place.
+# A part that finds no such place could exhaust the stack of the faster library's pattern matcher.
+PART_CHARS = 100_000
+_WORD_END = re.compile(r"\S(?=[ \n])")
 
 
 class Encoder:
@@ -39,9 +41,16 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text as unsigned 32-bit numbers."""
+        parts, start = [], 0
+        while self._ranks and (word_end := _WORD_END.search(text, start + PART_CHARS)):
+            parts.append(self._encode_part(text[start : word_end.end()]))
+            start = word_end.end()
+        return np.concatenate([*parts, self._encode_part(text[start:])])
+
+    def _encode_part(self, text: str) -> np.ndarray:
         if (
             self._ranks
-            and len(text) <= MAX_FAST_CHARS
+            and len(text) <= 2 * PART_CHARS
             and not any(token in text for token in self._added)
             and (text.isascii() or not UNSETTLED_CHARACTER.search(text))
         ):
@@ -72,6 +81,7 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(map(model.get, options))
+        or any(t["rstrip"] or _WORD_END.search(t["content"]) for t in definition["added_tokens"])
     ):
         return None
     others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]

@@ -85,6 +85,12 @@ def test_long_runs_are_encoded(run):
     assert_same_ids(run * 199_990 + "end")
 
 
+def test_a_text_gets_the_same_ids_in_parts(monkeypatch):
+    monkeypatch.setattr("simrec.llm.byte_bpe.PART_CHARS", 7)
+    signs = [" ", "  ", "\n", "\xa0", "the", "'s", "'", "1", ".", "😀", "<|endoftext|>"]
+    assert_same_ids("".join(random.Random(0).choices(signs, k=20_000)))
+
+
 def test_other_kinds_of_tokenizer_work():
     assert_same_ids("Hello, wide  World", "word_bpe_49k.json")
 
