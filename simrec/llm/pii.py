@@ -7,16 +7,18 @@ train the span classifier that makes the decisions.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.kernels.logistic import fit_logistic, indicator_matrix, sigmoid
 from simrec.llm.pii_labelers import LABELERS, Mention, describe
 from simrec.llm.pii_patterns import KINDS, Span, base_spans, candidate_spans
-from simrec.llm.texts import map_slices, map_texts, utf8, with_text
+from simrec.llm.texts import map_texts, utf8, with_text
 from simrec.runtime import unique_name
 
 # What is believed before any vote is seen: the share of candidates that are personal data, and
@@ -29,7 +31,7 @@ EM_STEPS = 100
 PENALTY = 1.0
 
 _SPANS = "array<struct<kind string, start long, end long, base boolean>>"
-_PATTERNS = "array<struct<votes array<int>, features array<string>, count long>>"
+_PATTERNS = "votes array<long>, features array<string>, count long"
 
 
 @dataclass(frozen=True)
@@ -43,23 +45,22 @@ class SpanClassifier:
         """``(kind, start, end, base)`` by kind and start. Where candidates overlap, the best."""
         base = base_spans(text)
         found, taken = [(*span, True) for span in base], set()
-        scored = ((self._log_odds(text, span), span) for span in candidate_spans(text, base))
-        for log_odds, span in sorted(scored, reverse=True):
-            if log_odds > 0 and taken.isdisjoint(places := range(span.start, span.end)):
+        scored = ((self._score(text, span), span) for span in candidate_spans(text, base))
+        for score, span in sorted(scored, reverse=True):
+            if score > 0 and taken.isdisjoint(places := range(span.start, span.end)):
                 taken.update(places)
                 found.append((*span, False))
         return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 
-    def _log_odds(self, text: str, span: Span) -> float:
+    def _score(self, text: str, span: Span) -> float:
         _, features = describe(Mention.at(text, span))
         return sum(self.weights.get(feature, 0.0) for feature in features)
 
 
 def train_span_classifier(documents: DataFrame) -> SpanClassifier:
     """Learn from the candidates of all documents; with none, only base spans are ever found."""
-    found = documents.select(map_slices(lambda: _count_patterns, _PATTERNS, utf8()).alias("found"))
-    patterns = found.select(F.inline("found")).groupBy("votes", "features").agg(F.sum("count"))
-    rows = sorted(patterns.collect())
+    patterns = documents.select(utf8().alias("text")).mapInArrow(_count_patterns, _PATTERNS)
+    rows = sorted(patterns.groupBy("votes", "features").sum("count").collect())
     votes = np.array([row.votes for row in rows]).reshape(-1, len(LABELERS))
     counts = np.array([count for *_, count in rows], float)
     reliabilities, soft_labels = fit_label_model(votes, counts)
@@ -117,14 +118,17 @@ def _log_odds(probability: np.ndarray | float) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
-def _count_patterns(texts: list[bytes]) -> list[list[tuple]]:
-    """The patterns of a whole slice of texts, booked on the first of them."""
+def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pattern of votes and features occurs in the texts of one task."""
+    texts = (text.as_py().decode() for batch in batches for text in batch.column(0))
     counts = Counter(
         describe(Mention.at(text, span))
-        for text in map(bytes.decode, texts)
+        for text in texts
         for span in candidate_spans(text, base_spans(text))
     )
-    return [[(*pattern, count) for pattern, count in counts.items()], *([] for _ in texts[1:])]
+    if counts:
+        columns = [*zip(*counts), counts.values()]
+        yield pa.record_batch(list(map(list, columns)), names=["votes", "features", "count"])
 
 
 def _redacted(text: str, classifier: SpanClassifier) -> str | None:

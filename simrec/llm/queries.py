@@ -9,9 +9,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simrec.llm import html_extraction, packing, pii, toxicity
+from simrec.llm import html_extraction, pii, toxicity
 from simrec.llm.decontamination import find_contamination
 from simrec.llm.html_examples import example_pages
+from simrec.llm.packing import pack_pieces, token_pieces
 from simrec.llm.pii_patterns import BASE_KINDS
 from simrec.llm.quality import judge_quality
 from simrec.llm.simhash import near_duplicate_components
@@ -41,13 +42,14 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_dir: str | None = None, *, with_ids: bool = False
+) -> DataFrame:
     """Where each piece of each document goes in the training sequences."""
     path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = packing.token_pieces(
-        documents, path, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, with_ids=False
-    )
-    return packing.pack_pieces(pieces, SEQUENCE_TOKENS).drop("ids")
+    pieces = token_pieces(documents, path, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, with_ids=with_ids)
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS)
+    return packed if with_ids else packed.drop("ids")
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierChain:
@@ -61,7 +63,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every piece of every document with its sequence and offset."""
-    return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

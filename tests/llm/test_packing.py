@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from simrec.llm.byte_bpe import UNSETTLED_CHARACTER, Encoder
 from simrec.llm.kernels.bin_completion import best_fit, bin_count, complete_bins, least_bins
 from simrec.llm.packing import assemble_sequences, pack_pieces, token_pieces
-from simrec.llm.queries import PACKING_TOKENIZER, packing_layout, tokenizer_file
+from simrec.llm.queries import PACKING_TOKENIZER, pack_documents, tokenizer_file
 from tests.llm.support import documents, odd_texts, prose
 
 
@@ -122,4 +122,4 @@ def test_sequences_hold_exactly_the_ids_of_all_documents(spark):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert packing_layout(documents(spark, [])).isEmpty()
+    assert pack_documents(documents(spark, [])).isEmpty()

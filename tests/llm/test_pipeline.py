@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from simrec.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from simrec.runtime import stage
 from tests.llm.support import documents, odd_texts, prose
 from tests.support import frame
@@ -77,3 +80,13 @@ def test_every_remaining_document_is_packed(results):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
+
+
+def test_the_sequences_decode_to_the_cleaned_documents(spark, tmp_path):
+    texts = [(1, "first text"), (2, "first text"), (3, "ask someone@example.org")]
+    sequences = corpus_pipeline.training_sequences(spark, write_corpus(spark, tmp_path, texts))
+    (sequence,) = sequences.collect()
+    pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    decoded = [tokenizer.decode(piece[:-1].tolist()) for piece in pieces]
+    assert dict(zip(sequence.doc_ids, decoded)) == {1: "first text", 3: "ask [EMAIL]"}
