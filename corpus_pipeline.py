@@ -5,14 +5,19 @@ the last return the columns they were given. ``sf_dir`` holds ``documents``, ``l
 ``benchmark`` as Parquet. A null text counts as an empty one, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from simrec.llm.decontamination import decontaminate
+from simrec.llm.packing import assemble_sequences
 from simrec.llm.pii import redact, train_span_classifier
-from simrec.llm.queries import packing_layout, read_table, toxicity_chain
+from simrec.llm.queries import pack_documents, read_table, toxicity_chain
 from simrec.llm.simhash import drop_near_duplicates
 from simrec.llm.toxicity import drop_toxic
 from simrec.runtime import stage
+from simrec.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +42,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row in as few sequences as possible; one row per piece."""
-    return packing_layout(docs)
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -49,9 +54,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, keeping each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence = STAGES) -> DataFrame:
+    """Apply the stages to ``documents``, keeping each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
+    for _, step in stages:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but with one row per sequence that holds the token ids themselves."""
+    return assemble_sequences(pack_documents(run(spark, sf_dir, STAGES[:-1]), with_ids=True))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder of the input tables")
+    parser.add_argument("output_dir", help="a new folder for the sequences as Parquet")
+    options = parser.parse_args()
+    sequences = training_sequences(build_session("corpus-pipeline"), options.data_dir)
+    sequences.write.parquet(options.output_dir)
