@@ -51,6 +51,7 @@ class Element:
     tag: str
     parent: "Element | None" = field(default=None, repr=False)
     names: frozenset[str] = frozenset()
+    classes: str = ""
     unseen: bool = False
 
 
@@ -125,6 +126,7 @@ class _Reader:
             given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             naming = " ".join(given.get(name, "") for name in ("id", "class", "role"))
             element.names = frozenset(map(str.lower, _NAME_PART.findall(_MODIFIER.sub("", naming))))
+            element.classes = given.get("class", "").strip("\"' ")
             hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
             element.unseen |= bool(hidden) and tag not in ("html", "body")
         self.elements.append(element)

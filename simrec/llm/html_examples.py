@@ -1,8 +1,8 @@
 """A small labelled table of pages, for training the block classifier where no other is at hand.
 
-The pages are composed by rule from the usual parts of a web page, in three styles of markup:
-semantic tags, named ``div`` elements and anonymous ones. The classifier sees sizes, links and
-nesting but no words, so the article is written in one filler word and everything else in another.
+The pages are composed by rule from the usual parts of a web page, in four styles of markup:
+semantic tags, named ``div`` elements, anonymous ones, and none. The classifier sees sizes, links
+and nesting, so the article is written in one filler word and everything else in another.
 """
 
 import random
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from simrec.runtime import small_table
 
 MAIN_WORD, OTHER_WORD = "story", "filler"
-STYLES = ("semantic", "named", "anonymous")
+STYLES = ("semantic", "named", "anonymous", "flat")
 
 
-def example_pages(spark: SparkSession, count: int = 450, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
     """``html, main_text`` of ``count`` composed pages."""
     rows = []
     for number in range(count):
@@ -27,14 +27,16 @@ def example_pages(spark: SparkSession, count: int = 450, seed: int = 0) -> DataF
 class _Composer:
     def __init__(self, chance: random.Random, style: str) -> None:
         self.chance, self.style = chance, style
+        self.paragraph_tag = chance.choice(["p", "p", "p", "div"])
+        self.clutter = chance.choice([0.1, 0.4, 0.6, 0.8])
         self.main_words: list[str] = []
 
     def page(self) -> str:
         top = self._some(self._notice, self._masthead, self._menu, self._advert)
-        middle = self._article() + self._some(self._related, self._comments, self._form)
+        middle = self._article() + self._some(self._share, self._related, self._comments)
         columns = [self._maybe_box("main", "content", middle), self._some(self._sidebar)]
         self.chance.shuffle(columns)
-        bottom = self._some(self._advert, self._footer, self._notice)
+        bottom = self._some(self._form, self._advert, self._menu, self._footer, self._notice)
         return f"<body>{self._maybe_box('div', 'page', top + ''.join(columns) + bottom)}</body>"
 
     def _article(self) -> str:
@@ -50,7 +52,7 @@ class _Composer:
         text = self._main(*self.chance.choice([(1, 4), (5, 30), (30, 150)]))
         if self.chance.random() < 0.3:
             text += f' <a href="/">{self._main(1, 4)}</a> {self._main(1, 15)}'
-        tag = self.chance.choice(["p"] * 7 + ["blockquote", "div"])
+        tag = self.chance.choice([self.paragraph_tag] * 7 + ["blockquote", "div"])
         return f"<{tag}>{text}</{tag}>"
 
     def _subheading(self) -> str:
@@ -64,8 +66,13 @@ class _Composer:
 
     def _insert(self) -> str:
         """Something within the article that is no part of it."""
-        parts = [self._related, lambda: self._box("div", "share", self._links(" | ", 1, 2))]
-        return self.chance.choice(parts + [self._advert] * (self.style != "anonymous"))()
+        parts = [self._related, self._share, self._form]
+        if self.style in ("semantic", "named"):
+            parts += [self._advert, self._notice, self._sidebar, self._comments, self._footer]
+        return self.chance.choice(parts)()
+
+    def _share(self) -> str:
+        return f"<div>{self._links(' | ', 1, 2)}</div>"
 
     def _masthead(self) -> str:
         return self._box("header", "header", f"<div>{self._link(1, 3)}</div>{self._other(2, 12)}")
@@ -99,6 +106,8 @@ class _Composer:
         return self._box("footer", "footer", f"<p>{self._other(4, 40)}</p>{self._links(' ', 1, 2)}")
 
     def _box(self, tag: str, name: str, content: str) -> str:
+        if self.style == "flat":
+            return f"<hr>{content}<hr>"
         if self.style == "semantic" and tag:
             return f"<{tag}>{content}</{tag}>"
         return f'<div class="{"" if self.style == "anonymous" else name}">{content}</div>'
@@ -107,7 +116,7 @@ class _Composer:
         return self.chance.choice([content, self._box(tag, name, content)])
 
     def _some(self, *parts) -> str:
-        return "".join(part() for part in parts if self.chance.random() < 0.6)
+        return "".join(part() for part in parts if self.chance.random() < self.clutter)
 
     def _links(self, separator: str, least: int, most: int) -> str:
         return separator.join(self._link(least, most) for _ in range(self.chance.randint(2, 5)))

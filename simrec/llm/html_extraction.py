@@ -34,7 +34,7 @@ def label_blocks(examples: DataFrame) -> DataFrame:
 
 
 def train_block_tree(
-    labelled: DataFrame, max_labelled: int = 100_000, depth: int = 8, min_rows: int = 10
+    labelled: DataFrame, max_labelled: int = 100_000, depth: int = 10, min_rows: int = 10
 ) -> Tree:
     """Grow the tree on at most ``max_labelled`` rows of ``features, is_main``, chosen by hash.
 

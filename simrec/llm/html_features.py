@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from simrec.llm.html_blocks import Block, Element
 
-# Tags, and words in ids, classes and roles, that web authors use for what surrounds an article.
+# Tags, words in ids, classes and roles, and captions that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_NAMES = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
@@ -15,20 +15,28 @@ FURNITURE_NAMES = frozenset(
     newsletter notice pager pagination popup promo recommended related replies reply respond share
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+FURNITURE_CAPTIONS = frozenset(
+    """advertisement anzeige comentarios commentaires comments kommentare publicidad publicité
+    replies sponsored""".split()
+)
+CAPTION_WORDS = 3
 
 # The same for the article itself.
 ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
-# Elements that hold running text, and those that only group such elements.
-TEXT_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+# Elements that hold running text, those that only group such elements, and those around it all.
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+TEXT_TAGS = frozenset([*HEADING_LEVELS, *"blockquote dd dt figcaption li p pre".split()])
 GROUPING_TAGS = frozenset("dl figure hgroup ol table tbody td th thead tr ul".split())
+PAGE_TAGS = frozenset({"", "html", "body"})
 
 
 class BlockFeatures(NamedTuple):
     """Furniture is what markup names as no part of an article, and the body what looks like one.
 
-    ``box_link_density`` is that of the list or division in which the block stands.
+    A page is flat if its body holds all its words, menus included; then only sizes and links can
+    tell. ``group_link_density`` is that of the list or division in which the block stands.
     """
 
     words: int
@@ -37,32 +45,22 @@ class BlockFeatures(NamedTuple):
     previous_link_density: float
     next_words: int
     next_link_density: float
-    is_headline: bool
+    heading_level: int
     in_text_element: bool
     in_furniture: bool
     in_body: bool
-    body_is_marked: bool
-    box_link_density: float
+    page_is_flat: bool
+    group_link_density: float
 
 
 def block_features(blocks: list[Block], elements: list[Element]) -> list[BlockFeatures]:
     """The features of each block of one page."""
-    if not blocks:
-        return []
-    words = _totals(elements, ((block.element, block.words) for block in blocks))
-    prose = _totals(elements, ((block.element, _prose(block)) for block in blocks))
-    boxes = _boxes(elements)
-    furniture = _furniture(elements, prose)
-    body = _body([block for block in blocks if block.element not in furniture], elements, boxes)
-    in_body = {body}
-    for element in elements:
-        if element.parent in in_body:
-            in_body.add(element)
-
-    def box_link_density(element: Element) -> float:
-        box = element.parent if element.tag in TEXT_TAGS else element
-        return 1 - prose[box] / words[box]
-
+    outline = _Outline(blocks, elements)
+    furniture = outline.furniture()
+    body = outline.body([block for block in blocks if block.element not in furniture])
+    in_body = outline.at_or_below(body)
+    has_menu = any(b.link_density > 0.5 and b.element not in furniture for b in blocks)
+    is_undivided = all(b.element in in_body for b in blocks) and not any(map(_is_article, body))
     edge = Block("", 0, 0.0, elements[0])
     return [
         BlockFeatures(
@@ -72,93 +70,137 @@ def block_features(blocks: list[Block], elements: list[Element]) -> list[BlockFe
             previous.link_density,
             following.words,
             following.link_density,
-            is_headline=block.element.tag == "h1",
-            in_text_element=block.element is not boxes[block.element],
+            heading_level=HEADING_LEVELS.get(block.element.tag, 0),
+            in_text_element=block.element is not outline.boxes[block.element],
             in_furniture=block.element in furniture,
             in_body=block.element in in_body,
-            body_is_marked=_is_article(body),
-            box_link_density=box_link_density(block.element),
+            page_is_flat=has_menu and is_undivided,
+            group_link_density=outline.link_density_around(block),
         )
         for previous, block, following in zip([edge, *blocks], blocks, [*blocks[1:], edge])
     ]
 
 
-def _prose(block: Block) -> float:
-    return block.words * (1 - block.link_density)
-
+class _Outline:
+    """Where the words of a page are. Prose is the words outside links.
 
-def _is_article(element: Element) -> bool:
-    named = element.tag not in ("html", "body") and not ARTICLE_NAMES.isdisjoint(element.names)
-    return named or element.tag in ARTICLE_TAGS
+    An element's *box* is the nearest one at or above it that is more than a piece of text. A table
+    cell is a box only if it holds paragraphs, as in a page that is laid out by tables.
+    """
 
+    def __init__(self, blocks: list[Block], elements: list[Element]) -> None:
+        self.blocks, self.elements = blocks, elements
+        self.words = self._totals((block.element, block.words) for block in blocks)
+        self.prose = self._totals((block.element, _prose(block)) for block in blocks)
+        self.boxes: dict[Element, Element] = {}
+        self.articles: dict[Element | None, Element | None] = {None: None}
+        laid_out = {element.parent for element in elements if element.tag in ("p", "h1")}
+        for element in elements:
+            is_grouping = element.tag in GROUPING_TAGS and element not in laid_out
+            is_piece = is_grouping or element.tag in TEXT_TAGS
+            self.boxes[element] = self.boxes[element.parent] if is_piece else element
+            own = element if element.tag == "article" else None
+            self.articles[element] = self.articles[element.parent] or own
+
+    def link_density_around(self, block: Block) -> float:
+        group = block.element.parent if block.element.tag in TEXT_TAGS else block.element
+        return 1 - self.prose[group] / self.words[group]
+
+    def at_or_below(self, tops: Iterable[Element]) -> set[Element]:
+        found = set(tops)
+        for element in self.elements:
+            if element.parent in found:
+                found.add(element)
+        return found
+
+    def furniture(self) -> set[Element]:
+        """The elements in one whose tag, name or caption marks it as no part of an article.
+
+        The mark is ignored on an element with a headline if it wraps most of the page, as a form
+        or a ``sidebar-layout`` class may, or if it is the header of an article.
+        """
+        openers = {self.boxes[block.element]: block for block in reversed(self.blocks)}
+        leads = self._totals((e, 1) for e in self.elements if e.tag in ("h1", "main"))
+
+        def is_furniture(element: Element) -> bool:
+            named = element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
+            if not leads[element]:
+                return named or (element in openers and _is_caption(openers[element]))
+            if element.tag == "header" or "header" in element.names:
+                return not _is_article(element.parent)
+            wraps_page = 2 * self.prose[element] > self.prose[self.elements[0]]
+            return named and not wraps_page and not _is_article(element)
+
+        inner = (element for element in self.elements if element.tag not in PAGE_TAGS)
+        return self.at_or_below(filter(is_furniture, inner))
+
+    def body(self, blocks: list[Block]) -> set[Element]:
+        """The elements that most likely are the article, judged by the given blocks.
+
+        Comments can outweigh a short article, so the text around the headline comes first. It is
+        taken for a mere byline only if a run of paragraphs elsewhere is over three times as long.
+        """
+        if in_articles := [block for block in blocks if self.articles[block.element]]:
+            headlines = [block for block in in_articles if block.element.tag == "h1"]
+            return {_heaviest(headlines[:1] or in_articles, self.articles)[0]}
+        headline = self._headline(blocks)
+        if headline is None:
+            return self._with_twins({_heaviest(blocks, self.boxes)[0]})
+
+        others = self._totals((b.element, _prose(b)) for b in blocks if b is not headline)
+        around = headline.element
+        while around.parent and not others[around]:
+            around = around.parent
+        paragraphs = [block for block in blocks if block.element.tag == "p"]
+        counts = Counter(self.boxes[block.element] for block in paragraphs)
+        in_runs = [block for block in paragraphs if counts[self.boxes[block.element]] > 1]
+        run, length = _heaviest(in_runs, self.boxes)
+        return self._with_twins({around, run} if length > 3 * others[around] else {around})
+
+    def _headline(self, blocks: list[Block]) -> Block | None:
+        """The first top heading that is no link and no menu's neighbour, as a site's name is."""
+        headings = {b.element for b in blocks if b.element.tag == "h1" and b.link_density < 1}
+        for number, block in enumerate(self.blocks):
+            if block.element in headings:
+                after = self.blocks[number + 1 : number + 3]
+                if all(b.link_density < 0.5 for b in after) or after[0].element.tag == "p":
+                    return block
+        return None
+
+    def _with_twins(self, parts: set[Element | None]) -> set[Element]:
+        """Add the siblings of equal tag and class, over which a long article may be divided."""
+        parts = parts - {None}
+        looks = {(e.parent, e.tag, e.classes) for e in parts if e.classes or e.tag == "section"}
+        return parts | {e for e in self.elements if (e.parent, e.tag, e.classes) in looks}
+
+    def _totals(self, amounts: Iterable[tuple[Element, float]]) -> dict[Element, float]:
+        """Per element, the sum of the ``(element, amount)`` pairs at or below it."""
+        totals = dict.fromkeys(self.elements, 0.0)
+        for element, amount in amounts:
+            totals[element] += amount
+        for element in reversed(self.elements[1:]):
+            totals[element.parent] += totals[element]
+        return totals
 
-def _totals(elements: list[Element], amounts: Iterable[tuple[Element, float]]) -> Counter:
-    """Per element, the sum of the ``(element, amount)`` pairs at or below it."""
-    totals: Counter = Counter()
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in reversed(elements[1:]):
-        totals[element.parent] += totals[element]
-    return totals
 
+def _prose(block: Block) -> float:
+    return block.words * (1 - block.link_density)
 
-def _boxes(elements: list[Element]) -> dict[Element, Element]:
-    """For each element, the nearest one at or above it that is more than a piece of text.
 
-    A table cell is such a box only if it holds paragraphs, as in a page that is laid out by tables.
-    """
-    laid_out = {element.parent for element in elements if element.tag in ("p", "h1")}
-    boxes: dict[Element, Element] = {}
-    for element in elements:
-        is_layout_cell = element.tag == "td" and element in laid_out
-        is_piece = element.tag in TEXT_TAGS or (element.tag in GROUPING_TAGS and not is_layout_cell)
-        boxes[element] = boxes[element.parent] if is_piece else element
-    return boxes
+def _heaviest(blocks: list[Block], owners: dict) -> tuple[Element | None, float]:
+    """Among the ``owners`` of the blocks' elements, that with the most prose, and its prose."""
+    weights: Counter = Counter()
+    for block in blocks:
+        weights[owners[block.element]] += _prose(block)
+    return max(weights.items(), key=lambda entry: entry[1], default=(None, 0.0))
 
 
-def _furniture(elements: list[Element], prose: Counter) -> set[Element]:
-    """The elements at or below one whose tag or name marks it as no part of an article.
+def _is_article(element: Element) -> bool:
+    named = element.tag not in PAGE_TAGS and not ARTICLE_NAMES.isdisjoint(element.names)
+    return named or element.tag in ARTICLE_TAGS
 
-    The mark is ignored on an element with a headline if it wraps most of the page, as a form or a
-    ``sidebar-layout`` class may, or if it is the header of an article.
-    """
-    headlines = _totals(elements, ((element, 1) for element in elements if element.tag == "h1"))
-    mains = _totals(elements, ((element, 1) for element in elements if element.tag == "main"))
-    furniture: set[Element] = set()
-    for element in elements[1:]:
-        marked = element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
-        if marked and (headlines[element] or mains[element]):
-            is_header = element.tag == "header" or "header" in element.names
-            wraps_page = not is_header and 2 * prose[element] > prose[elements[0]]
-            marked = not (wraps_page or _is_article(element.parent if is_header else element))
-        if element.parent in furniture or (marked and element.tag not in ("html", "body")):
-            furniture.add(element)
-    return furniture
-
-
-def _body(blocks: list[Block], elements: list[Element], boxes: dict[Element, Element]) -> Element:
-    """The element that most likely is the article, judged by the blocks outside the furniture.
-
-    Where a headline is followed by prose, it is the least element that holds both; comments can
-    outweigh a short article, but they come later. Otherwise it is the box with the most prose.
-    """
-    in_article: dict[Element, Element | None] = {}
-    for element in elements:
-        is_outermost = element.tag == "article" and not in_article.get(element.parent)
-        in_article[element] = element if is_outermost else in_article.get(element.parent)
-    blocks = [block for block in blocks if in_article[block.element]] or blocks
 
-    weights: Counter = Counter({elements[0]: 0})
-    for block in blocks:
-        weights[in_article[block.element] or boxes[block.element]] += _prose(block)
-    heaviest = max(weights, key=weights.get)
-    headline = next((b for b in blocks if b.element.tag == "h1" and b.link_density < 1), None)
-    if headline is None or in_article[heaviest]:
-        return (headline and in_article[headline.element]) or heaviest
-
-    paragraphs = _totals(elements, ((b.element, _prose(b)) for b in blocks if b.element.tag == "p"))
-    others = _totals(elements, ((b.element, _prose(b)) for b in blocks if b is not headline))
-    body = headline.element
-    while body.parent and not (paragraphs[body] or 3 * others[body] >= weights[heaviest]):
-        body = body.parent
-    return body
+def _is_caption(block: Block) -> bool:
+    if block.words > CAPTION_WORDS:
+        return False
+    return not FURNITURE_CAPTIONS.isdisjoint(block.text.lower().rstrip(":").split())

@@ -16,7 +16,7 @@ SLICE_BYTES = 1 << 20
 
 def utf8(column: str = "text") -> Column:
     """The bytes of a text; none for null, and U+FFFD in place of any that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit(""))).cast("binary")
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).cast("binary")
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:

@@ -21,6 +21,7 @@ PAGES = "page_id long, url string, html string"
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 25), prose(3, 70)
 STORY = f"<h1>A title</h1><p>{FIRST}</p><p>Yes.</p><h2>More</h2><p>{SECOND} <a href=x>here</a>.</p>"
 STORY_TEXT = f"A title {FIRST} Yes. More {SECOND} here."
+LEAD = prose(1, 6)
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/a'>About us</a></ul>"
 LAYOUTS = {
     "semantic": f"""<header><h1><a href="/">Site</a></h1><p>A motto</p></header><nav>{MENU}</nav>
@@ -37,6 +38,14 @@ LAYOUTS = {
     "article header": f"<article><header>{STORY.replace('</h1>', '</h1></header>')}</article>",
     "no headline": f"""<div class="page with-sidebar">{MENU}<div class="post-body">
         {STORY.replace("h1", "h2")}</div><div class="sidebar"><p>{OTHER}</p></div></div>""",
+    "title apart": f"""{MENU}<div><h1>A title</h1><p>{LEAD}</p></div>
+        <div>{STORY.replace("<h1>A title</h1>", "").replace(LEAD, "")}</div>
+        {MENU}<div>{SECOND}</div>""",
+    "in parts": f"""<div class=x1>{STORY.replace("<h2>", "</div><div class=x1><h2>")}</div>
+        <div class=x2><p>{SECOND}</p></div>""",
+    "site name on top": f"""<div><h1>Site</h1>A motto</div>{MENU}
+        <div>{STORY.replace("h1", "h2")}</div><div><p>{SECOND}</p></div>""",
+    "captioned": f"""<div>{STORY}<div><h3>12 Comments</h3>{f"<p>{OTHER}" * 12}</div></div>""",
     "bare": STORY,
 }
 
