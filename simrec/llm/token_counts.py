@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from simrec.llm.texts import map_slices, utf8
 
