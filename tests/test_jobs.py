@@ -21,7 +21,7 @@ from tests.list_checks import (
     nearest_lists,
     trained_items,
 )
-from tests.support import assert_matches_sql, assert_rows, parse_scored, run_sql
+from tests.support import assert_matches_sql, assert_rows, parse_scored
 
 
 @pytest.mark.parametrize(
