@@ -43,13 +43,26 @@ def approximate_neighbors(
     def true_pairs(sample: DataFrame) -> DataFrame:
         return neighbors.nearest_neighbors(index.vectors, size, count, queries=sample)
 
-    depth = index.depth_for(recall, true_pairs)
-    found = index.search(depth, partial(probed_best_matches, count=count))
-    lists = neighbors.rank_neighbors(found, count)
+    lists = _probed_lists(index, index.depth_for(recall, true_pairs), count)
     stand_ins = index.vectors.where(F.col("rank") > count).drop("rank")
     return lists if stand_ins.isEmpty() else _share_lists(checkpoint(lists), stand_ins, usable)
 
 
+def _probed_lists(index: CellIndex, depth: int, count: int) -> DataFrame:
+    """Search each vector's own region first; the others report only what beats that list."""
+    visits, match = index.visits(depth), partial(probed_best_matches, count=count)
+    no_floor = F.lit(float("-inf"))
+    at_home = index.search(visits, visits.where("home IS NOT NULL"), match, floors=no_floor)
+    lists = neighbors.rank_neighbors(at_home, count)
+    if not index.regions.any():
+        return lists
+    lists = checkpoint(lists)
+    last_entries = lists.where(F.col("rank") == count).select("item", "cosine")
+    guests = visits.where("home IS NULL").join(last_entries, "item", "left")
+    abroad = index.search(visits, guests, match, floors=F.coalesce("cosine", no_floor))
+    return neighbors.rank_neighbors(abroad.unionByName(lists.drop("rank")), count)
+
+
 def _share_lists(lists: DataFrame, stand_ins: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add to ``lists`` each stand-in's list once more for every later copy of its vector."""
     shared = lists.join(stand_ins, "item").withColumnRenamed("item", "stand_in")
@@ -75,6 +88,6 @@ def approximate_pairs(
         return neighbors.nearest_neighbors(index.vectors, size, 1, queries=sample)
 
     # Where close pairs are too rare to show up in a sample, nearest neighbours stand in.
-    depth = index.depth_for(recall, close_pairs, nearest_pairs)
-    found = index.search(depth, partial(probed_later_matches, floor=threshold))
+    visits = index.visits(index.depth_for(recall, close_pairs, nearest_pairs))
+    found = index.search(visits, visits, partial(probed_later_matches, floor=threshold))
     return neighbors.reaching(found, threshold)

@@ -60,21 +60,28 @@ class CellIndex:
         return math.ceil(max(depths.values(), default=1))
 
     def visits(self, depth: int) -> DataFrame:
-        """The vectors with their ``probe``, once for each ``region`` that they must travel to."""
-        probing = self.vectors.withColumn("probe", _probe(self.centers, depth, self.regions))
-        return probing.withColumn("region", F.explode_outer("probe.regions"))
+        """(item, vector, reach, region, home): each vector, once for every region it probes.
 
-    def search(self, depth: int, match: Matcher) -> DataFrame:
-        """(item, neighbor, cosine): what ``match`` finds in the regions that each item probes."""
-        visits = checkpoint(self.visits(depth))
+        ``home`` is its cell in its own region, and null in the others.
+        """
+        probing = self.vectors.withColumn("probe", _probe(self.centers, depth, self.regions))
+        travelling = probing.withColumn("region", F.explode_outer("probe.regions"))
+        home = F.when(F.col("region") == F.col("probe.home_region"), F.col("probe.home"))
+        columns = ["item", "vector", "probe.reach", "region", home.alias("home")]
+        return checkpoint(travelling.select(*columns))
+
+    def search(
+        self, visits: DataFrame, queries: DataFrame, match: Matcher, **of_queries: Column
+    ) -> DataFrame:
+        """(item, neighbor, cosine): what ``match`` finds for ``queries``, some of the visits."""
         return compare_in_tiles(
             partial(match, centers=self.centers),
-            visits.where("region = probe.home_region"),
-            visits,
+            visits.where("home IS NOT NULL"),
+            queries,
             self.size,
             by=["region"],
-            of_queries={"reaches": F.col("probe.reach")},
-            of_candidates={"homes": F.col("probe.home")},
+            of_queries={"reaches": F.col("reach"), **of_queries},
+            of_candidates={"homes": F.col("home")},
         ).drop("region")
 
     def _sample(self, rows: int, seed: int) -> DataFrame:

@@ -60,18 +60,19 @@ def probed_best_matches(
     reaches: np.ndarray,
     homes: np.ndarray,
     centers: np.ndarray,
+    floors: np.ndarray,
     count: int,
 ) -> Iterator[Matches]:
-    """Each query's ``count`` best candidates in the probed cells, and perhaps one more."""
+    """Each query's ``count`` best above its floor in the probed cells, and perhaps one more."""
     asking, offered = queries.coarse().units, candidates.coarse().units
-    best = _RunningLists(len(asking), count + 1)
+    best = _RunningLists(floors, count + 1)
     for visitors, members in _meetings(asking, reaches, homes, centers):
         # Among near copies, lists are soon as good as they can get.
         unfinished = visitors[best.worst[visitors] < 1 - TIE_WIDTH / 2]
         best.offer(unfinished, members, asking[unfinished] @ offered[members].T)
 
     for rows in strips(len(asking), CHUNK_ROWS):
-        row, place = np.nonzero(best.cosines[rows] > -np.inf)
+        row, place = np.nonzero(best.members[rows] >= 0)
         query, match = rows[row], best.members[rows[row], place]
         other = queries.identities[query] != candidates.identities[match]
         query, match = query[other], match[other]
@@ -79,11 +80,11 @@ def probed_best_matches(
 
 
 class _RunningLists:
-    """The best members offered so far to each query, in no order."""
+    """The best members offered so far to each query, in no order; an empty place holds -1."""
 
-    def __init__(self, queries: int, length: int):
-        self.cosines = np.full((queries, length), -np.inf, np.float32)
-        self.members = np.zeros((queries, length), np.int64)
+    def __init__(self, floors: np.ndarray, length: int):
+        self.cosines = np.repeat(floors.astype(np.float32)[:, None], length, axis=1)
+        self.members = np.full(self.cosines.shape, -1)
         self.worst = self.cosines[:, 0].copy()
 
     def offer(self, queries: np.ndarray, members: np.ndarray, cosines: np.ndarray) -> None:
