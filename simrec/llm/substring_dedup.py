@@ -12,6 +12,7 @@ Anchors that many runs share are hot. Their windows are dealt one by one, and ea
 documents passes on only its earliest copy of such a window.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from simrec.errors import require_positive
@@ -27,7 +28,7 @@ from simrec.llm.kernels.anchors import anchored_runs
 from simrec.llm.kernels.repeats import repeated_windows
 from simrec.llm.texts import map_texts, slices, utf8
 from simrec.operators.joins import join_lookup
-from simrec.runtime import spread, stage, task_count
+from simrec.runtime import stage, task_count
 
 # The list of hot anchors is broadcast. It only balances the shards, so this bound loses nothing.
 MAX_HOT_ANCHORS = 1 << 20
@@ -76,7 +77,7 @@ def remove_repeated_passages(
     def match(shard: pa.Table) -> pa.Table:
         return _match_shard(shard, settings.window_words)
 
-    shards = spread(passages, "shard").groupBy("shard")
+    shards = _grouped_evenly(passages, "shard")
     repeats = shards.applyInArrow(match, "doc_id long, version long, page long, bits long")
     marked = join_lookup(rows, _marks_by(repeats, identity), identity, "left")
     cut = partial(_cut, window_words=settings.window_words)
@@ -98,8 +99,16 @@ def _marked_numbers(marks: list[int]) -> np.ndarray:
 
 
 def _group_count(rows: DataFrame, amount: int | None, per_group: int) -> int:
-    """Enough groups to bound each, and to give every task a few."""
-    return max(2 * task_count(rows.sparkSession), (amount or 0) // per_group)
+    """Enough groups to bound each, and equally many for every task."""
+    tasks = task_count(rows.sparkSession)
+    return tasks * math.ceil((amount or 1) / (per_group * tasks))
+
+
+def _grouped_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Deal numbered groups to the tasks in turn; a hash would give some task several times more."""
+    tasks = task_count(rows.sparkSession)
+    dealt = rows.withColumn("task", (F.col(number) % tasks).cast("int"))
+    return dealt.repartitionById(tasks, F.col("task")).groupBy("task", number)
 
 
 def _shared_runs(rows: DataFrame, settings: SubstringSettings) -> DataFrame:
@@ -116,7 +125,7 @@ def _shared_runs(rows: DataFrame, settings: SubstringSettings) -> DataFrame:
         return _compare_anchors(bucket, settings.hot_runs)
 
     lists = "bucket long, anchor array<long>, doc_id array<long>, run array<int>, copies array<int>"
-    dealt = spread(rows.mapInArrow(deal, lists), "bucket").groupBy("bucket")
+    dealt = _grouped_evenly(rows.mapInArrow(deal, lists), "bucket")
     return dealt.applyInArrow(compare, "doc_id long, page long, bits long, hot long, copies long")
 
 
