@@ -21,20 +21,20 @@ class FMIndex:
         self._smaller = np.append(0, np.cumsum(np.bincount(text)))
 
     def matching_statistics(
-        self, stream: np.ndarray, ends: np.ndarray, before: np.ndarray
+        self, stream: np.ndarray, ends: np.ndarray, before: np.ndarray, enough: int | None = None
     ) -> np.ndarray:
         """For each end in ``stream``, the length of the longest match that stops there.
 
         Only a passage whose owner is less than that search's entry of ``before`` can match. All
         searches step backwards together, and each drops out when its interval of suffixes has no
-        such owner left. Like the text, the stream must end with a separator.
+        such owner left, or its match is long ``enough``. The stream must end with a separator.
         """
         lengths = np.zeros(len(ends), np.int64)
         alive = np.arange(len(ends))
         intervals = np.repeat([[0], [self._smaller[-1]]], len(ends), axis=1)
         is_indexed = np.append(np.diff(self._smaller) > 0, False)
         is_indexed[SEPARATOR] = False
-        while len(alive):
+        while len(alive) and lengths[alive[0]] != enough:
             words = stream[ends[alive] - lengths[alive] - 1]
             known = is_indexed.take(words, mode="clip")
             alive, words, intervals = alive[known], words[known], intervals.compress(known, axis=1)

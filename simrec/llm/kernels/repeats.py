@@ -28,14 +28,18 @@ def repeated_windows(passages: pa.Array, doc_ids: np.ndarray, window_words: int)
     searches, search_of_row = np.unique_inverse(2 * which + (doc_ids > first_ids[which]))
     passage, is_later = np.divmod(searches, 2)
     start, before = starts[passage], owners[passage] + is_later
-    undecided = sizes[passage]
-    bits = np.zeros(len(searches), np.uint64)
-    while len(active := np.flatnonzero(undecided >= window_words)):
-        lengths = index.matching_statistics(text, (start + undecided)[active], before[active])
-        windows = np.maximum(lengths - window_words + 1, 0)
-        first_window = (undecided[active] - lengths).astype(np.uint64)
-        bits[active] |= ((_ONE << windows.astype(np.uint64)) - _ONE) << first_window
-        undecided[active] -= np.maximum(windows, 1)
+    windows = sizes[passage] - window_words + 1
+
+    # The match from a passage's end settles its last window, and all others that lie within it.
+    lengths = index.matching_statistics(text, start + sizes[passage], before)
+    matched = np.maximum(lengths - window_words + 1, 0)
+    bits = ((_ONE << np.uint64(matched)) - _ONE) << np.uint64(windows - matched)
+
+    # Each window before those gets a search of its own.
+    search, window = np.nonzero(np.arange(64) < (windows - np.maximum(matched, 1))[:, None])
+    ends = start[search] + window + window_words
+    found = index.matching_statistics(text, ends, before[search], window_words) == window_words
+    np.bitwise_or.at(bits, search[found], _ONE << np.uint64(window[found]))
     return bits[search_of_row]
 
 

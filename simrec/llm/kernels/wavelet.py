@@ -15,13 +15,18 @@ class _BitVector:
         self._words = np.packbits(padded, bitorder="little").view("<u8")
         ones = np.bitwise_count(self._words)
         self._ones_before = (np.cumsum(ones) - ones).astype(np.int32)
-        self.zeros = len(bits) - np.count_nonzero(bits)
+        self._zeros = len(bits) - np.count_nonzero(bits)
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """The number of ones before each place."""
         word = places >> 6
         within = np.bitwise_count(self._words.take(word) & _LOW_BITS.take(places & 63))
-        return self._ones_before.take(word) + within
+        return np.add(self._ones_before.take(word), within, dtype=np.int64)
+
+    def descend(self, places: np.ndarray, ones: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        """Where places with so many ``ones`` before them lie in the next level, on side 0 or 1."""
+        on_the_left = places - ones
+        return on_the_left + sides * (self._zeros + ones - on_the_left)
 
 
 class WaveletTree:
@@ -41,8 +46,7 @@ class WaveletTree:
     def rank(self, symbols: np.ndarray, ranges: np.ndarray) -> np.ndarray:
         """How often each symbol, which must occur, stands before either bound of its range."""
         for bit, level in self._levels:
-            ones = level.rank(ranges)
-            ranges = np.where(symbols & bit, level.zeros + ones, ranges - ones)
+            ranges = level.descend(ranges, level.rank(ranges), np.sign(symbols & bit))
         return ranges - self._leaf_starts[symbols]
 
     def least(self, ranges: np.ndarray) -> np.ndarray:
@@ -50,8 +54,7 @@ class WaveletTree:
         symbols = np.zeros(ranges.shape[1], np.int64)
         for bit, level in self._levels:
             ones = level.rank(ranges)
-            zeros = ranges - ones
-            only_ones = zeros[0] == zeros[1]
+            only_ones = np.int64(ones[1] - ones[0] == ranges[1] - ranges[0])
             symbols += only_ones * bit
-            ranges = np.where(only_ones, level.zeros + ones, zeros)
+            ranges = level.descend(ranges, ones, only_ones)
         return symbols
