@@ -1,43 +1,54 @@
-"""The WARC records that begin in one byte range of a file."""
+"""The WARC records that begin in one byte range of a plain or compressed file."""
 
 import re
-from collections.abc import Iterator
+import zlib
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-MAGIC_BYTES = len("WARC/1.1\r\n")
 BLANK_LINE = b"\r\n\r\n"
 
 # Where a chain leads if one of its records is followed by no record.
 DEAD_END = -1
 
-_FIELD_LINES = re.compile(rb"(?:(?:[\w.+-]++:|[ \t])[^\r\n]*+\r\n)*+")
+_HEAD_LINES = re.compile(rb"WARC/1\.[01]\r\n(?:(?:[\w.+-]++:|[ \t])[^\r\n]*+\r\n)*+")
 _FIRST_READ = 2048
+_COMPRESSED_READ = 1 << 14
+_INFLATED_READ = 1 << 20
+_READ_AHEAD = 1 << 18
 
 
-class Candidate(NamedTuple):
-    """Something that looks like a record; it may just as well lie inside another's payload."""
+class Record(NamedTuple):
+    """Where a record begins in its file, its header fields by lower-cased name, and its content."""
 
     offset: int
+    fields: dict[str, str]
+    block: bytes
+
+
+class _Head(NamedTuple):
+    """A record's fields, and the bounds of its block as counted from the record's first byte."""
+
     fields: dict[str, str]
     block_start: int
     block_end: int
 
-    @property
-    def successor(self) -> int:
-        """Where the next record must begin if this is one."""
-        return self.block_end + len(BLANK_LINE)
 
+class ByteRange(ABC):
+    """A range that is read at once. Only the record that crosses its end needs further reads.
 
-class ByteRange:
-    """A range that is read at once. Only the record that crosses its end needs further reads."""
+    A candidate is something that looks like a record; it may as well lie in another's payload.
+    """
+
+    MAGIC: bytes
 
     def __init__(self, file: pa.NativeFile, start: int, end: int) -> None:
         self._file, self._size, self._start, self._end = file, file.size(), start, end
-        self._data = file.read_at(min(end + _FIRST_READ, self._size) - start, start)
+        self._data = file.read_at(min(end + _READ_AHEAD, self._size) - start, start)
 
     def read(self, start: int, end: int) -> bytes:
         """Bytes of the file at or after the start of this range."""
@@ -48,9 +59,10 @@ class ByteRange:
 
     def exits(self) -> tuple[np.ndarray, np.ndarray]:
         """Each candidate's offset, and where its chain of successors leaves the range."""
-        found = MAGIC.finditer(self._data, 0, self._end - self._start + MAGIC_BYTES - 1)
-        candidates = filter(None, (self._candidate(self._start + hit.start()) for hit in found))
-        links = [(candidate.offset, candidate.successor) for candidate in candidates]
+        reach = self._end - self._start + len(self.MAGIC) - 1
+        hits = re.compile(re.escape(self.MAGIC)).finditer(self._data, 0, reach)
+        starts = (self._start + hit.start() for hit in hits)
+        links = [(start, successor) for start in starts if (successor := self._successor(start))]
         offsets, targets = np.array(links, np.int64).reshape(-1, 2).T.copy()
         while (inside := (targets != DEAD_END) & (targets < self._end)).any():
             places = np.searchsorted(offsets, targets[inside]).clip(max=len(offsets) - 1)
@@ -58,32 +70,101 @@ class ByteRange:
             targets[inside] = np.where(is_candidate, targets[places], DEAD_END)
         return offsets, targets
 
-    def records(self, entry: int) -> Iterator[Candidate]:
+    def records(self, entry: int) -> Iterator[Record]:
         """The chain from a verified offset to the end of the range."""
         while entry < self._end:
-            record = self._candidate(entry)
+            record, entry = self._record(entry)
             yield record
-            entry = record.successor
-
-    def _candidate(self, offset: int) -> Candidate | None:
-        head = self._head(offset)
-        fields = parse_fields(head)
-        length = fields.get("content-length", "").strip()
-        if not head.endswith(BLANK_LINE) or not re.fullmatch("[0-9]{1,18}", length):
-            return None
-        candidate = Candidate(offset, fields, offset + len(head), offset + len(head) + int(length))
-        is_closed = self.read(candidate.block_end, candidate.successor) == BLANK_LINE
-        return candidate if is_closed else None
-
-    def _head(self, offset: int) -> bytes:
-        """The version line, all field lines however long, and the two bytes after them."""
-        wanted = _FIRST_READ
-        while True:
-            data = self.read(offset, offset + wanted)
-            end = _FIELD_LINES.match(data, MAGIC_BYTES).end()
-            if len(data) < wanted or data.find(b"\n", end) >= 0:
-                return data[: end + 2]
-            wanted *= 4
+
+    @abstractmethod
+    def _successor(self, offset: int) -> int | None:
+        """Where the next record must begin, if there is a candidate at ``offset``."""
+
+    @abstractmethod
+    def _record(self, offset: int) -> tuple[Record, int]:
+        """The record at a verified offset, and its successor."""
+
+
+class PlainRange(ByteRange):
+    """A record ends where its header says."""
+
+    MAGIC = b"WARC/1."
+
+    def _successor(self, offset: int) -> int | None:
+        if head := self._head(offset):
+            end = offset + head.block_end
+            if self.read(end, end + len(BLANK_LINE)) == BLANK_LINE:
+                return end + len(BLANK_LINE)
+        return None
+
+    def _record(self, offset: int) -> tuple[Record, int]:
+        fields, start, end = self._head(offset)
+        record = Record(offset, fields, self.read(offset + start, offset + end))
+        return record, offset + end + len(BLANK_LINE)
+
+    def _head(self, offset: int) -> _Head | None:
+        return _parse_head(lambda size: self.read(offset, offset + size))
+
+
+class GzipRange(ByteRange):
+    """Every record is a gzip member of its own, whose end is found by inflating it."""
+
+    MAGIC = b"\x1f\x8b\x08"
+
+    def _successor(self, offset: int) -> int | None:
+        with suppress(zlib.error):
+            if head := self._head(offset):
+                member = _Member(self, offset)
+                member.skip(head.block_end)
+                return member.end_after(BLANK_LINE)
+        return None
+
+    def _record(self, offset: int) -> tuple[Record, int]:
+        fields, start, end = self._head(offset)
+        member = _Member(self, offset)
+        member.skip(start)
+        return Record(offset, fields, member.take(end - start)), member.end_after(BLANK_LINE)
+
+    def _head(self, offset: int) -> _Head | None:
+        return _parse_head(lambda size: _Member(self, offset).take(size))
+
+
+class _Member:
+    """A gzip member that is inflated only as far as it is read."""
+
+    def __init__(self, source: ByteRange, offset: int) -> None:
+        self._source, self._position = source, offset
+        self._inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+
+    def take(self, size: int) -> bytes:
+        return b"".join(self._parts(size))
+
+    def skip(self, size: int) -> None:
+        for _ in self._parts(size):
+            pass
+
+    def end_after(self, rest: bytes) -> int | None:
+        """The file offset behind the member, if just ``rest`` is left and its checksum holds."""
+        if self.take(len(rest) + 1) == rest and self._inflater.eof:
+            return self._position - len(self._inflater.unused_data)
+        return None
+
+    def _parts(self, size: int) -> Iterator[bytes]:
+        while size and not self._inflater.eof:
+            if not (data := self._inflater.unconsumed_tail):
+                data = self._source.read(self._position, self._position + _COMPRESSED_READ)
+                self._position += len(data)
+            if not data:
+                return
+            part = self._inflater.decompress(data, min(size, _INFLATED_READ))
+            size -= len(part)
+            yield part
+
+
+def open_range(file: pa.NativeFile, start: int, end: int) -> ByteRange:
+    """A range of a file, whose first bytes tell whether it is compressed."""
+    is_compressed = file.read_at(len(GzipRange.MAGIC), 0) == GzipRange.MAGIC
+    return (GzipRange if is_compressed else PlainRange)(file, start, end)
 
 
 def parse_fields(head: bytes) -> dict[str, str]:
@@ -91,3 +172,17 @@ def parse_fields(head: bytes) -> dict[str, str]:
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
     pairs = (line.partition(":") for line in lines if line)
     return {name.lower(): value.removeprefix(" ") for name, _, value in pairs}
+
+
+def _parse_head(first_bytes: Callable[[int], bytes]) -> _Head | None:
+    """The header, however long, of what may be a record; none if it is not well formed."""
+    wanted = _FIRST_READ
+    while lines := _HEAD_LINES.match(data := first_bytes(wanted)):
+        if len(data) < wanted or data.find(b"\n", lines.end()) >= 0:
+            head = data[: lines.end() + 2]
+            fields = parse_fields(head)
+            length = fields.get("content-length", "").strip()
+            is_whole = head.endswith(BLANK_LINE) and re.fullmatch("[0-9]{1,18}", length)
+            return _Head(fields, len(head), len(head) + int(length)) if is_whole else None
+        wanted *= 4
+    return None

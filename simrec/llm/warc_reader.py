@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC archives of any size in parallel, by verified boundary chains.
+"""Reading plain or gzipped WARC archives of any size in parallel, by verified boundary chains.
 
 A task that starts in the middle of a file cannot tell a record from an archive quoted inside a
 payload. So tasks first report every candidate of their byte range, with the offset at which its
@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from simrec.errors import require_positive
-from simrec.llm.kernels.warc_ranges import BLANK_LINE, ByteRange, Candidate, parse_fields
+from simrec.llm.kernels.warc_ranges import BLANK_LINE, ByteRange, Record, open_range, parse_fields
+from simrec.operators.joins import join_lookup
 from simrec.runtime import spread, stage
 
 RANGE_BYTES = 8 << 20
@@ -39,8 +40,9 @@ def read_warc(
 
     The columns are ``path, offset, record_type, page_id, url, refers_to, payload_bytes,
     payload_digest, headers, payload``. Size and SHA-256 are computed from the bytes read. A revisit
-    has a null payload and reports them as its headers do. A file that is cut short or damaged
-    raises ``BrokenArchiveError`` rather than lose records.
+    has a null payload and reports them as its headers do. A compressed file must have one gzip
+    member per record, as the standard advises. One that has not, or a file that is cut short or
+    damaged, raises ``BrokenArchiveError`` rather than lose records.
     """
     require_positive(range_bytes=range_bytes)
     files = spark.read.format("binaryFile").load(folder).select("path", "length")
@@ -57,14 +59,32 @@ def read_warc(
 
     def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, entry, content in _open_ranges(batches, range_bytes):
-            rows = [_row(path, content, record, with_payloads) for record in content.records(entry)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            for records in _in_batches(content.records(entry), range_bytes):
+                rows = [_row(path, record, with_payloads) for record in records]
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     exits = stage(ranges.mapInArrow(find_exits, "path string, offset long, target long"))
     entries = _verified_entries(files, exits, range_bytes)
     return spread(entries, "path", "offset").mapInArrow(read_records, _RECORDS)
 
 
+def restore_pages(records: DataFrame) -> DataFrame:
+    """``page_id, url, html`` of every response and revisit that ``read_warc`` gave with payloads.
+
+    A revisit takes the payload of a response with its SHA-256 digest, and has null ``html`` if
+    there is none. Payloads are read as UTF-8, with U+FFFD in place of any other bytes.
+    """
+    key = ["payload_digest"]
+    stored = stage(records.select("record_type", "page_id", "url", *key, "payload"))
+    responses = stored.where("record_type = 'response'")
+    revisits = stored.where("record_type = 'revisit'").drop("payload")
+    revisited = join_lookup(responses, revisits.select(key).distinct(), key, "semi")
+    originals = revisited.select(*key, "payload").dropDuplicates(key)
+    pages = responses.unionByName(join_lookup(revisits, originals, key, "left"))
+    html = F.make_valid_utf8(F.col("payload").cast("string"))
+    return pages.select("page_id", "url", html.alias("html"))
+
+
 def _verified_entries(files: DataFrame, exits: DataFrame, range_bytes: int) -> DataFrame:
     """``path, offset`` of the first true record of each range in which one begins.
 
@@ -97,7 +117,7 @@ def _open_ranges(
         for path, offset in zip(batch["path"].to_pylist(), batch["offset"].to_pylist()):
             with _open(path) as file:
                 end = min((offset // range_bytes + 1) * range_bytes, file.size())
-                yield path, offset, ByteRange(file, offset, end)
+                yield path, offset, open_range(file, offset, end)
 
 
 def _open(path: str) -> pa.NativeFile:
@@ -107,9 +127,20 @@ def _open(path: str) -> pa.NativeFile:
     return system.open_input_file(root.rstrip("/") + name)
 
 
-def _row(path: str, content: ByteRange, record: Candidate, with_payload: bool) -> dict:
-    fields, head = record.fields, b""
-    payload = content.read(record.block_start, record.block_end)
+def _in_batches(records: Iterator[Record], batch_bytes: int) -> Iterator[list[Record]]:
+    """Runs that exceed ``batch_bytes`` by at most one record, however far a range inflates."""
+    batch, size = [], 0
+    for record in records:
+        if size >= batch_bytes:
+            yield batch
+            batch, size = [], 0
+        batch.append(record)
+        size += len(record.block)
+    yield batch
+
+
+def _row(path: str, record: Record, with_payload: bool) -> dict:
+    fields, head, payload = record.fields, b"", record.block
     if fields.get("content-type", "").startswith("application/http"):
         head, _, payload = payload.partition(BLANK_LINE)
     if fields.get("warc-type") == "revisit":

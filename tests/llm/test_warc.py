@@ -1,9 +1,12 @@
+import gzip
 import hashlib
+import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
-from simrec.llm.warc_reader import BrokenArchiveError, read_warc
+from simrec.llm.warc_reader import BrokenArchiveError, read_warc, restore_pages
 from simrec.llm.warc_writer import write_warc
 from simrec.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import bag, prose, with_clashing_columns
@@ -17,6 +20,11 @@ def record(block: str, claimed: int | None = None) -> str:
     return f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {size}\r\n\r\n{block}\r\n\r\n"
 
 
+def member(block: bytes, level: int = 6) -> bytes:
+    head = record("", len(block)).encode()[:-4]
+    return gzip.compress(head + block + b"\r\n\r\n", level)
+
+
 # Forged archives inside payloads, made up for the test: a long chain, one whose last record ends
 # exactly where the true one does, and one that points far beyond the file.
 FORGERIES = [record("forged") * 60, record(record("inner") * 9)[:-4], record("x", 10**12)]
@@ -64,6 +72,47 @@ def test_damage_is_reported(spark, tmp_path, content):
         read_warc(spark, str(tmp_path), 150)
 
 
+@pytest.mark.parametrize("range_bytes", [1 << 20, 4001])
+def test_compressed_and_plain_files_are_read_together(spark, tmp_path, range_bytes):
+    # Level 0 stores a block verbatim, so the forged members made up here show in the file.
+    forged = member(b"forged") * 200
+    blocks = [b"", forged, random.Random(0).randbytes(40_000), b"\0" * 3_000_000, b"last"]
+    members = [member(block, 0 if block is forged else 6) for block in blocks]
+    assert forged in members[1]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "b.warc").write_bytes(record("plain").encode())
+    expected = Counter([*zip(accumulate(map(len, members), initial=0), blocks), (0, b"plain")])
+    assert bag(read_warc(spark, str(tmp_path), range_bytes), "offset", "payload") == expected
+
+
+# Deliberately corrupted archives.
+@pytest.mark.parametrize(
+    "content",
+    [
+        (member(b"abc") * 2)[:-3],
+        member(b"abc", 0).replace(b"abc", b"abd"),
+        gzip.compress(record("a").encode() * 2),
+    ],
+    ids=["cut short", "wrong checksum", "two records in a member"],
+)
+def test_damage_in_compressed_files_is_reported(spark, tmp_path, content):
+    (tmp_path / "bad.warc.gz").write_bytes(content)
+    with pytest.raises(BrokenArchiveError, match="bad.warc.gz"):
+        read_warc(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_revisits_get_their_pages_back(spark, configure, tmp_path, broadcast_limit):
+    configure({BROADCAST_LIMIT_SETTING: broadcast_limit})
+    rows = [(n, f"http://example.org/{n}", prose(min(n, 5), 40)) for n in range(400)]
+    rows += [(None, None, rows[0][2]), (400, "", ""), rows[1]]
+    write_warc(frame(spark, rows, PAGES), str(tmp_path / "archive"))
+    records = read_warc(spark, str(tmp_path / "archive"))
+    assert bag(restore_pages(records)) == Counter(rows)
+    assert bag(restore_pages(records.where("page_id = 6")), "html") == Counter([(None,)])
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(frame(spark, [], PAGES), str(tmp_path / "empty"))
-    assert read_warc(spark, str(tmp_path / "empty")).isEmpty()
+    records = read_warc(spark, str(tmp_path / "empty"))
+    assert records.isEmpty() and restore_pages(records).isEmpty()
