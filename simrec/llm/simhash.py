@@ -5,8 +5,9 @@ linear. Fingerprints are therefore dealt into cells by blocks of their bits, suc
 close ones share a cell. Only distinct fingerprints travel, and only spanning links come back.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import combinations, repeat
 
@@ -26,14 +27,17 @@ from simrec.runtime import spread, stage, unique_name
 BITS = 64
 HASH_SEED = 42
 
+# Shuffling a fingerprint into one more cell is taken to cost as much as meeting this many there.
+MEETINGS_PER_COPY = 64
+
 
 @dataclass(frozen=True)
 class SimHashSettings:
     """Only ``shingle_words`` and ``max_distance`` affect the result; the rest shape the work.
 
     A cell is keyed by ``key_blocks`` of the ``max_distance + key_blocks`` blocks of bits. Two give
-    15 cells per fingerprint with keys of 21 bits. A cell of over ``tile_rows`` fingerprints is
-    divided further, into tiles of at most about that size.
+    15 cells per fingerprint with keys of 21 bits; ``sized_for`` raises that for a large corpus. A
+    cell of over ``tile_rows`` fingerprints is divided further, into tiles of about that size.
     """
 
     shingle_words: int = 4
@@ -48,6 +52,20 @@ class SimHashSettings:
         if not 0 <= self.max_distance <= BITS - self.key_blocks:
             raise ValueError(f"max_distance must be from 0 to {BITS - self.key_blocks}")
 
+    def sized_for(self, fingerprints: int) -> "SimHashSettings":
+        """These settings with the cheapest number of key blocks that is no smaller.
+
+        Longer keys copy a fingerprint into more cells, but fewer unrelated ones meet it there.
+        """
+
+        def cost(key_blocks: int) -> float:
+            blocks = self.max_distance + key_blocks
+            met_by_chance = fingerprints / 2 ** (BITS * key_blocks / blocks)
+            return math.comb(blocks, key_blocks) * (MEETINGS_PER_COPY + met_by_chance)
+
+        choices = range(self.key_blocks, BITS - self.max_distance + 1)
+        return replace(self, key_blocks=min(choices, key=cost))
+
     def cell_masks(self) -> list[int]:
         """Signed bit masks, under at least one of which two close fingerprints are equal."""
         count = self.max_distance + self.key_blocks
@@ -124,7 +142,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def _with_first_member(rows: DataFrame, member: str, settings: SimHashSettings) -> DataFrame:
     """Add ``first``, the least value of column ``member`` in each row's component."""
     distinct = stage(rows.groupBy("fingerprint").agg(F.min(member).alias("first")))
-    roots = connected_components(close_links(distinct, settings)).toDF("fingerprint", "root")
+    links = close_links(distinct, settings.sized_for(distinct.count()))
+    roots = connected_components(links).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))

@@ -103,5 +103,17 @@ def test_a_dense_group_gets_small_tiles_and_far_fewer_copies_than_all_pairs(spar
     assert largest <= 3 * settings.tile_rows and copies < 20
 
 
+@pytest.mark.parametrize("fingerprints, key_blocks", [(0, 2), (10**7, 2), (10**9, 3), (10**11, 4)])
+def test_keys_grow_with_the_corpus_and_close_pairs_still_meet(fingerprints, key_blocks):
+    settings = SimHashSettings().sized_for(fingerprints)
+    masks = [mask % 2**64 for mask in settings.cell_masks()]
+    assert settings.key_blocks == key_blocks
+    assert all(fingerprints >> mask.bit_count() < 100 for mask in masks)
+    chance = random.Random(0)
+    for _ in range(5000):
+        difference = sum(1 << bit for bit in chance.sample(range(64), settings.max_distance))
+        assert not all(mask & difference for mask in masks)
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_components(documents(spark, [])).isEmpty()
