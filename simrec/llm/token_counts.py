@@ -1,18 +1,20 @@
-"""Exact token counts for a SentencePiece BPE model, merging as little as possible.
+"""Exact token counts, merging as little as possible.
 
-No piece of such a vocabulary reaches from a word into the space after it, so a text falls into
-pre-tokens (spaces and then a word) that are encoded independently. Those that are proven to be
-one token are just counted. The rest are merged, once for each distinct one in a slice of texts.
+A text falls into pre-tokens that are encoded independently. Which vocabulary strings encode alone
+as one token is proven once, before any text is read, and such pre-tokens are just counted. The
+rest are merged, once for each distinct one in a slice of texts.
 """
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame
 
 from simrec.llm.texts import map_slices, utf8
@@ -27,64 +29,108 @@ _SLICE_BYTES = 4 << 20
 def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, n_whole`` for every row, without begin and end tokens.
 
+    The model is a ``tokenizers`` file if its name ends in ``.json``, else a SentencePiece one.
     ``n_whole`` of the tokens were counted without merging. Null and empty texts count zero, and
-    the strings of special tokens are ordinary text.
+    the strings of special tokens count as that library counts them by default.
     """
+    counter = JsonCounter if model_path.endswith(".json") else SentencePieceCounter
     model = Path(model_path).read_bytes()
-    shared = documents.sparkSession.sparkContext.broadcast((model, whole_tokens(model)))
-    counts = map_slices(
-        lambda: _counter(*shared.value),
-        "struct<n_bytes long, n_tokens long, n_whole long>",
-        utf8(),
-        size=_SLICE_BYTES,
-    )
-    return documents.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+    shared = documents.sparkSession.sparkContext.broadcast((model, counter(model).whole_tokens()))
 
+    def prepare() -> partial:
+        definition, proven = shared.value
+        return partial(counter(definition).count, proven=proven)
 
-def whole_tokens(model: bytes) -> list[bytes]:
-    """The pre-tokens that encode alone as exactly one token, proven by encoding each.
+    result_type = "struct<n_bytes long, n_tokens long, n_whole long>"
+    counts = map_slices(prepare, result_type, utf8(), size=_SLICE_BYTES)
+    return documents.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
 
-    Being in the vocabulary is not enough, as the merges need not lead there. A model is refused
-    if its pre-tokens cannot be counted independently.
-    """
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
-    probe = " ﬁ  A\t\n "
-    if processor.normalize(probe) != f" {probe}".replace(" ", SPACE_SIGN):
-        raise ValueError("the model must prefix a space and otherwise leave a text as it is")
-    if any(re.search(f"[^{SPACE_SIGN}]{SPACE_SIGN}", piece) for piece in pieces):
-        raise ValueError("the model has pieces that span several words")
-    starts = [piece.replace(SPACE_SIGN, " ").encode() for piece in pieces if piece[0] == SPACE_SIGN]
-    return [start for start, count in zip(starts, _merge(processor, starts)) if count == 1]
 
+class SentencePieceCounter:
+    """A pre-token is spaces and then a word. A model that joins or rewrites those is refused."""
 
-def _merge(processor: sentencepiece.SentencePieceProcessor, pre_tokens: list[bytes]) -> list[int]:
-    """Tokens per pre-token. The model supplies the first space, except to an empty text."""
-    encoded = processor.encode([pre_token[1:] for pre_token in pre_tokens], num_threads=1)
-    return [len(ids) or 1 for ids in encoded]
+    def __init__(self, model: bytes) -> None:
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
 
+    def whole_tokens(self) -> pa.Array:
+        """The pre-tokens that encode alone as exactly one token, proven by encoding each.
 
-def _counter(model: bytes, proven: list[bytes]) -> Callable[[list[bytes]], list[tuple]]:
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    single_tokens = pa.array(proven, pa.large_binary())
+        Being in the vocabulary is not enough, as the merges need not lead there.
+        """
+        pieces = self._processor.id_to_piece(list(range(self._processor.get_piece_size())))
+        probe = " ﬁ  A\t\n "
+        if self._processor.normalize(probe) != f" {probe}".replace(" ", SPACE_SIGN):
+            raise ValueError("the model must prefix a space and otherwise leave a text as it is")
+        if any(re.search(f"[^{SPACE_SIGN}]{SPACE_SIGN}", piece) for piece in pieces):
+            raise ValueError("the model has pieces that span several words")
+        spaced = (piece.replace(SPACE_SIGN, " ").encode() for piece in pieces)
+        starts = [piece for piece in spaced if piece.startswith(b" ")]
+        whole = [start for start, count in zip(starts, self._merge(starts)) if count == 1]
+        return pa.array(whole, pa.large_binary())
 
-    def count(texts: list[bytes]) -> list[tuple]:
-        pre_tokens, owners = _pre_tokens(texts)
+    def count(self, texts: list[bytes], proven: pa.Array) -> list[tuple[int, int, int]]:
+        """Per text: its bytes, its tokens, and those of them that are ``proven``."""
+        pre_tokens, owners = _spaced_words(texts)
         coded = pre_tokens.dictionary_encode()
-        whole = pc.is_in(coded.dictionary, single_tokens).to_numpy(zero_copy_only=False)
+        whole = pc.is_in(coded.dictionary, proven).to_numpy(zero_copy_only=False)
         tokens = np.ones(len(whole), np.int64)
-        tokens[~whole] = _merge(processor, coded.dictionary.filter(~whole).to_pylist())
+        tokens[~whole] = self._merge(coded.dictionary.filter(~whole).to_pylist())
         totals = (
             np.bincount(owners, each[coded.indices.to_numpy()], len(texts)).astype(int).tolist()
             for each in (tokens, whole)
         )
         return list(zip(map(len, texts), *totals))
 
-    return count
+    def _merge(self, pre_tokens: list[bytes]) -> list[int]:
+        """Tokens per pre-token. The model supplies the first space, except to an empty text."""
+        encoded = self._processor.encode([word[1:] for word in pre_tokens], num_threads=1)
+        return [len(ids) or 1 for ids in encoded]
+
+
+class JsonCounter:
+    """Pre-tokens are what the definition's own normalizer and pre-tokenizer make of a text.
+
+    An added token divides a text by rules of its own, so a text with one is encoded in full.
+    """
+
+    def __init__(self, definition: bytes) -> None:
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = {*added, *map(self._normalized, added)}
+
+    def whole_tokens(self) -> frozenset[str]:
+        """The pre-tokens that encode alone as exactly one token, proven by encoding each."""
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        strings = {token.removesuffix(word_end) for token in self._tokenizer.get_vocab()}
+        return frozenset(string for string in strings if self._merge(string) == 1)
+
+    def count(self, texts: list[bytes], proven: frozenset[str]) -> list[tuple[int, int, int]]:
+        """Per text: its bytes, its tokens, and those of them that are ``proven``."""
+        merge, splitter = cache(self._merge), self._tokenizer.pre_tokenizer
+
+        def tokens(text: str) -> tuple[int, int]:
+            normalized = self._normalized(text)
+            if splitter is None or any(sign in text or sign in normalized for sign in self._added):
+                return len(self._tokenizer.encode(text, add_special_tokens=False)), 0
+            uses = Counter(word for word, _ in splitter.pre_tokenize_str(normalized))
+            whole = sum(times for word, times in uses.items() if word in proven)
+            rest = sum(times * merge(word) for word, times in uses.items() if word not in proven)
+            return whole + rest, whole
+
+        return [(len(text), *tokens(text.decode())) for text in texts]
+
+    def _normalized(self, text: str) -> str:
+        normalizer = self._tokenizer.normalizer
+        return text if normalizer is None else normalizer.normalize_str(text)
+
+    def _merge(self, pre_token: str) -> int:
+        return len(self._tokenizer.model.tokenize(pre_token))
 
 
-def _pre_tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """All pre-tokens of some texts, and the number of the text that each comes from."""
+def _spaced_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts with the spaces before them, and the number of each one's text."""
     spaced = [text and b" " + text.replace(SPACE_SIGN.encode(), b" ") for text in texts]
     data = b"".join(spaced)
     text_bounds = np.cumsum([0, *map(len, spaced)])

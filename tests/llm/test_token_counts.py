@@ -2,10 +2,12 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
 import sentencepiece
+import tokenizers
 
 from simrec.llm.queries import COUNTING_TOKENIZER, tokenizer_file
-from simrec.llm.token_counts import count_tokens, whole_tokens
+from simrec.llm.token_counts import JsonCounter, SentencePieceCounter, count_tokens
 from tests.llm.support import bag, documents, odd_texts
 
 
@@ -30,12 +32,32 @@ def test_counts_equal_those_of_the_library(spark):
 
 def test_proven_strings_are_one_token_and_are_not_merged(spark):
     path, processor = tokenizer_file(COUNTING_TOKENIZER), library()
-    proven = whole_tokens(Path(path).read_bytes())
+    proven = SentencePieceCounter(Path(path).read_bytes()).whole_tokens().to_pylist()
     assert len(proven) > 10_000
     assert {len(ids) for ids in processor.encode([b"a" + token for token in proven])} == {2}
     counted = count_tokens(documents(spark, [(1, "the house of qzxvqj")]), path).first()
     assert counted.n_whole == 3 < counted.n_tokens
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_counts_equal_those_of_a_json_tokenizer(spark, name):
+    chance, tokenizer = random.Random(0), tokenizers.Tokenizer.from_file(tokenizer_file(name))
+    parts = [" ", "  ", "\n", "The", " house", "'s", "qzxvqj", "42", "É", "😀", "<|ENDOFTEXT|>"]
+    texts = odd_texts() + [(n, "".join(chance.choices(parts, k=n % 15))) for n in range(1000)]
+    rows = count_tokens(documents(spark, texts), tokenizer_file(name)).collect()
+    assert Counter((row.doc_id, row.n_tokens) for row in rows) == Counter(
+        (doc_id, len(tokenizer.encode(text or "", add_special_tokens=False)))
+        for doc_id, text in texts
+    )
+    assert sum(row.n_whole for row in rows) > 1000
+
+
+def test_a_vocabulary_string_that_merging_misses_is_not_proven():
+    vocabulary = {token: number for number, token in enumerate("a b c ab bc abc".split())}
+    model = tokenizers.models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")])
+    counter = JsonCounter(tokenizers.Tokenizer(model).to_str().encode())
+    assert counter.whole_tokens() == vocabulary.keys() - {"abc"}
+
+
 def test_no_documents_give_no_rows(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(COUNTING_TOKENIZER)).isEmpty()
