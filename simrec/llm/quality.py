@@ -77,8 +77,17 @@ def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySetti
     return apply_thresholds(measures, fit_thresholds(measures, settings), settings.rules)
 
 
-def measure_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id, lang, source``, the ``MEASURES`` and ``base_failed`` for every row.
+def drop_low_quality(
+    documents: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps. Texts are measured twice rather than stored."""
+    thresholds = fit_thresholds(measure_texts(documents), settings)
+    measures = measure_texts(documents, document=F.struct("*"))
+    return apply_thresholds(measures, thresholds, settings.rules).where("kept").select("document.*")
+
+
+def measure_texts(documents: DataFrame, **carried: Column) -> DataFrame:
+    """``doc_id, lang, source``, any ``carried`` columns, the ``MEASURES`` and ``base_failed``.
 
     Words end at ASCII white space. A duplicate line has a word and equals an earlier line. A
     repeated word lies in a run of three that the text holds at least twice. ``base_failed`` marks
@@ -86,10 +95,11 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     """
     result_type = f"struct<{', '.join(f'{name} long' for name in MEASURES)}>"
     keys = ["doc_id", "lang", "source"]
-    measured = documents.select(*keys, map_texts(_measure, result_type, utf8()).alias("measures"))
+    added = {**carried, "measures": map_texts(_measure, result_type, utf8())}
+    measured = documents.select(*keys, *(value.alias(name) for name, value in added.items()))
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-    return measured.select(*keys, "measures.*").withColumn("base_failed", base_failed)
+    return measured.select(*keys, *carried, "measures.*").withColumn("base_failed", base_failed)
 
 
 def fit_thresholds(measures: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:

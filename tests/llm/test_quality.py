@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from simrec.llm.quality import judge_quality
+from simrec.llm.quality import drop_low_quality, judge_quality
 from simrec.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, merge_sketches, quantiles
 from simrec.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import bag, documents, odd_texts, prose
@@ -66,5 +66,15 @@ def test_a_text_is_judged_by_the_habits_of_its_group(spark, configure, broadcast
     assert rejected == {-1: ["symbols"], -3: ["symbols"], -4: ["symbols"], -5: ["capitals"]}
 
 
+def test_the_filter_returns_the_kept_rows_unchanged(spark):
+    good = [(n, prose(n, 80)) for n in range(30)] + [(None, prose("no id", 80))] * 2
+    bad = [(-1, None), (-2, ""), (-3, "too short"), (0, prose("loud", 80).upper())]
+    table = documents(spark, good + bad)
+    kept = drop_low_quality(table)
+    assert kept.dtypes == table.dtypes
+    assert bag(kept) == bag(documents(spark, good))
+
+
 def test_no_documents_give_no_rows(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
+    assert drop_low_quality(documents(spark, [])).isEmpty()
