@@ -103,10 +103,12 @@ def drop_near_duplicates(
     rows = stage(keyed.select(key, fingerprint(settings.shingle_words)))
     members = _with_first_member(rows, key, settings)
     verdicts = members.groupBy(key, (F.col(key) == F.col("first")).alias(stays)).count()
-    exceptions = verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count")
-    marked = join_lookup(keyed, exceptions, [key], "left")
-    one_of_each_repeat = marked.where(stays).dropDuplicates([key])
-    return marked.where(F.isnull(stays)).unionAll(one_of_each_repeat).drop(key, stays)
+    exceptions = stage(verdicts.where(~F.col(stays) | (F.col("count") > 1)))
+    kept = join_lookup(keyed, exceptions.select(key), [key], "anti")
+    repeated = exceptions.where(stays).select(key)
+    if not repeated.isEmpty():
+        kept = kept.unionAll(join_lookup(keyed, repeated, [key], "semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprint(shingle_words: int) -> Column:
