@@ -21,6 +21,9 @@ from simrec.runtime import spread
 WINDOW = 5
 TITLE_WEIGHT = 10.0
 
+# A longer sentence is expanded into its windows in overlapping stretches of this many words.
+STRETCH_WORDS = 1000
+
 
 def noun_documents(
     descriptions: DataFrame,
@@ -61,13 +64,7 @@ def word_nodes(
     of the linked words' position weights).
     """
     require_positive(window=window, title_weight=title_weight)
-    around = ", ".join(f"get(sentence, at + {offset})" for offset in range(1 - window, window))
-    in_sentence = f"transform(sentence, (word, at) -> struct(word, array({around}) AS around))"
-    in_text = f"flatten(transform(sentences, sentence -> {in_sentence}))"
-    in_title = "transform(title, word -> struct(word, title AS around))"
-    each_use = f"inline(concat({in_text}, {in_title}))"
-    uses = spread(documents, "doc_id").selectExpr("doc_id", "title", each_use)
-
+    uses = _word_uses(spread(documents, "doc_id"), window)
     others = F.array_except(F.flatten(F.collect_list("around")), F.array("word", F.lit(None)))
     words = uses.groupBy("doc_id", "word")
     nodes = words.agg(others.alias("links"), F.first("title").alias("title"))
@@ -104,3 +101,18 @@ def map_graphs(
             yield pa.record_batch(compute(graphs), names=schema.names)
 
     return spread(nodes, key).sortWithinPartitions(key).mapInArrow(map_partition, schema)
+
+
+def _word_uses(documents: DataFrame, window: int) -> DataFrame:
+    """(doc_id, title, word, around): each use of a word, with the words that it links to there.
+
+    A use where two stretches overlap comes twice, which adds no link. A null stretch is the title.
+    """
+    firsts = f"sequence(1, greatest(size(sentence), 1), {STRETCH_WORDS})"
+    cut = f"transform({firsts}, at -> slice(sentence, at, {STRETCH_WORDS + window - 1}))"
+    stretches = f"array_append(flatten(transform(sentences, sentence -> {cut})), NULL)"
+    around = ", ".join(f"get(stretch, at + {offset})" for offset in range(1 - window, window))
+    in_text = f"transform(stretch, (word, at) -> struct(word, array({around}) AS around))"
+    in_title = "transform(title, word -> struct(word, title AS around))"
+    parts = documents.selectExpr("doc_id", "title", f"explode({stretches}) AS stretch")
+    return parts.selectExpr("doc_id", "title", f"inline(coalesce({in_text}, {in_title}))")
