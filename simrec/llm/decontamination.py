@@ -66,7 +66,8 @@ def decontaminate(
 ) -> DataFrame:
     """Cut all hit spans out of the texts, and drop the documents beyond the coverage limit.
 
-    Documents without a hit, null and empty ones among them, stay exactly as they are.
+    Documents without a hit, null and empty ones among them, stay exactly as they are. Matches are
+    judged on the input; words that only a cut brings together are not searched again.
     """
     scanned, name = _scan(documents, benchmark, settings)
     found = F.col(name)
