@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from simrec.operators.kernels.arrays import strips, to_lists, to_unit_matrix
 from simrec.operators.kernels.cells import REACH_SLACK, bundle_cells, closeness
 from simrec.operators.kernels.matching import TIE_WIDTH
-from simrec.operators.tiles import MAX_BLOCK_ROWS, Matcher, compare_in_tiles
+from simrec.operators.tiles import Matcher, compare_in_tiles
 from simrec.runtime import checkpoint, checkpoint_and_count, spread
 
+# The vectors of a region, which is searched as one block.
+MAX_BLOCK_ROWS = 131072
+
 KMEANS_ITERATIONS = 2
 
 # Vectors are compared with all centres this many at a time.

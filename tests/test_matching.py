@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,3 +60,17 @@ def test_later_matches_miss_no_pair(sides, floor):
     found = later_matches(queries, candidates, floor)
     expected = map(tuple, np.argwhere(cosines.round(6) >= floor).tolist())
     assert reaching(found, cosines, floor) == list(expected)
+
+
+def test_a_search_needs_less_room_than_its_candidates():
+    vectors = np.random.default_rng(5).normal(size=(50_000, 100))
+    vectors[:10_000] = vectors[0]
+    candidates = Block(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.arange(50_000))
+    tracemalloc.start()
+    try:
+        found = list(best_matches(candidates.take([0, -1]), candidates, np.full(2, -1.0), 10))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(len(cosines) for *_, cosines in found) == 20
+    assert peak < candidates.units.nbytes

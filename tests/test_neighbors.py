@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from simrec.operators import tiles
 from simrec.operators.neighbors import nearest_neighbors, similar_pairs
 from tests import brute_force
 from tests.support import assert_rows, executed_plan, frame
@@ -77,3 +79,16 @@ def test_the_search_neither_broadcasts_vectors_nor_joins_all_pairs(spark, vector
     table = frame(spark, vectors.items(), SCHEMA)
     plan = executed_plan(nearest_neighbors(table, SIZE, block_rows=9))
     assert "Broadcast" not in plan and "Cartesian" not in plan
+
+
+def test_a_task_takes_its_queries_a_few_at_a_time(spark, vectors, configure, monkeypatch):
+    def portion_size(queries, candidates):
+        yield np.zeros(1, int), np.zeros(1, int), np.array([float(len(queries.units))])
+
+    monkeypatch.setattr(tiles, "PORTION_QUERIES", 10)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    table = frame(spark, vectors.items(), SCHEMA)
+    portions = tiles.compare_in_tiles(portion_size, table, None, SIZE).collect()
+    assert sum(row.cosine for row in portions) == len(vectors)
+    assert max(row.cosine for row in portions) < 10 + 7
+    assert_rows(nearest_neighbors(table, SIZE), brute_force.nearest(vectors, vectors, 10))
