@@ -5,8 +5,9 @@ Everything is kept below the folder named by ``spark.checkpoint.dir``, which all
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 4
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder for intermediate tables; also makes checkpoints possible.
@@ -73,6 +77,21 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes keep one file open per partition, rather than sort each task's rows.
+
+    A task that meets more than ``MAX_OPEN_FILES`` partitions sorts the rest of its rows after all.
+    A limit that the session has set itself is kept.
+    """
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, int(before) or MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
+
+
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """A handful of rows as a DataFrame that is part of the plan and needs no Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

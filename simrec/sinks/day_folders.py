@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from simrec import files
 from simrec.functions.days import DAY_COLUMN
+from simrec.runtime import unsorted_writes
 
 
 def day_folder(folder: str, day: int) -> str:
@@ -20,9 +21,10 @@ def stored_days(spark: SparkSession, folder: str) -> list[int]:
 def replace_days(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the days that occur in ``rows``, keep the others, and return the stored table.
 
-    Rows are not shuffled: logs are in arrival order, so a task writes to few days, and a busy day
-    is written by as many tasks as read it.
+    Rows are neither shuffled nor sorted: logs are in arrival order, so a task writes to few days,
+    and a busy day is written by as many tasks as read it.
     """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(DAY_COLUMN).parquet(folder)
+    with unsorted_writes(rows.sparkSession):
+        writer.partitionBy(DAY_COLUMN).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
