@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType
 
 from simrec import files
 from simrec.errors import require_positive
-from simrec.runtime import work_folder
+from simrec.runtime import unsorted_writes, work_folder
 from simrec.sources.schemas import SCHEMAS
 from simrec.sources.warehouse import Warehouse
 
@@ -42,7 +42,8 @@ def replay(warehouse: Warehouse, table: str, job: StreamJob, deliveries: int = 3
     folder = work_folder(spark, f"{table}_replay")
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*hashable), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/pending")
+    with unsorted_writes(spark):
+        dealt.write.partitionBy("delivery").parquet(f"{folder}/pending")
 
     for name in files.children(spark, f"{folder}/pending"):
         if name.startswith("delivery="):

@@ -1,6 +1,7 @@
 from simrec.plans.ingest import load_store_log
 from simrec.runtime import OPEN_FILES_SETTING
 from simrec.sources.warehouse import Warehouse
+from simrec.streaming.arrivals import replay
 
 
 def last_write_plan(spark, target: str) -> str:
@@ -15,3 +16,8 @@ def test_loading_the_log_sorts_no_rows(spark, awkward_dir, tmp_path):
     load_store_log(Warehouse(spark, awkward_dir), f"{tmp_path}/by_day")
     assert "Sort" not in last_write_plan(spark, "/by_day")
     assert spark.conf.get(OPEN_FILES_SETTING) == before
+
+
+def test_dealing_deliveries_sorts_no_rows(spark, awkward_dir):
+    replay(Warehouse(spark, awkward_dir), "store_log", lambda log: log.writeStream.format("noop"))
+    assert "Sort" not in last_write_plan(spark, "/pending")
