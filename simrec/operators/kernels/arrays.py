@@ -22,6 +22,14 @@ def to_lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, rows.ravel())
 
 
+def to_half_precision(vectors: pa.Array) -> pa.Array:
+    """A binary column with two bytes for each component; a null vector has none."""
+    halves = pc.list_flatten(vectors).to_numpy().astype("f2")
+    ends = pc.list_value_length(vectors).fill_null(0).to_numpy().cumsum() * halves.itemsize
+    buffers = [None, pa.py_buffer(np.r_[0, ends].astype("i4")), pa.py_buffer(halves)]
+    return pa.Array.from_buffers(pa.binary(), len(vectors), buffers)
+
+
 def strips(total: int, width: int) -> list[np.ndarray]:
     """The numbers below ``total`` in even portions of at most ``width``."""
     return np.array_split(np.arange(total), math.ceil(total / width))

@@ -28,7 +28,7 @@ def start_model(
     counts = checkpoint(count_items(installs))
     vocabulary = build_vocabulary(counts, training.min_count)
     model = train(history_corpus(installs, vocabulary, training.sentence_length), training)
-    return _save(folder, day, model, counts)
+    return _save(folder, day, model, counts.where(F.col("cnt") < training.min_count))
 
 
 def continue_model(
@@ -45,10 +45,11 @@ def continue_model(
     both = checkpoint(both.fillna(0).withColumn("total", F.col("cnt") + F.col("earlier")))
 
     # All history decides which items have a vector; the day's own counts steer its training.
-    admitted = both.where(F.col("total") >= training.min_count).select("item", "cnt")
+    admitted = both.where(F.col("total") >= training.min_count).select("item", "cnt", "total")
     corpus = history_corpus(installs, build_vocabulary(admitted, 0), training.sentence_length)
-    model = train(corpus, training, start_from=previous)
-    return _save(folder, day, model, both.selectExpr("item", "total AS cnt"))
+    model = train(corpus, training, start_from=previous).withColumn("cnt", F.col("total"))
+    rare = both.where(F.col("total") < training.min_count).selectExpr("item", "total AS cnt")
+    return _save(folder, day, model, rare)
 
 
 def model_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
@@ -65,9 +66,10 @@ def _refuse_saved_day(spark: SparkSession, folder: str, day: int) -> None:
         raise FileExistsError(f"{folder} has a model for {day}, on which later days may build")
 
 
-def _save(folder: str, day: int, model: DataFrame, counts: DataFrame) -> DataFrame:
-    """Write counts and weights as one table, so that a day is saved whole or not at all."""
-    state = counts.join(model.select("item", "vector", "context_vector"), "item", "left")
+def _save(folder: str, day: int, model: DataFrame, rare: DataFrame) -> DataFrame:
+    """Write the model and the counts of ``rare`` items as one table, saved whole or not at all."""
+    trained = model.select("item", "cnt", "vector", "context_vector")
+    state = trained.unionByName(rare, allowMissingColumns=True)
     replace_days(state.withColumn(DAY_COLUMN, F.lit(day)), folder)
     return _load(model.sparkSession, folder, day)[0]
 

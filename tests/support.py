@@ -1,8 +1,10 @@
 """Helpers to build small inputs and to compare results."""
 
+import io
 import math
 import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -82,6 +84,14 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in a DataFrame's plan carries."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput .*", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def _sort_key(value) -> str:
     if isinstance(value, (list, tuple)):
         return str([_sort_key(part) for part in value])

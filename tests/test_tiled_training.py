@@ -87,6 +87,17 @@ def test_continued_training_moves_only_the_items_in_use(spark, group):
     assert {item for item in old if old[item] != new[item]} == {i for i in old if i[0] == group}
 
 
+def test_weights_travel_to_their_tiles_in_half_precision(spark):
+    weights = np.random.default_rng(3).normal(size=(2, 5)).astype("f4")
+    rows = [(0, 9, 1, None), (1, 7, 2, weights.ravel().tolist())]
+    model = frame(spark, rows, "idx long, cnt long, seed long, weights array<float>")
+    trainer = tiled_training.TiledTrainer(Grid(buckets=3, rows=1, window=2), 1, 1, 5, 1, 1.0)
+    copies = trainer._weights(model).select("idx", "role", "weights")
+    expected = [(0, role, b"") for role in (0, 1)]
+    expected += [(1, role, weights[role].astype("f2").tobytes()) for role in (0, 1)]
+    assert rows_of(copies) == sorted(3 * expected)
+
+
 def test_diverging_training_fails_instead_of_returning_useless_vectors(spark):
     events = frame(spark, clustered_events(), SCHEMA)
     with pytest.raises(Exception, match="lower learning_rate"):

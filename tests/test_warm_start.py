@@ -3,12 +3,14 @@ import random
 import pytest
 
 from simrec.operators.skipgram import TrainingSettings
+from simrec.plans import warm_start
 from simrec.plans.warm_start import continue_model, model_changes, start_model
 from simrec.queries.standard_sql import INSTALLS
 from simrec.queries.training import warm_start_retraining
+from simrec.sinks.day_folders import replace_days
 from simrec.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, shuffled_columns, write_tables
 
 SETTINGS = TrainingSettings(vector_size=24)
 
@@ -52,6 +54,25 @@ def test_a_new_day_extends_the_model_without_the_old_log(spark, tmp_path):
     assert {row.status for row in quiet_day.collect()} == {"unchanged"}
 
 
+def test_a_day_is_saved_whole_without_a_shuffle(spark, tmp_path, configure, monkeypatch):
+    def save_unshuffled(state, folder):
+        assert shuffled_columns(state) == []
+        return replace_days(state, folder)
+
+    monkeypatch.setattr(warm_start, "replace_days", save_unshuffled)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    days = {20170531: "aaaaabbbc", 20170601: "abbd"}
+    log = [("device", package, 1, "", day) for day in days for package in days[day]]
+    tables = Warehouse(spark, write_tables(tmp_path / "tables", device_log=log))
+    folder = str(tmp_path / "model")
+    start_model(tables, 20170531, folder, SETTINGS)
+    continue_model(tables, 20170601, folder, SETTINGS)
+
+    saved = spark.read.parquet(folder).where("stat_date = 20170601")
+    expected = [("a", 6, True), ("b", 5, True), ("c", 1, False), ("d", 1, False)]
+    assert_rows(saved.selectExpr("item", "cnt", "vector IS NOT NULL"), expected)
+
+
 def test_the_continued_model_has_the_vocabulary_of_a_full_retraining(spark, tiny_dir):
     counts = f"""SELECT pak_id, count(*) AS cnt FROM {INSTALLS}
                  WHERE stat_date <= 20170601 GROUP BY ALL HAVING cnt >= 5"""
